@@ -1,0 +1,80 @@
+"""Splitting vectors over a large vocabulary into their rare and their common terms.
+
+A join on terms costs the square of each term's frequency, so it is used for rare terms only.
+Common terms are few and their combinations repeat: vectors with the same common part and the same
+norm form a class, and one vector can stand in for a whole class.
+"""
+
+from __future__ import annotations
+
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.operators.blocks import Shape
+from reelkin.operators.skew import Lookup
+from reelkin.settings import BLOCK_CELLS
+from reelkin.sources.scratch import materialize
+
+# In a vocabulary this small almost every term is common, and splitting gains nothing.
+_SMALL_VOCABULARY = 128
+
+
+def worth_splitting(groups: DataFrame, shape: Shape) -> bool:
+    return shape.terms > _SMALL_VOCABULARY and shape.cells > BLOCK_CELLS.of(groups.sparkSession)
+
+
+def balanced_cutoff(shape: Shape) -> int:
+    """The frequency above which a term is common.
+
+    With n vectors, a rare term then yields at most 2n join rows, and the number of common terms
+    grows only with the square root of n.
+    """
+    return isqrt(2 * shape.vectors)
+
+
+class TermSplitter:
+    """Splits vectors by the number of groups that have each term."""
+
+    def __init__(self, groups: DataFrame, cutoff: int):
+        terms = groups.select(F.explode("vector.term").alias("term"))
+        frequencies = terms.groupBy("term").agg(F.count("*").alias("frequency"))
+        self.frequencies = Lookup(materialize(frequencies), "term")
+        self.cutoff = cutoff
+
+    def split(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``vector`` by its ``rare`` and ``common`` parts, each from the rarest term up.
+
+        Terms that no group has are left out. The other columns must identify a row.
+        """
+        others = [column for column in vectors.columns if column != "vector"]
+        entries = self.frequencies.join(vectors.select(*others, F.inline_outer("vector")), "left")
+        by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "term", "weight")))
+
+        def part(belongs) -> Column:
+            kept = F.filter("entries", lambda entry: belongs(entry.frequency))
+            return F.transform(kept, lambda entry: entry.dropFields("frequency"))
+
+        return materialize(
+            entries.groupBy(*others)
+            .agg(by_rarity.alias("entries"))
+            .select(
+                *others,
+                part(lambda frequency: frequency <= self.cutoff).alias("rare"),
+                part(lambda frequency: frequency > self.cutoff).alias("common"),
+            )
+        )
+
+
+def classify(split: DataFrame, id_column: str, *also_by: str) -> tuple[DataFrame, DataFrame]:
+    """The classes of split vectors, and the vectors with their ``class_id``.
+
+    A class has the lowest id of its vectors under ``id_column``, their number as ``size`` and their
+    common part as ``vector``.
+    """
+    key = ["common", "norm2", *also_by]
+    classes = split.groupBy(*key).agg(F.min(id_column).alias("class_id"), F.count("*").alias("size"))
+    classes = materialize(classes)
+    classified = Lookup(classes.drop("size"), *key).join(split)
+    return classes.withColumnsRenamed({"class_id": id_column, "common": "vector"}), classified
