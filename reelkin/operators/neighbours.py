@@ -52,6 +52,25 @@ def take_members(matches: DataFrame, items: DataFrame, deepest: int) -> DataFram
     return Lookup(members, "group_id", "member_no").join(wanted).drop("take", "member_no")
 
 
+def rank(candidates: DataFrame, depth: int, decimals: int | None = None) -> DataFrame:
+    """Each query's best ``depth`` items with their ``position`` and ``score``."""
+    ranked = top_per_group(candidates, ["query_id"], [best_first(decimals), "row_no"], depth, "position")
+    return ranked.withColumn("score", score())
+
+
+def without_self(orderings: DataFrame, items: DataFrame, k: int, id_column: str) -> DataFrame:
+    """Give each item the first ``k`` others among the ``k + 1`` best of its group."""
+    entry = F.struct("position", "row_no", id_column, "score")
+    packed = orderings.groupBy("query_id").agg(F.sort_array(F.collect_list(entry))).toDF("group_id", "entries")
+    others = F.slice(F.filter("entries", lambda other: other.row_no != F.col("row_no")), 1, k)
+    return (
+        Lookup(materialize(packed), "group_id")
+        .join(items.select("group_id", "row_no", F.col(id_column).alias("query_id")))
+        .select("query_id", F.posexplode(others).alias("index", "entry"))
+        .select("query_id", (F.col("index") + 1).alias("rank"), f"entry.{id_column}", "entry.score")
+    )
+
+
 def exact_matches(
     groups: DataFrame, deepest: int, queries: DataFrame | None = None, decimals: int | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from reelkin.functions.text import signature, signature_terms, terms
 from reelkin.functions.vectors import count_vector, dot_product, dot_with_terms, squared_norm
 from reelkin.operators import neighbours
 from reelkin.operators.features import rarity
-from reelkin.operators.ordering import top_per_group, top_rows
+from reelkin.operators.ordering import top_rows
 from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
 
@@ -148,12 +148,6 @@ class Recommender:
         """The movies that the matches of a search stand for, with the given catalog columns."""
         return neighbours.take_members(matches, self.movies.select("group_id", "row_no", *columns), deepest)
 
-    def rank(self, candidates: DataFrame, depth: int) -> DataFrame:
-        """Each query's best ``depth`` candidates with their ``position`` and ``score``."""
-        order = [neighbours.best_first(self.decimals), "row_no"]
-        ranked = top_per_group(candidates, ["query_id"], order, depth, "position")
-        return ranked.withColumn("score", neighbours.score())
-
     def orderings(
         self, depth: int, columns: Sequence[str] = ("movie_id",), queries: DataFrame | None = None
     ) -> DataFrame:
@@ -163,7 +157,7 @@ class Recommender:
         names the asking group, and ``group_id`` that of the entry.
         """
         matches = neighbours.exact_matches(self.groups, depth, queries, self.decimals)
-        return self.rank(self.candidates(matches, depth, columns), depth)
+        return neighbours.rank(self.candidates(matches, depth, columns), depth, self.decimals)
 
     def group_lists(self, k: int = LIST_LENGTH, columns: Sequence[str] = ("movie_id",)) -> DataFrame:
         """Each group's list without the top entry, keyed by ``query_id`` and ``rank``."""
@@ -182,20 +176,9 @@ class Recommender:
         """Every movie's list as ``(query_id, rank, movie_id, score)``."""
         _require("exclude", exclude, EXCLUSIONS)
         if exclude == "self":
-            return self.without_self(self.orderings(k + 1), k)
+            return neighbours.without_self(self.orderings(k + 1), self.movies, k, "movie_id")
         return self.for_each_movie(self.group_lists(k).select("query_id", "rank", "movie_id", "score"))
 
-    def without_self(self, orderings: DataFrame, k: int) -> DataFrame:
-        """Give each movie the first ``k`` others from ``k + 1`` positions of its group's ordering."""
-        entry = F.struct("position", "row_no", "movie_id", "score")
-        packed = orderings.groupBy("query_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        others = F.slice(F.filter("entries", lambda other: other.row_no != F.col("row_no")), 1, k)
-        return (
-            self.for_each(self.movies.select("group_id", "movie_id", "row_no"), packed)
-            .select(F.col("movie_id").alias("query_id"), F.posexplode(others).alias("index", "entry"))
-            .select("query_id", (F.col("index") + 1).alias("rank"), "entry.movie_id", "entry.score")
-        )
-
     def titled_lists(self, k: int = LIST_LENGTH) -> DataFrame:
         """Every movie's list as ``(query_title, rank, title, genres)``."""
         lists = self.group_lists(k, ["title", "genres"]).select("query_id", "rank", "title", "genres")
