@@ -32,7 +32,8 @@ def _unquoted(field: Column) -> Column:
 def record_fields(line: Column) -> Column:
     """The fields of a line with quoting undone, or null if it is not one well-formed record."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.rlike(_RECORD), F.transform(fields, _unquoted))
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquoted))
 
 
 def null_if_missing(field: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

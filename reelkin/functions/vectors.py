@@ -8,12 +8,14 @@ whole numbers, so scores that tie mathematically also tie as doubles.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelkin.functions.literals import array_of
+
 _EXACT = "decimal(18,0)"
 
 
@@ -43,6 +45,16 @@ def count_vector(term_list: Column | str) -> Column:
     return _evaluated_once(F.sort_array(term_list), _runs)
 
 
+def counts_of(term_list: Column, wanted: Sequence[str]) -> Column:
+    """A dense array of how often each of the wanted terms occurs."""
+
+    def look_up(counts: Column) -> Column:
+        names = array_of(wanted, "string")
+        return F.transform(names, lambda term: F.coalesce(counts[term].cast("bigint"), F.lit(0)))
+
+    return _evaluated_once(F.map_from_entries(count_vector(term_list)), look_up)
+
+
 def squared_norm(vector: Column | str) -> Column:
     """The sum of a vector's squared weights."""
     return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry.weight * entry.weight)

@@ -19,7 +19,7 @@ def assign(groups: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster_no`` to the groups that have terms."""
     groups = groups.where(F.col("norm2") > 0)
     if clusters == 1 or groups.isEmpty():
-        return groups.withColumn("cluster_no", F.lit(0))
+        return materialize(groups.withColumn("cluster_no", F.lit(0)))
     termed = groups.withColumn("terms", signature_terms("signature"))
     counted = CountVectorizer(inputCol="terms", outputCol="counts").fit(termed).transform(termed)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counted)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from math import log
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ def fit(training: DataFrame, penalty: float = 10.0) -> DataFrame:
             weightCol="viewers", regParam=penalty / sum(outcomes.values()), standardization=False, tol=1e-4
         ).fit(encoder.transform(cells))
         weights = [(_INTERCEPT, regression.intercept), *zip(encoder.vocabulary, regression.coefficients.toArray().tolist())]
-    return training.sparkSession.createDataFrame(weights, "level string, weight double")
+    return training.sparkSession.createDataFrame(pa.table(list(map(list, zip(*weights))), ["level", "weight"]))
 
 
 def predict(model: DataFrame, viewers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.literals import array_of
 from reelkin.functions.vectors import dot_product
 from reelkin.models.regression import cell, mean_rating, on_scale, solve_ridge
 from reelkin.operators.skew import Lookup
@@ -21,7 +22,7 @@ def fit(groups: DataFrame, training: DataFrame, penalty: float = 1.0, max_terms:
     """
     counted = groups.select("size", F.explode("vector.term").alias("term")).groupBy("term").agg(F.sum("size").alias("movies"))
     vocabulary = [row.term for row in counted.orderBy(F.desc("movies"), "term").limit(max_terms).collect()]
-    names, features = F.lit(vocabulary).cast("array<string>"), len(vocabulary) + 1
+    names, features = array_of(vocabulary, "string"), len(vocabulary) + 1
 
     # Feature 0 is the constant 1, so its products with the other features are those features' values.
     def feature(entry):

@@ -1,0 +1,104 @@
+"""NumPy helpers for the Arrow batches that the scoring tasks receive and emit."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelkin.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+PAIR = "query_id bigint, group_id bigint, dot double, query_norm2 double, norm2 double"
+MATCH = f"{PAIR}, depth bigint, take bigint"
+
+# Bounds computed in floating point are loosened by this factor, so that they never lose a pair.
+SLACK = 1 - 1e-9
+
+
+def owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened lists, the row that it came from."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of many ranges, laid end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def places_in(known: pa.Array, values: pa.Array) -> np.ndarray:
+    """The index of each value among the known ones, or -1."""
+    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()
+
+
+def to_matrix(vectors: pa.ListArray, terms: pa.Array) -> np.ndarray:
+    """One row per vector and one column per given term. Other terms are left out."""
+    entries = vectors.flatten()
+    columns = places_in(terms, entries.field("term"))
+    known = columns >= 0
+    matrix = np.zeros((len(vectors), len(terms)))
+    matrix[owners(vectors)[known], columns[known]] = entries.field("weight").to_numpy()[known]
+    return matrix
+
+
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def ranking_keys(dots: np.ndarray, query_norms: np.ndarray, norms: np.ndarray, decimals: int | None) -> np.ndarray:
+    """The values by which :func:`.neighbours.best_first` orders."""
+    keys = dots * dots
+    keys /= np.where(norms > 0, norms, 1.0)
+    if decimals is None:
+        return keys
+    return np.sqrt(keys / np.where(query_norms > 0, query_norms, 1.0)).round(decimals)
+
+
+def _run_starts(begins_run: np.ndarray) -> np.ndarray:
+    """For each element, the index at which its run begins."""
+    return np.maximum.accumulate(np.where(begins_run, np.arange(len(begins_run)), 0))
+
+
+class Candidates(NamedTuple):
+    """The groups that a task scores, in ``group_id`` order.
+
+    A pair is a *row* of a batch of queries, a *column* that indexes these arrays, and their dot product.
+    """
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    norms: np.ndarray
+
+    def pairs(self, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray) -> pa.RecordBatch:
+        """The pairs in the form of ``PAIR``."""
+        return pa.record_batch(
+            {
+                "query_id": queries["query_id"].to_numpy()[rows],
+                "group_id": self.ids[columns],
+                "dot": dots,
+                "query_norm2": queries["norm2"].to_numpy()[rows],
+                "norm2": self.norms[columns],
+            }
+        )
+
+    def matches(
+        self, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray, keys: np.ndarray
+    ) -> pa.RecordBatch:
+        """Those pairs, given in order, that can hold one of their query's ``depth`` best items, as ``MATCH``.
+
+        Ahead of a group are all members of better groups and the first member of each earlier tie.
+        """
+        order = np.lexsort((-keys, rows))
+        rows, columns, dots, keys = rows[order], columns[order], dots[order], keys[order]
+        new_query = np.diff(rows, prepend=-1) != 0
+        query_start = _run_starts(new_query)
+        tie_start = _run_starts(new_query | (np.diff(keys, prepend=-1.0) != 0))
+        sizes, depths = self.sizes[columns], queries["depth"].to_numpy()[rows]
+        members_before = np.cumsum(sizes) - sizes
+        ahead = members_before[tie_start] - members_before[query_start] + np.arange(len(rows)) - tie_start
+        take = np.minimum(sizes, depths - ahead)
+        pairs = self.pairs(queries, rows, columns, dots)
+        return pairs.append_column("depth", depths).append_column("take", take).filter(take > 0)

@@ -18,18 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
 from reelkin.session import ship_with_tasks, task_count
 from reelkin.settings import BLOCK_CELLS
 
 ship_with_tasks(__name__)
 
-_MATCH = "query_id bigint, group_id bigint, dot double, query_norm2 double, norm2 double"
 _SCORES_PER_STEP = 250_000
 _QUERIES_PER_TILE = 20_000
 
@@ -58,8 +57,7 @@ def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals:
     ``take`` says how many of a group's first members may be among them. Groups that score 0 compete
     too, and ties go to the lower ``group_id``. With ``decimals``, scores are compared after rounding.
     """
-    schema = f"{_MATCH}, depth bigint, take bigint"
-    return _score(queries, groups, shape, partial(_keep_best, decimals), schema)
+    return _score(queries, groups, shape, partial(_keep_best, decimals), MATCH)
 
 
 def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataFrame:
@@ -68,7 +66,7 @@ def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataF
     The comparison errs on the side of keeping a pair, and leaves the exact one to the caller.
     """
     queries = groups.select(F.col("group_id").alias("query_id"), "vector", "norm2")
-    return _score(queries, groups, shape, partial(_keep_reaching, threshold), _MATCH)
+    return _score(queries, groups, shape, partial(_keep_reaching, threshold), PAIR)
 
 
 def _score(queries: DataFrame, groups: DataFrame, shape: Shape, keep: Callable, schema: str) -> DataFrame:
@@ -81,7 +79,7 @@ def _score(queries: DataFrame, groups: DataFrame, shape: Shape, keep: Callable,
     shared = spark.sparkContext.broadcast(groups.toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _Block(shared.value).matches(batches, keep)
+        return _Block(shared.value).score(batches, keep)
 
     return queries.repartition(task_count(spark), "query_id").mapInArrow(score, schema)
 
@@ -97,7 +95,7 @@ def _score_in_tiles(queries: DataFrame, groups: DataFrame, blocks: int, keep: Ca
         return copied.repartition(task_count(frame.sparkSession), "_batch", "_block").groupBy("_batch", "_block")
 
     def score(batch: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Block(block).matches(batch.to_batches(), keep), arrow_schema)
+        return pa.Table.from_batches(_Block(block).score(batch.to_batches(), keep), arrow_schema)
 
     # Both sides may stem from one frame, and a cogroup needs their columns to be told apart.
     groups = groups.toDF(*groups.columns)
@@ -107,82 +105,34 @@ def _score_in_tiles(queries: DataFrame, groups: DataFrame, blocks: int, keep: Ca
 
 
 class _Block:
-    """Groups as a terms-by-groups matrix whose columns are in ``group_id`` order."""
+    """Groups as a terms-by-groups matrix."""
 
     def __init__(self, groups: pa.Table):
         groups = groups.sort_by("group_id")
         vectors = groups["vector"].combine_chunks()
-        self.ids = groups["group_id"].to_numpy()
-        self.sizes = groups["size"].to_numpy()
-        self.norms = groups["norm2"].to_numpy()
+        self.candidates = Candidates(*[groups[column].to_numpy() for column in ("group_id", "size", "norm2")])
         self.terms = vectors.flatten().field("term").unique()
-        self.matrix = np.ascontiguousarray(self._dense(vectors).T)
-
-    def _dense(self, vectors: pa.ListArray) -> np.ndarray:
-        entries = vectors.flatten()
-        rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
-        columns = pc.index_in(entries.field("term"), value_set=self.terms).fill_null(-1).to_numpy()
-        known = columns >= 0
-        dense = np.zeros((len(vectors), len(self.terms)))
-        dense[rows[known], columns[known]] = entries.field("weight").to_numpy()[known]
-        return dense
-
-    def matches(self, batches: Iterable[pa.RecordBatch], keep: Callable) -> Iterator[pa.RecordBatch]:
-        if not len(self.ids):
+        self.matrix = np.ascontiguousarray(to_matrix(vectors, self.terms).T)
+
+    def score(self, batches: Iterable[pa.RecordBatch], keep: Callable) -> Iterator[pa.RecordBatch]:
+        if not len(self.candidates.ids):
             return
         step = max(_SCORES_PER_STEP // max(self.matrix.shape), 8)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 queries = batch.slice(start, step)
-                dots = self._dense(queries["vector"]) @ self.matrix
-                rows, columns, extra = keep(self, queries, dots)
-                yield pa.record_batch(
-                    {
-                        "query_id": queries["query_id"].to_numpy()[rows],
-                        "group_id": self.ids[columns],
-                        "dot": dots[rows, columns],
-                        "query_norm2": queries["norm2"].to_numpy()[rows],
-                        "norm2": self.norms[columns],
-                        **extra,
-                    }
-                )
-
-
-def _or_one(norms: np.ndarray) -> np.ndarray:
-    return np.where(norms > 0, norms, 1.0)
-
-
-def _run_starts(begins_run: np.ndarray) -> np.ndarray:
-    """For each element, the index at which its run begins."""
-    return np.maximum.accumulate(np.where(begins_run, np.arange(len(begins_run)), 0))
-
-
-def _keep_best(decimals: int | None, block: _Block, queries: pa.RecordBatch, dots: np.ndarray):
-    depths = queries["depth"].to_numpy()
-    keys = dots * dots
-    keys /= _or_one(block.norms)
-    if decimals is not None:
-        keys = np.sqrt(keys / _or_one(queries["norm2"].to_numpy())[:, None]).round(decimals)
-
-    cutoffs = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(keys.shape[1] - depths, 0)]
-    rows, columns = np.divmod(np.flatnonzero(keys >= cutoffs[:, None]), keys.shape[1])
-    order = np.lexsort((-keys[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-
-    # Ahead of a group are all members of better groups and the first member of each earlier tie.
-    new_query = np.diff(rows, prepend=-1) != 0
-    query_start = _run_starts(new_query)
-    tie_start = _run_starts(new_query | (np.diff(keys[rows, columns], prepend=-1.0) != 0))
-    sizes = block.sizes[columns]
-    members_before = np.cumsum(sizes) - sizes
-    ahead = members_before[tie_start] - members_before[query_start] + np.arange(len(rows)) - tie_start
-    take = np.minimum(sizes, depths[rows] - ahead)
-    kept = take > 0
-    return rows[kept], columns[kept], {"depth": depths[rows[kept]], "take": take[kept]}
-
-
-def _keep_reaching(threshold: float, block: _Block, queries: pa.RecordBatch, dots: np.ndarray):
-    bound = np.outer(queries["norm2"].to_numpy(), block.norms) * (threshold * threshold * (1 - 1e-9))
-    ordered = queries["query_id"].to_numpy()[:, None] <= block.ids
-    rows, columns = np.nonzero(ordered & (dots * dots > bound))
-    return rows, columns, {}
+                yield keep(self.candidates, queries, to_matrix(queries["vector"], self.terms) @ self.matrix)
+
+
+def _keep_best(decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+    keys = ranking_keys(dots, queries["norm2"].to_numpy()[:, None], candidates.norms, decimals)
+    width = keys.shape[1]
+    cutoffs = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - queries["depth"].to_numpy(), 0)]
+    rows, columns = np.divmod(np.flatnonzero(keys >= cutoffs[:, None]), width)
+    return candidates.matches(queries, rows, columns, dots[rows, columns], keys[rows, columns])
+
+
+def _keep_reaching(threshold: float, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+    bounds = np.outer(queries["norm2"].to_numpy() * threshold**2 * SLACK, candidates.norms)
+    rows, columns = np.nonzero((dots * dots > bounds) & (queries["query_id"].to_numpy()[:, None] <= candidates.ids))
+    return candidates.pairs(queries, rows, columns, dots[rows, columns])

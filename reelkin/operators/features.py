@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.literals import array_of
 from reelkin.functions.text import terms
-from reelkin.functions.vectors import count_vector
+from reelkin.functions.vectors import count_vector, counts_of
 from reelkin.operators.ordering import number_rows, sample_rows
 from reelkin.operators.skew import Lookup
 from reelkin.settings import MAX_COLUMNS
@@ -69,14 +70,11 @@ def _column_terms(catalog: DataFrame) -> list[str]:
     return [row.term for row in found]
 
 
-def _with_counts(movies: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Add ``counts``: how often each movie has each of the wanted terms."""
-    counted = movies.withColumn("_counts", F.map_from_entries(count_vector(terms("genres"))))
-    counts = F.transform(
-        F.lit(list(wanted)).cast("array<string>"),
-        lambda term: F.coalesce(F.try_element_at("_counts", term), F.lit(0)).cast("bigint"),
-    )
-    return counted.withColumn("counts", counts).drop("_counts")
+def _with_counts(catalog: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Add ``counts`` of the wanted terms, which are laid out once per genre string."""
+    arrays = catalog.select(F.struct("genres").alias("_genres")).distinct()
+    arrays = materialize(arrays.withColumn("counts", counts_of(terms("_genres.genres"), wanted)))
+    return Lookup(arrays, "_genres").join(catalog.withColumn("_genres", F.struct("genres"))).drop("_genres")
 
 
 def dense_counts(catalog: DataFrame) -> DataFrame:
@@ -97,7 +95,7 @@ def wide_counts(catalog: DataFrame) -> DataFrame:
 def describe_wide(wide: DataFrame) -> DataFrame:
     """The total, maximum and number of zeros of each term column of :func:`wide_counts`."""
     columns = wide.columns[1:]
-    names = F.lit([column.partition("_")[2] for column in columns]).cast("array<string>")
+    names = array_of((column.partition("_")[2] for column in columns), "string")
     counts = F.array(*[F.col(f"`{column}`") for column in columns]).cast("array<bigint>")
     return (
         wide.select(F.posexplode(counts).alias("column_no", "value"))
@@ -115,11 +113,12 @@ def sample_counts(catalog: DataFrame, rows: int, columns: int, seed: int) -> Dat
     """A random block of the count matrix, one row per cell, zeros included."""
     drawn = sample_rows(term_frequencies(catalog), "term", columns, seed).collect()
     drawn = [row.term for row in sorted(drawn, key=lambda row: row.slot)]
-    movies = _with_counts(sample_rows(catalog, "movie_id", rows, seed, "row_slot"), drawn)
-    return movies.select("row_slot", "title", F.posexplode("counts").alias("index", "term_count")).select(
+    movies = sample_rows(catalog, "movie_id", rows, seed, "row_slot")
+    cells = movies.select("row_slot", "title", F.posexplode(counts_of(terms("genres"), drawn)).alias("index", "term_count"))
+    return cells.select(
         "row_slot",
         (F.col("index") + 1).alias("column_slot"),
         "title",
-        F.get(F.lit(drawn).cast("array<string>"), F.col("index")).alias("term"),
+        F.get(array_of(drawn, "string"), F.col("index")).alias("term"),
         "term_count",
     )

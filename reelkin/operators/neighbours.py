@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import closeness, cosine, dot_product
-from reelkin.operators.blocks import best_matches, measure
+from reelkin.functions.vectors import closeness, cosine
+from reelkin.operators import blocks, postings
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import Lookup
 from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify, worth_splitting
@@ -44,12 +44,15 @@ def count_up(frame: DataFrame, limit: str, largest: int, name: str) -> DataFrame
     return starts.repartition(task_count(frame.sparkSession)).withColumn(name, F.explode(run)).drop("_start")
 
 
-def take_members(matches: DataFrame, items: DataFrame, deepest: int) -> DataFrame:
-    """Replace each match by the first ``take`` items of its group, in ``row_no`` order."""
+def first_members(items: DataFrame, deepest: int) -> Lookup:
+    """The first ``deepest`` items of each group in ``row_no`` order: no later one can be listed."""
     members = top_per_group(items, ["group_id"], ["row_no"], deepest, "member_no")
-    members = materialize(members.withColumn("member_no", F.col("member_no").cast("bigint")))
-    wanted = count_up(matches, "take", deepest, "member_no")
-    return Lookup(members, "group_id", "member_no").join(wanted).drop("take", "member_no")
+    return Lookup(materialize(members.withColumn("member_no", F.col("member_no").cast("bigint"))), "group_id", "member_no")
+
+
+def take_members(matches: DataFrame, members: Lookup, deepest: int) -> DataFrame:
+    """Replace each match by the first ``take`` members of its group."""
+    return members.join(count_up(matches, "take", deepest, "member_no")).drop("take", "member_no")
 
 
 def rank(candidates: DataFrame, depth: int, decimals: int | None = None) -> DataFrame:
@@ -83,10 +86,10 @@ def exact_matches(
     of the second kind can be among the best only if it is among the best by partial score.
     """
     groups = groups.select("group_id", "size", "vector", "norm2")
-    shape = measure(groups)
+    shape = blocks.measure(groups)
     if not worth_splitting(groups, shape):
         queries = _as_queries(groups, deepest) if queries is None else queries
-        return best_matches(queries, groups, shape, decimals)
+        return blocks.best_matches(queries, groups, shape, decimals)
 
     splitter = TermSplitter(groups, balanced_cutoff(shape))
     groups = splitter.split(groups)
@@ -97,21 +100,13 @@ def exact_matches(
         queries = splitter.split(queries)
         query_classes, classified_queries = classify(queries, "query_id", "depth")
 
-    class_matches = best_matches(query_classes, classes, measure(classes), decimals)
-    class_members = classified.select(F.col("class_id").alias("group_id"), F.col("group_id").alias("row_no"), "size")
-    best = top_per_group(
-        take_members(class_matches, class_members, deepest), ["query_id"], [best_first(decimals), "row_no"], deepest
-    )
-    best = best.where(F.col("rank") <= F.col("depth")).select(
-        F.col("query_id").alias("class_id"),
-        F.col("row_no").alias("group_id"),
-        "size",
-        "norm2",
-        F.col("dot").alias("common_dot"),
-    )
-    askers = classified_queries.select("class_id", "query_id", "depth", F.col("norm2").alias("query_norm2"))
-    by_common_terms = Lookup(materialize(best), "class_id").join(askers).drop("class_id")
-    return _best_of(_sharing_rare_terms(queries, groups), by_common_terms, deepest, decimals)
+    class_matches = blocks.best_matches(query_classes, classes, blocks.measure(classes), decimals)
+    class_members = classified.select("class_id", "group_id", "size", "common").toDF("group_id", "row_no", "size", "common")
+    best = rank(take_members(class_matches, first_members(class_members, deepest), deepest), deepest, decimals)
+    best = best.where(F.col("position") <= F.col("depth")).withColumn("group_id", F.col("row_no"))
+    shortlists = postings.shortlists(best.withColumn("term", _shortlist_name(F.col("query_id"))))
+    probing = postings.also_probing(classified_queries, F.array(_shortlist_name(F.col("class_id"))))
+    return postings.best_matches(probing, postings.of_rare_terms(groups).union(shortlists), decimals)
 
 
 def approximate_matches(groups: DataFrame, depth: int, cutoff: int) -> DataFrame:
@@ -124,56 +119,26 @@ def approximate_matches(groups: DataFrame, depth: int, cutoff: int) -> DataFrame
     groups = groups.select("group_id", "size", "vector", "norm2")
     groups = TermSplitter(groups, cutoff).split(groups)
 
-    def keys_from(entry: Column, index: Column) -> Column:
+    def pairings(entry: Column, index: Column) -> Column:
         return F.transform(
             F.slice("common", index + 1, _PAIRING_REACH + 1),
             lambda other: F.struct(
-                F.xxhash64(entry.term, other.term).alias("key"), (entry.weight + other.weight).alias("weight")
+                _shortlist_name(entry.term, other.term).alias("term"), (entry.weight + other.weight).alias("weight")
             ),
         )
 
-    keyed = groups.select("group_id", "size", "norm2", "common", F.inline(F.flatten(F.transform("common", keys_from))))
+    paired = groups.withColumn("pairings", F.flatten(F.transform("common", pairings)))
     heaviest = [closeness(F.col("weight"), F.col("norm2")).desc(), "group_id"]
-    champions = materialize(top_per_group(keyed, ["key"], heaviest, depth).drop("weight", "rank"))
-    askers = _query_side(_as_queries(keyed, depth), "key")
-    by_common_terms = _with_common_dot(Lookup(champions, "key").join(askers)).drop("key")
-    return _best_of(_sharing_rare_terms(_as_queries(groups, depth), groups), by_common_terms, depth, None)
+    contenders = paired.select("group_id", "size", "norm2", "common", F.inline("pairings"))
+    shortlists = postings.shortlists(top_per_group(contenders, ["term"], heaviest, depth, "position"))
+    probing = postings.also_probing(_as_queries(paired, depth), F.col("pairings.term")).drop("pairings")
+    return postings.best_matches(probing, postings.of_rare_terms(groups).union(shortlists))
 
 
 def _as_queries(groups: DataFrame, depth: int) -> DataFrame:
     return groups.withColumnRenamed("group_id", "query_id").drop("size").withColumn("depth", F.lit(depth).cast("bigint"))
 
 
-def _query_side(queries: DataFrame, *columns: Column | str) -> DataFrame:
-    return queries.select(
-        "query_id", "depth", F.col("norm2").alias("query_norm2"), F.col("common").alias("query_common"), *columns
-    )
-
-
-def _with_common_dot(pairs: DataFrame) -> DataFrame:
-    overlap = F.arrays_overlap("query_common.term", "common.term")
-    common_dot = F.when(overlap, dot_product("query_common", "common")).otherwise(0.0)
-    return pairs.withColumn("common_dot", common_dot).drop("query_common", "common")
-
-
-def _sharing_rare_terms(queries: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per query, group and shared rare term. Rare terms cannot be hot keys."""
-    tasks = task_count(groups.sparkSession)
-    probes = _query_side(queries, F.inline("rare").alias("term", "query_weight")).repartition(tasks, "term")
-    postings = groups.select("group_id", "size", "norm2", "common", F.inline("rare")).repartition(tasks, "term")
-    shared = probes.join(postings.hint("merge"), "term")
-    shared = shared.withColumn("rare_dot", F.col("query_weight") * F.col("weight"))
-    return _with_common_dot(shared).drop("term", "query_weight", "weight")
-
-
-def _best_of(by_rare_terms: DataFrame, by_common_terms: DataFrame, deepest: int, decimals: int | None) -> DataFrame:
-    """Add up each pair's dot product and keep each query's best groups, in one shuffle."""
-    pairs = (
-        by_rare_terms.unionByName(by_common_terms.withColumn("rare_dot", F.lit(0.0)))
-        .repartition(task_count(by_rare_terms.sparkSession), "query_id")
-        .groupBy("query_id", "group_id", "depth", "size", "query_norm2", "norm2")
-        .agg((F.sum("rare_dot") + F.max("common_dot")).alias("dot"))
-    )
-    ranked = top_per_group(pairs, ["query_id"], [best_first(decimals), "group_id"], deepest)
-    take = F.least("size", F.col("depth") - F.col("rank") + 1)
-    return ranked.withColumn("take", take).where(F.col("take") > 0).drop("size", "rank")
+def _shortlist_name(*parts: Column) -> Column:
+    """A name with a space in it, which no term has."""
+    return F.concat_ws(" ", F.lit(""), *parts)

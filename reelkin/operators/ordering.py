@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.functions.literals import array_of
 from reelkin.operators.skew import split_hot
 from reelkin.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
     """Collects one number per range."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_range")]
+    return array_of(offsets, "bigint")[F.col("_range")]
 
 
 def number_rows(frame: DataFrame, order: Order, name: str = "position", start: int = 0) -> DataFrame:

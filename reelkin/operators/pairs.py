@@ -1,38 +1,36 @@
 """All pairs of distinct count vectors whose cosine reaches a threshold.
 
-See :mod:`.blocks` for the columns of ``groups``.
+See :mod:`.blocks` for the columns of ``groups``, and :mod:`.splitting` for large vocabularies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import cosine_reaches, dot_product, squared_norm
-from reelkin.operators.blocks import matches_reaching, measure
+from reelkin.functions.vectors import cosine_reaches, squared_norm
+from reelkin.operators import blocks, postings
+from reelkin.operators.arrays import SLACK
 from reelkin.operators.skew import Lookup
 from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify, worth_splitting
-from reelkin.session import task_count
+from reelkin.session import concurrently, task_count
 from reelkin.sources.scratch import materialize
 
-# Bounds computed in floating point are loosened by this factor, so that they never lose a pair.
-_SLACK = 1 - 1e-9
-
 
 def similar_groups(groups: DataFrame, threshold: float) -> DataFrame:
     """The pairs with a positive cosine of at least ``threshold``, each group with itself included.
 
     Columns: ``query_id`` (the lower id), ``group_id``, ``dot``, ``query_norm2``, ``norm2``.
     """
-    shape = measure(groups)
+    shape = blocks.measure(groups)
     if not worth_splitting(groups, shape):
-        return _reaching(matches_reaching(groups, shape, threshold), threshold)
-    split = TermSplitter(groups, balanced_cutoff(shape)).split(groups.select("group_id", "vector", "norm2"))
-    class_pairs, members = _similar_classes(split, threshold)
-    by_common_terms = expand_pairs(class_pairs, members.toDF("group_id", "row_no")).select(
-        F.col("a.row_no").alias("query_id"), F.col("b.row_no").alias("group_id")
-    )
-    return _verified(_sharing_a_prefix(split, threshold).union(by_common_terms), split, threshold)
+        return _reaching(blocks.matches_reaching(groups, shape, threshold), threshold)
+    by_rare_terms, (class_pairs, members) = _split_search(groups, shape, threshold)
+    members = members.select("class_id", "group_id", "norm2").toDF("group_id", "row_no", "norm2")
+    by_common_terms = expand_pairs(class_pairs, members).select("a.row_no", "b.row_no", "dot", "a.norm2", "b.norm2")
+    # A pair that is found both ways has its whole dot product from the rare terms' side.
+    pairs = by_rare_terms.union(by_common_terms).groupBy("query_id", "group_id", "query_norm2", "norm2")
+    return pairs.agg(F.max("dot").alias("dot"))
 
 
 def spanning_links(groups: DataFrame, threshold: float) -> DataFrame:
@@ -40,15 +38,13 @@ def spanning_links(groups: DataFrame, threshold: float) -> DataFrame:
 
     When two classes are similar, so are all their groups; one link per group replaces those pairs.
     """
-    shape = measure(groups)
+    shape, ends = blocks.measure(groups), ["query_id", "group_id"]
     if not worth_splitting(groups, shape):
-        return _reaching(matches_reaching(groups, shape, threshold), threshold).select("query_id", "group_id")
-    split = TermSplitter(groups, balanced_cutoff(shape)).split(groups.select("group_id", "vector", "norm2"))
-    class_pairs, members = _similar_classes(split, threshold)
-    linked = class_pairs.select(F.explode(F.array("query_id", "group_id")).alias("class_id")).distinct()
-    within_classes = Lookup(materialize(linked), "class_id").join(members, "left_semi")
-    by_rare_terms = _verified(_sharing_a_prefix(split, threshold), split, threshold)
-    return by_rare_terms.select("query_id", "group_id").union(class_pairs).union(within_classes)
+        return _reaching(blocks.matches_reaching(groups, shape, threshold), threshold).select(*ends)
+    by_rare_terms, (class_pairs, members) = _split_search(groups, shape, threshold)
+    linked = class_pairs.select(F.explode(F.array(*ends)).alias("class_id")).distinct()
+    within_classes = Lookup(materialize(linked), "class_id").join(members.select("class_id", "group_id"), "left_semi")
+    return by_rare_terms.select(*ends).union(class_pairs.select(*ends)).union(within_classes)
 
 
 def expand_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -74,41 +70,19 @@ def _reaching(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(cosine_reaches(F.col("dot"), F.col("query_norm2"), F.col("norm2"), threshold))
 
 
-def _similar_classes(split: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The pairs of classes that are similar by common terms alone, and ``(class_id, group_id)``."""
-    common_norm2 = squared_norm("common")
-    heavy = split.where((common_norm2 > 0) & (common_norm2 >= F.col("norm2") * threshold**2 * _SLACK))
-    classes, classified = classify(heavy, "group_id")
-    pairs = _reaching(matches_reaching(classes, measure(classes), threshold), threshold)
-    return materialize(pairs.select("query_id", "group_id")), classified.select("class_id", "group_id")
-
-
-def _sharing_a_prefix(split: DataFrame, threshold: float) -> DataFrame:
-    """Candidates that include every similar pair with a shared rare term.
-
-    From its rarest shared term on, a pair's cosine is at most the product of the remaining norms
-    (Anastasiu and Karypis, ICDE 2014), so only each vector's rarest terms need to be joined.
-    """
-    rarer = Window.partitionBy("group_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    spent = F.coalesce(F.sum(F.pow("entry.weight", 2)).over(rarer), F.lit(0.0))
-    bound = threshold**2 * _SLACK
-    prefixes = (
-        split.select("group_id", "norm2", F.posexplode("rare").alias("place", "entry"))
-        .select("entry.term", "group_id", (1 - spent / F.col("norm2")).alias("remaining"))
-        .where(F.col("remaining") >= bound)
-    )
-    return (
-        prefixes.toDF("term", "query_id", "query_remaining")
-        .join(prefixes.hint("merge"), "term")
-        .where((F.col("query_id") <= F.col("group_id")) & (F.col("query_remaining") * F.col("remaining") >= bound))
-        .select("query_id", "group_id")
+def _split_search(groups: DataFrame, shape: blocks.Shape, threshold: float) -> list:
+    """The similar pairs that share a rare term, and the result of :func:`_similar_classes`."""
+    split = TermSplitter(groups, balanced_cutoff(shape)).split(groups.select("group_id", "size", "vector", "norm2"))
+    return concurrently(
+        groups.sparkSession,
+        lambda: _reaching(postings.matches_reaching(split, threshold), threshold),
+        lambda: _similar_classes(split, threshold),
     )
 
 
-def _verified(candidates: DataFrame, split: DataFrame, threshold: float) -> DataFrame:
-    """Score candidate pairs on their whole vectors and keep those that reach the threshold."""
-    vectors = split.select("group_id", F.concat("rare", "common").alias("vector"), "norm2")
-    pairs = Lookup(vectors, "group_id").join(materialize(candidates.distinct()))
-    pairs = Lookup(vectors.toDF("query_id", "query_vector", "query_norm2"), "query_id").join(pairs)
-    dot = dot_product("query_vector", "vector").alias("dot")
-    return _reaching(pairs.select("query_id", "group_id", dot, "query_norm2", "norm2"), threshold)
+def _similar_classes(split: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The pairs of classes that are similar by common terms alone, and their groups with ``class_id``."""
+    common_norm2 = squared_norm("common")
+    heavy = split.where((common_norm2 > 0) & (common_norm2 >= F.col("norm2") * threshold**2 * SLACK))
+    classes, members = classify(heavy, "group_id")
+    return materialize(_reaching(blocks.matches_reaching(classes, blocks.measure(classes), threshold), threshold)), members

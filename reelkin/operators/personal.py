@@ -62,9 +62,8 @@ def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LI
         )
     )
     deepest = _deepest(queries, k)
-    matches = neighbours.exact_matches(recommender.groups, deepest, queries, recommender.decimals)
     seen = rated.select(F.col("user_id").alias("query_id"), "movie_id")
-    unrated = recommender.candidates(matches, deepest).join(seen, ["query_id", "movie_id"], "left_anti")
+    unrated = recommender.candidates(deepest, queries=queries).join(seen, ["query_id", "movie_id"], "left_anti")
     return neighbours.rank(unrated, k, recommender.decimals).select(
         F.col("query_id").alias("user_id"), F.col("position").cast("int").alias("rank"), "movie_id", "score"
     )

@@ -1,0 +1,145 @@
+"""Scoring split vectors (see :mod:`.splitting`) against the groups that share a rare term with them.
+
+A term's *posting* is one row that lists the groups with that term; being rare, it is short. Queries are
+batched by topic, each posting is joined once to every batch that needs it, and a task adds up the
+products. So pairs never pass through a shuffle, and only those that are kept leave the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, owners, places_in, ranges, ranking_keys, to_matrix
+from reelkin.session import ship_with_tasks, task_count
+from reelkin.settings import BLOCK_CELLS
+from reelkin.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+_SHORTLIST_PAGE = 1_000
+_PRODUCTS_PER_STEP = 100_000
+
+
+def _entries() -> Column:
+    return F.collect_list(F.struct("group_id", "weight", "size", "norm2", "common")).alias("entries")
+
+
+def of_rare_terms(groups: DataFrame) -> DataFrame:
+    """The postings of split groups."""
+    return groups.select("*", F.inline("rare")).groupBy("term").agg(_entries())
+
+
+def shortlists(listed: DataFrame) -> DataFrame:
+    """Postings without weight, which only make groups candidates. ``term`` names each list.
+
+    A long list is cut into several rows by ``position``.
+    """
+    pages = listed.withColumn("weight", F.lit(0.0)).groupBy("term", F.floor(F.col("position") / _SHORTLIST_PAGE))
+    return pages.agg(_entries()).select("term", "entries")
+
+
+def also_probing(queries: DataFrame, names: Column) -> DataFrame:
+    """Let split queries consider the shortlists with the given names."""
+    probes = F.transform(names, lambda name: F.struct(name.alias("term"), F.lit(0.0).alias("weight")))
+    return queries.withColumns({"rare": F.concat("rare", probes), "reach": F.col("reach") + F.size(names) * F.col("depth")})
+
+
+def best_matches(queries: DataFrame, postings: DataFrame, decimals: int | None = None) -> DataFrame:
+    """Like :func:`.blocks.best_matches`, among the groups in the postings that a query probes."""
+    return _score(queries, postings, partial(_keep_best, decimals), MATCH)
+
+
+def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
+    """Like :func:`.blocks.matches_reaching`, for the pairs of split groups that share a rare term."""
+    queries = groups.withColumnRenamed("group_id", "query_id")
+    return _score(queries, of_rare_terms(groups), partial(_keep_reaching, threshold), PAIR)
+
+
+def _score(queries: DataFrame, postings: DataFrame, keep: Callable, schema: str) -> DataFrame:
+    spark = queries.sparkSession
+    products = queries.agg(F.sum("reach")).collect()[0][0] or 0
+    tasks = task_count(spark)
+    batches = tasks * max(ceil(products / BLOCK_CELLS.of(spark) / tasks), 1)
+    queries = materialize(queries.repartitionByRange(batches, "anchor", "query_id").withColumn("batch", F.spark_partition_id()))
+    wanted = queries.select(F.col("batch").alias("wanted_by"), F.explode("rare.term").alias("term")).distinct()
+    delivered = wanted.join(postings.hint("merge"), "term").repartitionById(batches, "wanted_by")
+
+    def score(batch: pa.Table, its_postings: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(list(_Index(its_postings).score(batch, keep)))
+
+    by_batch = queries.repartitionById(batches, "batch").groupBy("batch")
+    return by_batch.cogroup(delivered.groupBy("wanted_by")).applyInArrow(score, schema)
+
+
+class _Index:
+    """The postings of one batch, laid end to end."""
+
+    def __init__(self, postings: pa.Table):
+        postings = postings.sort_by("term")
+        pages = postings["entries"].combine_chunks()
+        terms = pc.run_end_encode(postings["term"].combine_chunks())
+        self.terms = terms.values
+        # The extra posting at the end is empty, and is the one that an unknown term's index -1 finds.
+        ends = np.cumsum(pages.value_lengths().to_numpy())[terms.run_ends.to_numpy() - 1]
+        self.starts, self.lengths = np.append(0, ends), np.append(np.diff(ends, prepend=0), 0)
+
+        entries = pages.flatten()
+        self.weights = entries.field("weight").to_numpy()
+        ids, firsts, self.columns = np.unique(entries.field("group_id").to_numpy(), return_index=True, return_inverse=True)
+        groups = entries.take(firsts)
+        self.candidates = Candidates(ids, groups.field("size").to_numpy(), groups.field("norm2").to_numpy())
+        self.common = groups.field("common")
+        self.common_terms = self.common.flatten().field("term").dictionary_encode()
+
+    def score(self, queries: pa.Table, keep: Callable) -> Iterator[pa.RecordBatch]:
+        for batch in queries.to_batches():
+            steps = np.cumsum(batch["reach"].to_numpy() + len(self.common_terms.dictionary)) // _PRODUCTS_PER_STEP
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, batch.num_rows]):
+                step = batch.slice(start, end - start)
+                rows, columns, dots = self._rare_dots(step["rare"])
+                yield keep(self.candidates, step, rows, columns, dots + self._common_dots(step["common"], rows, columns))
+
+    def _rare_dots(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        probes, width = vectors.flatten(), max(len(self.candidates.ids), 1)
+        probed = places_in(self.terms, probes.field("term"))
+        lengths = self.lengths[probed]
+        places = ranges(self.starts[probed], lengths)
+        pairs, pair_of = np.unique(np.repeat(owners(vectors) * width, lengths) + self.columns[places], return_inverse=True)
+        products = np.repeat(probes.field("weight").to_numpy(), lengths) * self.weights[places]
+        return *np.divmod(pairs, width), np.bincount(pair_of, products).astype(float)
+
+    def _common_dots(self, vectors: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        offsets = self.common.offsets.to_numpy()
+        lengths = offsets[columns + 1] - offsets[columns]
+        places, pair_of = ranges(offsets[columns], lengths), np.repeat(np.arange(len(rows)), lengths)
+        own = to_matrix(vectors, self.common_terms.dictionary)[rows[pair_of], self.common_terms.indices.to_numpy()[places]]
+        return np.bincount(pair_of, own * self.common.values.field("weight").to_numpy()[places], len(rows))
+
+
+def _keep_best(
+    decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray
+) -> pa.RecordBatch:
+    keys = ranking_keys(dots, queries["norm2"].to_numpy()[rows], candidates.norms[columns], decimals)
+    # One fast sort by row and score together thins the pairs out. It can merge close scores, never swap them.
+    rough = rows - keys / (2 * keys.max(initial=1.0))
+    starts = np.searchsorted(rows, np.arange(queries.num_rows + 1))
+    last_wanted = np.minimum(starts[:-1] + queries["depth"].to_numpy(), starts[1:]) - 1
+    kept = rough <= np.sort(rough)[last_wanted[rows]]
+    return candidates.matches(queries, rows[kept], columns[kept], dots[kept], keys[kept])
+
+
+def _keep_reaching(
+    threshold: float, candidates: Candidates, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray
+) -> pa.RecordBatch:
+    bounds = queries["norm2"].to_numpy()[rows] * candidates.norms[columns] * (threshold**2 * SLACK)
+    kept = (dots * dots > bounds) & (queries["query_id"].to_numpy()[rows] <= candidates.ids[columns])
+    return candidates.pairs(queries, rows[kept], columns[kept], dots[kept])

@@ -17,13 +17,14 @@ LIKED = 4.0
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest valid rating of each movie, and the highest of those made at once.
 
-    Time and rating are packed into one number, whose maximum needs a hash aggregate and no sort.
+    Time and rating are packed into one number: ordering by a struct would force a sort-based aggregate.
     """
     packed = F.col("rated_at").cast("decimal(19,0)") * 16 + (F.col("rating") * 2).cast("int")
-    latest = ratings.where(F.col("rating").isin(HALF_STARS)).groupBy(*RATING_KEY).agg(F.max(packed).alias("packed"))
-    halves = F.pmod("packed", F.lit(16)).cast("int")
-    rated_at = F.call_function("div", F.col("packed") - halves, F.lit(16))
-    return latest.select(*RATING_KEY, (halves / 2).alias("rating"), rated_at.alias("rated_at"))
+    return (
+        ratings.where(F.col("rating").isin(HALF_STARS))
+        .groupBy(*RATING_KEY)
+        .agg(F.max_by("rating", packed).alias("rating"), F.max("rated_at").alias("rated_at"))
+    )
 
 
 def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

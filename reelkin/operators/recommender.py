@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reelkin.functions.literals import array_of
 from reelkin.functions.text import signature, signature_terms, terms
 from reelkin.functions.vectors import count_vector, dot_product, dot_with_terms, squared_norm
 from reelkin.operators import neighbours
 from reelkin.operators.features import rarity
 from reelkin.operators.ordering import top_rows
 from reelkin.operators.skew import Lookup
+from reelkin.session import concurrently
 from reelkin.sources.scratch import materialize
 
 LIST_LENGTH = 19
 WEIGHTINGS = ("counts", "binary", "tfidf")
 EXCLUSIONS = ("first", "self")
 
+# The approximate search follows up every term that at most this many distinct movies have.
+RARE_UP_TO = 128
+
 # Rarity weights are not whole numbers, so their scores are compared after rounding.
 _TFIDF_DECIMALS = 9
 
@@ -49,6 +54,12 @@ def _require(name: str, value: str, allowed: Sequence[str]) -> None:
         raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
 
 
+def _check_list(k: int, exclude: str = "first") -> None:
+    _require("exclude", exclude, EXCLUSIONS)
+    if k < 1:
+        raise ValueError(f"The list length must be at least 1, not {k}")
+
+
 class Recommender:
     """A catalog that is loaded once and answers any number of questions.
 
@@ -118,8 +129,8 @@ class Recommender:
             return score_against(self.catalog.limit(0), signature_terms("signature"), [])
         if self.weighting != "tfidf":
             return score_against(self.catalog, signature_terms("signature"), movie.signature.split())
-        own = self.groups.where(F.col("signature") == movie.signature).select(F.to_json("vector"), "norm2").first()
-        vector = F.from_json(F.lit(own[0]), self.groups.schema["vector"].dataType)
+        own = self.groups.where(F.col("signature") == movie.signature).first()
+        vector = array_of((entry.asDict() for entry in own.vector), "struct<term: string, weight: double>")
         scored = self.groups.select(
             "signature", dot_product("vector", vector).alias("dot"), F.lit(own.norm2).alias("query_norm2"), "norm2"
         )
@@ -127,7 +138,7 @@ class Recommender:
 
     def recommend(self, title: str | None = None, k: int = LIST_LENGTH, exclude: str = "first") -> DataFrame:
         """The list of one title, found in a single scan. An unknown title gives no rows."""
-        _require("exclude", exclude, EXCLUSIONS)
+        _check_list(k, exclude)
         movie = self.find(title)
         scored, order = self.scores(movie), [neighbours.best_first(self.decimals), "row_no"]
         if exclude == "self" and movie is not None:
@@ -144,9 +155,17 @@ class Recommender:
             "score",
         )
 
-    def candidates(self, matches: DataFrame, deepest: int, columns: Sequence[str] = ("movie_id",)) -> DataFrame:
-        """The movies that the matches of a search stand for, with the given catalog columns."""
-        return neighbours.take_members(matches, self.movies.select("group_id", "row_no", *columns), deepest)
+    def members(self, deepest: int, columns: Sequence[str] = ("movie_id",)) -> Lookup:
+        """The movies that can appear among the best ``deepest``, with the given catalog columns."""
+        return neighbours.first_members(self.movies.select("group_id", "row_no", *columns), deepest)
+
+    def candidates(
+        self, deepest: int, columns: Sequence[str] = ("movie_id",), queries: DataFrame | None = None
+    ) -> DataFrame:
+        """Unranked movies that include the best of each query; see :func:`.neighbours.exact_matches`."""
+        search = partial(neighbours.exact_matches, self.groups, deepest, queries, self.decimals)
+        matches, members = concurrently(self.catalog.sparkSession, search, partial(self.members, deepest, columns))
+        return neighbours.take_members(matches, members, deepest)
 
     def orderings(
         self, depth: int, columns: Sequence[str] = ("movie_id",), queries: DataFrame | None = None
@@ -156,11 +175,11 @@ class Recommender:
         Movies with equal terms have equal orderings, so it is computed once per group. ``query_id``
         names the asking group, and ``group_id`` that of the entry.
         """
-        matches = neighbours.exact_matches(self.groups, depth, queries, self.decimals)
-        return neighbours.rank(self.candidates(matches, depth, columns), depth, self.decimals)
+        return neighbours.rank(self.candidates(depth, columns, queries), depth, self.decimals)
 
     def group_lists(self, k: int = LIST_LENGTH, columns: Sequence[str] = ("movie_id",)) -> DataFrame:
         """Each group's list without the top entry, keyed by ``query_id`` and ``rank``."""
+        _check_list(k)
         return skip_first(self.orderings(k + 1, columns))
 
     def for_each(self, askers: DataFrame, by_group: DataFrame, how: str = "inner") -> DataFrame:
@@ -174,11 +193,17 @@ class Recommender:
 
     def recommend_all(self, k: int = LIST_LENGTH, exclude: str = "first") -> DataFrame:
         """Every movie's list as ``(query_id, rank, movie_id, score)``."""
-        _require("exclude", exclude, EXCLUSIONS)
+        _check_list(k, exclude)
         if exclude == "self":
             return neighbours.without_self(self.orderings(k + 1), self.movies, k, "movie_id")
         return self.for_each_movie(self.group_lists(k).select("query_id", "rank", "movie_id", "score"))
 
+    def approximate_neighbours(self, k: int = LIST_LENGTH, rare_up_to: int = RARE_UP_TO) -> DataFrame:
+        """Nearly all of each movie's ``k`` best others that score above 0, as :meth:`recommend_all` lays them out."""
+        matches = neighbours.approximate_matches(self.groups, k + 1, rare_up_to)
+        orderings = neighbours.rank(neighbours.take_members(matches, self.members(k + 1), k + 1), k + 1)
+        return neighbours.without_self(orderings, self.movies, k, "movie_id")
+
     def titled_lists(self, k: int = LIST_LENGTH) -> DataFrame:
         """Every movie's list as ``(query_title, rank, title, genres)``."""
         lists = self.group_lists(k, ["title", "genres"]).select("query_id", "rank", "title", "genres")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.blocks import Shape
@@ -28,7 +28,7 @@ def worth_splitting(groups: DataFrame, shape: Shape) -> bool:
 def balanced_cutoff(shape: Shape) -> int:
     """The frequency above which a term is common.
 
-    With n vectors, a rare term then yields at most 2n join rows, and the number of common terms
+    With n vectors, a rare term then yields at most 2n products, and the number of common terms
     grows only with the square root of n.
     """
     return isqrt(2 * shape.vectors)
@@ -44,25 +44,20 @@ class TermSplitter:
         self.cutoff = cutoff
 
     def split(self, vectors: DataFrame) -> DataFrame:
-        """Replace ``vector`` by its ``rare`` and ``common`` parts, each from the rarest term up.
+        """Replace ``vector`` by its ``rare`` and ``common`` parts, leaving out terms that no group has.
 
-        Terms that no group has are left out. The other columns must identify a row.
+        ``reach`` is the total length of the rare terms' postings, and ``anchor`` the least rare of them.
+        The other columns must identify a row.
         """
         others = [column for column in vectors.columns if column != "vector"]
         entries = self.frequencies.join(vectors.select(*others, F.inline_outer("vector")), "left")
-        by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "term", "weight")))
-
-        def part(belongs) -> Column:
-            kept = F.filter("entries", lambda entry: belongs(entry.frequency))
-            return F.transform(kept, lambda entry: entry.dropFields("frequency"))
-
+        entry, is_rare = F.struct("term", "weight"), F.col("frequency") <= self.cutoff
         return materialize(
-            entries.groupBy(*others)
-            .agg(by_rarity.alias("entries"))
-            .select(
-                *others,
-                part(lambda frequency: frequency <= self.cutoff).alias("rare"),
-                part(lambda frequency: frequency > self.cutoff).alias("common"),
+            entries.groupBy(*others).agg(
+                F.collect_list(F.when(is_rare, entry)).alias("rare"),
+                F.sort_array(F.collect_list(F.when(~is_rare, entry))).alias("common"),
+                F.sum(F.when(is_rare, F.col("frequency")).otherwise(0)).alias("reach"),
+                F.max(F.when(is_rare, F.struct("frequency", "term")))["term"].alias("anchor"),
             )
         )
 

@@ -7,9 +7,10 @@ returns them. Lines that cannot be loaded are stored as ``rejected_lines``, each
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelkin.operators import features
-from reelkin.operators.cleaning import clean, row_counts
+from reelkin.operators import features, profiling, statistics
+from reelkin.operators.cleaning import clean, row_counts, stack
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.ratings import RATING_KEY, current_ratings, newer_ratings
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
@@ -17,13 +18,17 @@ from reelkin.operators.skew import spread
 from reelkin.plans.inputs import load_recommender, per_source
 from reelkin.sources import csv_files
 from reelkin.sources.store import Output
-from reelkin.sources.tables import read_table
+from reelkin.sources.tables import create_table, read_table
 
 
 def _lines(spark: SparkSession, delivery: str | DataFrame) -> DataFrame:
     return csv_files.read_lines(spark, delivery) if isinstance(delivery, str) else delivery
 
 
+def _in_file_order(accepted: DataFrame) -> DataFrame:
+    return number_rows(accepted, ["file_id", "line_no"], "row_no").drop("file_id", "line_no")
+
+
 def ingest_catalog_csv(spark: SparkSession, delivery: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store catalog CSV files as a typed table in which each row keeps its file and line."""
     accepted, rejected = csv_files.parse_lines(_lines(spark, delivery), csv_files.CATALOG_FIELDS)
@@ -41,7 +46,7 @@ def csv_to_recommendations(
 ) -> DataFrame:
     """Go from catalog CSV files to a stored list for every title, keeping the tables made on the way."""
     accepted, rejected = csv_files.parse_lines(_lines(spark, delivery), csv_files.CATALOG_FIELDS)
-    movies = number_rows(accepted, ["file_id", "line_no"], "row_no").drop("file_id", "line_no")
+    movies = _in_file_order(accepted)
     recommender = Recommender(clean(movies))
     return Output(spark, output_dir).write(
         "recommendations",
@@ -67,6 +72,28 @@ def merge_rating_files(
     return table.read()
 
 
+def import_csv(spark: SparkSession, data_dir: str, movies: str, ratings: str | None = None) -> DataFrame:
+    """Create the input tables of the other jobs from catalog and ratings CSV files.
+
+    The tables must not exist yet. Returns the number of lines that were left out, by reason.
+    """
+    accepted, rejected = csv_files.parse_lines(_lines(spark, movies), csv_files.CATALOG_FIELDS)
+    create_table(_in_file_order(accepted), data_dir, "movies")
+    left_out = {"movies": rejected}
+    if ratings is not None:
+        accepted, left_out["ratings"] = csv_files.parse_lines(_lines(spark, ratings), csv_files.RATING_FIELDS)
+        create_table(accepted, data_dir, "ratings")
+    return stack(left_out).groupBy("source", "reason").agg(F.count("*").alias("lines"))
+
+
+def profile_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Type, missing and distinct values of each column of any CSV files, with statistics of the numeric ones."""
+    table = csv_files.read_csv(spark, path, multiline=multiline).drop("row_no")
+    numeric = table.drop(*[name for name, data_type in table.dtypes if data_type == "string"])
+    columns = profiling.profile(table)
+    return columns.join(statistics.describe(numeric).drop("value_count"), "column_name", "left") if numeric.columns else columns
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered CSV file, which shows the files that disagree."""
     tables = {name: spread(read_table(spark, data_dir, name)) for name in ("movie_csv_lines", "rating_csv_lines")}

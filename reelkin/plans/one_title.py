@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelkin.functions.text import terms
 from reelkin.operators import evaluation, features, profiling
 from reelkin.operators.cleaning import clean, row_counts
-from reelkin.operators.neighbours import best_first
+from reelkin.operators.neighbours import best_first, score
 from reelkin.operators.ordering import top_rows
-from reelkin.operators.recommender import LIST_LENGTH, Recommender, score_against, skip_first
+from reelkin.operators.recommender import LIST_LENGTH, Recommender, skip_first
 from reelkin.operators.skew import spread
+from reelkin.operators.text_vectors import score_texts
 from reelkin.plans.inputs import EXAMPLE_TITLE, load_recommender
 from reelkin.plans.profiling import column_report
 from reelkin.sources.scratch import materialize
@@ -92,5 +93,5 @@ def recommend_text(spark: SparkSession, data_dir: str, doc_id: int | None = None
     query = documents.where(F.col("doc_id") == doc_id).select(terms("text")).first()
     if query is None:
         documents = documents.limit(0)
-    scored = score_against(spread(documents), terms("text"), query[0] if query else []).drop("text")
+    scored = score_texts(spread(documents), query[0] if query else []).withColumn("score", score())
     return skip_first(top_rows(scored, [best_first(), "doc_id"], k + 1, "position")).select("rank", "doc_id", "score")

@@ -19,7 +19,7 @@ from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Table
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _HALF_STARS = r"\A0*(?:[1-5](?:\.0++)?|[0-4]\.50*+)\z"
 
@@ -142,6 +142,22 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     )
 
 
+def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, multiline: bool = False) -> DataFrame:
+    """Any CSV files that share a header, with inferred types and their order as ``row_no``.
+
+    Unlike :func:`parse_lines` this rejects nothing. ``multiline`` allows line breaks inside quotes,
+    at the price that each file is read by a single task.
+    """
+    text = spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    values = [null_if_missing(text["`" + name.replace("`", "``") + "`"], markers) for name in text.columns]
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    rows = number_rows(text.select(F.array(*values).alias("values"), place.alias("place")), ["place"], "row_no")
+    columns = [F.col("values")[index] for index in range(len(values))]
+    widest = rows.agg(*[F.coalesce(F.max(narrowest_type(column)), F.lit(-1)) for column in columns]).first()
+    typed = [column.cast(FIELD_TYPES[kind]).alias(name) for column, kind, name in zip(columns, widest, text.columns)]
+    return rows.select(*typed, "row_no")
+
+
 def export_csv(rows: DataFrame, table: Table) -> DataFrame:
     """Publish rows without nulls as UTF-8 CSV files with headers, and return what the files hold.
 

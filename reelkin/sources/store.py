@@ -47,10 +47,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has been completed."""
-        return any(version.label == label for version in self._versions())
-
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.format("parquet"), label))
