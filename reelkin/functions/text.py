@@ -33,6 +33,11 @@ def single_genres(genres: Column | str) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
+def title_key(title: Column | str) -> Column:
+    """The lower-cased letters and numbers of a title, without its release year."""
+    return F.regexp_replace(F.lower(title), rf"{_RELEASE_YEAR_PATTERN}|[^\p{{L}}\p{{N}}]", "")
+
+
 def release_year(title: Column | str) -> Column:
     """The year in parentheses that ends a title, or null."""
     return F.regexp_extract(title, _RELEASE_YEAR_PATTERN, 1).try_cast("int")

@@ -14,17 +14,25 @@ from reelkin.functions.text import signature_terms
 from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
 
+# On average, each distinct vector is split into this many points for training.
+_POINTS_PER_VECTOR = 4
+
 
 def assign(groups: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster_no`` to the groups that have terms."""
     groups = groups.where(F.col("norm2") > 0)
-    if clusters == 1 or groups.isEmpty():
+    mean_size = groups.agg(F.avg("size")).collect()[0][0]
+    if clusters == 1 or mean_size is None:
         return materialize(groups.withColumn("cluster_no", F.lit(0)))
     termed = groups.withColumn("terms", signature_terms("signature"))
     counted = CountVectorizer(inputCol="terms", outputCol="counts").fit(termed).transform(termed)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    means = KMeans(k=clusters, weightCol="size", predictionCol="cluster_no", maxIter=100, seed=seed)
-    return materialize(means.fit(points).transform(points).select(*groups.columns, "cluster_no"))
+
+    # MLlib ignores weights when it picks the first centres, so heavy vectors are split into several points.
+    parts = F.ceil(F.col("size") * _POINTS_PER_VECTOR / mean_size)
+    training = points.select("features", (F.col("size") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)))
+    means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, seed=seed)
+    return materialize(means.fit(training).transform(points).select(*groups.columns, "cluster_no"))
 
 
 def _unit_entries(assigned: DataFrame) -> DataFrame:

@@ -62,16 +62,23 @@ def state_updates(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def current_catalog(state: DataFrame, position: str = "row_no") -> DataFrame:
-    """The movies that exist with their ``origin``, numbered in file order and then, if new, by id."""
+def catalog_listing(state: DataFrame) -> DataFrame:
+    """The movies that exist, with their ``origin`` and their ``position``: file order, then new ones by id."""
     origin = (
         F.when(F.col("change_id").isNull(), "unchanged")
         .when(F.col("row_no").isNotNull(), "updated")
         .otherwise("inserted")
     )
     existing = state.where(~F.col("deleted")).select("movie_id", "title", "genres", origin.alias("origin"), "row_no")
-    numbered = number_rows(existing, [F.asc_nulls_last("row_no"), "movie_id"], "_position")
-    return numbered.drop("row_no").withColumnRenamed("_position", position)
+    return number_rows(existing, [F.asc_nulls_last("row_no"), "movie_id"]).drop("row_no")
+
+
+def as_catalog(state: DataFrame) -> DataFrame:
+    """The movies that exist, as a catalog in the order of :func:`catalog_listing`. Only new ones are sorted."""
+    existing = state.where(~F.col("deleted")).select("movie_id", "title", "genres", "row_no")
+    last = state.agg(F.max("row_no")).collect()[0][0] or 0
+    inserted = number_rows(existing.where(F.col("row_no").isNull()), ["movie_id"], "row_no", start=last + 1)
+    return existing.where(F.col("row_no").isNotNull()).unionByName(inserted)
 
 
 def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.metrics import precision, precision_label
+from reelkin.functions.text import signature_terms
 from reelkin.functions.vectors import cosine_reaches
 from reelkin.operators.ordering import with_previous
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.requests import once_each
 from reelkin.operators.skew import Lookup
+from reelkin.session import concurrently
 from reelkin.sources.scratch import materialize
 
 CLOSE_SCORE = 0.8
@@ -52,6 +56,14 @@ def genre_histograms(recommender: Recommender, k: int = LIST_LENGTH) -> DataFram
     return recommender.for_each_movie(counts)
 
 
+def shared_terms(recommender: Recommender, k: int = LIST_LENGTH) -> DataFrame:
+    """Every list entry with the terms, in code point order, that it shares with the list's movie."""
+    own = recommender.groups.select(F.col("group_id").alias("query_id"), F.col("vector.term").alias("own"))
+    entries = recommender.group_lists(k, ["movie_id", "signature"]).join(own, "query_id")
+    shared = F.array_intersect("own", signature_terms("signature")).alias("shared_terms")
+    return recommender.for_each_movie(entries.select("query_id", "rank", "movie_id", shared))
+
+
 def precision_per_movie(recommender: Recommender, k: int = LIST_LENGTH) -> DataFrame:
     """Each list's share of entries with a term of its movie, and of those with exactly its terms."""
     strict = F.count_if(relevance_rules()["same_terms"]) / F.count("*")
@@ -98,15 +110,22 @@ def displaced_queries(recommender: Recommender, k: int = LIST_LENGTH) -> DataFra
 
 def rarity_effect(recommender: Recommender, k: int = LIST_LENGTH) -> DataFrame:
     """How many entries of each list remain, and keep their rank, when rarity weights replace counts."""
-    plain = recommender.group_lists(k, []).select("query_id", "row_no", "rank")
-    weighted = recommender.weighted_by_rarity().group_lists(k, [])
-    weighted = weighted.select("query_id", "row_no", F.col("rank").alias("weighted_rank"))
+
+    def positions(weighing: Recommender, name: str) -> DataFrame:
+        return weighing.orderings(k + 1, []).select("query_id", "row_no", F.col("position").alias(name))
+
+    plain, weighted = concurrently(
+        recommender.catalog.sparkSession,
+        partial(positions, recommender, "plain"),
+        partial(positions, recommender.weighted_by_rarity(), "weighted"),
+    )
+    in_both = (F.col("plain") > 1) & (F.col("weighted") > 1)
     overlap = (
         plain.join(weighted, ["query_id", "row_no"], "left")
         .groupBy("query_id")
         .agg(
-            F.count("weighted_rank").alias("shared_entries"),
-            F.count_if(F.col("rank") == F.col("weighted_rank")).alias("same_rank_entries"),
+            F.count_if(in_both).alias("shared_entries"),
+            F.count_if(in_both & (F.col("plain") == F.col("weighted"))).alias("same_rank_entries"),
         )
     )
     return recommender.for_each_movie(overlap)

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import release_year, terms
+from reelkin.operators.ordering import number_rows, top_per_group
 from reelkin.operators.ratings import current_ratings
+from reelkin.sources.scratch import materialize
+
+# A movie's mean is damped as if it also had this many average ratings.
+PRIOR_VOTES = 10
 
 
 def _totals(ratings: DataFrame) -> DataFrame:
@@ -38,3 +43,25 @@ def ratings_by_term_and_year(catalog: DataFrame, ratings: DataFrame) -> DataFram
             (F.sum("stars") / F.sum("votes")).alias("mean_rating"),
         )
     )
+
+
+def with_damped_rating(catalog: DataFrame, ratings: DataFrame, prior_votes: int = PRIOR_VOTES) -> DataFrame:
+    """Add ``rating_count`` and ``damped_rating``, in which a few high votes do not beat many good ones."""
+    totals = materialize(_totals(ratings))
+    overall = totals.select(F.sum("stars") / F.sum("votes")).scalar()
+    rated = catalog.join(totals, "movie_id", "left").fillna(0, ["votes", "stars"])
+    damped = overall + F.try_divide(F.col("stars") - F.col("votes") * overall, F.col("votes") + prior_votes)
+    return rated.select(*catalog.columns, F.col("votes").alias("rating_count"), damped.alias("damped_rating"))
+
+
+def best_rated_first(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The catalog with its ``row_no`` reassigned by damped rating, so that score ties go to better movies."""
+    ordered = number_rows(with_damped_rating(catalog, ratings), [F.desc("damped_rating"), "row_no"])
+    return ordered.withColumn("row_no", F.col("position")).select(*catalog.columns)
+
+
+def best_rated_per_term(catalog: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
+    """The ``k`` movies with the highest damped rating among those with each term."""
+    by_term = with_damped_rating(catalog, ratings).withColumn("term", F.explode(F.array_distinct(terms("genres"))))
+    best = top_per_group(by_term, ["term"], [F.desc("damped_rating"), "row_no"], k)
+    return best.select("term", F.col("rank").cast("int"), "movie_id", "title", "rating_count", "damped_rating")

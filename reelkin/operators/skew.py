@@ -13,6 +13,7 @@ from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def _byte_size(value: Column, data_type: DataType) -> Column:
@@ -36,9 +37,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, with their ``_rows``; None if there are none."""
-    counts = frame.groupBy(*key).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > HOT_KEY_ROWS.of(frame.sparkSession))
+    """The keys with too many rows for one task, with their estimated ``_rows``; None if there are none.
+
+    They are found in a sample, and fixed here so that every use of them agrees.
+    """
+    limit = HOT_KEY_ROWS.of(frame.sparkSession)
+    fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / limit, 1.0)
+    counts = frame.select(*key).sample(fraction, seed=0).groupBy(*key).agg((F.count("*") / fraction).alias("_rows"))
+    hot = counts.where(F.col("_rows") > limit)
     hottest = hot.orderBy(F.desc("_rows"), *key).limit(_MAX_HOT_KEYS).toArrow()
     return frame.sparkSession.createDataFrame(hottest, hot.schema) if hottest.num_rows else None
 
@@ -58,7 +64,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     Only the lookup rows of hot keys are replicated. The salt is a hash of the fact, so a retried
     task sends every row to the same place. ``how`` is any join type that is driven by the facts.
     """
-    key = list(key)
+    key, facts = list(key), materialize(facts)
     hot = hot_keys(facts, key)
     if hot is None:
         return facts.join(lookup.hint("merge"), key, how)
@@ -100,7 +106,8 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has few splits. Large inputs are left in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    few_splits = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores) if few_splits else scan
+    """Give every core a share of a small stored or materialised input. Large ones are left in place."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # A few files are cut into a split per core, but a split without the start of a row group is empty.
+    is_small = splits < cores or (splits == cores and 0 < len(scan.inputFiles()) < cores)
+    return scan.repartition(cores) if is_small else scan

@@ -1,6 +1,15 @@
 """The exact results of :mod:`.all_titles` in SQL."""
 
-from reelkin.plans.inputs_sql import COUNTED, SCORED, SCORED_BY_KEYWORDS, SCORED_BY_RARITY, cleaned, scored, terms
+from reelkin.plans.inputs_sql import (
+    COUNTED,
+    NEAREST_OTHERS,
+    SCORED,
+    SCORED_BY_KEYWORDS,
+    SCORED_BY_RARITY,
+    cleaned,
+    scored,
+    terms,
+)
 
 _ENTRIES = "SELECT query_id, rank, movie_id, score FROM lists"
 
@@ -8,11 +17,7 @@ RECOMMEND_ALL = f"WITH {SCORED} {_ENTRIES}"
 RECOMMEND_ALL_BINARY = f"WITH {scored(cleaned('movies'), weight='1')} {_ENTRIES}"
 RECOMMEND_ALL_TFIDF = f"WITH {SCORED_BY_RARITY} {_ENTRIES}"
 RECOMMEND_BY_KEYWORDS = f"WITH {SCORED_BY_KEYWORDS} {_ENTRIES}"
-
-RECOMMEND_ALL_EXCLUDE_SELF = f"""
-WITH {SCORED}
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, row_no))::INT AS rank, movie_id, score
-FROM scores WHERE movie_id <> query_id QUALIFY rank <= 19"""
+RECOMMEND_ALL_EXCLUDE_SELF = f"WITH {SCORED} {NEAREST_OTHERS}"
 
 RECOMMEND_NEW_MOVIES = f"""
 WITH {COUNTED},

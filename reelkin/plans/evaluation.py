@@ -17,6 +17,11 @@ def recommendation_histogram(spark: SparkSession, data_dir: str, k: int = LIST_L
     return evaluation.genre_histograms(load_recommender(spark, data_dir), k)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Why each entry is in each movie's list: the genre terms that the two movies share."""
+    return evaluation.shared_terms(load_recommender(spark, data_dir), k)
+
+
 def precision_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and its percentage label for lists whose hits and misses were counted by hand."""
     measured = evaluation.with_precision(read_table(spark, data_dir, "relevance_tallies"), label=True)

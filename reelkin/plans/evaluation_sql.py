@@ -1,7 +1,7 @@
 """The results of :mod:`.evaluation` in SQL."""
 
 from reelkin.plans.all_titles_sql import RECOMMEND_ALL, RECOMMEND_ALL_TFIDF
-from reelkin.plans.inputs_sql import REQUESTS, SCORED, percent_label, signature
+from reelkin.plans.inputs_sql import REQUESTS, SCORED, cleaned, percent_label, signature
 
 _JUDGED = f"""{SCORED},
 judged AS (
@@ -12,6 +12,13 @@ judged AS (
 RECOMMENDATION_HISTOGRAM = f"""
 WITH {SCORED} SELECT query_id, genres, count(*) AS entries FROM lists JOIN catalog USING (movie_id) GROUP BY ALL"""
 
+EXPLAIN_RECOMMENDATIONS = f"""
+WITH {SCORED}
+SELECT query_id, rank, movie_id, coalesce((
+    SELECT list(term ORDER BY term) FROM counts q JOIN counts m USING (term)
+    WHERE q.movie_id = l.query_id AND m.movie_id = l.movie_id), []) AS shared_terms
+FROM lists l"""
+
 PRECISION_FROM_COUNTS = f"""
 SELECT tally_id, title, CASE WHEN usable THEN tp / (tp::HUGEINT + fp) END AS "precision",
     CASE WHEN usable THEN {percent_label("tp", "fp")} END AS label
@@ -37,8 +44,11 @@ SELECT query_id, arg_min(movie_id, position) AS dropped_movie_id,
 FROM orderings WHERE position <= 20 GROUP BY query_id HAVING dropped_movie_id <> query_id"""
 
 COMPARE_WEIGHTINGS = f"""
-SELECT query_id, count(weighted.rank) AS shared_entries, count(*) FILTER (plain.rank = weighted.rank) AS same_rank_entries
-FROM ({RECOMMEND_ALL}) plain LEFT JOIN ({RECOMMEND_ALL_TFIDF}) weighted USING (query_id, movie_id) GROUP BY query_id"""
+SELECT query_id, count(weighted.rank) AS shared_entries,
+    count(*) FILTER (plain.rank = weighted.rank) AS same_rank_entries
+FROM (SELECT movie_id AS query_id FROM ({cleaned("movies")}))
+LEFT JOIN ({RECOMMEND_ALL}) plain USING (query_id)
+LEFT JOIN ({RECOMMEND_ALL_TFIDF}) weighted USING (query_id, movie_id) GROUP BY query_id"""
 
 RECOMMENDATION_EXPOSURE = f"""
 WITH {SCORED}, {REQUESTS},

@@ -8,11 +8,11 @@ _FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 def records(table: str) -> str:
     """The well-formed lines of a table of lines, with their ``fields``."""
     return f"""
-        SELECT file_id, line_no, line, list_transform(
+        SELECT file_id, line_no, list_transform(
             regexp_extract_all(line || ',', '{_FIELD},', 1),
             lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)) AS fields
         FROM (SELECT *, if(line_no = 1 AND starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) AS line FROM {table})
-        WHERE regexp_full_match(line, '{_FIELD}(,{_FIELD})*')"""
+        WHERE line <> '' AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*')"""
 
 
 def field(number: int | str) -> str:
@@ -29,7 +29,7 @@ INFER_CSV_TYPES = for_each(
         FROM records WHERE line_no = 1),
     cells AS (
         SELECT h.*, line_no, {field("column_no")} AS x
-        FROM headers h LEFT JOIN records r ON r.file_id = h.file_id AND line_no > 1 AND line <> '' AND len(fields) <= width)
+        FROM headers h LEFT JOIN records r ON r.file_id = h.file_id AND line_no > 1 AND len(fields) <= width)
     SELECT file_id, column_no, column_name,
         CASE WHEN bool_and(regexp_full_match(x, '[+-]?[0-9]{{1,18}}')) THEN 'bigint'
              WHEN bool_and(regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'

@@ -76,3 +76,7 @@ SCORED_BY_RARITY = scored(cleaned("movies"), f"term_count * {RARITY}", "round(sc
 SCORED_BY_KEYWORDS = scored(cleaned("festival_movies"))
 
 REQUESTS = "requests AS (SELECT DISTINCT * FROM title_requests)"
+
+NEAREST_OTHERS = """
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, row_no))::INT AS rank, movie_id, score
+FROM scores WHERE movie_id <> query_id QUALIFY rank <= 19"""

@@ -12,6 +12,7 @@ from reelkin.operators import changes
 from reelkin.operators.cleaning import clean
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.session import concurrently
+from reelkin.sources.scratch import materialize
 from reelkin.sources.store import REMOVED, Output
 from reelkin.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         catalog.replace(changes.initial_state(read_table(spark, data_dir, "movies")))
     output.write("rejected_changes", changes.unknown_changes(feed))
     catalog.merge(changes.state_updates(catalog.read(), feed).drop("old_genres"), ["movie_id"])
-    return changes.current_catalog(catalog.read(), "position")
+    return changes.catalog_listing(catalog.read())
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
@@ -42,8 +43,8 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     def wanted_lists() -> DataFrame:
         state = changes.initial_state(movies)
         updates = changes.state_updates(state, read_table(spark, data_dir, "movie_changes")).drop("old_genres")
-        state = state.join(updates, "movie_id", "left_anti").unionByName(updates)
-        return Recommender(clean(changes.current_catalog(state).drop("origin"))).recommend_all(k)
+        state = materialize(state.join(updates, "movie_id", "left_anti").unionByName(updates))
+        return Recommender(clean(changes.as_catalog(state))).recommend_all(k)
 
     differences = changes.list_differences(*concurrently(spark, stored_lists, wanted_lists))
     differences = output.write("changed_entries", differences)

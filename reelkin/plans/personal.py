@@ -48,3 +48,16 @@ def genre_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies of each genre term came out each year, and how they are rated."""
     catalog = clean(read_table(spark, data_dir, "movies"))
     return popularity.ratings_by_term_and_year(catalog, read_table(spark, data_dir, "ratings"))
+
+
+def top_rated_by_genre(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """The best rated movies of each genre term: something to offer users who have no profile yet."""
+    catalog = clean(read_table(spark, data_dir, "movies"))
+    return popularity.best_rated_per_term(catalog, read_table(spark, data_dir, "ratings"), k)
+
+
+def recommend_all_best_rated(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Every movie's nearest other movies, with the many score ties settled by rating instead of file order."""
+    catalog = clean(read_table(spark, data_dir, "movies"))
+    recommender = Recommender(popularity.best_rated_first(catalog, read_table(spark, data_dir, "ratings")))
+    return recommender.recommend_all(k, exclude="self")

@@ -1,6 +1,6 @@
 """The results of :mod:`.personal` in SQL."""
 
-from reelkin.plans.inputs_sql import COUNTED, current_ratings
+from reelkin.plans.inputs_sql import COUNTED, NEAREST_OTHERS, cleaned, current_ratings, scored
 
 _RATED = f"""{COUNTED},
 rated AS MATERIALIZED (SELECT r.*, row_no FROM ({current_ratings("ratings")}) r JOIN catalog USING (movie_id))"""
@@ -70,3 +70,20 @@ SELECT term, try_cast(regexp_extract(title, '\(([0-9]{{4}})\) *\z', 1) AS INT) A
     count(DISTINCT movie_id) AS movie_count, count(rating) AS rating_count, avg(rating) AS mean_rating
 FROM catalog JOIN counts USING (movie_id) LEFT JOIN rated USING (movie_id)
 WHERE release_year IS NOT NULL GROUP BY ALL"""
+
+_DAMPED = f"""
+    WITH votes AS (SELECT *, (SELECT sum(rating) / count(*) FROM ({current_ratings("ratings")})) AS overall
+        FROM ({cleaned("movies")}) LEFT JOIN ({current_ratings("ratings")}) USING (movie_id))
+    SELECT movie_id, title, genres, row_no, count(rating) AS rating_count,
+        overall + (coalesce(sum(rating), 0) - count(rating) * overall) / (count(rating) + 10) AS damped_rating
+    FROM votes GROUP BY movie_id, title, genres, row_no, overall"""
+
+TOP_RATED_BY_GENRE = f"""
+WITH {COUNTED}
+SELECT term, (row_number() OVER (PARTITION BY term ORDER BY damped_rating DESC, row_no))::INT AS rank,
+    movie_id, title, rating_count, damped_rating
+FROM ({_DAMPED}) JOIN counts USING (movie_id) QUALIFY rank <= 19"""
+
+_BEST_FIRST = f"SELECT * REPLACE (row_number() OVER (ORDER BY damped_rating DESC, row_no) AS row_no) FROM ({_DAMPED})"
+
+RECOMMEND_ALL_BEST_RATED = f"WITH {scored(_BEST_FIRST)} {NEAREST_OTHERS}"

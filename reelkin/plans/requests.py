@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelkin.operators.profiling import value_counts
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.requests import TitleServer, once_each, requested_rows, resolve
-from reelkin.plans.inputs import load_recommender
+from reelkin.operators.spelling import closest_titles
+from reelkin.plans.inputs import load_catalog, load_recommender
 from reelkin.sources.store import Output
 from reelkin.sources.tables import read_table
 
@@ -45,3 +46,10 @@ def filter_requested_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and genres that each request means, or why it cannot be answered."""
     return resolve(read_table(spark, data_dir, "title_requests"), read_table(spark, data_dir, "movies"))
+
+
+def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested title that the catalog lacks, the title that was probably meant, if there is one."""
+    catalog, requests = load_catalog(spark, data_dir), read_table(spark, data_dir, "title_requests")
+    asked = requests.groupBy("title").agg(F.count_distinct("request_id").alias("request_count"))
+    return closest_titles(asked.join(catalog, "title", "left_anti").withColumnRenamed("title", "asked_title"), catalog)

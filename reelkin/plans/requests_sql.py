@@ -27,3 +27,22 @@ SELECT request_id,
          ELSE 'unknown' END AS status,
     movie_id, genres
 FROM requests LEFT JOIN ({cleaned("movies")}) USING (title)"""
+
+_KEYED = r"""
+    regexp_extract(title, '\(([0-9]{4})\) *\z', 1) AS released,
+    regexp_replace(regexp_replace(lower(title), '\([0-9]{4}\) *\z', ''), '[^\p{L}\p{N}]', '', 'g') AS letters"""
+
+SUGGEST_TITLES = f"""
+WITH catalog AS (SELECT *, {_KEYED} FROM ({cleaned("movies")})),
+asked AS (
+    SELECT title, count(DISTINCT request_id) AS request_count, {_KEYED}
+    FROM title_requests ANTI JOIN catalog USING (title) GROUP BY title),
+pairs AS (
+    SELECT a.title AS asked_title, request_count, movie_id, c.title, row_no, a.letters AS x, c.letters AS y,
+        unnest(range(length(x) + 1)) AS same
+    FROM asked a JOIN catalog c ON a.released IN ('', c.released) AND abs(length(a.letters) - length(c.letters)) <= 1
+    WHERE a.letters <> '' AND c.letters <> '')
+SELECT asked_title, request_count, movie_id, title, (x <> y)::INT AS edits FROM pairs
+WHERE left(x, same) = left(y, same)
+    AND (x[same + 2:] IN (y[same + 1:], y[same + 2:]) OR x[same + 1:] = y[same + 2:])
+QUALIFY row_number() OVER (PARTITION BY asked_title ORDER BY edits, row_no) = 1"""

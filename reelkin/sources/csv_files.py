@@ -23,6 +23,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _HALF_STARS = r"\A0*(?:[1-5](?:\.0++)?|[0-4]\.50*+)\z"
 
+# Quotes are doubled, and no other character is an escape.
+_EXPORT_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -109,7 +112,7 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     headers = lines.where(F.col("line_no") == 1).withColumn(
         "raw_line", F.regexp_replace("raw_line", rf"\A{_BYTE_ORDER_MARK}", "")
     )
-    columns = _with_fields(headers).select(
+    columns = _with_fields(headers.where(F.col("raw_line") != "")).select(
         "file_id", F.size("fields").alias("header_width"), F.posexplode("fields").alias("index", "column_name")
     )
     cells = (
@@ -164,17 +167,12 @@ def export_csv(rows: DataFrame, table: Table) -> DataFrame:
     Records end in a line feed: asked for CR LF, Spark also rewrites the line feeds inside values.
     """
     writer = rows.write.format("csv").options(
-        header=True,
-        quoteAll=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        **_EXPORT_DIALECT, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return read_export(rows.sparkSession, table.publish(writer), rows.schema)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the files of :func:`export_csv`. Spark reads empty text as null, which is undone here."""
-    rows = spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, lineSep="\n", mode="FAILFAST")
+    rows = spark.read.options(**_EXPORT_DIALECT).csv(folder, schema, multiLine=True, mode="FAILFAST")
     return rows.fillna("", [field.name for field in schema if isinstance(field.dataType, StringType)])

@@ -94,7 +94,7 @@ def stream_recommend_live_catalog(
         if not feed.isEmpty() and not _apply_changes(state, feed, label).isEmpty():
             server = None
         if not asked.isEmpty():
-            server = server or list_server(Recommender(clean(changes.current_catalog(state.read()))), k)
+            server = server or list_server(Recommender(clean(changes.as_catalog(state.read()))), k)
             answers.append(server.answer(asked), label)
 
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch).select("request_id", "title")
