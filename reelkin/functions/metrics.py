@@ -10,7 +10,7 @@ _WIDE = "decimal(20,0)"
 
 
 def _total(tp: Column, fp: Column) -> Column:
-    """The number of judged entries, or null if the counts allow no precision."""
+    """The number of counted entries, or null if the counts allow no precision."""
     usable = (tp >= 0) & (fp >= 0) & ((tp > 0) | (fp > 0))
     return F.when(usable, tp.cast(_WIDE) + fp.cast(_WIDE))
 

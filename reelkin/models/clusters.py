@@ -30,7 +30,9 @@ def assign(groups: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
 
     # MLlib ignores weights when it picks the first centres, so heavy vectors are split into several points.
     parts = F.ceil(F.col("size") * _POINTS_PER_VECTOR / mean_size)
-    training = points.select("features", (F.col("size") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)))
+    training = points.select(
+        "features", (F.col("size") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts))
+    )
     means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=100, seed=seed)
     return materialize(means.fit(training).transform(points).select(*groups.columns, "cluster_no"))
 
@@ -43,9 +45,9 @@ def _unit_entries(assigned: DataFrame) -> DataFrame:
 def describe(assigned: DataFrame) -> DataFrame:
     """Each cluster's mean vector as ``(cluster_no, term, mean)``, with its ``movie_count`` and ``norm2``."""
     sizes = materialize(assigned.groupBy("cluster_no").agg(F.sum("size").alias("movie_count")))
-    totals = _unit_entries(assigned).groupBy("cluster_no", "term").agg(F.sum(F.col("unit") * F.col("size")).alias("total"))
-    means = Lookup(sizes, "cluster_no").join(totals).withColumn("mean", F.col("total") / F.col("movie_count")).drop("total")
-    means = materialize(means)
+    entries = Lookup(sizes, "cluster_no").join(_unit_entries(assigned))
+    mean = F.sum(F.col("unit") * F.col("size")) / F.col("movie_count")
+    means = materialize(entries.groupBy("cluster_no", "movie_count", "term").agg(mean.alias("mean")))
     norms = materialize(means.groupBy("cluster_no").agg(F.sum(F.pow("mean", 2)).alias("norm2")))
     return Lookup(norms, "cluster_no").join(means)
 

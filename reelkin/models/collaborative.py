@@ -50,7 +50,9 @@ def _refit(key: str, ratings: DataFrame, rank: int, penalty: float) -> DataFrame
     cells = F.lit([cell(row, column, features) for row, column in places])
     fitted = solve_ridge(cells, F.col("sums"), [_BIAS_PENALTY] + [penalty] * rank)
     solved = ratings.groupBy(key).agg(sums.alias("sums")).select(key, fitted.alias("fitted"))
-    return materialize(solved.select(key, F.col("fitted")[0].alias("bias"), F.slice("fitted", 2, rank).alias("factors")))
+    return materialize(
+        solved.select(key, F.col("fitted")[0].alias("bias"), F.slice("fitted", 2, rank).alias("factors"))
+    )
 
 
 def predict(model: Factorisation, pairs: DataFrame) -> DataFrame:
@@ -58,6 +60,7 @@ def predict(model: Factorisation, pairs: DataFrame) -> DataFrame:
     users = Lookup(model.users.select("user_id", F.struct("bias", "factors").alias("viewer")), "user_id")
     movies = Lookup(model.movies.select("movie_id", F.struct("bias", "factors").alias("movie")), "movie_id")
     products = F.zip_with("viewer.factors", "movie.factors", lambda left, right: left * right)
-    parts = [F.col("viewer.bias"), F.col("movie.bias"), F.aggregate(products, F.lit(0.0), lambda total, part: total + part)]
+    affinity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    parts = [F.col("viewer.bias"), F.col("movie.bias"), affinity]
     predicted = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(model.mean))
     return movies.join(users.join(pairs, "left"), "left").select(*pairs.columns, on_scale(predicted).alias("predicted"))

@@ -43,24 +43,26 @@ def _levels() -> Column:
 
 def fit(training: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Learn ``(level, weight)``, where a viewer's weights add up to the log odds of a purchase."""
-    cells = materialize(training.groupBy(_levels().alias("levels"), bought().alias("label")).agg(F.count("*").alias("viewers")))
+    cells = training.groupBy(_levels().alias("levels"), bought().alias("label")).agg(F.count("*").alias("viewers"))
+    cells = materialize(cells)
     outcomes = dict(cells.groupBy("label").agg(F.sum("viewers")).collect())
     if len(outcomes) < 2:
-        weights = [(_INTERCEPT, log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))]
+        levels, weights = [_INTERCEPT], [log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))]
     else:
         encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS).fit(cells)
         regression = LogisticRegression(
             weightCol="viewers", regParam=penalty / sum(outcomes.values()), standardization=False, tol=1e-4
         ).fit(encoder.transform(cells))
-        weights = [(_INTERCEPT, regression.intercept), *zip(encoder.vocabulary, regression.coefficients.toArray().tolist())]
-    return training.sparkSession.createDataFrame(pa.table(list(map(list, zip(*weights))), ["level", "weight"]))
+        levels, weights = [_INTERCEPT, *encoder.vocabulary], [regression.intercept, *regression.coefficients.toArray()]
+    return training.sparkSession.createDataFrame(pa.table({"level": levels, "weight": weights}))
 
 
 def predict(model: DataFrame, viewers: DataFrame) -> DataFrame:
     """Add the ``probability`` of a purchase, which is worked out once per combination of levels."""
     levelled = viewers.withColumn("levels", _levels())
     parts = levelled.select("levels").distinct().withColumn("level", F.explode(F.array_append("levels", _INTERCEPT)))
-    chances = Lookup(model, "level").join(parts).groupBy("levels").agg((1 / (1 + F.exp(-F.sum("weight")))).alias("probability"))
+    probability = 1 / (1 + F.exp(-F.sum("weight")))
+    chances = Lookup(model, "level").join(parts).groupBy("levels").agg(probability.alias("probability"))
     return Lookup(materialize(chances), "levels").join(levelled).drop("levels")
 
 

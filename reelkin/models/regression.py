@@ -67,5 +67,9 @@ def prediction_error(predictions: DataFrame, training: DataFrame) -> DataFrame:
     return (
         Lookup(means, "user_id")
         .join(predictions)
-        .agg(F.count("*").alias("ratings"), error("predicted").alias("model_rmse"), error("user_mean").alias("baseline_rmse"))
+        .agg(
+            F.count("*").alias("ratings"),
+            error("predicted").alias("model_rmse"),
+            error("user_mean").alias("baseline_rmse"),
+        )
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import array_of
 from reelkin.functions.vectors import dot_product
 from reelkin.models.regression import cell, mean_rating, on_scale, solve_ridge
 from reelkin.operators.skew import Lookup
-from reelkin.session import task_count
 from reelkin.sources.scratch import materialize
 
 _BASELINE_PENALTY = 2.0
@@ -20,42 +19,54 @@ def fit(groups: DataFrame, training: DataFrame, penalty: float = 1.0, max_terms:
 
     ``tastes`` is a vector of the stars that each of the ``max_terms`` commonest terms adds or takes away.
     """
-    counted = groups.select("size", F.explode("vector.term").alias("term")).groupBy("term").agg(F.sum("size").alias("movies"))
-    vocabulary = [row.term for row in counted.orderBy(F.desc("movies"), "term").limit(max_terms).collect()]
-    names, features = array_of(vocabulary, "string"), len(vocabulary) + 1
-
-    # Feature 0 is the constant 1, so its products with the other features are those features' values.
-    def feature(entry):
-        return F.struct(F.array_position(names, entry.term).alias("index"), (entry.weight / F.sqrt("norm2")).alias("value"))
-
-    constant = F.struct(F.lit(0).cast("bigint").alias("index"), F.lit(1.0).alias("value"))
-    values = F.array_prepend(F.filter(F.transform("vector", feature), lambda item: item["index"] > 0), constant)
-    products = (
-        groups.select("group_id", values.alias("values"))
-        .select("group_id", "values", F.inline("values").alias("row", "left"))
-        .select("group_id", "row", "left", F.inline("values").alias("column", "right"))
-        .where(F.col("row") <= F.col("column"))
-        .select("group_id", cell(F.col("row"), F.col("column"), features).alias("cell"), (F.col("left") * F.col("right")).alias("product"))
-    )
-
-    mean = mean_rating(training)
+    vocabulary, mean = _commonest_terms(groups, max_terms), mean_rating(training)
+    features = len(vocabulary) + 1
     sums = (
-        Lookup(materialize(products), "group_id")
+        Lookup(materialize(_feature_products(groups, vocabulary)), "group_id")
         .join(training)
         .groupBy("user_id", "cell")
         .agg(F.sum("product").alias("sum"), F.sum(F.col("product") * (F.col("rating") - mean)).alias("target"))
     )
+    # The products in row 0 are the features themselves, so their targets form the right-hand side.
     target = F.struct(cell(F.col("cell"), features, features).alias("cell"), F.col("target").alias("sum"))
-    entries = F.concat(F.collect_list(F.struct("cell", "sum")), F.collect_list(F.when(F.col("cell") < features, target)))
-    solved = (
-        sums.repartition(task_count(sums.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(entries.alias("entries"))
-        .select("user_id", solve_ridge(F.col("entries.cell"), F.col("entries.sum"), [_BASELINE_PENALTY] + [penalty] * len(vocabulary)).alias("fitted"))
-    )
-    tastes = F.transform(names, lambda term, i: F.struct(term.alias("term"), F.col("fitted")[i + 1].alias("weight")))
-    return solved.select(
-        "user_id", (F.col("fitted")[0] + mean).alias("baseline"), F.filter(tastes, lambda taste: taste.weight != 0).alias("tastes")
+    left, right = F.collect_list(F.struct("cell", "sum")), F.collect_list(F.when(F.col("cell") < features, target))
+    equations = sums.repartition("user_id").groupBy("user_id").agg(F.concat(left, right).alias("entries"))
+
+    penalties = [_BASELINE_PENALTY] + [penalty] * len(vocabulary)
+    solved = equations.withColumn("fitted", solve_ridge(F.col("entries.cell"), F.col("entries.sum"), penalties))
+
+    def taste(term: Column, index: Column) -> Column:
+        weight = F.col("fitted")[index + 1]
+        return F.when(weight != 0, F.struct(term.alias("term"), weight.alias("weight")))
+
+    tastes = F.array_compact(F.transform(array_of(vocabulary, "string"), taste))
+    return solved.select("user_id", (F.col("fitted")[0] + mean).alias("baseline"), tastes.alias("tastes"))
+
+
+def _commonest_terms(groups: DataFrame, count: int) -> list[str]:
+    movies = groups.select("size", F.explode("vector.term").alias("term")).groupBy("term").sum("size")
+    return [row.term for row in movies.orderBy(F.desc("sum(size)"), "term").limit(count).collect()]
+
+
+def _feature_products(groups: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The ``product`` that a rating of each group adds to each ``cell``. Feature 0 is the constant 1."""
+
+    def feature(entry: Column) -> Column:
+        number = F.array_position(array_of(vocabulary, "string"), entry.term)
+        return F.when(number > 0, F.struct(number.alias("number"), (entry.weight / F.sqrt("norm2")).alias("value")))
+
+    constant = F.struct(F.lit(0).cast("bigint").alias("number"), F.lit(1.0).alias("value"))
+    values = F.array_prepend(F.array_compact(F.transform("vector", feature)), constant)
+    return (
+        groups.select("group_id", values.alias("values"))
+        .select("group_id", "values", F.inline("values").alias("row", "left"))
+        .select("group_id", "row", "left", F.inline("values").alias("column", "right"))
+        .where(F.col("row") <= F.col("column"))
+        .select(
+            "group_id",
+            cell(F.col("row"), F.col("column"), len(vocabulary) + 1).alias("cell"),
+            (F.col("left") * F.col("right")).alias("product"),
+        )
     )
 
 
@@ -63,4 +74,5 @@ def predict(model: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``predicted`` to rows with a ``group_id`` and the ``user_id`` of a user in the stored model."""
     described = Lookup(groups.select("group_id", "vector", "norm2"), "group_id").join(pairs)
     lift = F.coalesce(F.try_divide(dot_product("vector", "tastes"), F.sqrt("norm2")), F.lit(0.0))
-    return Lookup(model, "user_id").join(described).select(*pairs.columns, on_scale(F.col("baseline") + lift).alias("predicted"))
+    predicted = on_scale(F.col("baseline") + lift).alias("predicted")
+    return Lookup(model, "user_id").join(described).select(*pairs.columns, predicted)

@@ -2,11 +2,12 @@
 
 With a few dozen terms nearly every pair of vectors shares one, so a join on terms would shuffle a
 row per pair. Here a task multiplies a batch of queries with a block of candidates and emits only
-the matches that are kept.
+the matches that are kept. In so few dimensions, blocked products also tend to beat pruning indexes
+(Abuzaid et al., ICDE 2019).
 
 ``groups`` has one row per distinct candidate vector: ``group_id``, ``size``, ``vector``, ``norm2``.
-``queries`` has ``query_id``, ``vector`` and ``norm2``. A vector may be a part of a longer one whose
-``norm2`` it carries.
+``queries`` has ``query_id``, ``vector`` and ``norm2``. Both are materialised. A vector may be a part
+of a longer one whose ``norm2`` it carries.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
+from reelkin.operators.skew import spread
 from reelkin.session import ship_with_tasks, task_count
 from reelkin.settings import BLOCK_CELLS
 
@@ -81,7 +83,7 @@ def _score(queries: DataFrame, groups: DataFrame, shape: Shape, keep: Callable,
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _Block(shared.value).score(batches, keep)
 
-    return queries.repartition(task_count(spark), "query_id").mapInArrow(score, schema)
+    return spread(queries).mapInArrow(score, schema)
 
 
 def _score_in_tiles(queries: DataFrame, groups: DataFrame, blocks: int, keep: Callable, schema: str) -> DataFrame:
@@ -124,7 +126,9 @@ class _Block:
                 yield keep(self.candidates, queries, to_matrix(queries["vector"], self.terms) @ self.matrix)
 
 
-def _keep_best(decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+def _keep_best(
+    decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray
+) -> pa.RecordBatch:
     keys = ranking_keys(dots, queries["norm2"].to_numpy()[:, None], candidates.norms, decimals)
     width = keys.shape[1]
     cutoffs = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - queries["depth"].to_numpy(), 0)]
@@ -132,7 +136,9 @@ def _keep_best(decimals: int | None, candidates: Candidates, queries: pa.RecordB
     return candidates.matches(queries, rows, columns, dots[rows, columns], keys[rows, columns])
 
 
-def _keep_reaching(threshold: float, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+def _keep_reaching(
+    threshold: float, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray
+) -> pa.RecordBatch:
     bounds = np.outer(queries["norm2"].to_numpy() * threshold**2 * SLACK, candidates.norms)
     rows, columns = np.nonzero((dots * dots > bounds) & (queries["query_id"].to_numpy()[:, None] <= candidates.ids))
     return candidates.pairs(queries, rows, columns, dots[rows, columns])

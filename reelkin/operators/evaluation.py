@@ -79,12 +79,12 @@ def _ranks(frame: DataFrame, k: int) -> DataFrame:
 def precision_per_cutoff(recommender: Recommender, k: int = LIST_LENGTH) -> DataFrame:
     """The precision of all lists together, for each relevance rule and each list length up to ``k``."""
     rules = relevance_rules()
-    verdicts = F.array(*[F.struct(F.lit(rule).alias("rule"), met.alias("met")) for rule, met in rules.items()])
+    marks = F.array(*[F.struct(F.lit(rule).alias("rule"), met.alias("met")) for rule, met in rules.items()])
     sizes = recommender.groups.select(F.col("group_id").alias("query_id"), "size")
-    judged = recommender.group_lists(k, []).join(sizes, "query_id").select("rank", "size", F.inline(verdicts))
-    blank = _ranks(judged, k).select("rank", F.lit(0), F.explode(F.lit(list(rules))), F.lit(True))
+    marked = recommender.group_lists(k, []).join(sizes, "query_id").select("rank", "size", F.inline(marks))
+    blank = _ranks(marked, k).select("rank", F.lit(0), F.explode(F.lit(list(rules))), F.lit(True))
     counts = (
-        judged.union(blank)
+        marked.union(blank)
         .groupBy("rule", "rank", "met")
         .agg(F.sum("size").alias("entries"))
         .withColumn("cutoff", F.explode(F.sequence("rank", F.lit(k))))
@@ -143,7 +143,11 @@ def exposure(recommender: Recommender, requests: DataFrame, k: int = LIST_LENGTH
         recommender.group_lists(k)
         .join(audience, "query_id")
         .groupBy("movie_id")
-        .agg(F.sum("lists").alias("list_count"), F.min("rank").alias("best_rank"), F.sum("requests").alias("served_count"))
+        .agg(
+            F.sum("lists").alias("list_count"),
+            F.min("rank").alias("best_rank"),
+            F.sum("requests").alias("served_count"),
+        )
     )
     everything = recommender.catalog.select("movie_id").join(listed, "movie_id", "left")
     return everything.fillna(0, ["list_count", "served_count"])

@@ -114,7 +114,9 @@ def sample_counts(catalog: DataFrame, rows: int, columns: int, seed: int) -> Dat
     drawn = sample_rows(term_frequencies(catalog), "term", columns, seed).collect()
     drawn = [row.term for row in sorted(drawn, key=lambda row: row.slot)]
     movies = sample_rows(catalog, "movie_id", rows, seed, "row_slot")
-    cells = movies.select("row_slot", "title", F.posexplode(counts_of(terms("genres"), drawn)).alias("index", "term_count"))
+    cells = movies.select(
+        "row_slot", "title", F.posexplode(counts_of(terms("genres"), drawn)).alias("index", "term_count")
+    )
     return cells.select(
         "row_slot",
         (F.col("index") + 1).alias("column_slot"),

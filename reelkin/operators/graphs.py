@@ -17,7 +17,7 @@ from reelkin.sources.scratch import materialize, materialize_as_table
 ship_with_tasks(__name__)
 
 _LINK = "node bigint, root bigint"
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_PER_RUN = 200
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -25,19 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that is connected to a lower one; ``root`` is the lowest.
 
     ``edges`` has two bigint columns. Large-star and small-star steps (Kiveris et al., SoCC 2014)
-    shorten chains geometrically, and tasks also contract the links that they happen to hold together.
+    shorten chains geometrically, and tasks also flatten the links that they happen to hold together.
     """
     links = edges.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links = materialize_as_table(links.distinct().mapInArrow(_contract, _LINK))
+        links = materialize_as_table(links.distinct().mapInArrow(_flatten, _LINK))
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flatten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node of a bounded run of links straight to the lowest node it reaches there."""
-    for run in batched(batches, _BATCHES_PER_CONTRACTION):
+    for run in batched(batches, _BATCHES_PER_RUN):
         links = pa.Table.from_batches(run)
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
         ends = ends.reshape(2, -1)

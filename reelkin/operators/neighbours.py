@@ -47,7 +47,8 @@ def count_up(frame: DataFrame, limit: str, largest: int, name: str) -> DataFrame
 def first_members(items: DataFrame, deepest: int) -> Lookup:
     """The first ``deepest`` items of each group in ``row_no`` order: no later one can be listed."""
     members = top_per_group(items, ["group_id"], ["row_no"], deepest, "member_no")
-    return Lookup(materialize(members.withColumn("member_no", F.col("member_no").cast("bigint"))), "group_id", "member_no")
+    members = materialize(members.withColumn("member_no", F.col("member_no").cast("bigint")))
+    return Lookup(members, "group_id", "member_no")
 
 
 def take_members(matches: DataFrame, members: Lookup, deepest: int) -> DataFrame:
@@ -100,8 +101,9 @@ def exact_matches(
         queries = splitter.split(queries)
         query_classes, classified_queries = classify(queries, "query_id", "depth")
 
+    # The same search one level up: classes play the part of groups, and groups that of items.
     class_matches = blocks.best_matches(query_classes, classes, blocks.measure(classes), decimals)
-    class_members = classified.select("class_id", "group_id", "size", "common").toDF("group_id", "row_no", "size", "common")
+    class_members = classified.selectExpr("class_id AS group_id", "group_id AS row_no", "size", "common")
     best = rank(take_members(class_matches, first_members(class_members, deepest), deepest), deepest, decimals)
     best = best.where(F.col("position") <= F.col("depth")).withColumn("group_id", F.col("row_no"))
     shortlists = postings.shortlists(best.withColumn("term", _shortlist_name(F.col("query_id"))))
@@ -136,7 +138,8 @@ def approximate_matches(groups: DataFrame, depth: int, cutoff: int) -> DataFrame
 
 
 def _as_queries(groups: DataFrame, depth: int) -> DataFrame:
-    return groups.withColumnRenamed("group_id", "query_id").drop("size").withColumn("depth", F.lit(depth).cast("bigint"))
+    queries = groups.withColumnRenamed("group_id", "query_id").drop("size")
+    return queries.withColumn("depth", F.lit(depth).cast("bigint"))
 
 
 def _shortlist_name(*parts: Column) -> Column:

@@ -85,4 +85,5 @@ def _similar_classes(split: DataFrame, threshold: float) -> tuple[DataFrame, Dat
     common_norm2 = squared_norm("common")
     heavy = split.where((common_norm2 > 0) & (common_norm2 >= F.col("norm2") * threshold**2 * SLACK))
     classes, members = classify(heavy, "group_id")
-    return materialize(_reaching(blocks.matches_reaching(classes, blocks.measure(classes), threshold), threshold)), members
+    pairs = blocks.matches_reaching(classes, blocks.measure(classes), threshold)
+    return materialize(_reaching(pairs, threshold)), members

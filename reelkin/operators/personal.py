@@ -79,14 +79,18 @@ def recommend_by_last_liked(recommender: Recommender, rated: DataFrame, k: int =
         rated.groupBy("user_id")
         .agg((F.count("*") + k).alias("depth"), F.max(F.when(F.col("rating") >= LIKED, like)).alias("like"))
         .where(F.col("like").isNotNull())
-        .select("user_id", "depth", F.col("like.movie_id").alias("liked_movie_id"), F.col("like.group_id").alias("query_id"))
+        .select(
+            "user_id", "depth", F.col("like.movie_id").alias("liked_movie_id"), F.col("like.group_id").alias("query_id")
+        )
     )
     vectors = recommender.groups.select(F.col("group_id").alias("query_id"), "vector", "norm2")
     queries = materialize(users.groupBy("query_id").agg(F.max("depth").alias("depth")).join(vectors, "query_id"))
     deepest = _deepest(queries, k)
     orderings = recommender.orderings(deepest, queries=queries).where(F.col("position") <= F.col("depth"))
     orderings = materialize(orderings.select("query_id", F.col("position").cast("bigint"), "movie_id", "score"))
-    candidates = Lookup(orderings, "query_id", "position").join(neighbours.count_up(users, "depth", deepest, "position"))
+    candidates = Lookup(orderings, "query_id", "position").join(
+        neighbours.count_up(users, "depth", deepest, "position")
+    )
     best = top_per_group(candidates.join(rated, RATING_KEY, "left_anti"), ["user_id"], ["position"], k)
     return best.select("user_id", F.col("rank").cast("int"), "liked_movie_id", "movie_id", "score")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, owners, places_in, ranges, ranking_keys, to_matrix
-from reelkin.session import ship_with_tasks, task_count
+from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize
 
@@ -50,7 +50,9 @@ def shortlists(listed: DataFrame) -> DataFrame:
 def also_probing(queries: DataFrame, names: Column) -> DataFrame:
     """Let split queries consider the shortlists with the given names."""
     probes = F.transform(names, lambda name: F.struct(name.alias("term"), F.lit(0.0).alias("weight")))
-    return queries.withColumns({"rare": F.concat("rare", probes), "reach": F.col("reach") + F.size(names) * F.col("depth")})
+    return queries.withColumns(
+        {"rare": F.concat("rare", probes), "reach": F.col("reach") + F.size(names) * F.col("depth")}
+    )
 
 
 def best_matches(queries: DataFrame, postings: DataFrame, decimals: int | None = None) -> DataFrame:
@@ -67,9 +69,10 @@ def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
 def _score(queries: DataFrame, postings: DataFrame, keep: Callable, schema: str) -> DataFrame:
     spark = queries.sparkSession
     products = queries.agg(F.sum("reach")).collect()[0][0] or 0
-    tasks = task_count(spark)
-    batches = tasks * max(ceil(products / BLOCK_CELLS.of(spark) / tasks), 1)
-    queries = materialize(queries.repartitionByRange(batches, "anchor", "query_id").withColumn("batch", F.spark_partition_id()))
+    cores = spark.sparkContext.defaultParallelism
+    batches = cores * max(ceil(products / BLOCK_CELLS.of(spark) / cores), 1)
+    by_topic = queries.repartitionByRange(batches, "anchor", "query_id")
+    queries = materialize(by_topic.withColumn("batch", F.spark_partition_id()))
     wanted = queries.select(F.col("batch").alias("wanted_by"), F.explode("rare.term").alias("term")).distinct()
     delivered = wanted.join(postings.hint("merge"), "term").repartitionById(batches, "wanted_by")
 
@@ -94,7 +97,8 @@ class _Index:
 
         entries = pages.flatten()
         self.weights = entries.field("weight").to_numpy()
-        ids, firsts, self.columns = np.unique(entries.field("group_id").to_numpy(), return_index=True, return_inverse=True)
+        listed = entries.field("group_id").to_numpy()
+        ids, firsts, self.columns = np.unique(listed, return_index=True, return_inverse=True)
         groups = entries.take(firsts)
         self.candidates = Candidates(ids, groups.field("size").to_numpy(), groups.field("norm2").to_numpy())
         self.common = groups.field("common")
@@ -106,14 +110,16 @@ class _Index:
             for start, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, batch.num_rows]):
                 step = batch.slice(start, end - start)
                 rows, columns, dots = self._rare_dots(step["rare"])
-                yield keep(self.candidates, step, rows, columns, dots + self._common_dots(step["common"], rows, columns))
+                dots += self._common_dots(step["common"], rows, columns)
+                yield keep(self.candidates, step, rows, columns, dots)
 
     def _rare_dots(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         probes, width = vectors.flatten(), max(len(self.candidates.ids), 1)
         probed = places_in(self.terms, probes.field("term"))
         lengths = self.lengths[probed]
         places = ranges(self.starts[probed], lengths)
-        pairs, pair_of = np.unique(np.repeat(owners(vectors) * width, lengths) + self.columns[places], return_inverse=True)
+        cells = np.repeat(owners(vectors) * width, lengths) + self.columns[places]
+        pairs, pair_of = np.unique(cells, return_inverse=True)
         products = np.repeat(probes.field("weight").to_numpy(), lengths) * self.weights[places]
         return *np.divmod(pairs, width), np.bincount(pair_of, products).astype(float)
 
@@ -121,12 +127,18 @@ class _Index:
         offsets = self.common.offsets.to_numpy()
         lengths = offsets[columns + 1] - offsets[columns]
         places, pair_of = ranges(offsets[columns], lengths), np.repeat(np.arange(len(rows)), lengths)
-        own = to_matrix(vectors, self.common_terms.dictionary)[rows[pair_of], self.common_terms.indices.to_numpy()[places]]
+        terms = self.common_terms.indices.to_numpy()[places]
+        own = to_matrix(vectors, self.common_terms.dictionary)[rows[pair_of], terms]
         return np.bincount(pair_of, own * self.common.values.field("weight").to_numpy()[places], len(rows))
 
 
 def _keep_best(
-    decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray
+    decimals: int | None,
+    candidates: Candidates,
+    queries: pa.RecordBatch,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    dots: np.ndarray,
 ) -> pa.RecordBatch:
     keys = ranking_keys(dots, queries["norm2"].to_numpy()[rows], candidates.norms[columns], decimals)
     # One fast sort by row and score together thins the pairs out. It can merge close scores, never swap them.
@@ -138,7 +150,12 @@ def _keep_best(
 
 
 def _keep_reaching(
-    threshold: float, candidates: Candidates, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray
+    threshold: float,
+    candidates: Candidates,
+    queries: pa.RecordBatch,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    dots: np.ndarray,
 ) -> pa.RecordBatch:
     bounds = queries["norm2"].to_numpy()[rows] * candidates.norms[columns] * (threshold**2 * SLACK)
     kept = (dots * dots > bounds) & (queries["query_id"].to_numpy()[rows] <= candidates.ids[columns])

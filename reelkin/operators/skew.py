@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelkin.session import task_count
 from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from reelkin.sources.scratch import materialize
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -65,11 +66,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     task sends every row to the same place. ``how`` is any join type that is driven by the facts.
     """
     key, facts = list(key), materialize(facts)
+    tasks = max(task_count(facts.sparkSession), facts.rdd.getNumPartitions())
+
+    # The partitions are fixed: by their bytes alone, Spark would merge them ahead of a join that fans out.
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on, how)
+
     hot = hot_keys(facts, key)
     if hot is None:
-        return facts.join(lookup.hint("merge"), key, how)
-    salts = F.ceil(F.col("_rows") * 4 / HOT_KEY_ROWS.of(facts.sparkSession))
-    salts = F.least(salts, F.lit(4 * task_count(facts.sparkSession)))
+        return join(facts, lookup, key)
+    salts = F.least(F.ceil(F.col("_rows") * 4 / HOT_KEY_ROWS.of(facts.sparkSession)), F.lit(4 * tasks))
     # Wrapped in a struct, a null key matches itself and is salted like any other.
     hot = F.broadcast(hot.select(F.struct(*key).alias("_key"), salts.alias("_salts")))
 
@@ -79,7 +85,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
 
     dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_salts")))
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.join(replicated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return join(dealt, replicated, [*key, "_salt"]).drop("_salt")
 
 
 class Lookup:

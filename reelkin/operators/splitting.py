@@ -68,8 +68,10 @@ def classify(split: DataFrame, id_column: str, *also_by: str) -> tuple[DataFrame
     A class has the lowest id of its vectors under ``id_column``, their number as ``size`` and their
     common part as ``vector``.
     """
-    key = ["common", "norm2", *also_by]
-    classes = split.groupBy(*key).agg(F.min(id_column).alias("class_id"), F.count("*").alias("size"))
+    shared = ["common", "norm2", *also_by]
+    classes = split.groupBy(*shared).agg(F.min(id_column).alias("class_id"), F.count("*").alias("size"))
     classes = materialize(classes)
-    classified = Lookup(classes.drop("size"), *key).join(split)
-    return classes.withColumnsRenamed({"class_id": id_column, "common": "vector"}), classified
+    # A join on arrays of doubles is interpreted, and many times slower than one on their text.
+    key = F.to_json(F.struct(*shared)).alias("_class")
+    classified = Lookup(classes.select(key, "class_id"), "_class").join(split.select("*", key)).drop("_class")
+    return classes.withColumnsRenamed({"class_id": id_column, "common": "vector"}), materialize(classified)

@@ -26,7 +26,8 @@ newcomers AS (
     FROM (SELECT movie_id AS query_id, unnest({terms("genres")}) AS term
           FROM festival_movies ANTI JOIN movies USING (movie_id))
     WHERE term IN (SELECT term FROM counts) GROUP BY ALL),
-dots AS (SELECT query_id, movie_id, sum(weight * term_count) AS dot FROM newcomers JOIN counts USING (term) GROUP BY ALL),
+dots AS (
+    SELECT query_id, movie_id, sum(weight * term_count) AS dot FROM newcomers JOIN counts USING (term) GROUP BY ALL),
 scores AS (
     SELECT query_id, movie_id, row_no, coalesce(sqrt(dot * dot / (query_norm2 * norm2)), 0) AS score
     FROM (SELECT query_id, sum(weight * weight) AS query_norm2 FROM newcomers GROUP BY ALL) JOIN catalog ON true

@@ -28,7 +28,9 @@ def precision_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("tally_id", "title", "precision", "label")
 
 
-def precision_at_k(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def precision_at_k(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Store how many entries of each list have similar or the same genres, and the mean over all lists."""
     measured = evaluation.precision_per_movie(load_recommender(spark, data_dir), k)
     means = measured.agg(F.avg("precision").alias("precision"), F.avg("strict_precision").alias("strict_precision"))
@@ -57,4 +59,6 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 def request_follow_through(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """By rank, how often a visitor's next pick had been recommended for their previous one."""
-    return evaluation.follow_through(load_recommender(spark, data_dir), read_table(spark, data_dir, "title_requests"), k)
+    return evaluation.follow_through(
+        load_recommender(spark, data_dir), read_table(spark, data_dir, "title_requests"), k
+    )

@@ -3,8 +3,8 @@
 from reelkin.plans.all_titles_sql import RECOMMEND_ALL, RECOMMEND_ALL_TFIDF
 from reelkin.plans.inputs_sql import REQUESTS, SCORED, cleaned, percent_label, signature
 
-_JUDGED = f"""{SCORED},
-judged AS (
+_MARKED = f"""{SCORED},
+marked AS (
     SELECT query_id, rank, score > 0 AS shared_term, coalesce(25 * dot2 >= 16 * norms2, false) AS "close",
         score > 0 AND {signature("q.genres")} = {signature("m.genres")} AS same_terms
     FROM lists l JOIN catalog q ON q.movie_id = l.query_id JOIN catalog m ON m.movie_id = l.movie_id)"""
@@ -25,17 +25,17 @@ SELECT tally_id, title, CASE WHEN usable THEN tp / (tp::HUGEINT + fp) END AS "pr
 FROM (SELECT *, tp >= 0 AND fp >= 0 AND (tp > 0 OR fp > 0) AS usable FROM relevance_tallies)"""
 
 PRECISION_AT_K = f"""
-WITH {_JUDGED}
+WITH {_MARKED}
 SELECT query_id, count(*) FILTER (shared_term) AS tp, count(*) FILTER (NOT shared_term) AS fp,
     avg(shared_term::INT) AS "precision", avg(same_terms::INT) AS strict_precision
-FROM judged GROUP BY query_id"""
+FROM marked GROUP BY query_id"""
 
 PRECISION_BY_CUTOFF = f"""
-WITH {_JUDGED},
-verdicts AS (UNPIVOT judged ON shared_term, "close", same_terms INTO NAME rule VALUE met),
+WITH {_MARKED},
+marks AS (UNPIVOT marked ON shared_term, "close", same_terms INTO NAME rule VALUE met),
 asked AS (SELECT unnest(['shared_term', 'close', 'same_terms']) AS rule, range::INT AS cutoff FROM range(1, 20))
 SELECT asked.rule, cutoff, count(*) FILTER (met) AS tp, count(*) FILTER (NOT met) AS fp, avg(met::INT) AS "precision"
-FROM asked LEFT JOIN verdicts ON verdicts.rule = asked.rule AND rank <= cutoff GROUP BY ALL"""
+FROM asked LEFT JOIN marks ON marks.rule = asked.rule AND rank <= cutoff GROUP BY ALL"""
 
 SELF_RECOMMENDATION_AUDIT = f"""
 WITH {SCORED}

@@ -16,7 +16,9 @@ from reelkin.sources.tables import read_table
 
 
 def _per_catalog(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame], *ids: str) -> DataFrame:
-    catalogs = {name: clean(read_table(spark, data_dir, name).select(*ids, "title", "genres", "row_no")) for name in CATALOGS}
+    catalogs = {
+        name: clean(read_table(spark, data_dir, name).select(*ids, "title", "genres", "row_no")) for name in CATALOGS
+    }
     return per_source(spark, report, catalogs)
 
 
@@ -51,7 +53,9 @@ def term_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None
     return features.describe_wide(Output(spark, output_dir).write("term_matrix", wide))
 
 
-def sample_term_matrix(spark: SparkSession, data_dir: str, rows: int = 10, columns: int = 22, seed: int = 0) -> DataFrame:
+def sample_term_matrix(
+    spark: SparkSession, data_dir: str, rows: int = 10, columns: int = 22, seed: int = 0
+) -> DataFrame:
     """A random block of titles by terms from the count matrix, for a spot check."""
     return features.sample_counts(load_catalog(spark, data_dir), rows, columns, seed)
 

@@ -91,7 +91,9 @@ def profile_csv(spark: SparkSession, path: str, multiline: bool = False) -> Data
     table = csv_files.read_csv(spark, path, multiline=multiline).drop("row_no")
     numeric = table.drop(*[name for name, data_type in table.dtypes if data_type == "string"])
     columns = profiling.profile(table)
-    return columns.join(statistics.describe(numeric).drop("value_count"), "column_name", "left") if numeric.columns else columns
+    if not numeric.columns:
+        return columns
+    return columns.join(statistics.describe(numeric).drop("value_count"), "column_name", "left")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ def records(table: str) -> str:
         SELECT file_id, line_no, list_transform(
             regexp_extract_all(line || ',', '{_FIELD},', 1),
             lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)) AS fields
-        FROM (SELECT *, if(line_no = 1 AND starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) AS line FROM {table})
+        FROM (SELECT *, if(line_no = 1 AND starts_with(raw_line, chr(65279)), raw_line[2:], raw_line) AS line
+              FROM {table})
         WHERE line <> '' AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*')"""
 
 
 def field(number: int | str) -> str:
     """The value of a field, or null if it is missing."""
-    return f"CASE WHEN fields[{number}] NOT IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None') THEN fields[{number}] END"
+    return f"if(fields[{number}] IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'None'), NULL, fields[{number}])"
 
 
 INFER_CSV_TYPES = for_each(
@@ -25,7 +26,8 @@ INFER_CSV_TYPES = for_each(
     lambda table: rf"""
     WITH records AS ({records(table)}),
     headers AS (
-        SELECT file_id, len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
+        SELECT file_id, len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no,
+            unnest(fields) AS column_name
         FROM records WHERE line_no = 1),
     cells AS (
         SELECT h.*, line_no, {field("column_no")} AS x

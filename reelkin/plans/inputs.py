@@ -19,17 +19,25 @@ CATALOGS = ("movies", "festival_movies")
 EXAMPLE_TITLE = "Quovrel Gambit (2011)"
 
 
+def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return clean(read_table(spark, data_dir, table).select("movie_id", "title", "genres", "row_no"))
+
+
 def load_catalog(spark: SparkSession, data_dir: str, table: str = "movies") -> DataFrame:
     """A cleaned catalog, computed once for jobs that scan it several times."""
-    return materialize(clean(read_table(spark, data_dir, table).select("movie_id", "title", "genres", "row_no")))
+    return materialize(_cleaned(spark, data_dir, table))
 
 
-def load_recommender(spark: SparkSession, data_dir: str, table: str = "movies", weighting: str = "counts") -> Recommender:
+def load_recommender(
+    spark: SparkSession, data_dir: str, table: str = "movies", weighting: str = "counts"
+) -> Recommender:
     """A recommender over a cleaned catalog."""
-    return Recommender(clean(read_table(spark, data_dir, table).select("movie_id", "title", "genres", "row_no")), weighting)
+    return Recommender(_cleaned(spark, data_dir, table), weighting)
 
 
-def per_source(spark: SparkSession, report: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
+def per_source(
+    spark: SparkSession, report: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """Make the same report on several tables side by side, and stack the results by ``source``."""
     reports = concurrently(spark, *[partial(report, table) for table in tables.values()])
     return stack(dict(zip(tables, reports)))

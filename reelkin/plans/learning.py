@@ -20,7 +20,9 @@ from reelkin.sources.tables import read_table
 TEST_EVERY = 5
 
 
-def genre_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, shelves: int = 20, seed: int = 0) -> DataFrame:
+def genre_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shelves: int = 20, seed: int = 0
+) -> DataFrame:
     """Sort the movies onto shelves of similar genres, and store each shelf's mean vector and size."""
     recommender = load_recommender(spark, data_dir)
     assigned = clusters.assign(recommender.groups, shelves, seed)
@@ -46,7 +48,8 @@ def learn_collaborative_ratings(
 ) -> DataFrame:
     """Predict each user's latest fifth of ratings from ratings alone, as a yardstick for the genre model."""
     output, catalog = Output(spark, output_dir), clean(read_table(spark, data_dir, "movies"))
-    training, held_out = hold_out_latest(catalog_ratings(read_table(spark, data_dir, "ratings"), catalog.select("movie_id")))
+    rated = catalog_ratings(read_table(spark, data_dir, "ratings"), catalog.select("movie_id"))
+    training, held_out = hold_out_latest(rated)
     model = collaborative.fit(training, rank, iterations)
     predictions = output.write(
         "collaborative_predictions",
@@ -71,7 +74,9 @@ def predict_missing_genres(spark: SparkSession, data_dir: str, output_dir: str |
     return output.write(
         "genre_predictions",
         predictions.select("movie_id", "held_out", "predicted_term"),
-        genre_accuracy=predictions.where("held_out").agg(F.count("*").alias("movies"), F.avg(correct).alias("accuracy")),
+        genre_accuracy=predictions.where("held_out").agg(
+            F.count("*").alias("movies"), F.avg(correct).alias("accuracy")
+        ),
     )
 
 
@@ -83,7 +88,7 @@ def predict_purchase(spark: SparkSession, data_dir: str, output_dir: str | None
         .when(F.col("respondent_id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    viewers = read_table(spark, data_dir, "viewer_survey").withColumn("role", role)
+    viewers = spread(read_table(spark, data_dir, "viewer_survey")).withColumn("role", role)
     model = output.write("purchase_weights", purchase.fit(viewers.where(F.col("role") == "train")))
     scored = purchase.predict(model, viewers)
     return output.write(

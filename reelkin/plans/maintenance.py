@@ -28,7 +28,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return changes.catalog_listing(catalog.read())
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Update the stored lists to the changed catalog, and report the entries that now hold another movie.
 
     The differences are taken against the stored table itself and merged in a single write, so a run
@@ -50,7 +52,11 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, output_dir: str
     differences = output.write("changed_entries", differences)
     new_movie = F.col("new_movie_id")
     entries = differences.select(
-        "query_id", "rank", new_movie.alias("movie_id"), F.col("new_score").alias("score"), new_movie.isNull().alias(REMOVED)
+        "query_id",
+        "rank",
+        new_movie.alias("movie_id"),
+        F.col("new_score").alias("score"),
+        new_movie.isNull().alias(REMOVED),
     )
     table.merge(entries, ["query_id", "rank"])
     return differences.where(~new_movie.eqNullSafe(F.col("old_movie_id"))).drop("old_score", "new_score")

@@ -13,11 +13,11 @@ FROM lists l JOIN catalog q ON q.movie_id = l.query_id JOIN catalog m ON m.movie
 
 BATCH_ANALYSIS = f"""
 WITH {scored(CLEANED_KEEPING_NULLS, asking=_FIRST_EXAMPLE)},
-judged AS (
+tallied AS (
     SELECT genres, count(*) FILTER (score > 0) OVER () AS tp, count(*) FILTER (score = 0) OVER () AS fp
     FROM lists JOIN catalog USING (movie_id))
 SELECT genres, count(*) AS entries, tp, fp, tp / (tp + fp) AS "precision", {percent_label("tp", "fp")} AS label
-FROM judged WHERE genres IS NOT NULL GROUP BY genres, tp, fp"""
+FROM tallied WHERE genres IS NOT NULL GROUP BY genres, tp, fp"""
 
 RECOMMEND_TITLES_RAW = f"""
 WITH {scored("SELECT * FROM movies", asking=_FIRST_EXAMPLE)}

@@ -23,7 +23,9 @@ def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Output(spark, output_dir).write("profiles", personal.profiles(personal.group_terms(recommender), rated))
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Store, for every user, the unrated movies that are closest to their profile."""
     lists = personal.recommend_by_profile(*_load(spark, data_dir), k)
     return Output(spark, output_dir).write("personal_recommendations", lists)

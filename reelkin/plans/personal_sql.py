@@ -16,7 +16,8 @@ def _personal_lists(users: str, interests: str, seen: str) -> str:
     """Defines ``lists``: for the ``users``, the movies not ``seen`` that are closest to their ``interests``."""
     return f"""
     interests AS MATERIALIZED ({interests}),
-    dots AS (SELECT user_id, movie_id, sum(weight * term_count) AS dot FROM interests JOIN counts USING (term) GROUP BY ALL),
+    dots AS (
+        SELECT user_id, movie_id, sum(weight * term_count) AS dot FROM interests JOIN counts USING (term) GROUP BY ALL),
     scores AS (
         SELECT user_id, movie_id, catalog.row_no, coalesce(sqrt(dot * dot / (user_norm2 * norm2)), 0) AS score
         FROM (SELECT DISTINCT user_id FROM {users}) JOIN catalog ON true
@@ -25,7 +26,8 @@ def _personal_lists(users: str, interests: str, seen: str) -> str:
         LEFT JOIN dots USING (user_id, movie_id)
         ANTI JOIN {seen} USING (user_id, movie_id)),
     lists AS (
-        SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, row_no))::INT AS rank, movie_id, score
+        SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, row_no))::INT AS rank,
+            movie_id, score
         FROM scores QUALIFY rank <= 19)"""
 
 
@@ -38,7 +40,8 @@ WITH {_RATED},
 likes AS (
     SELECT user_id, movie_id FROM rated WHERE rating >= 4
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, row_no) = 1),
-{_personal_lists("likes", "SELECT user_id, term, term_count AS weight FROM likes JOIN counts USING (movie_id)", "rated")}
+liked_terms AS (SELECT user_id, term, term_count AS weight FROM likes JOIN counts USING (movie_id)),
+{_personal_lists("likes", "FROM liked_terms", "rated")}
 SELECT user_id, rank, likes.movie_id AS liked_movie_id, lists.movie_id, score FROM lists JOIN likes USING (user_id)"""
 
 _SPLIT = f"""{_RATED},

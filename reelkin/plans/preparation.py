@@ -53,14 +53,18 @@ def concat_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole.select("position", "source", "movie_id", "title", "genres", "runtime_minutes")
 
 
-def split_catalog_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None, pieces: int = 4) -> DataFrame:
+def split_catalog_ranges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pieces: int = 4
+) -> DataFrame:
     """Store the catalog as even, contiguous pieces, one folder each, and report on what was stored."""
     movies = read_table(spark, data_dir, "movies").select("row_no", "title", "genres")
-    split = split_evenly(movies, ["row_no"], pieces)
+    split = split_evenly(movies, ["row_no"], pieces).sortWithinPartitions("piece_no", "row_no")
     folder = Output(spark, output_dir).table("pieces").publish(split.write.format("parquet").partitionBy("piece_no"))
     return (
         spark.read.schema(split.schema)
         .parquet(folder)
         .groupBy("piece_no")
-        .agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
+        .agg(
+            F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no")
+        )
     )

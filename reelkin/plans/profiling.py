@@ -87,7 +87,11 @@ def single_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct ids, titles and genre strings, from one scan of each table."""
     tables = _columns(
-        spark, data_dir, movies=["movie_id", "title", "genres"], ratings=["user_id", "movie_id"], title_requests=["title"]
+        spark,
+        data_dir,
+        movies=["movie_id", "title", "genres"],
+        ratings=["user_id", "movie_id"],
+        title_requests=["title"],
     )
     return per_source(spark, profiling.estimate_distinct, tables)
 

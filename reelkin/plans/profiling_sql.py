@@ -35,7 +35,11 @@ DESCRIBE_NUMERIC = " UNION ALL ".join(
         stddev_samp(x) AS std, min(x) AS minimum, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
         quantile_cont(x, 0.75) AS q3, max(x) AS maximum
     FROM (SELECT {column}::DOUBLE AS x FROM {table}) WHERE isfinite(x)"""
-    for table, columns in {"movies": ["movie_id"], "ratings": _RATING_COLUMNS, "viewer_survey": ["age", "income"]}.items()
+    for table, columns in {
+        "movies": ["movie_id"],
+        "ratings": _RATING_COLUMNS,
+        "viewer_survey": ["age", "income"],
+    }.items()
     for column in columns
 )
 

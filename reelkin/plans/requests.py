@@ -14,16 +14,22 @@ from reelkin.sources.store import Output
 from reelkin.sources.tables import read_table
 
 
-def recommend_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Store each request's list from the cleaned catalog, and beside it the requests that have none."""
     recommender = load_recommender(spark, data_dir)
     columns = ["movie_id", "title", "genres"]
-    server = TitleServer(recommender.movies, recommender.group_lists(k, columns).select("query_id", "rank", *columns, "score"))
+    server = TitleServer(
+        recommender.movies, recommender.group_lists(k, columns).select("query_id", "rank", *columns, "score")
+    )
     requests = once_each(read_table(spark, data_dir, "title_requests"), "title")
     return Output(spark, output_dir).write("answers", server.answer(requests), unanswered=server.unanswered(requests))
 
 
-def recommend_requests_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_requests_raw(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Store a plain array of titles for each request, from the catalog as delivered.
 
     A repeated title means its first row. The catalog's genre frequencies are stored alongside.

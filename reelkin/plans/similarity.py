@@ -31,7 +31,9 @@ def similarity_row(spark: SparkSession, data_dir: str, title: str = EXAMPLE_TITL
     return number_rows(scored, [best_first(), "row_no"], start=1).select("movie_id", "title", "score", "position")
 
 
-def sample_similarity(spark: SparkSession, data_dir: str, rows: int = 10, columns: int = 10, seed: int = 0) -> DataFrame:
+def sample_similarity(
+    spark: SparkSession, data_dir: str, rows: int = 10, columns: int = 10, seed: int = 0
+) -> DataFrame:
     """A random block of the similarity matrix, labelled by title and genre string, for a spot check."""
     return similarity.sample_scores(load_catalog(spark, data_dir), rows, columns, seed)
 

@@ -17,8 +17,10 @@ SELECT movie_id, title, score, position FROM orderings JOIN catalog USING (movie
 
 SIMILARITY_HISTOGRAM = f"""
 WITH {SCORED},
-banded AS (SELECT coalesce(floor(sqrt(floor(100 * dot2 / norms2))), 0) AS band, count(*) AS pairs FROM scores GROUP BY 1)
-SELECT bands.band::INT AS band, coalesce(pairs, 0) AS pair_count FROM range(11) bands(band) LEFT JOIN banded USING (band)"""
+banded AS (
+    SELECT coalesce(floor(sqrt(floor(100 * dot2 / norms2))), 0) AS band, count(*) AS pairs FROM scores GROUP BY 1)
+SELECT bands.band::INT AS band, coalesce(pairs, 0) AS pair_count
+FROM range(11) bands(band) LEFT JOIN banded USING (band)"""
 
 TERM_COOCCURRENCE = f"""
 WITH {COUNTED}, present AS (SELECT *, count(*) OVER (PARTITION BY term) AS movies FROM counts)

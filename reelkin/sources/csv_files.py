@@ -90,16 +90,17 @@ def parse_lines(
     Headers and empty lines are skipped. Absent fields and the ``markers`` become null.
     """
     values = [null_if_missing(F.get("fields", index), markers) for index in range(len(fields))]
-    reason = F.when(F.col("fields").isNull(), "malformed_record").when(F.size("fields") > len(fields), "too_many_fields")
+    reason = F.when(F.col("fields").isNull(), "malformed_record")
+    reason = reason.when(F.size("fields") > len(fields), "too_many_fields")
     for field, value in zip(fields, values):
         if field.pattern is not None:
             reason = reason.when(value.isNull(), f"missing_{field.name}")
             reason = reason.when(~value.rlike(field.pattern), f"invalid_{field.name}")
-    judged = _data_lines(lines).withColumn("reason", reason)
+    checked = _data_lines(lines).withColumn("reason", reason)
     typed = [value.try_cast(field.data_type).alias(field.name) for field, value in zip(fields, values)]
     return (
-        judged.where(F.col("reason").isNull()).select("file_id", "line_no", *typed),
-        judged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "raw_line", "reason"),
+        checked.where(F.col("reason").isNull()).select("file_id", "line_no", *typed),
+        checked.where(F.col("reason").isNotNull()).select("file_id", "line_no", "raw_line", "reason"),
     )
 
 
@@ -145,7 +146,9 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     )
 
 
-def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS, multiline: bool = False
+) -> DataFrame:
     """Any CSV files that share a header, with inferred types and their order as ``row_no``.
 
     Unlike :func:`parse_lines` this rejects nothing. ``multiline`` allows line breaks inside quotes,

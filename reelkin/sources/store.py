@@ -63,6 +63,9 @@ class Table:
         """Insert, replace or remove one row per non-null key, writing only those rows."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
+        if not self.exists():
+            self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), label)
+            return
         # The key is stored in the schema, so that readers need not know it.
         number = F.lit(self._next_number()).alias("_version", metadata={"key": list(key)})
         self._write(rows.select("*", number).write.format("parquet"), "merge", label)

@@ -13,7 +13,7 @@ from reelkin.sources.scratch import materialize
 from reelkin.sources.store import REMOVED, Output, Table
 from reelkin.sources.tables import read_table, stream_table
 from reelkin.streaming.requests import ANSWER, list_server
-from reelkin.streaming.runner import added_up, run_stream
+from reelkin.streaming.runner import added_up, first_sightings, run_stream
 
 _CLEANED = "title string, movie_id bigint, genres string, row_no bigint, row_count bigint"
 
@@ -41,7 +41,7 @@ def stream_clean_catalog(
         .agg(F.min(F.struct("row_no", "movie_id", "genres")).alias("first"), F.count("*").alias("row_count"))
         .select("title", "first.movie_id", "first.genres", "first.row_no", "row_count")
     )
-    run_stream(kept, lambda rows, label: catalog.merge(rows, ["title"], label), output, "catalog", interval, "update")
+    run_stream(kept, lambda rows, label: catalog.merge(rows, ["title"], label), output, "catalog", interval)
     return catalog.read()
 
 
@@ -98,7 +98,7 @@ def stream_recommend_live_catalog(
             answers.append(server.answer(asked), label)
 
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch).select("request_id", "title")
-    requests = requests.dropna().dropDuplicates(["request_id"]).select(F.struct("*").alias("request"))
+    requests = first_sightings(requests.dropna()).select(F.struct("*").alias("request"))
     edits = stream_table(spark, data_dir, "movie_changes", files_per_batch).select(F.struct("*").alias("change"))
     run_stream(requests.unionByName(edits, allowMissingColumns=True), serve, output, "live", interval)
     return answers.read()

@@ -12,7 +12,7 @@ from reelkin.operators.requests import TitleServer
 from reelkin.plans.inputs import load_recommender
 from reelkin.sources.store import Output
 from reelkin.sources.tables import stream_table
-from reelkin.streaming.runner import added_up, run_stream
+from reelkin.streaming.runner import added_up, first_sightings, run_stream
 
 ANSWER = "request_id bigint, rank int, movie_id bigint, title string"
 _DEMAND = "request_day date, title string, request_count bigint, user_count bigint"
@@ -42,7 +42,7 @@ def recommend_stream(
         answers.append(server.answer(batch), label)
 
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch).select("request_id", "title")
-    run_stream(requests.dropna().dropDuplicates(["request_id"]), answer, output, "answers", interval)
+    run_stream(first_sightings(requests.dropna()), answer, output, "answers", interval)
     return answers.read()
 
 
@@ -61,17 +61,17 @@ def stream_daily_title_demand(
     output, key = Output(spark, output_dir), ["request_day", "title"]
     demand = output.table("daily_demand", _DEMAND)
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch).dropna(subset="title")
-    sightings = (
-        requests.withColumn("request_day", utc_day("requested_at"))
-        .unpivot(key, ["request_id", "user_id"], "kind", "id")
-        .dropna(subset="id")
-        .dropDuplicates()
-    )
-    counts = sightings.groupBy(*key).agg(
-        F.count_if(F.col("kind") == "request_id").alias("request_count"),
-        F.count_if(F.col("kind") == "user_id").alias("user_count"),
-    )
-    run_stream(counts, lambda rows, label: demand.merge(rows, key, label), output, "demand", interval, "update")
+    dated = requests.withColumn("request_day", utc_day("requested_at"))
+    sightings = dated.unpivot(key, ["request_id", "user_id"], "kind", "id").dropna(subset="id")
+
+    def count(batch: DataFrame, label: str) -> None:
+        increments = batch.groupBy(*key).agg(
+            F.count_if(F.col("kind") == "request_id").alias("request_count"),
+            F.count_if(F.col("kind") == "user_id").alias("user_count"),
+        )
+        demand.merge(added_up(demand, increments, key, label), key, label)
+
+    run_stream(first_sightings(sightings), count, output, "demand", interval)
     return demand.read()
 
 
@@ -110,5 +110,5 @@ def stream_served_precision(
 
     requests = stream_table(spark, data_dir, "title_requests", files_per_batch)
     requests = requests.select("request_id", "title", utc_hour("requested_at").alias("hour_start"))
-    run_stream(requests.dropDuplicates(["request_id"]), measure, output, "precision", interval)
+    run_stream(first_sightings(requests), measure, output, "precision", interval)
     return hourly.read()

@@ -12,6 +12,8 @@ from reelkin.session import configured
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Output, Table
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State grows with the input, so it is kept on disk. Settings made by the user take precedence.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,15 +24,21 @@ _STATE_DEFAULTS = {
 }
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them first.
+    The current timestamp identifies the micro-batch, and is the same when the batch is replayed.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def run_stream(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, str], None],
-    output: Output,
-    name: str,
-    interval: str | None = None,
-    mode: str = "append",
+    stream: DataFrame, apply_batch: Callable[[DataFrame, str], None], output: Output, name: str, interval: str | None
 ) -> None:
-    """Hand each micro-batch, computed once, to ``apply_batch`` together with a label for its writes.
+    """Hand the new or updated rows of each micro-batch to ``apply_batch``, with a label for its writes.
 
     A batch that is replayed after a stop has the same rows and the same label, so the tables that it
     had already reached skip it.
@@ -40,11 +48,11 @@ def run_stream(
     def handle(batch: DataFrame, number: int) -> None:
         rows = materialize(batch)
         # Adaptive execution is off for the stateful part, which is complete at this point.
-        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}):
+        with configured(batch.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
             apply_batch(rows, f"{name}-{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with configured(spark, unset):
         query = writer.option("checkpointLocation", f"{output.folder}/checkpoints/{name}").start()

@@ -32,12 +32,28 @@ SMALL_CATALOG = [
     (110, "Kilo", "Comedy|comedy|Film-Noir", 11),
 ]
 
-ODD_TITLES = [None, "", "NA", " padded (1999) ", 'a "quoted", one', "two\nlines", "cr\r\nlf", "back\\", "#1", 'nul\0"', "時代劇 (2001)"]
-ODD_GENRES = [None, "", "-", " - ", "X", "(no genres listed)", "Drama|drama|DRAMA", "title|ｓｆ|𠮷劇", "War, Western", "a_b 3D"]
+ODD_TITLES = [
+    None,
+    "",
+    "NA",
+    " padded (1999) ",
+    'a "quoted", one',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    "#1",
+    'nul\0"',
+    "時代劇 (2001)",
+]
+ODD_GENRES = [
+    None, "", "-", " - ", "X", "(no genres listed)", "Drama|drama|DRAMA", "title|ｓｆ|𠮷劇", "War, Western", "a_b 3D"
+]
 _GENRES = ["Action", "Comedy", "Crime", "Drama", "Film-Noir", "Horror", "Romance", "Sci-Fi", "Comédie"]
 
 _MISTYPED = ["Unknown", "film 7", "ilm 8 (1990)", "Film 9 (1890)", "Fillm 100", "Quovrel Gambix", "Film 5 (1991) ", "?"]
-_MOVIE_LINES = ["1,Plain (1990),Drama", '2,"Comma, The",NA', '3,"Unclosed,Drama', "", "4,Short", "5,a,b,c", "x,Bad id,War"]
+_MOVIE_LINES = [
+    "1,Plain (1990),Drama", '2,"Comma, The",NA', '3,"Unclosed,Drama', "", "4,Short", "5,a,b,c", "x,Bad id,War"
+]
 _RATING_LINES = ["1,2,4.0,100", '"1","3","5","100"', '1,4,"3,5",100', "1,5,,1e3", "1,2", "-7,2,.5,99999999999999999999"]
 
 
@@ -91,7 +107,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return rows + rng.sample(rows, len(rows) // 8)
 
     def lines(header: str, body: list[str]) -> list[tuple]:
-        files = {4: [header, *body], 7: ["\N{BYTE ORDER MARK}" + header, *body[:2]], 8: [header], 9: ['"broken', *body], 10: ["", *body]}
+        files = {
+            4: [header, *body],
+            7: ["\N{BYTE ORDER MARK}" + header, *body[:2]],
+            8: [header],
+            9: ['"broken', *body],
+            10: ["", *body],
+        }
         return [(file, number, line) for file, texts in files.items() for number, line in enumerate(texts, 1)]
 
     titles = ODD_TITLES * 2 + [f"Film {n} ({1990 + n % 4})" for n in range(110)] + [EXAMPLE_TITLE] * 60
@@ -105,26 +127,53 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     kinds = ["upsert"] * 5 + ["delete", "delete", "DELETE", None]
     tables = {
         "movies": [(ids[n], title, genres(), row_numbers[n]) for n, title in enumerate(titles)],
-        "festival_movies": [(3 * n, f"Short {n % 195}" if n else None, text, 900 - 2 * n, n or None) for n, text in enumerate(keywords)],
+        "festival_movies": [
+            (3 * n, f"Short {n % 195}" if n else None, text, 900 - 2 * n, n or None) for n, text in enumerate(keywords)
+        ],
         "movie_changes": redelivered(
-            [(n, hot(ids[25], known_or_not), rng.choice(kinds), rng.choice(titles), genres(), instant()) for n in range(150)]
+            [
+                (n, hot(ids[25], known_or_not), rng.choice(kinds), rng.choice(titles), genres(), instant())
+                for n in range(150)
+            ]
         ),
-        "ratings": redelivered([(hot(1, range(2, 40)), hot(ids[25], known_or_not), rng.choice(stars), rng.randint(-3, 9)) for _ in range(900)])
+        "ratings": redelivered(
+            [
+                (hot(1, range(2, 40)), hot(ids[25], known_or_not), rng.choice(stars), rng.randint(-3, 9))
+                for _ in range(900)
+            ]
+        )
         + [(77, movie, 4.0, 2**63 - 1) for movie in ids[:120] + ids[125:]],
-        "title_requests": redelivered([(n, hot(1, [None, 2, 3, 4]), rng.choice(titles + _MISTYPED * 3), instant()) for n in range(300)]),
+        "title_requests": redelivered(
+            [(n, hot(1, [None, 2, 3, 4]), rng.choice(titles + _MISTYPED * 3), instant()) for n in range(300)]
+        ),
         "supplied_scores": [
-            (hot(ids[25], known_or_not[15:40]), rng.choice(known_or_not), rng.choice([1.0, 0.5, 0.0, -0.0, -2.0, None, NAN]))
+            (
+                hot(ids[25], known_or_not[15:40]),
+                rng.choice(known_or_not),
+                rng.choice([1.0, 0.5, 0.0, -0.0, -2.0, None, NAN]),
+            )
             for _ in range(400)
         ],
         "relevance_tallies": [
             (n, rng.choice(ODD_TITLES), *counts)
-            for n, counts in enumerate([(1, 7), (3, 5), (19, 0), (0, 4), (0, 0), (None, 1), (2, -1), (1, 199), (2**62, 2**62)])
+            for n, counts in enumerate(
+                [(1, 7), (3, 5), (19, 0), (0, 4), (0, 0), (None, 1), (2, -1), (1, 199), (2**62, 2**62)]
+            )
         ],
         "viewer_survey": [
-            (n, hot(None, range(90)), hot(0, [None, -5, 40_000, 10**9]), hot("School", [None, "", "school "]), "Single", hot("Yes", ["No", None]))
+            (
+                n,
+                hot(None, range(90)),
+                hot(0, [None, -5, 40_000, 10**9]),
+                hot("School", [None, "", "school "]),
+                "Single",
+                hot("Yes", ["No", None]),
+            )
             for n in range(60)
         ],
-        "documents": list(enumerate([*texts, texts[0], texts[0] + " " + texts[0], None, "", "?!", "unrelated words"], 7)),
+        "documents": list(
+            enumerate([*texts, texts[0], texts[0] + " " + texts[0], None, "", "?!", "unrelated words"], 7)
+        ),
         "movie_csv_lines": lines("movieId,title,genres", _MOVIE_LINES),
         "rating_csv_lines": lines("userId,movieId,rating,timestamp", _RATING_LINES),
     }

@@ -91,9 +91,11 @@ def test_text_neighbours_are_found_when_cells_span_several_tiles(strained, small
 
 def assert_is_grid(cells, row_labels: list, column_labels: list, height: int, width: int) -> None:
     """Every slot stands for one label of its own, and every pair of slots occurs once."""
-    assert sorted(cell[:2] for cell in cells) == [(row + 1, column + 1) for row in range(height) for column in range(width)]
-    assert len(set(row_labels)) == len({(cell.row_slot, label) for cell, label in zip(cells, row_labels)}) == height
-    assert len(set(column_labels)) == len({(cell.column_slot, label) for cell, label in zip(cells, column_labels)}) == width
+    assert sorted(cell[:2] for cell in cells) == [
+        (row + 1, column + 1) for row in range(height) for column in range(width)
+    ]
+    assert len(set(row_labels)) == len(set(zip((cell.row_slot for cell in cells), row_labels))) == height
+    assert len(set(column_labels)) == len(set(zip((cell.column_slot for cell in cells), column_labels))) == width
 
 
 def test_sampled_counts_are_true(spark, data_dir):
@@ -110,7 +112,9 @@ def test_sampled_scores_are_true(spark, data_dir):
     size = min(10, len(vectors))
     assert_is_grid(cells, [cell.title for cell in cells], [cell.column_movie_id for cell in cells], size, size)
     for cell in cells:
-        assert cell.score**2 == pytest.approx(brute_force.squared_score(vectors[cell.title], brute_force.counts(cell.genres)))
+        assert cell.score**2 == pytest.approx(
+            brute_force.squared_score(vectors[cell.title], brute_force.counts(cell.genres))
+        )
 
 
 @pytest.mark.parametrize("job", [features.sample_term_matrix, similarity.sample_similarity])

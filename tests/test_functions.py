@@ -72,7 +72,9 @@ def test_thresholds_and_bands_are_exact_at_their_edges(spark):
 
 
 def test_precision_labels_take_halves_to_even(spark):
-    cases = {(1, 7): "12%", (3, 5): "38%", (19, 0): "100%", (1, 199): "0%", (0, 0): None, (-1, 3): None, (None, 3): None}
+    cases = {
+        (1, 7): "12%", (3, 5): "38%", (19, 0): "100%", (1, 199): "0%", (0, 0): None, (-1, 3): None, (None, 3): None
+    }
     check(spark, metrics.precision_label(F.col("tp"), F.col("fp")), "tp bigint, fp bigint", cases)
 
 

@@ -14,8 +14,10 @@ from tests import samples
 from tests.comparing import assert_same_rows, run_sql
 
 CATALOG_FILES = {
-    "a.csv": '\N{BYTE ORDER MARK}movieId,title,genres\r\n7,"One, ""The""",War\r\n\r\n8,"Open,War\r\n9, Two ,Drama|War\r\n',
-    "b.csv": 'movieId,title,genres\n"1","NA",Drama\n2,Three\nx,Bad,War\n3,a,b,c\n,No id,War\n7,Four,Drama\n4, Two ,Crime',
+    "a.csv": '\N{BYTE ORDER MARK}movieId,title,genres\r\n7,"One, ""The""",War\r\n'
+    '\r\n8,"Open,War\r\n9, Two ,Drama|War\r\n',
+    "b.csv": 'movieId,title,genres\n"1","NA",Drama\n2,Three\nx,Bad,War\n3,a,b,c\n'
+    ",No id,War\n7,Four,Drama\n4, Two ,Crime",
 }
 RATING_HEADER = "userId,movieId,rating,timestamp\n"
 
@@ -40,8 +42,14 @@ def small_splits(spark):
 
 def test_order_survives_files_that_are_read_in_splits(small_splits, tmp_path):
     files = {"a.csv": range(900), "b.csv": range(900, 905), "c.csv": range(905, 1400)}
-    folder = deliver(tmp_path / "in", {name: "n\n" + "".join(f"{n}\n" for n in numbers) for name, numbers in files.items()})
-    lines = [(file, line, str(text)) for file, numbers in enumerate(files.values(), 1) for line, text in enumerate(["n", *numbers], 1)]
+    folder = deliver(
+        tmp_path / "in", {name: "n\n" + "".join(f"{n}\n" for n in numbers) for name, numbers in files.items()}
+    )
+    lines = [
+        (file, line, str(text))
+        for file, numbers in enumerate(files.values(), 1)
+        for line, text in enumerate(["n", *numbers], 1)
+    ]
     assert_same_rows(csv_files.read_lines(small_splits, folder), lines)
     assert_same_rows(csv_files.read_csv(small_splits, folder), [(n, n) for n in range(1400)])
 
@@ -57,7 +65,12 @@ def test_every_catalog_line_is_skipped_accepted_or_rejected_once(spark, catalog_
         (2, 7, 7, "Four", "Drama"),
         (2, 8, 4, " Two ", "Crime"),
     ]
-    rejected = [(1, 4, "malformed_record"), (2, 4, "invalid_movie_id"), (2, 5, "too_many_fields"), (2, 6, "missing_movie_id")]
+    rejected = [
+        (1, 4, "malformed_record"),
+        (2, 4, "invalid_movie_id"),
+        (2, 5, "too_many_fields"),
+        (2, 6, "missing_movie_id"),
+    ]
     assert_same_rows(Table(spark, f"{tmp_path}/delivered_catalog").read(), accepted)
     assert_same_rows(Table(spark, f"{tmp_path}/rejected_lines").read().drop("raw_line"), rejected)
 
@@ -81,7 +94,9 @@ def test_from_files_to_lists(spark, catalog_files, tmp_path):
 
 def test_delivered_ratings_replace_only_older_ones(spark, tmp_path):
     samples.write_table(tmp_path, "ratings", [(1, 1, 3.0, 50), (1, 2, 3.0, 50), (1, 3, 3.0, 50), (1, 4, 9.0, 99)])
-    first = deliver(tmp_path / "first", {"r.csv": RATING_HEADER + "1,1,5,49\n1,2,3.5,50\n1,3,1,51\n1,4,2,1\n1,1,oops,99"})
+    first = deliver(
+        tmp_path / "first", {"r.csv": RATING_HEADER + "1,1,5,49\n1,2,3.5,50\n1,3,1,51\n1,4,2,1\n1,1,oops,99"}
+    )
     second = deliver(tmp_path / "second", {"r.csv": RATING_HEADER + "1,3,2,52\n1,2,0.5,50"})
     for delivery in (first, second, first):
         stored = ingestion.merge_rating_files(spark, str(tmp_path), delivery, f"{tmp_path}/out")
@@ -99,7 +114,12 @@ def test_imported_files_become_input_tables(spark, catalog_files, tmp_path):
 def test_any_file_can_be_profiled(spark, tmp_path):
     folder = deliver(tmp_path / "in", {"p.csv": 'age,net.pay,note,unused\n20,1.5,"two\nlines",\nNA,2,x,\n40,,x,\n'})
     report = ingestion.profile_csv(spark, folder, multiline=True)
-    expected = [("age", "bigint", 1, 30.0), ("net.pay", "double", 1, 1.75), ("note", "string", 0, None), ("unused", "string", 3, None)]
+    expected = [
+        ("age", "bigint", 1, 30.0),
+        ("net.pay", "double", 1, 1.75),
+        ("note", "string", 0, None),
+        ("unused", "string", 3, None),
+    ]
     assert_same_rows(report.select("column_name", "data_type", "missing_count", "median"), expected)
 
 

@@ -27,11 +27,16 @@ def joined(result, statement: str, data_dir: str) -> pd.DataFrame:
 
 @pytest.mark.parametrize(
     ("job", "report", "allowed"),
-    [(learning.learn_user_tastes, "taste_error", 0.95), (learning.learn_collaborative_ratings, "collaborative_error", 0.97)],
+    [
+        (learning.learn_user_tastes, "taste_error", 0.95),
+        (learning.learn_collaborative_ratings, "collaborative_error", 0.97),
+    ],
 )
 def test_rating_models_beat_each_users_mean(spark, medium_data, tmp_path, job, report, allowed):
     tested = joined(job(spark, medium_data, str(tmp_path)), HELD_OUT_RATINGS, medium_data)
-    model, baseline = (float(((tested[guess] - tested.rating) ** 2).mean() ** 0.5) for guess in ("predicted", "training_mean"))
+    model, baseline = (
+        float(((tested[guess] - tested.rating) ** 2).mean() ** 0.5) for guess in ("predicted", "training_mean")
+    )
     assert tested.predicted.between(0.5, 5).all()
     assert model <= allowed * baseline
     assert_same_rows(Table(spark, str(tmp_path / report)).read(), [(len(tested), model, baseline)])
@@ -42,7 +47,9 @@ def test_held_out_ratings_do_not_influence_predictions(spark, odd_data, tmp_path
     tables = samples.odd_tables()
     held_out = {row[:2] for row in rows(run_sql(HELD_OUT_RATINGS, odd_data))}
     valid = {halves / 2 for halves in range(1, 11)}
-    tables["ratings"] = [(*row[:2], 0.5, row[3]) if row[:2] in held_out and row[2] in valid else row for row in tables["ratings"]]
+    tables["ratings"] = [
+        (*row[:2], 0.5, row[3]) if row[:2] in held_out and row[2] in valid else row for row in tables["ratings"]
+    ]
     altered = samples.write_tables(tmp_path, tables)
     results = concurrently(spark, lambda: job(spark, odd_data), lambda: job(spark, altered))
     assert joined(results[0], HELD_OUT_RATINGS, odd_data).predicted.between(0.5, 5).all()
@@ -53,7 +60,9 @@ def test_held_out_ratings_do_not_influence_predictions(spark, odd_data, tmp_path
 def test_shelves_are_tight_and_settled(spark, request, data):
     data_dir = request.getfixturevalue(data)
     catalog = rows(run_sql(f"SELECT movie_id, genres FROM ({cleaned('movies')})", data_dir))
-    counts = pd.DataFrame({key: brute_force.counts(text) for key, text in catalog if brute_force.counts(text)}).T.fillna(0)
+    counts = pd.DataFrame(
+        {key: brute_force.counts(text) for key, text in catalog if brute_force.counts(text)}
+    ).T.fillna(0)
     units = counts.div(np.linalg.norm(counts, axis=1), axis=0).sort_index()
     placed = learning.genre_clusters(spark, data_dir).toArrow().to_pandas().set_index("movie_id").sort_index()
     assert list(placed.index) == list(units.index) and placed.cluster_no.between(0, 19).all()
@@ -66,7 +75,9 @@ def test_shelves_are_tight_and_settled(spark, request, data):
 
 
 def test_titles_tell_more_than_the_commonest_genre(spark, medium_data, tmp_path):
-    movies = rows(run_sql("SELECT movie_id, nullif(genres, '(no genres listed)') FROM movies WHERE title NOTNULL", medium_data))
+    movies = rows(
+        run_sql("SELECT movie_id, nullif(genres, '(no genres listed)') FROM movies WHERE title NOTNULL", medium_data)
+    )
     terms = {key: set(brute_force.counts(text)) for key, text in movies}
     training = {key for key, known in terms.items() if known and key % 5}
     [(commonest, _)] = Counter(term for key in training for term in terms[key]).most_common(1)
@@ -82,8 +93,11 @@ def test_titles_tell_more_than_the_commonest_genre(spark, medium_data, tmp_path)
 def test_buyers_outscore_the_others(spark, medium_data, tmp_path):
     viewers = joined(learning.predict_purchase(spark, medium_data, str(tmp_path)), "FROM viewer_survey", medium_data)
     labelled = viewers.purchased.isin(["Yes", "No"])
-    assert (viewers.role == np.select([~labelled, viewers.respondent_id % 5 == 0], ["unlabelled", "test"], "train")).all()
-    yes, no = (viewers.query(f"role == 'test' and purchased == '{answer}'").probability.to_numpy() for answer in ("Yes", "No"))
+    roles = np.select([~labelled, viewers.respondent_id % 5 == 0], ["unlabelled", "test"], "train")
+    assert (viewers.role == roles).all()
+    yes, no = (
+        viewers.query(f"role == 'test' and purchased == '{answer}'").probability.to_numpy() for answer in ("Yes", "No")
+    )
     area = (np.sign(yes[:, None] - no).mean() + 1) / 2
     assert viewers.probability.between(0, 1).all() and area >= 0.68
     assert Table(spark, f"{tmp_path}/purchase_quality").read().first().area_under_curve == pytest.approx(area)
@@ -91,9 +105,14 @@ def test_buyers_outscore_the_others(spark, medium_data, tmp_path):
 
 @pytest.mark.parametrize("answers", [["Yes", "No"], ["Yes", "Yes"], [None, "maybe"]])
 def test_every_viewer_gets_a_probability(spark, tmp_path, answers):
-    viewers = [(1, 30, 100, "School", "Single", answers[0]), (2, 60, 0, None, None, answers[1]), (5, None, -1, "Unseen", "", "No")]
+    viewers = [
+        (1, 30, 100, "School", "Single", answers[0]),
+        (2, 60, 0, None, None, answers[1]),
+        (5, None, -1, "Unseen", "", "No"),
+    ]
     samples.write_table(tmp_path, "viewer_survey", viewers)
-    assert joined(learning.predict_purchase(spark, str(tmp_path)), "FROM viewer_survey", str(tmp_path)).probability.between(0, 1).all()
+    scored = joined(learning.predict_purchase(spark, str(tmp_path)), "FROM viewer_survey", str(tmp_path))
+    assert scored.probability.between(0, 1).all()
 
 
 @pytest.mark.parametrize(

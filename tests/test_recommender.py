@@ -39,7 +39,9 @@ def recommender(small_movies):
     ],
 )
 def test_each_cleaning_rule_can_be_switched_off(small_movies, switched_off, dropped):
-    assert_same_rows(clean(small_movies, **switched_off), [row for row in samples.SMALL_CATALOG if row[0] not in dropped])
+    assert_same_rows(
+        clean(small_movies, **switched_off), [row for row in samples.SMALL_CATALOG if row[0] not in dropped]
+    )
 
 
 @pytest.mark.parametrize(
@@ -91,7 +93,9 @@ def test_report_on_a_list_of_related_genres(spark):
     }
     genres = ["Adventure|Comedy|Thriller", *["Drama"] * 5, *[text for text, n in related.items() for _ in range(n)]]
     built = Recommender(catalog_of(spark, genres))
-    assert_same_rows(evaluation.list_report(built.recommend()), [(*item, 19, 0, 1.0, "100%") for item in related.items()])
+    assert_same_rows(
+        evaluation.list_report(built.recommend()), [(*item, 19, 0, 1.0, "100%") for item in related.items()]
+    )
     assert_same_rows(evaluation.precision_per_movie(built).where("query_id = 0"), [(0, 19, 0, 1.0, 2 / 19)])
 
 
@@ -106,7 +110,9 @@ def test_keyword_lists_equal_brute_force(either_session, k, exclude):
 
 
 def test_rarity_weights_give_the_same_lists_on_every_path(spark, strained):
-    assert_same_rows(*[Recommender(catalog_of(session, KEYWORDS), "tfidf").recommend_all(5) for session in (strained, spark)])
+    assert_same_rows(
+        *[Recommender(catalog_of(session, KEYWORDS), "tfidf").recommend_all(5) for session in (strained, spark)]
+    )
 
 
 @pytest.mark.parametrize("threshold", [0, 0.5, 1])
@@ -130,11 +136,15 @@ def test_personal_lists_in_a_keyword_catalog(strained, tmp_path):
     rng = random.Random(2)
     tables = {
         "movies": [(n, f"Film {n}", text, n) for n, text in enumerate(KEYWORDS)],
-        "ratings": [(min(rng.randrange(9), 5), rng.randrange(len(KEYWORDS)), rng.randint(1, 10) / 2, n) for n in range(150)],
+        "ratings": [
+            (min(rng.randrange(9), 5), rng.randrange(len(KEYWORDS)), rng.randint(1, 10) / 2, n) for n in range(150)
+        ],
     }
     data_dir = samples.write_tables(tmp_path, tables)
     built = Recommender(read_table(strained, data_dir, "movies"))
-    lists = personal.recommend_by_profile(built, personal.rated_movies(built, read_table(strained, data_dir, "ratings")))
+    lists = personal.recommend_by_profile(
+        built, personal.rated_movies(built, read_table(strained, data_dir, "ratings"))
+    )
     assert_matches_sql(lists, personal_sql.RECOMMEND_FOR_USER, data_dir)
 
 

@@ -9,8 +9,16 @@ from tests.comparing import assert_same_rows, frame
 
 
 def test_quartiles_interpolate(spark):
-    table = frame(spark, [(1, None, 5), (2, None, None), (3, float("nan"), None), (10, None, None)], "a bigint, b double, c bigint")
-    expected = [("a", 4, 4.0, (50 / 3) ** 0.5, 1.0, 1.75, 2.5, 4.75, 10.0), ("b", 0, *[None] * 7), ("c", 1, 5.0, None, *[5.0] * 5)]
+    table = frame(
+        spark,
+        [(1, None, 5), (2, None, None), (3, float("nan"), None), (10, None, None)],
+        "a bigint, b double, c bigint",
+    )
+    expected = [
+        ("a", 4, 4.0, (50 / 3) ** 0.5, 1.0, 1.75, 2.5, 4.75, 10.0),
+        ("b", 0, *[None] * 7),
+        ("c", 1, 5.0, None, *[5.0] * 5),
+    ]
     assert_same_rows(statistics.describe(table), expected)
 
 

@@ -64,7 +64,7 @@ def test_compaction_keeps_the_content_and_what_a_replay_needs(table, rows, monke
     assert_same_rows(table.read_before("batch-2"), [("1", 0), ("new", 1), ("new", 2)])
     for number in (3, 4):
         table.merge(rows((str(number), 0)), ["id"], f"batch-{number}")
-    assert [path.rpartition("merge-")[2] for path in table.superseded()] == ["batch-0", "batch-1", "batch-2"]
+    assert [path.rpartition("batch-")[2] for path in table.superseded()] == ["0", "1", "2"]
     assert_same_rows(table.read(), [("4", 0), ("new", 1), ("new", 2), ("new", 3)])
 
 

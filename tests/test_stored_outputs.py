@@ -27,7 +27,9 @@ def test_a_list_is_stored_with_its_evaluation(spark, data_dir, tmp_path, stored)
     one_title.recommend(spark, data_dir, str(tmp_path), title="Echo", k=4)
     assert_same_rows(stored("catalog_size"), [(8, 7)])
     assert_same_rows(stored("list_precision"), [(1, 3, 0.25, "25%")])
-    assert_same_rows(stored("list_genres"), [("Action|Sci-Fi", 1), ("Adventure|Comedy|Thriller", 2), ("Comedy|Thriller", 1)])
+    assert_same_rows(
+        stored("list_genres"), [("Action|Sci-Fi", 1), ("Adventure|Comedy|Thriller", 2), ("Comedy|Thriller", 1)]
+    )
 
 
 def test_the_study_stores_every_step(spark, data_dir, tmp_path, stored):
@@ -79,7 +81,9 @@ def test_late_and_repeated_changes_are_merged_in_their_place(spark, late_feed, t
     maintenance.catalog_upsert(spark, folder, str(tmp_path))
     deliver_the_rest()
     for _ in range(2):
-        assert_matches_sql(maintenance.catalog_upsert(spark, folder, str(tmp_path)), maintenance_sql.CATALOG_UPSERT, folder)
+        assert_matches_sql(
+            maintenance.catalog_upsert(spark, folder, str(tmp_path)), maintenance_sql.CATALOG_UPSERT, folder
+        )
     kinds = Table(spark, f"{tmp_path}/rejected_changes").read().select("change_kind").distinct()
     assert_same_rows(kinds, [("DELETE",), (None,)])
 
@@ -93,4 +97,6 @@ def test_refreshed_lists_equal_a_rebuild_even_after_a_stop(spark, late_feed, tmp
         maintenance.refresh_recommendations(spark, folder, str(tmp_path))
     assert not maintenance.refresh_recommendations(spark, folder, str(tmp_path)).isEmpty()
     changed = rows(run_sql(f"SELECT movie_id, title, genres, position FROM ({maintenance_sql.CATALOG_UPSERT})", folder))
-    assert_matches_sql(stored("recommendations"), RECOMMEND_ALL, samples.write_tables(tmp_path / "new", {"movies": changed}))
+    assert_matches_sql(
+        stored("recommendations"), RECOMMEND_ALL, samples.write_tables(tmp_path / "new", {"movies": changed})
+    )
