@@ -39,11 +39,11 @@ def initial_state(movies: DataFrame) -> DataFrame:
 
 
 def state_updates(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new state of each movie that the changes alter, with its ``old_genres``."""
+    """The new state of each movie that the changes alter, with its ``old`` title and genres."""
     latest = materialize(last_per_key(changes.where(_has_known_kind()), ["movie_id"], ["changed_at", "change_id"]))
     stamp = F.struct("changed_at", "change_id")
     stored = narrowed_to(state, latest, ["movie_id"]).select(
-        "movie_id", "row_no", stamp.alias("old_stamp"), F.col("genres").alias("old_genres")
+        "movie_id", "row_no", stamp.alias("old_stamp"), F.struct("title", "genres").alias("old")
     )
     deleted = F.col("change_kind") == "delete"
     return (
@@ -57,7 +57,7 @@ def state_updates(state: DataFrame, changes: DataFrame) -> DataFrame:
             "changed_at",
             "change_id",
             deleted.alias("deleted"),
-            "old_genres",
+            "old",
         )
     )
 

@@ -24,7 +24,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not catalog.exists():
         catalog.replace(changes.initial_state(read_table(spark, data_dir, "movies")))
     output.write("rejected_changes", changes.unknown_changes(feed))
-    catalog.merge(changes.state_updates(catalog.read(), feed).drop("old_genres"), ["movie_id"])
+    catalog.merge(changes.state_updates(catalog.read(), feed).drop("old"), ["movie_id"])
     return changes.catalog_listing(catalog.read())
 
 
@@ -44,7 +44,7 @@ def refresh_recommendations(
 
     def wanted_lists() -> DataFrame:
         state = changes.initial_state(movies)
-        updates = changes.state_updates(state, read_table(spark, data_dir, "movie_changes")).drop("old_genres")
+        updates = changes.state_updates(state, read_table(spark, data_dir, "movie_changes")).drop("old")
         state = materialize(state.join(updates, "movie_id", "left_anti").unionByName(updates))
         return Recommender(clean(changes.as_catalog(state))).recommend_all(k)
 

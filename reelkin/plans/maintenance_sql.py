@@ -12,9 +12,11 @@ SELECT movie_id, if(change_id IS NULL, m.title, c.title) AS title, if(change_id
     row_number() OVER (ORDER BY row_no NULLS LAST, movie_id) - 1 AS position
 FROM movies m FULL JOIN latest c USING (movie_id) WHERE change_kind IS DISTINCT FROM 'delete'"""
 
+SCORED_AFTER_CHANGES = scored(cleaned(f"(SELECT *, position AS row_no FROM ({CATALOG_UPSERT}))"))
+
 REFRESH_RECOMMENDATIONS = f"""
 SELECT query_id, rank, earlier.movie_id AS old_movie_id, later.movie_id AS new_movie_id
 FROM ({RECOMMEND_ALL}) earlier
-FULL JOIN (WITH {scored(cleaned(f"(SELECT *, position AS row_no FROM ({CATALOG_UPSERT}))"))} FROM lists) later
+FULL JOIN (WITH {SCORED_AFTER_CHANGES} FROM lists) later
 USING (query_id, rank)
 WHERE earlier.movie_id IS DISTINCT FROM later.movie_id"""

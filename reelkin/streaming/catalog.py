@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from reelkin.operators import changes
 from reelkin.operators.cleaning import clean
 from reelkin.operators.profiling import value_counts
-from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import REMOVED, Output, Table
 from reelkin.sources.tables import read_table, stream_table
-from reelkin.streaming.requests import ANSWER, list_server
-from reelkin.streaming.runner import added_up, first_sightings, run_stream
+from reelkin.streaming.runner import added_up, run_stream
 
 _CLEANED = "title string, movie_id bigint, genres string, row_no bigint, row_count bigint"
 
 
-def _apply_changes(state: Table, feed: DataFrame, label: str) -> DataFrame:
+def apply_changes(state: Table, feed: DataFrame, label: str) -> DataFrame:
     """Merge a batch of changes into a stored catalog state, and return the updates that it made."""
     updates = materialize(changes.state_updates(state.read_before(label), feed))
-    state.merge(updates.drop("old_genres"), ["movie_id"], label)
+    state.merge(updates.drop("old"), ["movie_id"], label)
     return updates
 
 
@@ -59,46 +57,11 @@ def stream_genre_counts(
     counts.replace(value_counts(movies, "genres"), "start")
 
     def recount(batch: DataFrame, label: str) -> None:
-        moves = _apply_changes(state, batch, label).unpivot([], ["old_genres", "genres"], "side", "value").dropna()
-        step = F.when(F.col("side") == "genres", 1).otherwise(-1)
-        increments = moves.groupBy(F.col("value").alias("genres")).agg(F.sum(step).alias("movie_count"))
+        updates = apply_changes(state, batch, label)
+        moves = updates.select("genres", F.lit(1).alias("step")).union(updates.select("old.genres", F.lit(-1)))
+        increments = moves.dropna().groupBy("genres").agg(F.sum("step").alias("movie_count"))
         totals = added_up(counts, increments, ["genres"], label)
         counts.merge(totals.withColumn(REMOVED, F.col("movie_count") == 0), ["genres"], label)
 
     run_stream(stream_table(spark, data_dir, "movie_changes", files_per_batch), recount, output, "genres", interval)
     return counts.read()
-
-
-def stream_recommend_live_catalog(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    k: int = LIST_LENGTH,
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Answer each arriving request once, from a catalog that a second stream keeps changing.
-
-    Both streams advance in one query, and a micro-batch applies its changes before it answers. So an
-    answer reflects every change that had arrived by then, and is the same if the batch is replayed.
-    The lists are rebuilt only when a request follows a change.
-    """
-    output = Output(spark, output_dir)
-    state, answers = output.table("live_catalog"), output.table("live_answers", ANSWER)
-    state.replace(changes.initial_state(read_table(spark, data_dir, "movies")), "start")
-    server = None
-
-    def serve(batch: DataFrame, label: str) -> None:
-        nonlocal server
-        feed, asked = (batch.dropna(subset=part).select(f"{part}.*") for part in ("change", "request"))
-        if not feed.isEmpty() and not _apply_changes(state, feed, label).isEmpty():
-            server = None
-        if not asked.isEmpty():
-            server = server or list_server(Recommender(clean(changes.as_catalog(state.read()))), k)
-            answers.append(server.answer(asked), label)
-
-    requests = stream_table(spark, data_dir, "title_requests", files_per_batch).select("request_id", "title")
-    requests = first_sightings(requests.dropna()).select(F.struct("*").alias("request"))
-    edits = stream_table(spark, data_dir, "movie_changes", files_per_batch).select(F.struct("*").alias("change"))
-    run_stream(requests.unionByName(edits, allowMissingColumns=True), serve, output, "live", interval)
-    return answers.read()

@@ -19,10 +19,9 @@ _DEMAND = "request_day date, title string, request_count bigint, user_count bigi
 _HOURLY = "hour_start timestamp, request_count bigint, answered_count bigint, tp bigint, fp bigint, precision double"
 
 
-def list_server(recommender: Recommender, k: int) -> TitleServer:
-    """Serves ``rank``, ``movie_id`` and ``title`` of each title's list."""
-    lists = recommender.group_lists(k, ["movie_id", "title"])
-    return TitleServer(recommender.movies, lists.select("query_id", "rank", "movie_id", "title"))
+def served_lists(recommender: Recommender, k: int) -> DataFrame:
+    """Each group's list with the columns of an answer."""
+    return recommender.group_lists(k, ["movie_id", "title"]).select("query_id", "rank", "movie_id", "title")
 
 
 def recommend_stream(
@@ -36,7 +35,8 @@ def recommend_stream(
     """Append the list for each arriving request to the stored answers, once per ``request_id``."""
     output = Output(spark, output_dir)
     answers = output.table("streamed_answers", ANSWER)
-    server = list_server(load_recommender(spark, data_dir), k)
+    recommender = load_recommender(spark, data_dir)
+    server = TitleServer(recommender.movies, served_lists(recommender, k))
 
     def answer(batch: DataFrame, label: str) -> None:
         answers.append(server.answer(batch), label)

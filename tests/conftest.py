@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
             # Tiny tables never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

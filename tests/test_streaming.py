@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelkin import Table
-from reelkin.streaming import catalog, catalog_sql, profiles, profiles_sql, requests, requests_sql
+from reelkin.streaming import catalog, catalog_sql, live, live_sql, profiles, profiles_sql, requests, requests_sql
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -56,7 +56,7 @@ def test_live_answers_follow_the_changes_that_have_arrived(spark, tmp_path, monk
     data_dir = samples.write_tables(tmp_path / "data", {"movies": movies, "title_requests": [(1, None, "Asked", now)]})
 
     def run():
-        return catalog.stream_recommend_live_catalog(spark, data_dir, str(tmp_path / "out"), k=1)
+        return live.stream_recommend_live_catalog(spark, data_dir, str(tmp_path / "out"), k=1)
 
     assert_same_rows(run(), [(1, 1, 2, "Near")])
     edits = [(1, 9, "upsert", "New", "War|Crime", now), (2, 2, "delete", None, None, now)]
@@ -65,3 +65,13 @@ def test_live_answers_follow_the_changes_that_have_arrived(spark, tmp_path, monk
     samples.write_table(data_dir, "title_requests", [(number, None, title, now) for number, title in asked])
     stop_during_second_batch(monkeypatch, run)
     assert_same_rows(run(), [(1, 1, 2, "Near"), (2, 1, 9, "New"), (3, 1, 1, "Asked")])
+
+
+def test_live_lists_equal_a_rebuild_after_several_batches_of_changes(spark, tmp_path):
+    tables = samples.odd_tables(seed=2)
+    asked = tables.pop("title_requests")
+    data_dir = samples.write_tables(tmp_path / "data", tables, files=3)
+    live.stream_recommend_live_catalog(spark, data_dir, str(tmp_path / "out"), k=2, files_per_batch=1)
+    samples.write_table(data_dir, "title_requests", asked)
+    answers = live.stream_recommend_live_catalog(spark, data_dir, str(tmp_path / "out"), k=2)
+    assert_matches_sql(answers, f"FROM ({live_sql.STREAM_RECOMMEND_LIVE_CATALOG}) WHERE rank <= 2", data_dir)
