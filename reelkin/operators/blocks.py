@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -24,33 +23,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelkin.functions.vectors import cosine
 from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
 from reelkin.operators.skew import spread
-from reelkin.session import ship_with_tasks, task_count
+from reelkin.operators.tiles import Tiling
+from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
+from reelkin.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+GROUP_COLUMNS = ("group_id", "size", "vector", "norm2")
+
 _SCORES_PER_STEP = 250_000
-_QUERIES_PER_TILE = 20_000
+_MAX_BLOCK_VECTORS = 32_768
+_MAX_TILE_VECTORS = 4_096
+
+# In a vocabulary this small almost every term is common, and splitting gains nothing.
+_SMALL_VOCABULARY = 128
+
+# A needed score is lowered by this much, which covers both float errors and rounded scores.
+_TOLERANCE = 1e-8
 
 
 class Shape(NamedTuple):
-    """The dimensions of the matrix of all groups."""
+    """The dimensions of the matrix of all groups, and the cells that one task may hold."""
 
     vectors: int
     terms: int
+    block_cells: int
 
     @property
-    def cells(self) -> int:
-        return self.vectors * max(self.terms, 1)
+    def vectors_per_block(self) -> int:
+        return min(max(self.block_cells // max(self.terms, 1), 1), _MAX_BLOCK_VECTORS)
+
+    @property
+    def fits_one_block(self) -> bool:
+        return self.vectors <= self.vectors_per_block
+
+    @property
+    def worth_splitting(self) -> bool:
+        """Whether rare terms are better joined; see :mod:`.splitting`."""
+        return self.terms > _SMALL_VOCABULARY and not self.fits_one_block
 
 
 def measure(groups: DataFrame) -> Shape:
     """Count the groups and their distinct terms."""
     entries = groups.select(F.posexplode_outer("vector.term").alias("place", "term"))
-    vectors = F.count_if(F.coalesce("place", F.lit(0)) == 0)
-    return Shape(*entries.agg(vectors, F.count_distinct("term")).collect()[0])
+    counts = entries.agg(F.count_if(F.coalesce("place", F.lit(0)) == 0), F.count_distinct("term"))
+    return Shape(*counts.collect()[0], BLOCK_CELLS.of(groups.sparkSession))
 
 
 def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals: int | None = None) -> DataFrame:
@@ -58,8 +79,30 @@ def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals:
 
     ``take`` says how many of a group's first members may be among them. Groups that score 0 compete
     too, and ties go to the lower ``group_id``. With ``decimals``, scores are compared after rounding.
+
+    Beyond one block, a query first visits its most promising tile. What it finds there sets the score
+    that is ``needed`` from then on, and so rules out most other tiles.
     """
-    return _score(queries, groups, shape, partial(_keep_best, decimals), MATCH)
+    keep, hopeful = partial(_keep_best, decimals), queries.withColumn("needed", F.lit(0.0))
+    if shape.fits_one_block:
+        return _against_all(hopeful, groups, keep, MATCH)
+    tiling = _tiling(groups, shape)
+    bounds = materialize(tiling.bounds(queries))
+    first_visits = bounds.groupBy("query_id").agg(F.max_by("tile", F.struct("bound", -F.col("tile"))).alias("tile"))
+    found = materialize(_in_tiles(tiling, hopeful.join(first_visits, "query_id"), keep, MATCH))
+
+    lowest = F.min(cosine(F.col("dot"), F.col("query_norm2"), F.col("norm2"))) - _TOLERANCE
+    floors = found.groupBy("query_id").agg(F.when(F.sum("take") >= F.max("depth"), lowest).alias("needed"))
+    queries = materialize(
+        queries.join(floors, "query_id", "left").withColumn("needed", F.greatest("needed", F.lit(0.0)))
+    )
+    in_reach = bounds.join(queries, "query_id").where(F.col("bound") >= F.col("needed")).select("query_id", "tile")
+    visits = in_reach.union(tiling.openings(queries.where(F.col("needed") == 0))).subtract(first_visits)
+    return (
+        found.union(_in_tiles(tiling, queries.join(visits, "query_id"), keep, MATCH))
+        .groupBy("query_id", "group_id", "query_norm2", "norm2", "depth")
+        .agg(F.max("dot").alias("dot"), F.min("take").alias("take"))
+    )
 
 
 def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataFrame:
@@ -67,18 +110,17 @@ def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataF
 
     The comparison errs on the side of keeping a pair, and leaves the exact one to the caller.
     """
-    queries = groups.select(F.col("group_id").alias("query_id"), "vector", "norm2")
-    return _score(queries, groups, shape, partial(_keep_reaching, threshold), PAIR)
+    keep, queries = partial(_keep_reaching, threshold), groups.selectExpr("group_id AS query_id", "vector", "norm2")
+    if shape.fits_one_block:
+        return _against_all(queries, groups, keep, PAIR)
+    tiling = _tiling(groups, shape)
+    visits = tiling.bounds(queries).where(F.col("bound") >= threshold - _TOLERANCE)
+    return _in_tiles(tiling, queries.join(visits, "query_id"), keep, PAIR).distinct()
 
 
-def _score(queries: DataFrame, groups: DataFrame, shape: Shape, keep: Callable, schema: str) -> DataFrame:
-    """Broadcast the groups if they fit into one block, and shuffle them in tiles otherwise."""
-    spark = queries.sparkSession
-    groups = groups.select("group_id", "size", "vector", "norm2")
-    blocks = min(ceil(shape.cells / BLOCK_CELLS.of(spark)), shape.vectors)
-    if blocks > 1:
-        return _score_in_tiles(queries, groups, blocks, keep, schema)
-    shared = spark.sparkContext.broadcast(groups.toArrow())
+def _against_all(queries: DataFrame, groups: DataFrame, keep: Callable, schema: str) -> DataFrame:
+    """Broadcast groups that are known to fit into one block."""
+    shared = queries.sparkSession.sparkContext.broadcast(groups.select(*GROUP_COLUMNS).toArrow())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _Block(shared.value).score(batches, keep)
@@ -86,24 +128,17 @@ def _score(queries: DataFrame, groups: DataFrame, shape: Shape, keep: Callable,
     return spread(queries).mapInArrow(score, schema)
 
 
-def _score_in_tiles(queries: DataFrame, groups: DataFrame, blocks: int, keep: Callable, schema: str) -> DataFrame:
-    """Give each task one block of the groups and one batch of the queries, both of bounded size."""
-    batches = max(ceil(queries.count() / _QUERIES_PER_TILE), 1)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _tiling(groups: DataFrame, shape: Shape) -> Tiling:
+    return Tiling(groups.select(*GROUP_COLUMNS), min(shape.vectors_per_block, _MAX_TILE_VECTORS))
 
-    def tiles(frame: DataFrame, key: str, own: str, own_count: int, other: str, other_count: int):
-        placed = frame.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_count)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return copied.repartition(task_count(frame.sparkSession), "_batch", "_block").groupBy("_batch", "_block")
 
-    def score(batch: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Block(block).score(batch.to_batches(), keep), arrow_schema)
+def _in_tiles(tiling: Tiling, visitors: DataFrame, keep: Callable, schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def score(queries: pa.Table, tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_Block(tile).score(queries.to_batches(), keep), arrow_schema)
 
-    # Both sides may stem from one frame, and a cogroup needs their columns to be told apart.
-    groups = groups.toDF(*groups.columns)
-    query_tiles = tiles(queries, "query_id", "_batch", batches, "_block", blocks)
-    group_tiles = tiles(groups, "group_id", "_block", blocks, "_batch", batches)
-    return query_tiles.cogroup(group_tiles).applyInArrow(score, schema)
+    return tiling.visit(visitors, score, schema)
 
 
 class _Block:
@@ -119,7 +154,7 @@ class _Block:
     def score(self, batches: Iterable[pa.RecordBatch], keep: Callable) -> Iterator[pa.RecordBatch]:
         if not len(self.candidates.ids):
             return
-        step = max(_SCORES_PER_STEP // max(self.matrix.shape), 8)
+        step = max(_SCORES_PER_STEP // max(self.matrix.shape), 16)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 queries = batch.slice(start, step)
@@ -129,9 +164,11 @@ class _Block:
 def _keep_best(
     decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray
 ) -> pa.RecordBatch:
-    keys = ranking_keys(dots, queries["norm2"].to_numpy()[:, None], candidates.norms, decimals)
+    norms, needed = queries["norm2"].to_numpy(), queries["needed"].to_numpy()
+    keys = ranking_keys(dots, norms[:, None], candidates.norms, decimals)
     width = keys.shape[1]
     cutoffs = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - queries["depth"].to_numpy(), 0)]
+    cutoffs = np.maximum(cutoffs, needed * needed * norms if decimals is None else needed)
     rows, columns = np.divmod(np.flatnonzero(keys >= cutoffs[:, None]), width)
     return candidates.matches(queries, rows, columns, dots[rows, columns], keys[rows, columns])
 

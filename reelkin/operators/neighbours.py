@@ -15,7 +15,7 @@ from reelkin.functions.vectors import closeness, cosine
 from reelkin.operators import blocks, postings
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import Lookup
-from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify, worth_splitting
+from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify
 from reelkin.session import task_count
 from reelkin.settings import HOT_KEY_ROWS
 from reelkin.sources.scratch import materialize
@@ -86,20 +86,19 @@ def exact_matches(
     or is scored by its common terms alone. That partial score is never above the true one, so a group
     of the second kind can be among the best only if it is among the best by partial score.
     """
-    groups = groups.select("group_id", "size", "vector", "norm2")
+    groups = groups.select(*blocks.GROUP_COLUMNS)
     shape = blocks.measure(groups)
-    if not worth_splitting(groups, shape):
+    if not shape.worth_splitting:
         queries = _as_queries(groups, deepest) if queries is None else queries
         return blocks.best_matches(queries, groups, shape, decimals)
 
-    splitter = TermSplitter(groups, balanced_cutoff(shape))
+    splitter = TermSplitter(groups, balanced_cutoff(shape.vectors))
     groups = splitter.split(groups)
     classes, classified = classify(groups, "group_id")
     if queries is None:
-        queries, query_classes, classified_queries = (_as_queries(f, deepest) for f in (groups, classes, classified))
+        query_classes, classified_queries = _as_queries(classes, deepest), _as_queries(classified, deepest)
     else:
-        queries = splitter.split(queries)
-        query_classes, classified_queries = classify(queries, "query_id", "depth")
+        query_classes, classified_queries = classify(splitter.split(queries), "query_id", "depth")
 
     # The same search one level up: classes play the part of groups, and groups that of items.
     class_matches = blocks.best_matches(query_classes, classes, blocks.measure(classes), decimals)
@@ -118,7 +117,7 @@ def approximate_matches(groups: DataFrame, depth: int, cutoff: int) -> DataFrame
     represented by the groups in which it weighs most. Scores are exact; what may be missed are mainly
     neighbours that share three or more common terms and no rare one.
     """
-    groups = groups.select("group_id", "size", "vector", "norm2")
+    groups = groups.select(*blocks.GROUP_COLUMNS)
     groups = TermSplitter(groups, cutoff).split(groups)
 
     def pairings(entry: Column, index: Column) -> Column:

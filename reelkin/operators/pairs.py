@@ -12,7 +12,7 @@ from reelkin.functions.vectors import cosine_reaches, squared_norm
 from reelkin.operators import blocks, postings
 from reelkin.operators.arrays import SLACK
 from reelkin.operators.skew import Lookup
-from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify, worth_splitting
+from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify
 from reelkin.session import concurrently, task_count
 from reelkin.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def similar_groups(groups: DataFrame, threshold: float) -> DataFrame:
     Columns: ``query_id`` (the lower id), ``group_id``, ``dot``, ``query_norm2``, ``norm2``.
     """
     shape = blocks.measure(groups)
-    if not worth_splitting(groups, shape):
+    if not shape.worth_splitting:
         return _reaching(blocks.matches_reaching(groups, shape, threshold), threshold)
     by_rare_terms, (class_pairs, members) = _split_search(groups, shape, threshold)
     members = members.select("class_id", "group_id", "norm2").toDF("group_id", "row_no", "norm2")
@@ -39,7 +39,7 @@ def spanning_links(groups: DataFrame, threshold: float) -> DataFrame:
     When two classes are similar, so are all their groups; one link per group replaces those pairs.
     """
     shape, ends = blocks.measure(groups), ["query_id", "group_id"]
-    if not worth_splitting(groups, shape):
+    if not shape.worth_splitting:
         return _reaching(blocks.matches_reaching(groups, shape, threshold), threshold).select(*ends)
     by_rare_terms, (class_pairs, members) = _split_search(groups, shape, threshold)
     linked = class_pairs.select(F.explode(F.array(*ends)).alias("class_id")).distinct()
@@ -72,7 +72,7 @@ def _reaching(pairs: DataFrame, threshold: float) -> DataFrame:
 
 def _split_search(groups: DataFrame, shape: blocks.Shape, threshold: float) -> list:
     """The similar pairs that share a rare term, and the result of :func:`_similar_classes`."""
-    split = TermSplitter(groups, balanced_cutoff(shape)).split(groups.select("group_id", "size", "vector", "norm2"))
+    split = TermSplitter(groups, balanced_cutoff(shape.vectors)).split(groups.select(*blocks.GROUP_COLUMNS))
     return concurrently(
         groups.sparkSession,
         lambda: _reaching(postings.matches_reaching(split, threshold), threshold),

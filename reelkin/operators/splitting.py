@@ -12,35 +12,30 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.blocks import Shape
 from reelkin.operators.skew import Lookup
-from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize
 
-# In a vocabulary this small almost every term is common, and splitting gains nothing.
-_SMALL_VOCABULARY = 128
 
+def term_frequencies(groups: DataFrame) -> Lookup:
+    """The ``frequency`` of each ``term``: the number of groups that have it."""
+    terms = groups.select(F.explode("vector.term").alias("term"))
+    return Lookup(materialize(terms.groupBy("term").agg(F.count("*").alias("frequency"))), "term")
 
-def worth_splitting(groups: DataFrame, shape: Shape) -> bool:
-    return shape.terms > _SMALL_VOCABULARY and shape.cells > BLOCK_CELLS.of(groups.sparkSession)
 
-
-def balanced_cutoff(shape: Shape) -> int:
+def balanced_cutoff(vectors: int) -> int:
     """The frequency above which a term is common.
 
     With n vectors, a rare term then yields at most 2n products, and the number of common terms
     grows only with the square root of n.
     """
-    return isqrt(2 * shape.vectors)
+    return isqrt(2 * vectors)
 
 
 class TermSplitter:
-    """Splits vectors by the number of groups that have each term."""
+    """Splits vectors by the frequency of their terms among the groups."""
 
     def __init__(self, groups: DataFrame, cutoff: int):
-        terms = groups.select(F.explode("vector.term").alias("term"))
-        frequencies = terms.groupBy("term").agg(F.count("*").alias("frequency"))
-        self.frequencies = Lookup(materialize(frequencies), "term")
+        self.frequencies = term_frequencies(groups)
         self.cutoff = cutoff
 
     def split(self, vectors: DataFrame) -> DataFrame:

@@ -1,0 +1,69 @@
+"""Routing queries to the few parts of a large set of vectors that can matter to them.
+
+Take each vector's terms from the rarest to the commonest. If t is the rarest term that two vectors share,
+their squared cosine is at most the product of the shares of their squared norms that *remain* from t on
+(Anastasiu and Karypis, ICDE 2014). So the groups with each term are sorted by that share and cut into
+*tiles*, and a query visits only those tiles of its own terms whose bound reaches the score it needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelkin.operators.ordering import number_rows
+from reelkin.operators.skew import Lookup
+from reelkin.operators.splitting import term_frequencies
+from reelkin.session import task_count
+from reelkin.sources.scratch import materialize
+
+_QUERIES_PER_TASK = 10_000
+
+
+class Tiling:
+    """Groups cut into tiles of ``size``. The first tiles hold all groups in order, for zero scores."""
+
+    def __init__(self, groups: DataFrame, size: int):
+        self.size = size
+        self._frequencies = term_frequencies(groups)
+        in_order = groups.select("group_id", F.lit("").alias("term"), F.lit(0.0).alias("remaining"))
+        entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
+        placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])
+        placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)))
+        self._directory = Lookup(
+            materialize(placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))), "term"
+        )
+        self._contents = materialize(placed.select("tile", "group_id").distinct().join(groups, "group_id"))
+
+    def _remaining(self, vectors: DataFrame, id_column: str) -> DataFrame:
+        entries = self._frequencies.join(vectors.select(id_column, "norm2", F.inline("vector")))
+        from_here_on = Window.partitionBy(id_column).orderBy(F.desc("frequency"), "term")
+        remaining = F.sum(F.pow("weight", 2)).over(from_here_on) / F.col("norm2")
+        return entries.select(id_column, "term", remaining.alias("remaining"))
+
+    def bounds(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, tile, bound)``: a group that scores above 0 is in a tile with at least that bound."""
+        reachable = self._directory.join(self._remaining(queries, "query_id"))
+        return reachable.groupBy("query_id", "tile").agg(
+            F.sqrt(F.max(F.col("remaining") * F.col("most"))).alias("bound")
+        )
+
+    def openings(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, tile)`` for the tiles that hold the first ``depth`` groups of all."""
+        last = F.call_function("div", F.col("depth") - 1, F.lit(self.size))
+        return queries.select("query_id", F.explode(F.sequence(F.lit(0), last)).alias("tile"))
+
+    def visit(self, visitors: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``score`` to queries that name a ``tile`` and to its groups. A popular tile gets many tasks."""
+        visitors = materialize(visitors)
+        loads = visitors.groupBy("tile").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies"))
+        loads = Lookup(materialize(loads), "tile")
+        tasks = max(task_count(visitors.sparkSession), visitors.count() // _QUERIES_PER_TASK)
+        queries = loads.join(visitors).withColumn("copy", F.pmod(F.xxhash64("query_id"), F.col("copies")))
+        groups = loads.join(self._contents).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        # Both sides may stem from one frame, and a cogroup needs their columns to be told apart.
+        sides = [side.toDF(*side.columns).repartition(tasks, "tile", "copy") for side in (queries, groups)]
+        return sides[0].groupBy("tile", "copy").cogroup(sides[1].groupBy("tile", "copy")).applyInArrow(score, schema)

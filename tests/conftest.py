@@ -32,19 +32,23 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def strained(spark: SparkSession) -> SparkSession:
-    """A session with such low bounds that small tables take the paths meant for huge ones."""
+def salted(spark: SparkSession) -> SparkSession:
+    """A session in which no lookup is small enough to broadcast, and a few rows make a key hot."""
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES.key, 0)
     session.conf.set(settings.HOT_KEY_ROWS.key, 24)
-    session.conf.set(settings.BLOCK_CELLS.key, 500)
     session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", 25)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
     return session
 
 
-@pytest.fixture(params=["spark", "strained"])
-def either_session(request: pytest.FixtureRequest) -> SparkSession:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def tiled(spark: SparkSession) -> SparkSession:
+    """A session in which a small catalog is searched like a huge one, by postings and in tiles."""
+    session = spark.newSession()
+    session.conf.set(settings.BLOCK_CELLS.key, 500)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    return session
 
 
 @pytest.fixture(scope="session")

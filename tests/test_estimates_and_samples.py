@@ -84,9 +84,9 @@ def test_text_neighbours_are_mostly_found(spark, data_dir):
     assert recall(all_titles.approx_text_neighbours(spark, data_dir), vectors) >= 0.8
 
 
-def test_text_neighbours_are_found_when_cells_span_several_tiles(strained, small_data):
+def test_text_neighbours_are_found_when_cells_span_several_tiles(tiled, small_data):
     vectors = vectors_of("SELECT doc_id, text FROM documents", small_data)
-    assert recall(all_titles.approx_text_neighbours(strained, small_data), vectors) >= 0.8
+    assert recall(all_titles.approx_text_neighbours(tiled, small_data), vectors) >= 0.8
 
 
 def assert_is_grid(cells, row_labels: list, column_labels: list, height: int, width: int) -> None:

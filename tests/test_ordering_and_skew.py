@@ -21,6 +21,11 @@ def skewed(session):
     return frame(session, SKEWED, "key bigint, value bigint").repartition(5)
 
 
+@pytest.fixture(params=["spark", "salted"])
+def either_session(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_ranges(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -49,9 +54,9 @@ def test_previous_values_within_groups(either_session):
 
 
 @pytest.mark.parametrize("k", [3, 60])
-def test_top_rows_of_groups(strained, k):
+def test_top_rows_of_groups(salted, k):
     expected = [(*row, rank) for rows in GROUPS for rank, row in enumerate(rows[:k], 1)]
-    assert_same_rows(ordering.top_per_group(skewed(strained), ["key"], ["value"], k), expected)
+    assert_same_rows(ordering.top_per_group(skewed(salted), ["key"], ["value"], k), expected)
 
 
 def test_groups_are_cut_before_the_shuffle(spark):
@@ -65,16 +70,16 @@ def test_even_pieces(spark, rows, sizes):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(strained, how):
-    facts = skewed(strained).withColumn("key", F.when(F.col("value") % 5 != 0, F.col("key")))
-    lookup = frame(strained, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e")], "key bigint, name string")
+def test_salted_lookup_equals_a_plain_join(salted, how):
+    facts = skewed(salted).withColumn("key", F.when(F.col("value") % 5 != 0, F.col("key")))
+    lookup = frame(salted, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e")], "key bigint, name string")
     assert_same_rows(Lookup(lookup, "key").join(facts, how), facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_hot_key(strained):
-    lookup = Lookup(strained.range(30).toDF("key"), "key")
-    with configured(strained, {"spark.sql.adaptive.enabled": "false"}):
-        placed = lookup.join(skewed(strained)).select("key", F.spark_partition_id()).collect()
+def test_salting_spreads_a_hot_key(salted):
+    lookup = Lookup(salted.range(30).toDF("key"), "key")
+    with configured(salted, {"spark.sql.shuffle.partitions": 8}):
+        placed = lookup.join(skewed(salted)).select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == 0}) >= 4
 
 

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import Recommender, clean
-from reelkin.operators import evaluation, outside, personal, similarity
-from reelkin.plans import personal_sql
-from reelkin.sources.tables import SCHEMAS, read_table
+from reelkin.operators import evaluation, similarity
+from reelkin.sources.tables import SCHEMAS
 from tests import brute_force, samples
-from tests.comparing import assert_matches_sql, assert_same_rows, frame, plan_of
+from tests.comparing import assert_same_rows, frame, plan_of
 
 KEYWORDS = samples.keyword_lists(random.Random(5), 180) + ["", "?"]
 
@@ -100,54 +99,26 @@ def test_report_on_a_list_of_related_genres(spark):
 
 
 @pytest.mark.parametrize(("k", "exclude"), [(1, "first"), (40, "self")])
-def test_keyword_lists_equal_brute_force(either_session, k, exclude):
+@pytest.mark.parametrize("session", ["spark", "tiled"])
+def test_keyword_lists_equal_brute_force(request, session, k, exclude):
     vectors, expected = [brute_force.counts(text) for text in KEYWORDS], []
     for query, vector in enumerate(vectors):
         ordering = brute_force.ordering(vector, vectors)
         others = ordering[1:] if exclude == "first" else [entry for entry in ordering if entry[0] != query]
         expected += [(query, rank, *entry) for rank, entry in enumerate(others[:k], 1)]
-    assert_same_rows(Recommender(catalog_of(either_session, KEYWORDS)).recommend_all(k, exclude), expected)
-
-
-def test_rarity_weights_give_the_same_lists_on_every_path(spark, strained):
-    assert_same_rows(
-        *[Recommender(catalog_of(session, KEYWORDS), "tfidf").recommend_all(5) for session in (strained, spark)]
-    )
+    catalog = catalog_of(request.getfixturevalue(session), KEYWORDS)
+    assert_same_rows(Recommender(catalog).recommend_all(k, exclude), expected)
 
 
 @pytest.mark.parametrize("threshold", [0, 0.5, 1])
-def test_similar_pairs_equal_brute_force(strained, threshold):
+def test_similar_pairs_equal_brute_force(tiled, threshold):
     vectors = [brute_force.counts(text) for text in KEYWORDS]
     squared = {(a, b): brute_force.squared_score(vectors[a], vectors[b]) for b in range(len(vectors)) for a in range(b)}
     expected = [(*pair, float(value) ** 0.5) for pair, value in squared.items() if value and value >= threshold**2]
-    pairs = similarity.similar_movies(Recommender(catalog_of(strained, KEYWORDS)), threshold)
+    pairs = similarity.similar_movies(Recommender(catalog_of(tiled, KEYWORDS)), threshold)
     assert_same_rows(pairs.select("movie_id_a", "movie_id_b", "score"), expected)
 
 
-def test_newcomers_are_matched_in_a_keyword_catalog(strained):
-    vectors, texts = [brute_force.counts(text) for text in KEYWORDS], ["hot|unheard", "part3|Drama|Drama", "unheard"]
-    lists = outside.recommend_for_newcomers(Recommender(catalog_of(strained, KEYWORDS)), catalog_of(strained, texts), 4)
-    known = [brute_force.counts(text) for text in ("hot", texts[1])]
-    best = [brute_force.ordering(vector, vectors)[:4] for vector in known]
-    assert_same_rows(lists, [(query, rank, *entry) for query in (0, 1) for rank, entry in enumerate(best[query], 1)])
-
-
-def test_personal_lists_in_a_keyword_catalog(strained, tmp_path):
-    rng = random.Random(2)
-    tables = {
-        "movies": [(n, f"Film {n}", text, n) for n, text in enumerate(KEYWORDS)],
-        "ratings": [
-            (min(rng.randrange(9), 5), rng.randrange(len(KEYWORDS)), rng.randint(1, 10) / 2, n) for n in range(150)
-        ],
-    }
-    data_dir = samples.write_tables(tmp_path, tables)
-    built = Recommender(read_table(strained, data_dir, "movies"))
-    lists = personal.recommend_by_profile(
-        built, personal.rated_movies(built, read_table(strained, data_dir, "ratings"))
-    )
-    assert_matches_sql(lists, personal_sql.RECOMMEND_FOR_USER, data_dir)
-
-
 def test_a_large_family_of_near_copies_is_found_without_its_pairs(spark):
     keywords = F.concat(F.lit("aa|bb|cc|dd|ee|own"), "id")
     catalog = spark.range(20_000).select("id", F.col("id").cast("string"), keywords, "id")
