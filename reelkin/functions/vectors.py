@@ -98,6 +98,16 @@ def cosine(dot: Column, query_norm2: Column, norm2: Column) -> Column:
     return F.when(dot > 0, score).otherwise(0.0)
 
 
+def score() -> Column:
+    """The cosine of a row with ``dot``, ``query_norm2`` and ``norm2``."""
+    return cosine(F.col("dot"), F.col("query_norm2"), F.col("norm2"))
+
+
+def best_first(decimals: int | None = None) -> Column:
+    """The order of such rows for one query: by exact score, or by score rounded to ``decimals``."""
+    return (closeness(F.col("dot"), F.col("norm2")) if decimals is None else F.round(score(), decimals)).desc()
+
+
 def _exact_ratio(dot: Column, query_norm2: Column, norm2: Column) -> tuple[Column, Column]:
     """The squared cosine of two count vectors as a numerator and a denominator."""
     return dot.cast(_EXACT) * dot.cast(_EXACT), query_norm2.cast(_EXACT) * norm2.cast(_EXACT)

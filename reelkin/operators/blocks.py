@@ -18,12 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelkin.functions.vectors import cosine
+from reelkin.functions.vectors import best_first, score
 from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
 from reelkin.operators.skew import spread
 from reelkin.operators.tiles import Tiling
@@ -91,18 +91,29 @@ def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals:
     first_visits = bounds.groupBy("query_id").agg(F.max_by("tile", F.struct("bound", -F.col("tile"))).alias("tile"))
     found = materialize(_in_tiles(tiling, hopeful.join(first_visits, "query_id"), keep, MATCH))
 
-    lowest = F.min(cosine(F.col("dot"), F.col("query_norm2"), F.col("norm2"))) - _TOLERANCE
+    lowest = F.min(score()) - _TOLERANCE
     floors = found.groupBy("query_id").agg(F.when(F.sum("take") >= F.max("depth"), lowest).alias("needed"))
     queries = materialize(
         queries.join(floors, "query_id", "left").withColumn("needed", F.greatest("needed", F.lit(0.0)))
     )
     in_reach = bounds.join(queries, "query_id").where(F.col("bound") >= F.col("needed")).select("query_id", "tile")
     visits = in_reach.union(tiling.openings(queries.where(F.col("needed") == 0))).subtract(first_visits)
-    return (
-        found.union(_in_tiles(tiling, queries.join(visits, "query_id"), keep, MATCH))
+    return _merged(found.union(_in_tiles(tiling, queries.join(visits, "query_id"), keep, MATCH)), decimals)
+
+
+def _merged(matches: DataFrame, decimals: int | None) -> DataFrame:
+    """Combine a query's matches from several tiles, taking only what the better ones leave room for."""
+    distinct = (
+        matches.repartition("query_id")
         .groupBy("query_id", "group_id", "query_norm2", "norm2", "depth")
         .agg(F.max("dot").alias("dot"), F.min("take").alias("take"))
     )
+    by_score = Window.partitionBy("query_id").orderBy(best_first(decimals))
+    earlier = F.sum("take").over(by_score.rowsBetween(Window.unboundedPreceding, 0)) - F.col("take")
+    opens_tie = F.rank().over(by_score) == F.row_number().over(by_score)
+    marked = distinct.withColumn("better", F.when(opens_tie, earlier))
+    take = F.least("take", F.col("depth") - F.max("better").over(by_score))
+    return marked.withColumn("take", take).where(F.col("take") > 0).drop("better")
 
 
 def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataFrame:
@@ -122,10 +133,10 @@ def _against_all(queries: DataFrame, groups: DataFrame, keep: Callable, schema:
     """Broadcast groups that are known to fit into one block."""
     shared = queries.sparkSession.sparkContext.broadcast(groups.select(*GROUP_COLUMNS).toArrow())
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _Block(shared.value).score(batches, keep)
 
-    return spread(queries).mapInArrow(score, schema)
+    return spread(queries).mapInArrow(score_batches, schema)
 
 
 def _tiling(groups: DataFrame, shape: Shape) -> Tiling:
@@ -135,10 +146,10 @@ def _tiling(groups: DataFrame, shape: Shape) -> Tiling:
 def _in_tiles(tiling: Tiling, visitors: DataFrame, keep: Callable, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def score(queries: pa.Table, tile: pa.Table) -> pa.Table:
+    def score_tile(queries: pa.Table, tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_Block(tile).score(queries.to_batches(), keep), arrow_schema)
 
-    return tiling.visit(visitors, score, schema)
+    return tiling.visit(visitors, score_tile, schema)
 
 
 class _Block:

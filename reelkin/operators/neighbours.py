@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import closeness, cosine
+from reelkin.functions.vectors import best_first, closeness, score
 from reelkin.operators import blocks, postings
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import Lookup
@@ -24,16 +24,6 @@ from reelkin.sources.scratch import materialize
 _PAIRING_REACH = 8
 
 
-def score() -> Column:
-    """The cosine of a match."""
-    return cosine(F.col("dot"), F.col("query_norm2"), F.col("norm2"))
-
-
-def best_first(decimals: int | None = None) -> Column:
-    """The order of one query's matches: by exact score, or by score rounded to ``decimals``."""
-    return (closeness(F.col("dot"), F.col("norm2")) if decimals is None else F.round(score(), decimals)).desc()
-
-
 def count_up(frame: DataFrame, limit: str, largest: int, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its ``limit``, sharing long runs among tasks."""
     chunk = HOT_KEY_ROWS.of(frame.sparkSession)

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from copy import copy
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import array_of
 from reelkin.functions.text import signature, signature_terms, terms
-from reelkin.functions.vectors import count_vector, dot_product, dot_with_terms, squared_norm
+from reelkin.functions.vectors import best_first, count_vector, dot_product, dot_with_terms, score, squared_norm
 from reelkin.operators import neighbours
 from reelkin.operators.features import rarity
 from reelkin.operators.ordering import top_rows
@@ -20,7 +20,9 @@ from reelkin.operators.skew import Lookup
 from reelkin.session import concurrently
 from reelkin.sources.scratch import materialize
 
+# A list holds positions 2 to 20 of a movie's ordering.
 LIST_LENGTH = 19
+
 WEIGHTINGS = ("counts", "binary", "tfidf")
 EXCLUSIONS = ("first", "self")
 
@@ -31,16 +33,15 @@ RARE_UP_TO = 128
 _TFIDF_DECIMALS = 9
 
 
-def score_against(items: DataFrame, term_list: Column, query_terms: Sequence[str]) -> DataFrame:
+def _scored_by_counts(catalog: DataFrame, query_terms: Sequence[str]) -> DataFrame:
     """Add ``dot``, both squared norms and ``score`` against one list of terms, without a shuffle."""
-    query_norm2 = sum(count * count for count in Counter(query_terms).values())
+    term_list = signature_terms("signature")
     measures = {
-        "dot": dot_with_terms("_terms", query_terms),
-        "query_norm2": F.lit(float(query_norm2)),
-        "norm2": squared_norm(count_vector("_terms")),
+        "dot": dot_with_terms(term_list, query_terms),
+        "query_norm2": F.lit(float(sum(count * count for count in Counter(query_terms).values()))),
+        "norm2": squared_norm(count_vector(term_list)),
     }
-    scored = items.withColumn("_terms", term_list).withColumns(measures)
-    return scored.withColumn("score", neighbours.score()).drop("_terms")
+    return catalog.withColumns(measures).withColumn("score", score())
 
 
 def skip_first(ordering: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ class Recommender:
         return _TFIDF_DECIMALS if self.weighting == "tfidf" else None
 
     def weighted_by_rarity(self) -> Recommender:
-        """A recommender over the same loaded catalog and groups in which rare terms weigh more."""
+        """A recommender over the same loaded catalog in which rare terms weigh more."""
         weighted = copy(self)
         weighted.weighting = "tfidf"
         vars(weighted).pop("groups", None)
@@ -126,21 +127,21 @@ class Recommender:
     def scores(self, movie: Row | None) -> DataFrame:
         """Every movie with its ``score`` against a result of :meth:`find`; no rows for None."""
         if movie is None:
-            return score_against(self.catalog.limit(0), signature_terms("signature"), [])
+            return _scored_by_counts(self.catalog.limit(0), [])
         if self.weighting != "tfidf":
-            return score_against(self.catalog, signature_terms("signature"), movie.signature.split())
+            return _scored_by_counts(self.catalog, movie.signature.split())
         own = self.groups.where(F.col("signature") == movie.signature).first()
         vector = array_of((entry.asDict() for entry in own.vector), "struct<term: string, weight: double>")
         scored = self.groups.select(
             "signature", dot_product("vector", vector).alias("dot"), F.lit(own.norm2).alias("query_norm2"), "norm2"
         )
-        return Lookup(materialize(scored), "signature").join(self.catalog).withColumn("score", neighbours.score())
+        return Lookup(materialize(scored), "signature").join(self.catalog).withColumn("score", score())
 
     def recommend(self, title: str | None = None, k: int = LIST_LENGTH, exclude: str = "first") -> DataFrame:
         """The list of one title, found in a single scan. An unknown title gives no rows."""
         _check_list(k, exclude)
         movie = self.find(title)
-        scored, order = self.scores(movie), [neighbours.best_first(self.decimals), "row_no"]
+        scored, order = self.scores(movie), [best_first(self.decimals), "row_no"]
         if exclude == "self" and movie is not None:
             entries = top_rows(scored.where(F.col("row_no") != movie.row_no), order, k)
         else:
@@ -182,9 +183,9 @@ class Recommender:
         _check_list(k)
         return skip_first(self.orderings(k + 1, columns))
 
-    def for_each(self, askers: DataFrame, by_group: DataFrame, how: str = "inner") -> DataFrame:
+    def for_each(self, askers: DataFrame, by_group: DataFrame) -> DataFrame:
         """Give every row with a ``group_id`` the rows of ``by_group`` that have it as ``query_id``."""
-        return Lookup(materialize(by_group.withColumnRenamed("query_id", "group_id")), "group_id").join(askers, how)
+        return Lookup(materialize(by_group.withColumnRenamed("query_id", "group_id")), "group_id").join(askers)
 
     def for_each_movie(self, by_group: DataFrame) -> DataFrame:
         """Repeat each group's rows for all its movies; ``query_id`` then holds the ``movie_id``."""

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import terms
-from reelkin.functions.vectors import cosine, cosine_band, count_vector, dot_product, squared_norm
-from reelkin.operators import neighbours
+from reelkin.functions.vectors import cosine, cosine_band, count_vector, dot_product, score, squared_norm
 from reelkin.operators.graphs import connected_components, propagate
 from reelkin.operators.ordering import sample_rows
 from reelkin.operators.pairs import expand_pairs, similar_groups, spanning_links
@@ -41,7 +40,7 @@ def signature_matrix(recommender: Recommender) -> DataFrame:
         second["signature"].alias("signature_b"),
         first["size"].alias("movies_a"),
         second["size"].alias("movies_b"),
-        neighbours.score().alias("score"),
+        score().alias("score"),
     )
 
 
@@ -65,7 +64,7 @@ def score_histogram(recommender: Recommender, bands: int = 10) -> DataFrame:
 def similar_movies(recommender: Recommender, threshold: float) -> DataFrame:
     """All pairs of different movies with a positive score of at least ``threshold``, the earlier first."""
     pairs = similar_groups(_count_groups(recommender), threshold)
-    pairs = pairs.select("query_id", "group_id", neighbours.score().alias("score"))
+    pairs = pairs.select("query_id", "group_id", score().alias("score"))
     return (
         expand_pairs(materialize(pairs), recommender.movies.select("group_id", "row_no", "movie_id", "title"))
         .where(F.col("a.row_no") != F.col("b.row_no"))
@@ -137,8 +136,8 @@ def cooccurrence(catalog: DataFrame) -> DataFrame:
         .agg(F.sum("movies").alias("movies_both"))
     )
     pairs = Lookup(counts.toDF("term_b", "movies_b"), "term_b").join(Lookup(counts, "term_a").join(pairs))
-    score = cosine(F.col("movies_both").cast("double"), F.col("movies_a"), F.col("movies_b"))
-    return pairs.select("term_a", "term_b", "movies_a", "movies_b", "movies_both", score.alias("score"))
+    similarity = cosine(F.col("movies_both").cast("double"), F.col("movies_a"), F.col("movies_b"))
+    return pairs.select("term_a", "term_b", "movies_a", "movies_b", "movies_both", similarity.alias("score"))
 
 
 def sample_scores(catalog: DataFrame, rows: int, columns: int, seed: int) -> DataFrame:
@@ -151,5 +150,5 @@ def sample_scores(catalog: DataFrame, rows: int, columns: int, seed: int) -> Dat
         .select("row_slot", "title", vector.alias("vector"), drawn.scalar().alias("columns"))
         .select("row_slot", "title", "vector", F.inline("columns"))
     )
-    score = cosine(dot_product("vector", "other"), squared_norm("vector"), squared_norm("other"))
-    return cells.select("row_slot", "column_slot", "title", "column_movie_id", "genres", score.alias("score"))
+    similarity = cosine(dot_product("vector", "other"), squared_norm("vector"), squared_norm("other"))
+    return cells.select("row_slot", "column_slot", "title", "column_movie_id", "genres", similarity.alias("score"))

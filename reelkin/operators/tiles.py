@@ -33,9 +33,8 @@ class Tiling:
         entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
         placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])
         placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)))
-        self._directory = Lookup(
-            materialize(placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))), "term"
-        )
+        directory = placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))
+        self._directory = Lookup(materialize(directory), "term")
         self._contents = materialize(placed.select("tile", "group_id").distinct().join(groups, "group_id"))
 
     def _remaining(self, vectors: DataFrame, id_column: str) -> DataFrame:
@@ -47,9 +46,8 @@ class Tiling:
     def bounds(self, queries: DataFrame) -> DataFrame:
         """``(query_id, tile, bound)``: a group that scores above 0 is in a tile with at least that bound."""
         reachable = self._directory.join(self._remaining(queries, "query_id"))
-        return reachable.groupBy("query_id", "tile").agg(
-            F.sqrt(F.max(F.col("remaining") * F.col("most"))).alias("bound")
-        )
+        bound = F.sqrt(F.max(F.col("remaining") * F.col("most")))
+        return reachable.groupBy("query_id", "tile").agg(bound.alias("bound"))
 
     def openings(self, queries: DataFrame) -> DataFrame:
         """``(query_id, tile)`` for the tiles that hold the first ``depth`` groups of all."""

@@ -16,6 +16,7 @@ from reelkin.operators.ratings import RATING_KEY, current_ratings, newer_ratings
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import spread
 from reelkin.plans.inputs import load_recommender, per_source
+from reelkin.session import concurrently
 from reelkin.sources import csv_files
 from reelkin.sources.store import Output
 from reelkin.sources.tables import create_table, read_table
@@ -64,11 +65,13 @@ def merge_rating_files(
     """Merge delivered ratings into the stored current ratings, which the first run builds from the log."""
     output = Output(spark, output_dir)
     table = output.table("current_ratings")
-    if not table.exists():
-        table.replace(current_ratings(read_table(spark, data_dir, "ratings")))
     accepted, rejected = csv_files.parse_lines(_lines(spark, delivery), csv_files.RATING_FIELDS)
-    output.write("rejected_lines", rejected)
-    table.merge(newer_ratings(current_ratings(accepted), table.read()).drop("replaced"), RATING_KEY)
+    stored, _ = concurrently(
+        spark,
+        lambda: table.read_or_create(lambda: current_ratings(read_table(spark, data_dir, "ratings"))),
+        lambda: output.write("rejected_lines", rejected),
+    )
+    table.merge(newer_ratings(current_ratings(accepted), stored).drop("replaced"), RATING_KEY)
     return table.read()
 
 

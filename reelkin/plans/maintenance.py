@@ -21,10 +21,12 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge new, edited and deleted movies into the stored catalog, and return it as it then stands."""
     output, feed = Output(spark, output_dir), read_table(spark, data_dir, "movie_changes")
     catalog = output.table("catalog")
-    if not catalog.exists():
-        catalog.replace(changes.initial_state(read_table(spark, data_dir, "movies")))
-    output.write("rejected_changes", changes.unknown_changes(feed))
-    catalog.merge(changes.state_updates(catalog.read(), feed).drop("old"), ["movie_id"])
+    state, _ = concurrently(
+        spark,
+        lambda: catalog.read_or_create(lambda: changes.initial_state(read_table(spark, data_dir, "movies"))),
+        lambda: output.write("rejected_changes", changes.unknown_changes(feed)),
+    )
+    catalog.merge(changes.state_updates(state, feed).drop("old"), ["movie_id"])
     return changes.catalog_listing(catalog.read())
 
 
@@ -40,7 +42,7 @@ def refresh_recommendations(
     table = output.table("recommendations")
 
     def stored_lists() -> DataFrame:
-        return table.read() if table.exists() else table.replace(Recommender(clean(movies)).recommend_all(k))
+        return table.read_or_create(lambda: Recommender(clean(movies)).recommend_all(k))
 
     def wanted_lists() -> DataFrame:
         state = changes.initial_state(movies)

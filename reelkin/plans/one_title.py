@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import terms
+from reelkin.functions.vectors import best_first, score
 from reelkin.operators import evaluation, features, profiling
 from reelkin.operators.cleaning import clean, row_counts
-from reelkin.operators.neighbours import best_first, score
 from reelkin.operators.ordering import top_rows
 from reelkin.operators.recommender import LIST_LENGTH, Recommender, skip_first
 from reelkin.operators.skew import spread

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.functions.vectors import best_first
 from reelkin.operators import similarity
 from reelkin.operators.cleaning import clean
-from reelkin.operators.neighbours import best_first
 from reelkin.operators.ordering import number_rows
 from reelkin.plans.inputs import EXAMPLE_TITLE, load_catalog, load_recommender
 from reelkin.sources.store import Output

@@ -11,7 +11,7 @@ which makes replays harmless. One job at a time may write to a table.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import takewhile
 from typing import NamedTuple
@@ -81,6 +81,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         return self.spark.createDataFrame([], self.schema)
 
+    def read_or_create(self, initial_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The current rows, which are first computed and stored if the table is new."""
+        return self.read() if self.exists() else self.replace(initial_rows())
+
     def read_before(self, label: str | None) -> DataFrame | None:
         """The rows that the write with this label starts from, made or not; None if it is the first."""
         versions = list(takewhile(lambda version: label is None or version.label != label, self._versions()))
