@@ -35,8 +35,10 @@ def fit(training: DataFrame, rank: int = 6, iterations: int = 5, penalty: float
     noise = [F.xxhash64("user_id", F.lit(seed), F.lit(index)) / 2.0**64 for index in range(rank)]
     start = [F.lit(0.0).alias("bias"), F.array(*noise).cast("array<double>").alias("factors")]
     users = materialize(centred.select("user_id").distinct().select("user_id", *start))
+    # With a movie's ratings side by side, few partial sums are shuffled. Ranges still split a hot movie.
+    by_movie = materialize(centred.orderBy("movie_id", "user_id"))
     for _ in range(iterations):
-        movies = _refit("movie_id", Lookup(users, "user_id").join(centred), rank, penalty)
+        movies = _refit("movie_id", Lookup(users, "user_id").join(by_movie), rank, penalty)
         users = _refit("user_id", Lookup(movies, "movie_id").join(centred), rank, penalty)
     return Factorisation(mean, users, movies)
 

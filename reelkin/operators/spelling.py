@@ -12,16 +12,35 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.text import release_year, title_key
 from reelkin.operators.ordering import first_per_key
-from reelkin.operators.skew import Lookup, narrowed_to
+from reelkin.operators.skew import Lookup, spread
 from reelkin.sources.scratch import materialize
 
 _BLANK = "?"
 
 
-def _at_each_place(titles: DataFrame, title: str) -> DataFrame:
-    """One row per ``place`` in a title's ``key``, one for its end, and place 0 for the key as it is."""
-    keyed = titles.withColumn("key", title_key(title)).where(F.col("key") != "")
-    return keyed.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("key") + 1)))
+def _keyed(titles: DataFrame, title: str) -> DataFrame:
+    keyed = titles.withColumns({"key": title_key(title), "year": release_year(title)})
+    return materialize(keyed).where(F.col("key") != "")
+
+
+def _with_halves(titles: DataFrame, *length_changes: int) -> DataFrame:
+    """One edit leaves one ``half`` of a key intact. These are its halves if it was longer by each amount."""
+    halves = []
+    for change in length_changes:
+        length = F.length("key") + change
+        front = F.floor(length / 2).cast("int")
+        halves += [F.xxhash64(length, F.left("key", front)), F.xxhash64(-length, F.right("key", length - front))]
+    return titles.withColumn("half", F.explode(F.array(*halves)))
+
+
+def _at_each_place(halves: DataFrame, other_halves: DataFrame) -> DataFrame:
+    """For titles that share a half with the other side, a row per ``place`` in the key and one for its end.
+
+    Place 0 stands for the key as it is.
+    """
+    shared = Lookup(materialize(other_halves.select("half").distinct()), "half").join(halves, "left_semi")
+    titles = spread(materialize(shared.drop("half").distinct()))
+    return titles.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("key") + 1)))
 
 
 def _edited(insert: str, remove: int) -> Column:
@@ -33,17 +52,20 @@ def closest_titles(asked: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Fewer edits win, and then the earlier row of the materialised catalog.
     """
-    guesses = F.array_distinct(F.array(_edited("", 1), _edited(_BLANK, 1), _edited(_BLANK, 0)))
-    wanted = materialize(
-        _at_each_place(asked.withColumn("year", release_year("asked_title")), "asked_title")
-        .withColumn("text", F.explode(guesses))
+    asked_halves = _with_halves(_keyed(asked, "asked_title"), -1, 0, 1)
+    known_halves = _with_halves(_keyed(catalog.select("row_no", "title"), "title").drop("title"), 0)
+    guess = F.explode(F.array(_edited("", 1), _edited(_BLANK, 1), _edited(_BLANK, 0)))
+    wanted = (
+        _at_each_place(asked_halves, known_halves)
+        .withColumn("text", guess)
         .select(*asked.columns, F.xxhash64("text", "year").alias("pattern"), F.least("place", F.lit(1)).alias("edits"))
     )
-    years = F.explode(F.array_distinct(F.array(release_year("title"), F.lit(None))))
-    offered = _at_each_place(catalog.withColumn("year", years), "title").select(
-        F.xxhash64(_edited(_BLANK, 1), "year").alias("pattern"), "row_no"
+    earliest = (
+        _at_each_place(known_halves, asked_halves)
+        .withColumn("year", F.explode(F.array("year", F.lit(None))))
+        .groupBy(F.xxhash64(_edited(_BLANK, 1), "year").alias("pattern"))
+        .agg(F.min("row_no").alias("row_no"))
     )
-    earliest = narrowed_to(offered, wanted, ["pattern"]).groupBy("pattern").agg(F.min("row_no").alias("row_no"))
     found = Lookup(materialize(earliest), "pattern").join(wanted).drop("pattern")
     best = first_per_key(found, ["asked_title"], ["edits", "row_no"])
     described = Lookup(catalog.select("row_no", "movie_id", "title"), "row_no").join(best)
