@@ -88,9 +88,8 @@ def recommend_by_last_liked(recommender: Recommender, rated: DataFrame, k: int =
     deepest = _deepest(queries, k)
     orderings = recommender.orderings(deepest, queries=queries).where(F.col("position") <= F.col("depth"))
     orderings = materialize(orderings.select("query_id", F.col("position").cast("bigint"), "movie_id", "score"))
-    candidates = Lookup(orderings, "query_id", "position").join(
-        neighbours.count_up(users, "depth", deepest, "position")
-    )
+    wanted = neighbours.count_up(users, "depth", deepest, "position")
+    candidates = Lookup(orderings, "query_id", "position").join(wanted)
     best = top_per_group(candidates.join(rated, RATING_KEY, "left_anti"), ["user_id"], ["position"], k)
     return best.select("user_id", F.col("rank").cast("int"), "liked_movie_id", "movie_id", "score")
 

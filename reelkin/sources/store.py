@@ -13,13 +13,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.session import concurrently
+from reelkin.sources import files
 from reelkin.sources.scratch import new_folder
 
 # In merged rows, an optional boolean column that marks the keys to remove.
@@ -44,8 +44,12 @@ class Table:
         self.path = path
         self.schema = schema
 
+    def folders(self) -> list[str]:
+        """The version folders that make up the current content, from the oldest."""
+        return [version.path for version in self._live(self._versions())]
+
     def exists(self) -> bool:
-        return bool(self._versions())
+        return any(map(self._is_finished, self._versions()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table and return them as stored."""
@@ -69,14 +73,13 @@ class Table:
         # The key is stored in the schema, so that readers need not know it.
         number = F.lit(self._next_number()).alias("_version", metadata={"key": list(key)})
         self._write(rows.select("*", number).write.format("parquet"), "merge", label)
-        if len(self._live(self._versions())) > _MERGES_BEFORE_COMPACTION:
+        if len(self.folders()) > _MERGES_BEFORE_COMPACTION:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._versions()
-        if versions:
-            return self._rows(versions)
+        if live := self._live(self._versions()):
+            return self._rows(live)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         return self.spark.createDataFrame([], self.schema)
@@ -85,68 +88,67 @@ class Table:
         """The current rows, which are first computed and stored if the table is new."""
         return self.read() if self.exists() else self.replace(initial_rows())
 
-    def read_before(self, label: str | None) -> DataFrame | None:
+    def read_before(self, label: str) -> DataFrame | None:
         """The rows that the write with this label starts from, made or not; None if it is the first."""
-        versions = list(takewhile(lambda version: label is None or version.label != label, self._versions()))
-        return self._rows(versions) if versions else None
+        versions = self._versions()
+        written = self._written(versions, label)
+        live = self._live(versions[: versions.index(written)] if written else versions)
+        return self._rows(live) if live else None
 
     def superseded(self) -> list[str]:
-        """The version folders that neither readers nor a replay of the last write need."""
+        """The version folders that neither readers nor a replay of the last write, compacted or not, need."""
         versions = self._versions()
-        needed = self._live(versions[:-2]) + versions[-2:]
-        return [version.path for version in versions if version not in needed]
+        finished = list(filter(self._is_finished, versions))
+        needed = self._live(finished[:-2]) + finished[-2:]
+        return [version.path for version in versions if needed and version < needed[0]]
 
-    def _rows(self, versions: list[Version]) -> DataFrame:
-        live = self._live(versions)
-        plain = [version.path for version in live if version.kind != "merge"]
+    def _rows(self, live: list[Version]) -> DataFrame:
+        base = self.spark.read.parquet(*[version.path for version in live if version.kind != "merge"])
         merges = [version.path for version in live if version.kind == "merge"]
-        base = self.spark.read.parquet(*plain) if plain else None
-        return self._with_merges(base, merges) if merges else base
-
-    def _with_merges(self, base: DataFrame | None, paths: list[str]) -> DataFrame:
-        changes = self.spark.read.parquet(*paths)
+        if not merges:
+            return base
+        changes = self.spark.read.parquet(*merges)
         key = changes.schema["_version"].metadata["key"]
-        if len(paths) > 1:
+        if len(merges) > 1:
             latest = F.max_by(F.struct(*changes.columns), "_version").alias("latest")
             changes = changes.groupBy(*key).agg(latest).select("latest.*")
         kept = changes.where(~F.col(REMOVED)).drop(REMOVED, "_version")
-        if base is None:
-            return kept
         return base.join(changes, key, "left_anti").select(*base.columns).unionByName(kept)
 
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        """The last full version and everything after it."""
-        fulls = [index for index, version in enumerate(versions) if version.kind == "full"]
-        return versions[max(fulls, default=0) :]
-
     def _write(self, writer: DataFrameWriter, kind: str, label: str | None) -> str:
         name = f"{self._next_number():06d}-{kind}"
         if label is not None:
             name = f"{name}-{label}"
             if not _VERSION_NAME.fullmatch(name):
                 raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
-            for version in self._versions():
-                if version.label == label:
-                    return version.path
+            if written := self._written(self._versions(), label):
+                return written.path
         path = f"{self.path}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
+    def _live(self, versions: list[Version]) -> list[Version]:
+        """The finished versions from the last full one on."""
+        live = []
+        for version in filter(self._is_finished, reversed(versions)):
+            live.append(version)
+            if version.kind == "full":
+                break
+        return live[::-1]
+
+    def _written(self, versions: list[Version], label: str) -> Version | None:
+        return next((version for version in versions if version.label == label and self._is_finished(version)), None)
+
     def _next_number(self) -> int:
-        return max((version.number for version in self._versions(finished=False)), default=0) + 1
-
-    def _versions(self, finished: bool = True) -> list[Version]:
-        """The finished versions, or all that were begun, in order."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS" if finished else f"{folder}/*")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        versions = []
-        for status in file_system.globStatus(pattern) or []:
-            path = status.getPath().toString().removesuffix("/_SUCCESS")
-            if match := _VERSION_NAME.fullmatch(path.rpartition("/")[2]):
-                versions.append(Version(int(match[1]), match[2], match[3], path))
-        return sorted(versions)
+        return max((version.number for version in self._versions()), default=0) + 1
+
+    def _is_finished(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
+    def _versions(self) -> list[Version]:
+        """All versions that were begun, in order."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path)))
+        return sorted(Version(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches)
 
 
 class Output:

@@ -30,9 +30,9 @@ class LiveCatalog:
     def __init__(self, output: Output, movies: DataFrame, k: int):
         self.k = k
         self.state, self.titles, self.heads = (output.table(f"live_{name}") for name in ("state", "titles", "heads"))
-        state = self.state.replace(changes.initial_state(movies), "start")
-        titles = self.titles.replace(self._cleaned(state), "start")
-        self.heads.replace(self._first_of_each_signature(titles), "start")
+        state = self.state.read_or_create(lambda: changes.initial_state(movies))
+        titles = self.titles.read_or_create(lambda: self._cleaned(state))
+        self.heads.read_or_create(lambda: self._first_of_each_signature(titles))
         self._served: tuple[Lookup, DataFrame] | None = None
 
     @staticmethod

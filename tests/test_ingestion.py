@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -126,7 +127,8 @@ def test_any_file_can_be_profiled(spark, tmp_path):
 def test_another_tool_reads_the_export_without_loss(spark, odd_data, tmp_path):
     ingestion.export_recommendations_csv(spark, odd_data, str(tmp_path))
     exported = []
-    for path in tmp_path.glob("recommendations_csv/*/*.csv"):
+    [folder] = Table(spark, f"{tmp_path}/recommendations_csv").folders()
+    for path in Path(folder).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *records = csv.reader(file, strict=True)
         assert header == ["query_title", "rank", "title", "genres"]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelkin import Table
+from reelkin.sources import store
 from reelkin.streaming import catalog, catalog_sql, live, live_sql, profiles, profiles_sql, requests, requests_sql
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -50,6 +53,25 @@ def test_a_stopped_stream_resumes_without_lost_or_doubled_rows(spark, tmp_path,
     assert_matches_sql(run(), statement, data_dir)
 
 
+def test_a_stream_resumes_from_a_copy_without_the_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_MERGES_BEFORE_COMPACTION", 1)
+    tables = samples.odd_tables()
+    feed = tables["movie_changes"]
+    data_dir = samples.write_tables(tmp_path / "data", {**tables, "movie_changes": feed[:100]}, files=2)
+    catalog.stream_genre_counts(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
+    names = ("counted_catalog", "live_genre_counts")
+    superseded = {path for name in names for path in Table(spark, f"{tmp_path}/out/{name}").superseded()}
+    assert len(superseded) == 4
+
+    def left_out(folder: str, entries: list[str]) -> list[str]:
+        return [entry for entry in entries if f"{folder}/{entry}" in superseded]
+
+    shutil.copytree(f"{tmp_path}/out", f"{tmp_path}/retained", ignore=left_out)
+    samples.write_table(data_dir, "movie_changes", feed[100:])
+    counts = catalog.stream_genre_counts(spark, data_dir, f"{tmp_path}/retained")
+    assert_matches_sql(counts, catalog_sql.STREAM_GENRE_COUNTS, data_dir)
+
+
 def test_live_answers_follow_the_changes_that_have_arrived(spark, tmp_path, monkeypatch):
     now = samples.START
     movies = [(1, "Asked", "War", 1), (2, "Near", "War|Drama", 2), (3, "Far", "Drama", 3)]
