@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators import neighbours
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.ratings import LIKED, RATING_KEY, catalog_ratings, hold_out_latest
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import Lookup
+from reelkin.search import neighbours
 from reelkin.sources.scratch import materialize
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from reelkin.functions.literals import array_of
 from reelkin.functions.text import signature, signature_terms, terms
 from reelkin.functions.vectors import best_first, count_vector, dot_product, dot_with_terms, score, squared_norm
-from reelkin.operators import neighbours
 from reelkin.operators.features import rarity
 from reelkin.operators.ordering import top_rows
 from reelkin.operators.skew import Lookup
+from reelkin.search import neighbours
 from reelkin.session import concurrently
 from reelkin.sources.scratch import materialize
 

@@ -12,9 +12,9 @@ from reelkin.functions.text import terms
 from reelkin.functions.vectors import cosine, cosine_band, count_vector, dot_product, score, squared_norm
 from reelkin.operators.graphs import connected_components, propagate
 from reelkin.operators.ordering import sample_rows
-from reelkin.operators.pairs import expand_pairs, similar_groups, spanning_links
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import Lookup
+from reelkin.search.pairs import expand_pairs, similar_groups, spanning_links
 from reelkin.sources.scratch import materialize
 
 

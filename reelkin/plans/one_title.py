@@ -12,9 +12,9 @@ from reelkin.operators.cleaning import clean, row_counts
 from reelkin.operators.ordering import top_rows
 from reelkin.operators.recommender import LIST_LENGTH, Recommender, skip_first
 from reelkin.operators.skew import spread
-from reelkin.operators.text_vectors import score_texts
 from reelkin.plans.inputs import EXAMPLE_TITLE, load_recommender
 from reelkin.plans.profiling import column_report
+from reelkin.search.text_vectors import score_texts
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Output
 from reelkin.sources.tables import read_table

@@ -49,7 +49,7 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 
 def ranking_keys(dots: np.ndarray, query_norms: np.ndarray, norms: np.ndarray, decimals: int | None) -> np.ndarray:
-    """The values by which :func:`.neighbours.best_first` orders."""
+    """The values by which :func:`reelkin.functions.vectors.best_first` orders."""
     keys = dots * dots
     keys /= np.where(norms > 0, norms, 1.0)
     if decimals is None:

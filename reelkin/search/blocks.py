@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkin.functions.vectors import best_first, score
-from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
 from reelkin.operators.skew import spread
-from reelkin.operators.tiles import Tiling
+from reelkin.search.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
+from reelkin.search.tiles import Tiling
 from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import best_first, closeness, score
-from reelkin.operators import blocks, postings
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.skew import Lookup
-from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify
+from reelkin.search import blocks, postings
+from reelkin.search.splitting import TermSplitter, balanced_cutoff, classify
 from reelkin.session import task_count
 from reelkin.settings import HOT_KEY_ROWS
 from reelkin.sources.scratch import materialize

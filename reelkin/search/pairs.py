@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import cosine_reaches, squared_norm
-from reelkin.operators import blocks, postings
-from reelkin.operators.arrays import SLACK
 from reelkin.operators.skew import Lookup
-from reelkin.operators.splitting import TermSplitter, balanced_cutoff, classify
+from reelkin.search import blocks, postings
+from reelkin.search.arrays import SLACK
+from reelkin.search.splitting import TermSplitter, balanced_cutoff, classify
 from reelkin.session import concurrently, task_count
 from reelkin.sources.scratch import materialize
 

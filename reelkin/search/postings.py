@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.arrays import MATCH, PAIR, SLACK, Candidates, owners, places_in, ranges, ranking_keys, to_matrix
+from reelkin.search.arrays import MATCH, PAIR, SLACK, Candidates, owners, places_in, ranges, ranking_keys, to_matrix
 from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize

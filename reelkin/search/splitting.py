@@ -16,7 +16,7 @@ from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
 
 
-def term_frequencies(groups: DataFrame) -> Lookup:
+def group_frequencies(groups: DataFrame) -> Lookup:
     """The ``frequency`` of each ``term``: the number of groups that have it."""
     terms = groups.select(F.explode("vector.term").alias("term"))
     return Lookup(materialize(terms.groupBy("term").agg(F.count("*").alias("frequency"))), "term")
@@ -35,7 +35,7 @@ class TermSplitter:
     """Splits vectors by the frequency of their terms among the groups."""
 
     def __init__(self, groups: DataFrame, cutoff: int):
-        self.frequencies = term_frequencies(groups)
+        self.frequencies = group_frequencies(groups)
         self.cutoff = cutoff
 
     def split(self, vectors: DataFrame) -> DataFrame:

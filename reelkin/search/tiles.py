@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.skew import Lookup
-from reelkin.operators.splitting import term_frequencies
+from reelkin.search.splitting import group_frequencies
 from reelkin.session import task_count
 from reelkin.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ class Tiling:
 
     def __init__(self, groups: DataFrame, size: int):
         self.size = size
-        self._frequencies = term_frequencies(groups)
+        self._frequencies = group_frequencies(groups)
         in_order = groups.select("group_id", F.lit("").alias("term"), F.lit(0.0).alias("remaining"))
         entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
         placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin import Recommender, clean
+from reelkin import Recommender, clean, read_table
 from reelkin.operators import evaluation, similarity
 from reelkin.sources.tables import SCHEMAS
 from tests import brute_force, samples
@@ -60,6 +60,12 @@ def test_list_of_one_title(recommender, title, exclude, expected):
     assert [(entry.movie_id, round(entry.score, 6)) for entry in entries] == expected
 
 
+def test_cleaning_filters_in_the_scan_and_merges_titles_before_the_shuffle(spark, small_data):
+    plan = plan_of(clean(read_table(spark, small_data, "movies")))
+    assert "PushedFilters: [IsNotNull(title), IsNotNull(genres), Not(EqualNullSafe(genres,-))]" in plan
+    assert "partial_min" in plan and plan.count("Exchange") == 1
+
+
 def test_one_title_needs_neither_a_shuffle_nor_python(recommender):
     plan = plan_of(recommender.recommend("Alpha"))
     assert "TakeOrderedAndProject" in plan
