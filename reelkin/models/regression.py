@@ -54,6 +54,7 @@ def mean_rating(ratings: DataFrame) -> float:
 
 
 def on_scale(prediction: Column) -> Column:
+    """A prediction limited to the range of valid ratings."""
     return F.least(F.greatest(prediction, F.lit(HALF_STARS[0])), F.lit(HALF_STARS[-1]))
 
 

@@ -5,7 +5,7 @@ Every ``order`` must tell all rows of a group apart, which makes the results rep
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,7 +94,7 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int,
     return ranked.where(F.col(name) <= k)
 
 
-def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     rest = [column for column in frame.columns if column not in (*key, *order)]
     picked = frame.groupBy(*key).agg(pick(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*key, "_row.*").select(*frame.columns)

@@ -100,6 +100,7 @@ class Lookup:
         self.is_small = fits_broadcast(rows)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with the facts on the left, as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
         return salted_join(facts, self.rows, self.key, how)

@@ -1,5 +1,7 @@
 """The definitions that the SQL statements share: the catalog, its terms, all scores and the lists."""
 
+from collections.abc import Callable
+
 
 def terms(column: str) -> str:
     return rf"regexp_extract_all(lower(coalesce({column}, '')), '[\p{{L}}\p{{N}}_]{{2,}}')"
@@ -65,7 +67,7 @@ def current_ratings(table: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1"""
 
 
-def for_each(tables: tuple[str, ...], statement) -> str:
+def for_each(tables: tuple[str, ...], statement: Callable[[str], str]) -> str:
     """The rows of ``statement(table)`` for each table, stacked by ``source``."""
     return " UNION ALL ".join(f"SELECT '{table}' AS source, * FROM ({statement(table)})" for table in tables)
 

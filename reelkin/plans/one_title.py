@@ -32,7 +32,7 @@ def recommend(
     """The movies of the cleaned catalog most like a title, by default its first one.
 
     Stored beside the list are its genre counts, its precision and the size of the catalog. To ask
-    about further titles without loading the catalog again, keep a :class:`Recommender`.
+    about further titles without loading the catalog again, keep a ``Recommender``.
     """
     recommender = load_recommender(spark, data_dir, weighting=weighting)
     entries = materialize(recommender.recommend(title, k, exclude))

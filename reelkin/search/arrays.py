@@ -45,6 +45,7 @@ def to_matrix(vectors: pa.ListArray, terms: pa.Array) -> np.ndarray:
 
 
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 

@@ -83,19 +83,18 @@ def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals:
     Beyond one block, a query first visits its most promising tile. What it finds there sets the score
     that is ``needed`` from then on, and so rules out most other tiles.
     """
-    keep, hopeful = partial(_keep_best, decimals), queries.withColumn("needed", F.lit(0.0))
+    keep, undemanding = partial(_keep_best, decimals), queries.withColumn("needed", F.lit(0.0))
     if shape.fits_one_block:
-        return _against_all(hopeful, groups, keep, MATCH)
+        return _against_all(undemanding, groups, keep, MATCH)
     tiling = _tiling(groups, shape)
     bounds = materialize(tiling.bounds(queries))
     first_visits = bounds.groupBy("query_id").agg(F.max_by("tile", F.struct("bound", -F.col("tile"))).alias("tile"))
-    found = materialize(_in_tiles(tiling, hopeful.join(first_visits, "query_id"), keep, MATCH))
+    found = materialize(_in_tiles(tiling, undemanding.join(first_visits, "query_id"), keep, MATCH))
 
     lowest = F.min(score()) - _TOLERANCE
     floors = found.groupBy("query_id").agg(F.when(F.sum("take") >= F.max("depth"), lowest).alias("needed"))
-    queries = materialize(
-        queries.join(floors, "query_id", "left").withColumn("needed", F.greatest("needed", F.lit(0.0)))
-    )
+    queries = queries.join(floors, "query_id", "left")
+    queries = materialize(queries.withColumn("needed", F.greatest("needed", F.lit(0.0))))
     in_reach = bounds.join(queries, "query_id").where(F.col("bound") >= F.col("needed")).select("query_id", "tile")
     visits = in_reach.union(tiling.openings(queries.where(F.col("needed") == 0))).subtract(first_visits)
     return _merged(found.union(_in_tiles(tiling, queries.join(visits, "query_id"), keep, MATCH)), decimals)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -89,6 +90,15 @@ def test_text_neighbours_are_found_when_cells_span_several_tiles(tiled, small_da
     assert recall(all_titles.approx_text_neighbours(tiled, small_data), vectors) >= 0.8
 
 
+def test_text_neighbours_are_found_when_a_third_of_the_texts_are_near_copies(spark, tmp_path):
+    rng, words = random.Random(4), [f"w{n}" for n in range(200)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(800)]
+    texts += [" ".join([*words, *[f"x{n}" for n in range(60)], f"own{number}"]) for number in range(400)]
+    samples.write_table(tmp_path, "documents", list(enumerate(texts)))
+    vectors = dict(enumerate(map(brute_force.counts, texts)))
+    assert recall(all_titles.approx_text_neighbours(spark, str(tmp_path)), vectors) >= 0.8
+
+
 def assert_is_grid(cells, row_labels: list, column_labels: list, height: int, width: int) -> None:
     """Every slot stands for one label of its own, and every pair of slots occurs once."""
     assert sorted(cell[:2] for cell in cells) == [

@@ -90,6 +90,16 @@ def test_titles_tell_more_than_the_commonest_genre(spark, medium_data, tmp_path)
     assert_same_rows(Table(spark, f"{tmp_path}/genre_accuracy").read(), [(len(tested), accuracy)])
 
 
+def test_genres_are_guessed_from_training_titles_only(spark, tmp_path):
+    training = [(1, "Robot Dawn", "Space"), (2, "ROBOT robot", "Space"), (3, "Tears", "Drama"), (4, "", "Drama")]
+    training += [(6, "Rain", "Drama|drama"), (7, None, "War")]
+    asked = [(5, "Robot", "War"), (-10, "Robot", "War"), (11, "Robot", None), (12, "?", "-"), (15, "New", "X")]
+    samples.write_table(tmp_path, "movies", [(*row, number) for number, row in enumerate(training + asked)])
+    expected = [(5, True, "space"), (-10, True, "space"), (11, False, "space")]
+    expected += [(12, False, "drama"), (15, False, "drama")]
+    assert_same_rows(learning.predict_missing_genres(spark, str(tmp_path)), expected)
+
+
 def test_buyers_outscore_the_others(spark, medium_data, tmp_path):
     viewers = joined(learning.predict_purchase(spark, medium_data, str(tmp_path)), "FROM viewer_survey", medium_data)
     labelled = viewers.purchased.isin(["Yes", "No"])
