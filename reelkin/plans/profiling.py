@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.text import terms
 from reelkin.operators import profiling, statistics
 from reelkin.operators.cleaning import clean, stack
+from reelkin.operators.skew import spread
 from reelkin.plans.inputs import CATALOGS, per_source
 from reelkin.sources.store import Output
 from reelkin.sources.tables import read_table
@@ -104,5 +105,5 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The keywords that make up at least ``share`` of all keyword occurrences, with estimated counts."""
-    occurrences = read_table(spark, data_dir, "festival_movies").select(F.explode(terms("genres")).alias("term"))
-    return profiling.frequent_values(occurrences, "term", share)
+    keywords = spread(read_table(spark, data_dir, "festival_movies"))
+    return profiling.frequent_values(keywords.select(F.explode(terms("genres")).alias("term")), "term", share)
