@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelkin.session import task_count
 from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import reusable
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -65,7 +65,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
     Only the lookup rows of hot keys are replicated. The salt is a hash of the fact, so a retried
     task sends every row to the same place. ``how`` is any join type that is driven by the facts.
     """
-    key, facts = list(key), materialize(facts)
+    key, facts = list(key), reusable(facts)
     tasks = max(task_count(facts.sparkSession), facts.rdd.getNumPartitions())
 
     # The partitions are fixed: by their bytes alone, Spark would merge them ahead of a join that fans out.

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ROW_BY_ROW = ("Project", "Filter", "Generate")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -33,6 +35,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def is_stored(frame: DataFrame) -> bool:
+    """Whether a frame only reads files or a checkpoint row by row, so that a copy would be no cheaper to read."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """A frame that may be scanned repeatedly: a stored one as it is, any other materialised."""
+    return frame if is_stored(frame) else materialize(frame)
+
+
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for loops that join a frame to itself.
 
