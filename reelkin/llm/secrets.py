@@ -1,0 +1,198 @@
+"""Finding and redacting credentials, with built-in Spark functions only.
+
+Rules catch the well-known shapes. Secrets of any other shape are told from ordinary identifiers by two
+character Markov models, one of each, and their log-likelihood ratio. The scan needs no shuffle.
+"""
+
+from __future__ import annotations
+
+import math
+import string
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.functions.literals import array_of
+from reelkin.llm.columns import let, running, total
+
+
+class Rule(NamedTuple):
+    """The secret is the pattern's one group, which ends the match. It counts from ``shortest`` characters on."""
+
+    kind: str
+    pattern: str
+    shortest: int = 0
+
+
+RULES = (
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Rule("access", r"(AKIA[A-Z0-9]{16,})"),
+    Rule("hex", r"([0-9a-f]{24,})"),
+)
+RANDOM = "random"
+KINDS = (*(rule.kind for rule in RULES), RANDOM)
+
+# The characters of a token by family. The mark that stands for a token's start precedes them all in ASCII.
+_START = "*"
+_FAMILIES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "-", "/", "_")
+_FAMILY_OF = {character: family for family in (_START, *_FAMILIES) for character in family}
+_TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
+_GRID = [chr(code) for code in range(ord(_START), ord("z") + 1)]
+_NO_SPANS = "array<struct<start:int,rank:int,end:int>>"
+
+
+def _steps(token: Column) -> Column:
+    """For each character of a token, the cell of the grid that it and its predecessor select."""
+    codes = F.transform(F.split(token, ""), lambda character: F.ascii(character) - ord(_START))
+
+    def cells(known: Column) -> Column:
+        return F.transform(known, lambda code, at: F.coalesce(F.get(known, at - 1), F.lit(0)) * len(_GRID) + code)
+
+    return let(codes, cells)
+
+
+def _chances(counts: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
+    """The chance of each character after each other one.
+
+    Half of it is what their families suggest, so that letters of an unfamiliar language do not look random.
+    """
+    after, by_family, after_family = Counter(), Counter(), Counter()
+    for (first, second), count in counts.items():
+        after[first] += count
+        after_family[_FAMILY_OF[first]] += count
+        by_family[_FAMILY_OF[first], _FAMILY_OF[second]] += count
+    chances = {}
+    for first, own_family in _FAMILY_OF.items():
+        for family in _FAMILIES:
+            broad = (by_family[own_family, family] + 1) / (after_family[own_family] + len(_FAMILIES)) / len(family)
+            for second in family:
+                chances[first, second] = (broad + (counts.get((first, second), 0) + broad) / (after[first] + 1)) / 2
+    return chances
+
+
+@dataclass(frozen=True)
+class RandomnessModel:
+    """For every two characters, how much likelier the second follows the first in a random string, as a logarithm."""
+
+    log_ratios: tuple[float, ...]
+
+    @classmethod
+    def train(cls, samples: DataFrame) -> RandomnessModel:
+        """Learn from any number of ``(token, is_random)`` rows; one count per class and character pair is collected.
+
+        Rows with a null are ignored, as are characters that no token holds. Without rows nothing looks random.
+        """
+        token = F.regexp_replace("token", f"[^{_TOKEN_CHARACTERS}]", "")
+        steps = samples.where(token != "").select("is_random", F.explode(_steps(token)).alias("cell"))
+        counts = {True: {}, False: {}}
+        for is_random, cell, count in steps.dropna().groupBy("is_random", "cell").count().collect():
+            counts[is_random][_GRID[cell // len(_GRID)], _GRID[cell % len(_GRID)]] = count
+        random, ordinary = _chances(counts[True]), _chances(counts[False])
+        pairs = [(first, second) for first in _GRID for second in _GRID]
+        return cls(tuple(round(math.log(random.get(pair, 1) / ordinary.get(pair, 1)), 3) for pair in pairs))
+
+    def randomness(self, token: Column) -> Column:
+        """The mean log-likelihood ratio per character of a token; above 0 it looks more random than ordinary."""
+        log_ratios = array_of(self.log_ratios, "double")
+        return total(F.transform(_steps(token), lambda cell: log_ratios[cell])) / F.length(token)
+
+
+def labelled_samples(documents: DataFrame, max_documents: int = 4_000) -> DataFrame:
+    """``(token, is_random)`` rows for a corpus that nobody has labelled.
+
+    Each of at most ``max_documents`` documents lends four of its words. They are joined in the usual
+    styles of identifiers, and their digest is written in the usual encodings of keys.
+    """
+    drawn = documents.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    plain_word = F.lit("(?<![A-Za-z0-9])[A-Za-z][a-z]+(?![A-Za-z0-9])")
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
+    texts = texts.select(F.crc32("text").alias("number"), F.regexp_extract_all("text", plain_word, 0).alias("words"))
+    lent = F.slice("words", (F.col("number") % F.greatest(F.size("words") - 3, F.lit(1)) + 1).cast("int"), 4)
+    phrases = texts.select(F.col("number").cast("string"), F.lower(F.array_join(lent, " ")).alias("phrase"))
+
+    phrase, number = F.col("phrase"), F.col("number")
+    identifiers = [F.translate(phrase, " ", joint) for joint in ("", "_", "-", "/")]
+    camel = F.translate(F.initcap(phrase), " ", "")
+    identifiers += [camel, F.concat(camel, F.right(number, F.lit(2))), F.upper(identifiers[1]), F.repeat(number, 2)]
+    identifiers += [F.concat_ws("-", F.substring(number, 1, 4), F.substring(number, 5, 3), F.substring(number, 8, 3))]
+    digest = F.sha2(F.concat(number, phrase), 256)
+    base64, hexadecimal = F.base64(F.unhex(digest)), F.left(digest, F.lit(32))
+    alphanumeric = F.translate(F.left(base64, F.lit(24)), "+/", "")
+    keys = [base64, F.translate(F.reverse(base64), "+/", "-_"), hexadecimal, F.upper(hexadecimal)]
+    keys += [F.lower(alphanumeric), F.upper(alphanumeric)]
+
+    labelled = [(token, False) for token in identifiers] + [(token, True) for token in keys]
+    rows = [F.struct(token.alias("token"), F.lit(is_random).alias("is_random")) for token, is_random in labelled]
+    return phrases.select(F.inline(F.when(phrase != "", F.array(*rows))))
+
+
+def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> Column:
+    """``(start, rank, end)`` for the leftmost, non-overlapping matches of a rule whose group is a secret.
+
+    Regular expressions tell no positions, so these are summed up from the lengths of the matches and of
+    the gaps between them. Only texts with a secret pay for that.
+    """
+    pattern, rank = F.lit(rule.pattern), F.lit(KINDS.index(rule.kind))
+
+    def located(lengths: Column) -> Column:
+        gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        spans = F.zip_with(ends, lengths, lambda end, length: F.struct(end - length, rank, end)).cast(_NO_SPANS)
+        found = F.filter(spans, lambda span: span.start.isNotNull())
+        return F.when(F.array_max(lengths).isNotNull(), found).otherwise(F.array().cast(_NO_SPANS))
+
+    values = F.regexp_extract_all(text, pattern, 1)
+    return let(F.transform(values, lambda value: F.when(is_secret(value), F.length(value))), located)
+
+
+def secrets_in(text: Column, model: RandomnessModel, shortest: int = 16, min_randomness: float = 0.5) -> Column:
+    """The secrets in a whole text as an array of ``(kind, start, end)``, by start and then as in ``KINDS``.
+
+    Positions count code points from 0, and ends are exclusive. Beside the matches of ``RULES``, every token
+    of at least ``shortest`` characters that reaches ``min_randomness`` is listed as ``random``. Spans of
+    different kinds may overlap. Null and empty texts have no secrets.
+    """
+    parts = [_spans(text, rule, lambda value, rule=rule: F.length(value) >= rule.shortest) for rule in RULES]
+    tokens = Rule(RANDOM, f"(?<![{_TOKEN_CHARACTERS}])([{_TOKEN_CHARACTERS}]{{{shortest},}})")
+    parts.append(_spans(text, tokens, lambda token: model.randomness(token) >= min_randomness))
+    kinds = array_of(KINDS, "string")
+
+    def named(span: Column) -> Column:
+        return F.struct(kinds[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
+    return F.transform(F.sort_array(F.concat(*parts)), named)
+
+
+def redacted(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Column:
+    """The text with one placeholder for each run of overlapping spans, which are ordered by start. Null stays null."""
+
+    def rebuilt(found: Column, characters: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            return F.when(span.start >= done, F.concat(between(done, span.start), F.lit(placeholder)))
+
+        return F.concat(F.array_join(F.transform(found, up_to), ""), between(F.array_max(reach), F.size(characters)))
+
+    def without(found: Column) -> Column:
+        reach = running(found.end, F.greatest)
+        cut = let(F.split(text, ""), lambda characters: let(reach, lambda ends: rebuilt(found, characters, ends)))
+        return F.when(F.size(found) > 0, cut).otherwise(text)
+
+    return let(spans, without)
+
+
+def find_secrets(documents: DataFrame, model: RandomnessModel, name: str = "secrets") -> DataFrame:
+    """Add to every row the :func:`secrets_in` its ``text``. Other columns pass through; ``name`` is replaced."""
+    return documents.withColumn(name, secrets_in(F.col("text"), model))
+
+
+def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+    """Replace the secrets in every row's ``text``. Texts without any, null or not, and other columns stay as they are."""
+    return documents.withColumn("text", redacted(F.col("text"), secrets_in(F.col("text"), model)))
