@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import array_of
@@ -21,11 +21,15 @@ Order = Sequence[Column | str]
 _PLACE_MASK = (1 << 33) - 1
 
 
+def place_in_partition() -> Column:
+    """A row's number, from 0, among the rows of its task."""
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+
+
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into ranges and pin them: range bounds are sampled and would differ if recomputed."""
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()}))
 
 
 def _total_of_earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
@@ -81,13 +85,18 @@ def with_previous(frame: DataFrame, group: Sequence[str], order: Order, value: s
     return paired.unionByName(hot.join(shifted, [*group, "_number"], "left").drop("_number"))
 
 
+def longest_cut_early(spark: SparkSession) -> int:
+    """The largest ``k`` for which :func:`top_per_group` cuts every group before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark cuts every group to ``k`` rows before the shuffle, but only up to a configured ``k``.
     Longer lists are numbered in full instead.
     """
-    if k <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k <= longest_cut_early(frame.sparkSession):
         ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = number_within(materialize(frame), group, order, name).drop("group_size")
@@ -113,7 +122,7 @@ def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def top_rows(frame: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of a table, numbered from 1. Every task passes on its own best ``k``."""
     best = frame.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
-    return best.withColumn(name, (F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1).cast("int"))
+    return best.withColumn(name, (place_in_partition() + 1).cast("int"))
 
 
 def sample_rows(frame: DataFrame, key: str, size: int, seed: int | str, name: str = "slot") -> DataFrame:

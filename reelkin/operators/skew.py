@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelkin.session import task_count
 from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from reelkin.sources.scratch import reusable
+from reelkin.sources.scratch import is_stored, materialize_with, reusable
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A batch with no more keys than this names them in a filter, by which Parquet skips files and pages.
+_MAX_FILTER_KEYS = 1_000
 
 
 def _byte_size(value: Column, data_type: DataType) -> Column:
@@ -31,10 +33,15 @@ def _byte_size(value: Column, data_type: DataType) -> Column:
     return F.coalesce(size, F.lit(0)) + 8
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    return F.coalesce(F.sum(_byte_size(F.struct(*frame.columns), frame.schema)), F.lit(0))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against the broadcast bound. This scans it, so it should be materialised."""
-    size = frame.agg(F.sum(_byte_size(F.struct(*frame.columns), frame.schema))).collect()[0][0]
-    return (size or 0) <= BROADCAST_BYTES.of(frame.sparkSession)
+    observation = Observation()
+    frame.observe(observation, _total_bytes(frame).alias("bytes")).write.format("noop").mode("append").save()
+    return observation.get["bytes"] <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def hot_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -89,15 +96,19 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
 
 
 class Lookup:
-    """A materialised table with few rows per key, to be joined to facts whose keys may be skewed.
+    """A table with few rows per key, to be joined to facts whose keys may be skewed.
 
-    It is measured once: within the bound it is broadcast, and beyond it the join is salted.
+    It is measured once: within the bound it is broadcast, and beyond it the join is salted. Rows that are
+    not stored yet are materialised, and measured on the way.
     """
 
     def __init__(self, rows: DataFrame, *key: str):
-        self.rows = rows
         self.key = list(key)
-        self.is_small = fits_broadcast(rows)
+        if is_stored(rows):
+            self.rows, self.is_small = rows, fits_broadcast(rows)
+        else:
+            self.rows, size = materialize_with(rows, _total_bytes(rows))
+            self.is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with the facts on the left, as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -107,9 +118,17 @@ class Lookup:
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Before a join with a small batch, filter a large table in its scan instead of shuffling it."""
+    """Before a join with a batch, leave out rows of a large table that cannot match, instead of shuffling them.
+
+    For a small batch, only those parts of a table that is sorted by the key are read at all.
+    """
     keys = batch.select(*key)
-    return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
+    few = keys.limit(_MAX_FILTER_KEYS + 1).toArrow()
+    if few.num_rows > _MAX_FILTER_KEYS:
+        return stored.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else stored
+    for name in key:
+        stored = stored.where(F.col(name).isin(few[name].unique().drop_null().to_pylist()))
+    return stored
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _ROW_BY_ROW = ("Project", "Filter", "Generate")
 
@@ -35,6 +35,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, *measures: Column) -> tuple:
+    """The materialised frame, followed by the values of some aggregates, which are taken while it is written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *[measure.alias(f"m{n}") for n, measure in enumerate(measures)]))
+    return stored, *observation.get.values()
+
+
 def is_stored(frame: DataFrame) -> bool:
     """Whether a frame only reads files or a checkpoint row by row, so that a copy would be no cheaper to read."""
     plan = frame._jdf.queryExecution().optimizedPlan()
