@@ -6,11 +6,12 @@ It runs on the distinct vectors, each weighted by its number of movies.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import signature_terms
+from reelkin.models.hashing import slot, slot_counter
 from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
 
@@ -24,8 +25,8 @@ def assign(groups: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     mean_size = groups.agg(F.avg("size")).collect()[0][0]
     if clusters == 1 or mean_size is None:
         return materialize(groups.withColumn("cluster_no", F.lit(0)))
-    termed = groups.withColumn("terms", signature_terms("signature"))
-    counted = CountVectorizer(inputCol="terms", outputCol="counts").fit(termed).transform(termed)
+    hashed = groups.withColumn("slots", F.transform(signature_terms("signature"), slot))
+    counted = slot_counter("counts").fit(hashed).transform(hashed)
     points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     # MLlib ignores weights when it picks the first centres, so heavy vectors are split into several points.

@@ -10,10 +10,10 @@ from math import log
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.models.hashing import slot, slot_counter
 from reelkin.operators.ordering import running_total
 from reelkin.operators.skew import Lookup
 from reelkin.sources.scratch import materialize
@@ -22,9 +22,6 @@ _INTERCEPT = "intercept"
 _YEARS_PER_BAND = 5
 _BANDS_PER_DOUBLING = 3
 
-# The model has a weight for this many levels at most. Rarer ones count as average.
-_MAX_LEVELS = 4096
-
 
 def bought() -> Column:
     """1 for a purchase, 0 for none, null where it is not known."""
@@ -44,17 +41,21 @@ def _levels() -> Column:
 def fit(training: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Learn ``(level, weight)``, where a viewer's weights add up to the log odds of a purchase."""
     cells = training.groupBy(_levels().alias("levels"), bought().alias("label")).agg(F.count("*").alias("viewers"))
-    cells = materialize(cells)
+    cells = materialize(cells.withColumn("slots", F.transform("levels", slot)))
     outcomes = dict(cells.groupBy("label").agg(F.sum("viewers")).collect())
+
+    def table(**columns: list) -> DataFrame:
+        return training.sparkSession.createDataFrame(pa.table(columns))
+
     if len(outcomes) < 2:
-        levels, weights = [_INTERCEPT], [log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))]
-    else:
-        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS).fit(cells)
-        regression = LogisticRegression(
-            weightCol="viewers", regParam=penalty / sum(outcomes.values()), standardization=False, tol=1e-4
-        ).fit(encoder.transform(cells))
-        levels, weights = [_INTERCEPT, *encoder.vocabulary], [regression.intercept, *regression.coefficients.toArray()]
-    return training.sparkSession.createDataFrame(pa.table({"level": levels, "weight": weights}))
+        return table(level=[_INTERCEPT], weight=[log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))])
+    encoder = slot_counter("features").fit(cells)
+    regression = LogisticRegression(
+        weightCol="viewers", regParam=penalty / sum(outcomes.values()), standardization=False, tol=1e-4
+    ).fit(encoder.transform(cells))
+    levels = cells.select(F.explode("levels").alias("level")).distinct().withColumn("slot", slot(F.col("level")))
+    weights = F.broadcast(table(slot=encoder.vocabulary, weight=regression.coefficients.toArray()))
+    return levels.join(weights, "slot").drop("slot").union(table(level=[_INTERCEPT], weight=[regression.intercept]))
 
 
 def predict(model: DataFrame, viewers: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def predict(model: DataFrame, viewers: DataFrame) -> DataFrame:
     parts = levelled.select("levels").distinct().withColumn("level", F.explode(F.array_append("levels", _INTERCEPT)))
     probability = 1 / (1 + F.exp(-F.sum("weight")))
     chances = Lookup(model, "level").join(parts).groupBy("levels").agg(probability.alias("probability"))
-    return Lookup(materialize(chances), "levels").join(levelled).drop("levels")
+    return Lookup(chances, "levels").join(levelled).drop("levels")
 
 
 def quality(scored: DataFrame) -> DataFrame:

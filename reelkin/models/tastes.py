@@ -1,75 +1,103 @@
-"""Each user's liking for genre terms: a ridge regression of their ratings on movies' unit vectors."""
+"""Each user's liking for genre terms: a ridge regression of their ratings on movies' unit vectors.
+
+A user's regression has one unknown for every term that they have met, however large the vocabulary.
+Spark sums up its sparse normal equations, and a task solves those of a whole batch of users together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.literals import array_of
 from reelkin.functions.vectors import dot_product
-from reelkin.models.regression import cell, mean_rating, on_scale, solve_ridge
+from reelkin.models.regression import mean_rating, on_scale
 from reelkin.operators.skew import Lookup
-from reelkin.sources.scratch import materialize
+from reelkin.search.arrays import owners, places_in
+from reelkin.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _BASELINE_PENALTY = 2.0
+# The constant feature goes by a term that sorts before all real ones.
+_BASELINE = ""
+_MAX_STEPS = 1_000
+_TOLERANCE = 1e-26
 
 
-def fit(groups: DataFrame, training: DataFrame, penalty: float = 1.0, max_terms: int = 64) -> DataFrame:
+def fit(groups: DataFrame, training: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Learn ``(user_id, baseline, tastes)`` from ratings that carry the ``group_id`` of their movie.
 
-    ``tastes`` is a vector of the stars that each of the ``max_terms`` commonest terms adds or takes away.
+    ``tastes`` is a vector of the stars that each term of the user's movies adds or takes away.
     """
-    vocabulary, mean = _commonest_terms(groups, max_terms), mean_rating(training)
-    features = len(vocabulary) + 1
+    mean, product = mean_rating(training), F.col("product")
     sums = (
-        Lookup(materialize(_feature_products(groups, vocabulary)), "group_id")
+        Lookup(_feature_products(groups), "group_id")
         .join(training)
-        .groupBy("user_id", "cell")
-        .agg(F.sum("product").alias("sum"), F.sum(F.col("product") * (F.col("rating") - mean)).alias("target"))
+        .groupBy("user_id", "row", "column")
+        .agg(F.sum(product).alias("sum"), F.sum(product * (F.col("rating") - mean)).alias("target"))
     )
-    # The products in row 0 are the features themselves, so their targets form the right-hand side.
-    target = F.struct(cell(F.col("cell"), features, features).alias("cell"), F.col("target").alias("sum"))
-    left, right = F.collect_list(F.struct("cell", "sum")), F.collect_list(F.when(F.col("cell") < features, target))
-    equations = sums.repartition("user_id").groupBy("user_id").agg(F.concat(left, right).alias("entries"))
-
-    penalties = [_BASELINE_PENALTY] + [penalty] * len(vocabulary)
-    solved = equations.withColumn("fitted", solve_ridge(F.col("entries.cell"), F.col("entries.sum"), penalties))
-
-    def taste(term: Column, index: Column) -> Column:
-        weight = F.col("fitted")[index + 1]
-        return F.when(weight != 0, F.struct(term.alias("term"), weight.alias("weight")))
-
-    tastes = F.array_compact(F.transform(array_of(vocabulary, "string"), taste))
-    return solved.select("user_id", (F.col("fitted")[0] + mean).alias("baseline"), tastes.alias("tastes"))
-
+    entries = F.sort_array(F.collect_list(F.struct("row", "column", "sum", "target")))
+    equations = sums.repartition("user_id").groupBy("user_id").agg(entries.alias("entries"))
 
-def _commonest_terms(groups: DataFrame, count: int) -> list[str]:
-    movies = groups.select("size", F.explode("vector.term").alias("term")).groupBy("term").sum("size")
-    return [row.term for row in movies.orderBy(F.desc("sum(size)"), "term").limit(count).collect()]
+    def solve(systems: pa.Array) -> pa.Array:
+        return _solve(systems, penalty)
 
+    fitted = F.arrow_udf(solve, "array<struct<term: string, weight: double>>")("entries")
+    return equations.withColumn("fitted", fitted).select(
+        "user_id",
+        (F.col("fitted")[0].weight + mean).alias("baseline"),
+        F.slice("fitted", 2, F.size("fitted")).alias("tastes"),
+    )
 
-def _feature_products(groups: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The ``product`` that a rating of each group adds to each ``cell``. Feature 0 is the constant 1."""
-
-    def feature(entry: Column) -> Column:
-        number = F.array_position(array_of(vocabulary, "string"), entry.term)
-        return F.when(number > 0, F.struct(number.alias("number"), (entry.weight / F.sqrt("norm2")).alias("value")))
 
-    constant = F.struct(F.lit(0).cast("bigint").alias("number"), F.lit(1.0).alias("value"))
-    values = F.array_prepend(F.array_compact(F.transform("vector", feature)), constant)
+def _feature_products(groups: DataFrame) -> DataFrame:
+    """The ``product`` that a rating of each group adds to the equations, on and above the diagonal."""
+    unit = F.transform("vector", lambda entry: entry.withField("weight", entry.weight / F.sqrt("norm2")))
+    values = F.array_prepend(unit, F.struct(F.lit(_BASELINE).alias("term"), F.lit(1.0).alias("weight")))
     return (
         groups.select("group_id", values.alias("values"))
         .select("group_id", "values", F.inline("values").alias("row", "left"))
         .select("group_id", "row", "left", F.inline("values").alias("column", "right"))
         .where(F.col("row") <= F.col("column"))
-        .select(
-            "group_id",
-            cell(F.col("row"), F.col("column"), len(vocabulary) + 1).alias("cell"),
-            (F.col("left") * F.col("right")).alias("product"),
-        )
+        .select("group_id", "row", "column", (F.col("left") * F.col("right")).alias("product"))
     )
 
 
+def _solve(systems: pa.ListArray, penalty: float) -> pa.ListArray:
+    """Conjugate gradients, scaled by the diagonal, on one sorted list of entries per user.
+
+    The entries of the baseline's row name all unknowns, and their targets are the right-hand side.
+    """
+    entries, users = systems.flatten(), owners(systems)
+    vocabulary = entries.field("column").unique()
+    rows, columns = (users * len(vocabulary) + places_in(vocabulary, entries.field(end)) for end in ("row", "column"))
+    naming = np.flatnonzero(rows % len(vocabulary) == 0)
+    rows, columns = (places_in(pa.array(columns[naming]), pa.array(ends)) for ends in (rows, columns))
+    sums, user = entries.field("sum").to_numpy(), users[naming]
+    is_baseline, crossing = np.diff(user, prepend=-1) > 0, rows != columns
+    diagonal = sums[~crossing] + np.where(is_baseline, _BASELINE_PENALTY, penalty)
+    rows, columns, sums = rows[crossing], columns[crossing], sums[crossing]
+
+    weights, residual = np.zeros(len(user)), entries.field("target").to_numpy()[naming]
+    direction = residual / diagonal
+    error = first_error = np.bincount(user, residual * direction)
+    for _ in range(_MAX_STEPS):
+        unsolved = error > _TOLERANCE * first_error
+        if not unsolved.any():
+            break
+        effect = diagonal * direction
+        effect += np.bincount(rows, sums * direction[columns], len(user))
+        effect += np.bincount(columns, sums * direction[rows], len(user))
+        step = np.divide(error, np.bincount(user, direction * effect), np.zeros_like(error), where=unsolved)[user]
+        weights, residual = weights + step * direction, residual - step * effect
+        error, last_error = np.bincount(user, residual**2 / diagonal), error
+        direction = residual / diagonal + np.divide(error, last_error, np.zeros_like(error), where=unsolved)[user] * direction
+    fitted = pa.StructArray.from_arrays([entries.field("column").take(naming), weights], ["term", "weight"])
+    return pa.ListArray.from_arrays(np.append(np.flatnonzero(is_baseline), len(user)), fitted)
+
+
 def predict(model: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``predicted`` to rows with a ``group_id`` and the ``user_id`` of a user in the stored model."""
     described = Lookup(groups.select("group_id", "vector", "norm2"), "group_id").join(pairs)

@@ -41,7 +41,7 @@ def fit(training: DataFrame, smoothing: float = 3.0) -> DataFrame:
     overall = together.where(F.col("word") == _ANY_TITLE)
     shares = overall.select("term", (F.col("both") / overall.select(F.sum("as_first_term")).scalar()).alias("share"))
     confidence = (F.col("both") + smoothing * F.col("share")) / (F.col("titles") + smoothing)
-    rules = Lookup(materialize(shares), "term").join(together).join(titles, "word")
+    rules = Lookup(shares, "term").join(together).join(titles, "word")
     return last_per_key(rules.select("word", "term", confidence.alias("confidence")), ["word"], ["confidence", "term"])
 
 

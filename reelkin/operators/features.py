@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from reelkin.functions.vectors import count_vector, counts_of
 from reelkin.operators.ordering import number_rows, sample_rows
 from reelkin.operators.skew import Lookup
 from reelkin.settings import MAX_COLUMNS
-from reelkin.sources.scratch import materialize
 
 
 def term_counts(catalog: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def rarity(movie_count: Column, catalog_size: int) -> Column:
 
 def rarity_weights(catalog: DataFrame) -> DataFrame:
     """The term counts with each term's ``movie_count`` and the resulting TF-IDF ``weight``."""
-    counted = Lookup(materialize(term_frequencies(catalog)), "term").join(term_counts(catalog))
+    counted = Lookup(term_frequencies(catalog), "term").join(term_counts(catalog))
     weight = F.col("term_count") * rarity(F.col("movie_count"), catalog.count())
     return counted.select("movie_id", "term", "term_count", "movie_count", weight.alias("weight"))
 
@@ -62,7 +61,7 @@ def matrix_shape(catalog: DataFrame) -> DataFrame:
 
 
 def _column_terms(catalog: DataFrame) -> list[str]:
-    """The whole vocabulary in order, provided that it is narrow enough to be laid out densely."""
+    """The whole vocabulary in order, provided that it is narrow enough for a table with a column per term."""
     widest = MAX_COLUMNS.of(catalog.sparkSession)
     found = term_frequencies(catalog).select("term").orderBy("term").limit(widest + 1).collect()
     if len(found) > widest:
@@ -70,16 +69,31 @@ def _column_terms(catalog: DataFrame) -> list[str]:
     return [row.term for row in found]
 
 
-def _with_counts(catalog: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Add ``counts`` of the wanted terms, which are laid out once per genre string."""
-    arrays = catalog.select(F.struct("genres").alias("_genres")).distinct()
-    arrays = materialize(arrays.withColumn("counts", counts_of(terms("_genres.genres"), wanted)))
+def _with_counts(catalog: DataFrame, lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``counts``, which are laid out once for each distinct ``_genres`` struct."""
+    arrays = lay_out(catalog.select(F.struct("genres").alias("_genres")).distinct()).select("_genres", "counts")
     return Lookup(arrays, "_genres").join(catalog.withColumn("_genres", F.struct("genres"))).drop("_genres")
 
 
 def dense_counts(catalog: DataFrame) -> DataFrame:
-    """Each movie with ``counts``, an array with one entry per vocabulary term."""
-    return _with_counts(catalog, _column_terms(catalog))
+    """Each movie with ``counts``, an array with one entry per term of a vocabulary of any size."""
+    term_ids, filled = vocabulary(catalog).drop("movie_count"), F.col("filled")
+    width = term_ids.count()
+
+    def zeros_between(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0).cast("bigint"), (before - F.coalesce(after, F.lit(-1)) - 1).cast("int"))
+
+    def up_to(cell: Column, index: Column) -> Column:
+        return F.array_append(zeros_between(F.get(filled, index - 1).term_id, cell.term_id), cell.weight.cast("bigint"))
+
+    def lay_out(strings: DataFrame) -> DataFrame:
+        entries = strings.select("_genres", F.inline_outer(count_vector(terms("_genres.genres"))))
+        cells = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term_id", "weight"))))
+        sparse = Lookup(term_ids, "term").join(entries, "left").groupBy("_genres").agg(cells.alias("filled"))
+        tail = zeros_between(F.array_max(filled.term_id), F.lit(width))
+        return sparse.withColumn("counts", F.concat(F.flatten(F.transform(filled, up_to)), tail))
+
+    return _with_counts(catalog, lay_out)
 
 
 def wide_counts(catalog: DataFrame) -> DataFrame:
@@ -89,7 +103,8 @@ def wide_counts(catalog: DataFrame) -> DataFrame:
     """
     columns = _column_terms(catalog)
     counts = [F.col("counts")[index].alias(f"t{index}_{term}") for index, term in enumerate(columns)]
-    return _with_counts(catalog, columns).select("title", *counts)
+    array = counts_of(terms("_genres.genres"), columns)
+    return _with_counts(catalog, lambda strings: strings.withColumn("counts", array)).select("title", *counts)
 
 
 def describe_wide(wide: DataFrame) -> DataFrame:

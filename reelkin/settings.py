@@ -31,5 +31,5 @@ HOT_KEY_ROWS = Setting("spark.reelkin.hotKeyRows", 50_000)
 # The largest vectors-by-terms matrix, in cells, that one task holds in memory.
 BLOCK_CELLS = Setting("spark.reelkin.blockCells", 4_000_000)
 
-# The widest vocabulary that may be laid out as dense arrays or as table columns.
+# The widest vocabulary that may be laid out as table columns, whose names the submitting process must hold.
 MAX_COLUMNS = Setting("spark.reelkin.maxColumns", 10_000)
