@@ -14,7 +14,10 @@ from reelkin.operators.ratings import LIKED, RATING_KEY, catalog_ratings, hold_o
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import Lookup
 from reelkin.search import neighbours
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, materialize_with
+
+# No real term is empty. Given to every movie, this one counts the ratings of a user.
+_ANY_MOVIE = ""
 
 
 def rated_movies(recommender: Recommender, ratings: DataFrame) -> DataFrame:
@@ -36,8 +39,8 @@ def profiles(terms: Lookup, rated: DataFrame) -> DataFrame:
     )
 
 
-def _deepest(users: DataFrame, k: int) -> int:
-    return users.agg(F.max("depth")).collect()[0][0] or k
+def _with_deepest(queries: DataFrame, k: int) -> tuple[DataFrame, int]:
+    return materialize_with(queries, F.greatest(F.max("depth"), F.lit(k)))
 
 
 def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -46,22 +49,16 @@ def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LI
     For a user with r ratings these lie within the best ``k + r`` movies, so the candidates of all
     users together grow only with the number of ratings.
     """
-    weight = F.col("weight")
-    vectors = (
-        profiles(group_terms(recommender), rated)
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("term", "weight")).alias("vector"), F.sum(weight * weight).alias("norm2"))
-    )
-    users = rated.groupBy("user_id").agg((F.count("*") + k).alias("depth")).join(vectors, "user_id", "left")
-    queries = materialize(
-        users.select(
-            F.col("user_id").alias("query_id"),
-            "depth",
-            F.coalesce("vector", F.array()).alias("vector"),
-            F.coalesce("norm2", F.lit(0.0)).alias("norm2"),
-        )
+    weight, is_term = F.col("weight"), F.col("term") != _ANY_MOVIE
+    counted = F.array_append("vector", F.struct(F.lit(_ANY_MOVIE).alias("term"), F.lit(0.0).alias("weight")))
+    terms = Lookup(recommender.groups.select("group_id", F.inline(counted)), "group_id")
+    users = profiles(terms, rated).groupBy(F.col("user_id").alias("query_id"))
+    queries = users.agg(
+        (F.max("movie_count") + k).alias("depth"),
+        F.collect_list(F.when(is_term, F.struct("term", "weight"))).alias("vector"),
+        F.sum(weight * weight).alias("norm2"),
     )
-    deepest = _deepest(queries, k)
+    queries, deepest = _with_deepest(queries, k)
     seen = rated.select(F.col("user_id").alias("query_id"), "movie_id")
     unrated = recommender.candidates(deepest, queries=queries).join(seen, ["query_id", "movie_id"], "left_anti")
     return neighbours.rank(unrated, k, recommender.decimals).select(
@@ -84,10 +81,10 @@ def recommend_by_last_liked(recommender: Recommender, rated: DataFrame, k: int =
         )
     )
     vectors = recommender.groups.select(F.col("group_id").alias("query_id"), "vector", "norm2")
-    queries = materialize(users.groupBy("query_id").agg(F.max("depth").alias("depth")).join(vectors, "query_id"))
-    deepest = _deepest(queries, k)
+    queries = users.groupBy("query_id").agg(F.max("depth").alias("depth")).join(vectors, "query_id")
+    queries, deepest = _with_deepest(queries, k)
     orderings = recommender.orderings(deepest, queries=queries).where(F.col("position") <= F.col("depth"))
-    orderings = materialize(orderings.select("query_id", F.col("position").cast("bigint"), "movie_id", "score"))
+    orderings = orderings.select("query_id", F.col("position").cast("bigint"), "movie_id", "score")
     wanted = neighbours.count_up(users, "depth", deepest, "position")
     candidates = Lookup(orderings, "query_id", "position").join(wanted)
     best = top_per_group(candidates.join(rated, RATING_KEY, "left_anti"), ["user_id"], ["position"], k)
@@ -98,7 +95,7 @@ def holdout_hits(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGT
     """Recommend from each user's earlier ratings, and count the later liked movies among the result."""
     training, held_out = hold_out_latest(rated.select(*RATING_KEY, "rating", "rated_at", "group_id"))
     liked = held_out.where(F.col("rating") >= LIKED).select(*RATING_KEY, F.lit(True).alias("liked"))
-    tested = Lookup(materialize(liked.select("user_id").distinct()), "user_id").join(training, "left_semi")
+    tested = Lookup(liked.select("user_id").distinct(), "user_id").join(training, "left_semi")
     lists = recommend_by_profile(recommender, materialize(tested), k)
     hits = F.count_if(F.col("liked") & F.col("rank").isNotNull())
     return (
@@ -111,3 +108,27 @@ def holdout_hits(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGT
             F.try_divide(hits, F.count("liked")).alias("recall"),
         )
     )
+
+
+def fan_verdicts(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per movie its ``fan_count``, and how often those fans liked (``tp``) or disliked (``fp``) an entry of its list.
+
+    A user's verdicts are looked up once per group that they are a fan of. Where a movie lists itself, the
+    one like that each fan adds for it is taken off again.
+    """
+    likes = F.col("rating") >= LIKED
+    entries = Lookup(recommender.group_lists(k).select(F.col("query_id").alias("group_id"), "movie_id"), "group_id")
+    listed = Lookup(entries.rows.select("movie_id").distinct(), "movie_id")
+    judged = materialize(listed.join(rated.select(*RATING_KEY, likes.alias("liked")), "left_semi"))
+    fans = rated.where(likes).select(*RATING_KEY, "group_id")
+
+    jurors = fans.select("user_id", "group_id").distinct().join(judged.select("user_id").distinct(), "user_id")
+    verdicts = entries.join(jurors).join(judged, RATING_KEY).groupBy("user_id", "group_id")
+    verdicts = verdicts.agg(F.count_if("liked").alias("tp"), F.count_if(~F.col("liked")).alias("fp"))
+    by_movie = fans.join(verdicts, ["user_id", "group_id"], "left").groupBy("movie_id")
+    sums = by_movie.agg(F.count("*").alias("fan_count"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+
+    own_entries = Lookup(entries.rows.withColumn("own", F.lit(1)), "group_id", "movie_id")
+    movies = own_entries.join(recommender.movies.select("group_id", "movie_id"), "left")
+    counted = movies.join(sums, "movie_id", "left").fillna(0)
+    return counted.selectExpr("movie_id AS query_id", "fan_count", "tp - own * fan_count AS tp", "fp")

@@ -26,9 +26,6 @@ LIST_LENGTH = 19
 WEIGHTINGS = ("counts", "binary", "tfidf")
 EXCLUSIONS = ("first", "self")
 
-# The approximate search follows up every term that at most this many distinct movies have.
-RARE_UP_TO = 128
-
 # Rarity weights are not whole numbers, so their scores are compared after rounding.
 _TFIDF_DECIMALS = 9
 
@@ -109,7 +106,7 @@ class Recommender:
         entries = groups.select("group_id", "size", F.inline("vector"))
         rarities = entries.groupBy("term").agg(rarity(F.sum("size"), self.catalog.count()).alias("rarity"))
         entry = F.struct("term", (F.col("weight") * F.col("rarity")).alias("weight"))
-        weighted = Lookup(materialize(rarities), "term").join(entries)
+        weighted = Lookup(rarities, "term").join(entries)
         vectors = weighted.groupBy("group_id").agg(F.sort_array(F.collect_list(entry)).alias("weighted"))
         reweighted = groups.join(vectors, "group_id", "left")
         return reweighted.withColumn("vector", F.coalesce("weighted", "vector")).drop("weighted")
@@ -135,7 +132,7 @@ class Recommender:
         scored = self.groups.select(
             "signature", dot_product("vector", vector).alias("dot"), F.lit(own.norm2).alias("query_norm2"), "norm2"
         )
-        return Lookup(materialize(scored), "signature").join(self.catalog).withColumn("score", score())
+        return Lookup(scored, "signature").join(self.catalog).withColumn("score", score())
 
     def recommend(self, title: str | None = None, k: int = LIST_LENGTH, exclude: str = "first") -> DataFrame:
         """The list of one title, found in a single scan. An unknown title gives no rows."""
@@ -165,6 +162,8 @@ class Recommender:
     ) -> DataFrame:
         """Unranked movies that include the best of each query; see :func:`.neighbours.exact_matches`."""
         search = partial(neighbours.exact_matches, self.groups, deepest, queries, self.decimals)
+        if queries is not None:
+            return neighbours.fetch_members(search(), self.movies.select("group_id", "row_no", *columns))
         matches, members = concurrently(self.catalog.sparkSession, search, partial(self.members, deepest, columns))
         return neighbours.take_members(matches, members, deepest)
 
@@ -183,9 +182,16 @@ class Recommender:
         _check_list(k)
         return skip_first(self.orderings(k + 1, columns))
 
+    def packed_lists(self, k: int = LIST_LENGTH, columns: Sequence[str] = ("movie_id",)) -> DataFrame:
+        """``(group_id, entries)``: each group's list, even an empty one, as an array of these columns and the score."""
+        _check_list(k)
+        ordered = F.sort_array(F.collect_list(F.struct("position", *columns, "score")))
+        by_group = self.orderings(k + 1, columns).groupBy(F.col("query_id").alias("group_id"))
+        return by_group.agg(F.slice(ordered, 2, k).alias("entries"))
+
     def for_each(self, askers: DataFrame, by_group: DataFrame) -> DataFrame:
         """Give every row with a ``group_id`` the rows of ``by_group`` that have it as ``query_id``."""
-        return Lookup(materialize(by_group.withColumnRenamed("query_id", "group_id")), "group_id").join(askers)
+        return Lookup(by_group.withColumnRenamed("query_id", "group_id"), "group_id").join(askers)
 
     def for_each_movie(self, by_group: DataFrame) -> DataFrame:
         """Repeat each group's rows for all its movies; ``query_id`` then holds the ``movie_id``."""
@@ -199,9 +205,9 @@ class Recommender:
             return neighbours.without_self(self.orderings(k + 1), self.movies, k, "movie_id")
         return self.for_each_movie(self.group_lists(k).select("query_id", "rank", "movie_id", "score"))
 
-    def approximate_neighbours(self, k: int = LIST_LENGTH, rare_up_to: int = RARE_UP_TO) -> DataFrame:
-        """Nearly all of each movie's ``k`` best others that score above 0, as :meth:`recommend_all` lays them out."""
-        matches = neighbours.approximate_matches(self.groups, k + 1, rare_up_to)
+    def approximate_neighbours(self, k: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
+        """At least ``recall`` of each movie's ``k`` best others that score above 0, laid out as :meth:`recommend_all`."""
+        matches = neighbours.approximate_matches(self.groups, k + 1, recall)
         orderings = neighbours.rank(neighbours.take_members(matches, self.members(k + 1), k + 1), k + 1)
         return neighbours.without_self(orderings, self.movies, k, "movie_id")
 

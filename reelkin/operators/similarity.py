@@ -14,7 +14,7 @@ from reelkin.operators.graphs import connected_components, propagate
 from reelkin.operators.ordering import sample_rows
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import Lookup
-from reelkin.search.pairs import expand_pairs, similar_groups, spanning_links
+from reelkin.search.pairs import expand_pairs, score_tally, similar_groups, spanning_links
 from reelkin.sources.scratch import materialize
 
 
@@ -24,18 +24,14 @@ def _count_groups(recommender: Recommender) -> DataFrame:
     return recommender.groups
 
 
-def _sized_pairs(recommender: Recommender) -> DataFrame:
-    """All pairs of groups that share a term, with ``signature`` and ``size`` under ``one`` and ``other``."""
+def signature_matrix(recommender: Recommender) -> DataFrame:
+    """The whole matrix without loss: one row per pair of signatures with a positive score."""
     groups = _count_groups(recommender)
     ends = groups.select("group_id", F.struct("signature", "size"))
     pairs = Lookup(ends.toDF("query_id", "one"), "query_id").join(similar_groups(groups, 0))
-    return Lookup(ends.toDF("group_id", "other"), "group_id").join(pairs)
-
-
-def signature_matrix(recommender: Recommender) -> DataFrame:
-    """The whole matrix without loss: one row per pair of signatures with a positive score."""
+    pairs = Lookup(ends.toDF("group_id", "other"), "group_id").join(pairs)
     first, second = F.least("one", "other"), F.greatest("one", "other")
-    return _sized_pairs(recommender).select(
+    return pairs.select(
         first["signature"].alias("signature_a"),
         second["signature"].alias("signature_b"),
         first["size"].alias("movies_a"),
@@ -46,12 +42,9 @@ def signature_matrix(recommender: Recommender) -> DataFrame:
 
 def score_histogram(recommender: Recommender, bands: int = 10) -> DataFrame:
     """The number of ordered pairs of movies in each score band. Only a score of 1 is in the last."""
-    both_ways = F.when(F.col("query_id") == F.col("group_id"), 1).otherwise(2)
-    counts = (
-        _sized_pairs(recommender)
-        .groupBy(cosine_band(F.col("dot"), F.col("query_norm2"), F.col("norm2"), bands).alias("band"))
-        .agg(F.sum(F.col("one.size") * F.col("other.size") * both_ways).alias("pairs"))
-    )
+    tallies = score_tally(_count_groups(recommender))
+    by_band = tallies.groupBy(cosine_band(F.col("dot"), F.col("query_norm2"), F.col("norm2"), bands).alias("band"))
+    counts = by_band.agg(F.sum("pairs").alias("pairs"))
 
     def pairs_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("pairs"))), F.lit(0))
@@ -88,10 +81,10 @@ def families(recommender: Recommender, threshold: float) -> DataFrame:
     rooted = groups.join(roots, "group_id", "left").withColumn("root", F.coalesce("root", "group_id"))
     founders = recommender.catalog.select(F.col("row_no").alias("root"), F.col("movie_id").alias("family_id"))
     sizes = rooted.groupBy("root").agg(F.sum("size").alias("family_size")).join(founders, "root")
-    by_signature = Lookup(materialize(sizes), "root").join(rooted.select("signature", "root"))
+    by_signature = Lookup(sizes, "root").join(rooted.select("signature", "root"))
     alone = F.col("signature") == ""
     return (
-        Lookup(materialize(by_signature), "signature")
+        Lookup(by_signature, "signature")
         .join(recommender.catalog.select("movie_id", "signature"))
         .select(
             "movie_id",

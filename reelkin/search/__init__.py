@@ -7,4 +7,6 @@ for long texts. The first two choose among these by the measured size of their i
 - :mod:`.tiles` prunes those vectors when they are too many to broadcast;
 - :mod:`.splitting` parts a large vocabulary into common terms, for blocks, and rare ones;
 - :mod:`.postings` joins on the rare ones.
+
+Long texts are routed by :mod:`.cells` and scored by :mod:`.text_vectors`.
 """

@@ -14,6 +14,7 @@ ship_with_tasks(__name__)
 
 PAIR = "query_id bigint, group_id bigint, dot double, query_norm2 double, norm2 double"
 MATCH = f"{PAIR}, depth bigint, take bigint"
+TALLY = "dot double, query_norm2 double, norm2 double, pairs bigint"
 
 # Bounds computed in floating point are loosened by this factor, so that they never lose a pair.
 SLACK = 1 - 1e-9
@@ -85,6 +86,14 @@ class Candidates(NamedTuple):
             }
         )
 
+    def tally(self, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray) -> pa.RecordBatch:
+        """How many pairs of items these pairs stand for, by the three numbers that fix a score, as ``TALLY``."""
+        key = ["dot", "query_norm2", "norm2"]
+        pairs = pa.table(self.pairs(queries, rows, columns, dots))
+        sized = pairs.append_column("pairs", [queries["size"].to_numpy()[rows] * self.sizes[columns]])
+        sums = sized.group_by(key, use_threads=False).aggregate([("pairs", "sum")]).select([*key, "pairs_sum"])
+        return pa.record_batch([column.combine_chunks() for column in sums.columns], [*key, "pairs"])
+
     def matches(
         self, queries: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, dots: np.ndarray, keys: np.ndarray
     ) -> pa.RecordBatch:

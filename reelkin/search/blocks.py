@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from reelkin.functions.vectors import best_first, score
 from reelkin.operators.skew import spread
-from reelkin.search.arrays import MATCH, PAIR, SLACK, Candidates, ranking_keys, to_matrix
+from reelkin.search.arrays import MATCH, PAIR, SLACK, TALLY, Candidates, ranking_keys, to_matrix
 from reelkin.search.tiles import Tiling
 from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
@@ -87,16 +87,15 @@ def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals:
     if shape.fits_one_block:
         return _against_all(undemanding, groups, keep, MATCH)
     tiling = _tiling(groups, shape)
-    bounds = materialize(tiling.bounds(queries))
-    first_visits = bounds.groupBy("query_id").agg(F.max_by("tile", F.struct("bound", -F.col("tile"))).alias("tile"))
+    first_visits = materialize(tiling.most_promising(queries))
     found = materialize(_in_tiles(tiling, undemanding.join(first_visits, "query_id"), keep, MATCH))
 
     lowest = F.min(score()) - _TOLERANCE
     floors = found.groupBy("query_id").agg(F.when(F.sum("take") >= F.max("depth"), lowest).alias("needed"))
     queries = queries.join(floors, "query_id", "left")
     queries = materialize(queries.withColumn("needed", F.greatest("needed", F.lit(0.0))))
-    in_reach = bounds.join(queries, "query_id").where(F.col("bound") >= F.col("needed")).select("query_id", "tile")
-    visits = in_reach.union(tiling.openings(queries.where(F.col("needed") == 0))).subtract(first_visits)
+    visits = tiling.within_reach(queries).union(tiling.openings(queries.where(F.col("needed") == 0)))
+    visits = visits.subtract(first_visits)
     return _merged(found.union(_in_tiles(tiling, queries.join(visits, "query_id"), keep, MATCH)), decimals)
 
 
@@ -124,10 +123,20 @@ def matches_reaching(groups: DataFrame, shape: Shape, threshold: float) -> DataF
     if shape.fits_one_block:
         return _against_all(queries, groups, keep, PAIR)
     tiling = _tiling(groups, shape)
-    visits = tiling.bounds(queries).where(F.col("bound") >= threshold - _TOLERANCE)
+    visits = tiling.within_reach(queries.withColumn("needed", F.lit(max(threshold - _TOLERANCE, 0.0))))
     return _in_tiles(tiling, queries.join(visits, "query_id"), keep, PAIR).distinct()
 
 
+def tally(groups: DataFrame, shape: Shape) -> DataFrame:
+    """All ordered pairs of items with a positive dot product, counted inside the tasks, as ``TALLY``."""
+    queries = groups.selectExpr("group_id AS query_id", "size", "vector", "norm2")
+    if shape.fits_one_block:
+        return _against_all(queries, groups, _keep_tally, TALLY)
+    tiling = _tiling(groups, shape)
+    visits = tiling.openings(queries.withColumn("depth", F.lit(shape.vectors)))
+    return _in_tiles(tiling, queries.join(visits, "query_id"), _keep_tally, TALLY)
+
+
 def _against_all(queries: DataFrame, groups: DataFrame, keep: Callable, schema: str) -> DataFrame:
     """Broadcast groups that are known to fit into one block."""
     shared = queries.sparkSession.sparkContext.broadcast(groups.select(*GROUP_COLUMNS).toArrow())
@@ -177,7 +186,9 @@ def _keep_best(
     norms, needed = queries["norm2"].to_numpy(), queries["needed"].to_numpy()
     keys = ranking_keys(dots, norms[:, None], candidates.norms, decimals)
     width = keys.shape[1]
-    cutoffs = np.sort(keys, axis=1)[np.arange(len(keys)), np.maximum(width - queries["depth"].to_numpy(), 0)]
+    depths = np.minimum(queries["depth"].to_numpy(), width)
+    best = np.sort(np.partition(keys, -depths.max(), axis=1)[:, -depths.max() :], axis=1)
+    cutoffs = best[np.arange(len(keys)), -depths]
     cutoffs = np.maximum(cutoffs, needed * needed * norms if decimals is None else needed)
     rows, columns = np.divmod(np.flatnonzero(keys >= cutoffs[:, None]), width)
     return candidates.matches(queries, rows, columns, dots[rows, columns], keys[rows, columns])
@@ -189,3 +200,8 @@ def _keep_reaching(
     bounds = np.outer(queries["norm2"].to_numpy() * threshold**2 * SLACK, candidates.norms)
     rows, columns = np.nonzero((dots * dots > bounds) & (queries["query_id"].to_numpy()[:, None] <= candidates.ids))
     return candidates.pairs(queries, rows, columns, dots[rows, columns])
+
+
+def _keep_tally(candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+    rows, columns = np.nonzero(dots)
+    return candidates.tally(queries, rows, columns, dots[rows, columns])

@@ -8,20 +8,20 @@ columns of ``groups`` and ``queries``.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import best_first, closeness, score
-from reelkin.operators.ordering import top_per_group
+from reelkin.functions.vectors import best_first, score, squared_norm
+from reelkin.operators.ordering import longest_cut_early, top_per_group
 from reelkin.operators.skew import Lookup
 from reelkin.search import blocks, postings
 from reelkin.search.splitting import TermSplitter, balanced_cutoff, classify
 from reelkin.session import task_count
 from reelkin.settings import HOT_KEY_ROWS
-from reelkin.sources.scratch import materialize
-
-# In the approximate search, a common term is paired with this many of a vector's next common terms.
-_PAIRING_REACH = 8
+from reelkin.sources.scratch import materialize, materialize_with
 
 
 def count_up(frame: DataFrame, limit: str, largest: int, name: str) -> DataFrame:
@@ -34,11 +34,14 @@ def count_up(frame: DataFrame, limit: str, largest: int, name: str) -> DataFrame
     return starts.repartition(task_count(frame.sparkSession)).withColumn(name, F.explode(run)).drop("_start")
 
 
+def _numbered(items: DataFrame, deepest: int) -> DataFrame:
+    members = top_per_group(items, ["group_id"], ["row_no"], deepest, "member_no")
+    return members.withColumn("member_no", F.col("member_no").cast("bigint"))
+
+
 def first_members(items: DataFrame, deepest: int) -> Lookup:
     """The first ``deepest`` items of each group in ``row_no`` order: no later one can be listed."""
-    members = top_per_group(items, ["group_id"], ["row_no"], deepest, "member_no")
-    members = materialize(members.withColumn("member_no", F.col("member_no").cast("bigint")))
-    return Lookup(members, "group_id", "member_no")
+    return Lookup(_numbered(items, deepest), "group_id", "member_no")
 
 
 def take_members(matches: DataFrame, members: Lookup, deepest: int) -> DataFrame:
@@ -46,6 +49,29 @@ def take_members(matches: DataFrame, members: Lookup, deepest: int) -> DataFrame
     return members.join(count_up(matches, "take", deepest, "member_no")).drop("take", "member_no")
 
 
+def member_tiers(matches: DataFrame, items: DataFrame) -> list[tuple[DataFrame, Lookup, int]]:
+    """The arguments of :func:`take_members` for queries of ordinary depth, and for deeper ones if there are any.
+
+    A tier holds only as many members of a group as one of its own matches takes. So a query that goes
+    thousands deep changes nothing for the others.
+    """
+    is_deep = F.col("depth") > longest_cut_early(matches.sparkSession)
+    tiers = [~is_deep, is_deep]
+    matches, ordinary, deep = materialize_with(matches, *[F.max(F.when(tier, F.col("take"))) for tier in tiers])
+
+    def tier(own: DataFrame, most: int) -> tuple[DataFrame, Lookup, int]:
+        wanted = Lookup(own.groupBy("group_id").agg(F.max("take").alias("wanted")), "group_id").join(items)
+        members = _numbered(wanted, most).where(F.col("member_no") <= F.col("wanted")).drop("wanted")
+        return own, Lookup(members, "group_id", "member_no"), most
+
+    return [tier(matches.where(chosen), most) for chosen, most in zip(tiers, [ordinary or 1, deep]) if most]
+
+
+def fetch_members(matches: DataFrame, items: DataFrame) -> DataFrame:
+    """Like :func:`take_members`, for queries whose depths differ widely."""
+    return reduce(DataFrame.unionByName, [take_members(*tier) for tier in member_tiers(matches, items)])
+
+
 def rank(candidates: DataFrame, depth: int, decimals: int | None = None) -> DataFrame:
     """Each query's best ``depth`` items with their ``position`` and ``score``."""
     ranked = top_per_group(candidates, ["query_id"], [best_first(decimals), "row_no"], depth, "position")
@@ -58,7 +84,7 @@ def without_self(orderings: DataFrame, items: DataFrame, k: int, id_column: str)
     packed = orderings.groupBy("query_id").agg(F.sort_array(F.collect_list(entry))).toDF("group_id", "entries")
     others = F.slice(F.filter("entries", lambda other: other.row_no != F.col("row_no")), 1, k)
     return (
-        Lookup(materialize(packed), "group_id")
+        Lookup(packed, "group_id")
         .join(items.select("group_id", "row_no", F.col(id_column).alias("query_id")))
         .select("query_id", F.posexplode(others).alias("index", "entry"))
         .select("query_id", (F.col("index") + 1).alias("rank"), f"entry.{id_column}", "entry.score")
@@ -83,13 +109,19 @@ def exact_matches(
         return blocks.best_matches(queries, groups, shape, decimals)
 
     splitter = TermSplitter(groups, balanced_cutoff(shape.vectors))
-    groups = splitter.split(groups)
-    classes, classified = classify(groups, "group_id")
+    offered = classify(splitter.split(groups), "group_id")
     if queries is None:
-        query_classes, classified_queries = _as_queries(classes, deepest), _as_queries(classified, deepest)
+        asking = _as_queries(offered[0], deepest), _as_queries(offered[1], deepest)
     else:
-        query_classes, classified_queries = classify(splitter.split(queries), "query_id", "depth")
+        asking = classify(splitter.split(queries), "query_id", "depth")
+    return _split_matches(asking, offered, deepest, decimals)
 
+
+def _split_matches(
+    asking: tuple[DataFrame, DataFrame], offered: tuple[DataFrame, DataFrame], deepest: int, decimals: int | None
+) -> DataFrame:
+    """The exact matches between two results of :func:`.splitting.classify`."""
+    (query_classes, classified_queries), (classes, classified) = asking, offered
     # The same search one level up: classes play the part of groups, and groups that of items.
     class_matches = blocks.best_matches(query_classes, classes, blocks.measure(classes), decimals)
     class_members = classified.selectExpr("class_id AS group_id", "group_id AS row_no", "size", "common")
@@ -97,33 +129,36 @@ def exact_matches(
     best = best.where(F.col("position") <= F.col("depth")).withColumn("group_id", F.col("row_no"))
     shortlists = postings.shortlists(best.withColumn("term", _shortlist_name(F.col("query_id"))))
     probing = postings.also_probing(classified_queries, F.array(_shortlist_name(F.col("class_id"))))
-    return postings.best_matches(probing, postings.of_rare_terms(groups).union(shortlists), decimals)
+    return postings.best_matches(probing, postings.of_rare_terms(classified).union(shortlists), decimals)
 
 
-def approximate_matches(groups: DataFrame, depth: int, cutoff: int) -> DataFrame:
-    """Matches that cover nearly all of each group's ``depth`` best items, at a cost linear in the groups.
+def approximate_matches(groups: DataFrame, depth: int, recall: float) -> DataFrame:
+    """Matches with a positive score that are sure to cover ``recall`` of each group's best others.
 
-    Terms in up to ``cutoff`` groups are joined in full. Each commoner term, and each pair of them, is
-    represented by the groups in which it weighs most. Scores are exact; what may be missed are mainly
-    neighbours that share three or more common terms and no rare one.
+    Queries that weigh mostly in rare terms try the cheap join on those first. No group that it misses can
+    score above the share of the query's norm that lies in common terms, so whatever reaches that bound is
+    truly among the best. Queries without enough such items go through the exact search.
     """
     groups = groups.select(*blocks.GROUP_COLUMNS)
-    groups = TermSplitter(groups, cutoff).split(groups)
+    shape = blocks.measure(groups)
+    if not shape.worth_splitting:
+        return blocks.best_matches(_as_queries(groups, depth), groups, shape).where(F.col("dot") > 0)
 
-    def pairings(entry: Column, index: Column) -> Column:
-        return F.transform(
-            F.slice("common", index + 1, _PAIRING_REACH + 1),
-            lambda other: F.struct(
-                _shortlist_name(entry.term, other.term).alias("term"), (entry.weight + other.weight).alias("weight")
-            ),
-        )
+    split = TermSplitter(groups, balanced_cutoff(shape.vectors)).split(groups)
+    hopeful = _as_queries(split, depth).withColumn("common_norm2", squared_norm("common"))
+    hopeful = hopeful.where(F.col("common_norm2") * 4 <= F.col("norm2"))
+    found = materialize(postings.best_matches(hopeful, postings.of_rare_terms(split)))
+    bounded = found.join(hopeful.select("query_id", "common_norm2"), "query_id")
+    sure = bounded.where(F.col("dot") * F.col("dot") >= F.col("common_norm2") * F.col("norm2"))
+    enough = (F.sum("take") > ceil(recall * (depth - 1))) | (F.max("common_norm2") == 0)
+    settled = materialize(sure.groupBy("query_id").agg(enough.alias("enough")).where("enough"))
 
-    paired = groups.withColumn("pairings", F.flatten(F.transform("common", pairings)))
-    heaviest = [closeness(F.col("weight"), F.col("norm2")).desc(), "group_id"]
-    contenders = paired.select("group_id", "size", "norm2", "common", F.inline("pairings"))
-    shortlists = postings.shortlists(top_per_group(contenders, ["term"], heaviest, depth, "position"))
-    probing = postings.also_probing(_as_queries(paired, depth), F.col("pairings.term")).drop("pairings")
-    return postings.best_matches(probing, postings.of_rare_terms(groups).union(shortlists))
+    classes, classified = classify(split, "group_id")
+    still_open = materialize(_as_queries(classified, depth).join(settled, "query_id", "left_anti"))
+    open_classes = still_open.select(F.col("class_id").alias("query_id")).distinct()
+    open_classes = materialize(_as_queries(classes, depth).join(open_classes, "query_id", "left_semi"))
+    exact = _split_matches((open_classes, still_open), (classes, classified), depth, None)
+    return found.join(settled, "query_id", "left_semi").unionByName(exact).where(F.col("dot") > 0)
 
 
 def _as_queries(groups: DataFrame, depth: int) -> DataFrame:
@@ -131,6 +166,6 @@ def _as_queries(groups: DataFrame, depth: int) -> DataFrame:
     return queries.withColumn("depth", F.lit(depth).cast("bigint"))
 
 
-def _shortlist_name(*parts: Column) -> Column:
+def _shortlist_name(class_id: Column) -> Column:
     """A name with a space in it, which no term has."""
-    return F.concat_ws(" ", F.lit(""), *parts)
+    return F.concat_ws(" ", F.lit(""), class_id)

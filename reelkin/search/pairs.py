@@ -43,10 +43,28 @@ def spanning_links(groups: DataFrame, threshold: float) -> DataFrame:
         return _reaching(blocks.matches_reaching(groups, shape, threshold), threshold).select(*ends)
     by_rare_terms, (class_pairs, members) = _split_search(groups, shape, threshold)
     linked = class_pairs.select(F.explode(F.array(*ends)).alias("class_id")).distinct()
-    within_classes = Lookup(materialize(linked), "class_id").join(members.select("class_id", "group_id"), "left_semi")
+    within_classes = Lookup(linked, "class_id").join(members.select("class_id", "group_id"), "left_semi")
     return by_rare_terms.select(*ends).union(class_pairs.select(*ends)).union(within_classes)
 
 
+def score_tally(groups: DataFrame) -> DataFrame:
+    """The number of ordered ``pairs`` of items by their positive ``dot`` product, ``query_norm2`` and ``norm2``.
+
+    No pair leaves a task. With a large vocabulary, all are first counted by their common terms alone, and
+    those that share a rare term are then moved to their true dot product. So rows repeat, some of them negative.
+    """
+    shape = blocks.measure(groups)
+    if not shape.worth_splitting:
+        return blocks.tally(groups, shape)
+    split = TermSplitter(groups, balanced_cutoff(shape.vectors)).split(groups.select(*blocks.GROUP_COLUMNS))
+    classes = split.groupBy(F.col("common").alias("vector"), "norm2")
+    classes = materialize(classes.agg(F.min("group_id").alias("group_id"), F.sum("size").alias("size")))
+    queries = split.withColumnRenamed("group_id", "query_id")
+    weightless = queries.withColumn("rare", F.transform("rare", lambda entry: entry.withField("weight", F.lit(0.0))))
+    moved_out = postings.tally(weightless, split).withColumn("pairs", -F.col("pairs")).where(F.col("dot") > 0)
+    return blocks.tally(classes, blocks.measure(classes)).union(moved_out).union(postings.tally(queries, split))
+
+
 def expand_pairs(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Turn pairs of groups into the pairs of their items, each item with itself included.
 

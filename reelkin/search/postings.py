@@ -18,7 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.search.arrays import MATCH, PAIR, SLACK, Candidates, owners, places_in, ranges, ranking_keys, to_matrix
+from reelkin.search.arrays import (
+    MATCH,
+    PAIR,
+    SLACK,
+    TALLY,
+    Candidates,
+    owners,
+    places_in,
+    ranges,
+    ranking_keys,
+    to_matrix,
+)
 from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize
@@ -66,6 +77,11 @@ def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
     return _score(queries, of_rare_terms(groups), partial(_keep_reaching, threshold), PAIR)
 
 
+def tally(queries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Like :func:`.blocks.tally`, for the pairs of split queries and groups that share a rare term."""
+    return _score(queries, of_rare_terms(groups), Candidates.tally, TALLY)
+
+
 def _score(queries: DataFrame, postings: DataFrame, keep: Callable, schema: str) -> DataFrame:
     spark = queries.sparkSession
     products = queries.agg(F.sum("reach")).collect()[0][0] or 0

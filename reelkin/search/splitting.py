@@ -19,7 +19,7 @@ from reelkin.sources.scratch import materialize
 def group_frequencies(groups: DataFrame) -> Lookup:
     """The ``frequency`` of each ``term``: the number of groups that have it."""
     terms = groups.select(F.explode("vector.term").alias("term"))
-    return Lookup(materialize(terms.groupBy("term").agg(F.count("*").alias("frequency"))), "term")
+    return Lookup(terms.groupBy("term").agg(F.count("*").alias("frequency")), "term")
 
 
 def balanced_cutoff(vectors: int) -> int:

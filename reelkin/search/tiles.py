@@ -21,6 +21,8 @@ from reelkin.session import task_count
 from reelkin.sources.scratch import materialize
 
 _QUERIES_PER_TASK = 10_000
+# The directory lists the tiles of a term that reach each of this many levels of the remaining share.
+_LEVELS = 256
 
 
 class Tiling:
@@ -33,21 +35,32 @@ class Tiling:
         entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
         placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])
         placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)))
-        directory = placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))
-        self._directory = Lookup(materialize(directory), "term")
+        tiles = placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))
+        reached = tiles.withColumn("level", F.explode(F.sequence(F.lit(0), F.floor(F.col("most") * _LEVELS))))
+        extent = [F.min("tile").alias("first"), F.max("tile").alias("last"), F.max("most").alias("most")]
+        self._directory = Lookup(reached.groupBy("term", "level").agg(*extent), "term", "level")
         self._contents = materialize(placed.select("tile", "group_id").distinct().join(groups, "group_id"))
 
-    def _remaining(self, vectors: DataFrame, id_column: str) -> DataFrame:
-        entries = self._frequencies.join(vectors.select(id_column, "norm2", F.inline("vector")))
+    def _remaining(self, vectors: DataFrame, id_column: str, *kept: str) -> DataFrame:
+        entries = self._frequencies.join(vectors.select(id_column, *kept, "norm2", F.inline("vector")))
         from_here_on = Window.partitionBy(id_column).orderBy(F.desc("frequency"), "term")
         remaining = F.sum(F.pow("weight", 2)).over(from_here_on) / F.col("norm2")
-        return entries.select(id_column, "term", remaining.alias("remaining"))
+        return entries.select(id_column, *kept, "term", remaining.alias("remaining"))
 
-    def bounds(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, tile, bound)``: a group that scores above 0 is in a tile with at least that bound."""
-        reachable = self._directory.join(self._remaining(queries, "query_id"))
-        bound = F.sqrt(F.max(F.col("remaining") * F.col("most")))
-        return reachable.groupBy("query_id", "tile").agg(bound.alias("bound"))
+    def most_promising(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, tile)`` for the tile with the highest bound. Only the first tile of each term is considered."""
+        firsts = self._directory.join(self._remaining(queries, "query_id").withColumn("level", F.lit(0).cast("bigint")))
+        promise = F.struct(F.col("remaining") * F.col("most"), -F.col("first"))
+        return firsts.groupBy("query_id").agg(F.max_by("first", promise).alias("tile"))
+
+    def within_reach(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, tile)`` such that every group with a positive score of at least ``needed`` is in one of them.
+
+        These are the first few tiles of some terms; the others are never spelled out.
+        """
+        level = F.floor(F.pow("needed", 2) / F.col("remaining") * _LEVELS)
+        extents = self._directory.join(self._remaining(queries, "query_id", "needed").withColumn("level", level))
+        return extents.select("query_id", F.explode(F.sequence("first", "last")).alias("tile")).distinct()
 
     def openings(self, queries: DataFrame) -> DataFrame:
         """``(query_id, tile)`` for the tiles that hold the first ``depth`` groups of all."""
@@ -58,7 +71,7 @@ class Tiling:
         """Apply ``score`` to queries that name a ``tile`` and to its groups. A popular tile gets many tasks."""
         visitors = materialize(visitors)
         loads = visitors.groupBy("tile").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies"))
-        loads = Lookup(materialize(loads), "tile")
+        loads = Lookup(loads, "tile")
         tasks = max(task_count(visitors.sparkSession), visitors.count() // _QUERIES_PER_TASK)
         queries = loads.join(visitors).withColumn("copy", F.pmod(F.xxhash64("query_id"), F.col("copies")))
         groups = loads.join(self._contents).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
