@@ -1,13 +1,13 @@
 """Finding the catalog title that a mistyped one was meant to be.
 
 Case, spacing and punctuation are ignored, the release year may be left out, and one character may be
-wrong, missing or extra. Both sides spell out their *patterns* with one character blanked, and meet in an
-equi-join on them, so no two titles are ever compared.
+wrong, missing or extra. One edit touches only one block of a title. So both sides spell out their
+*patterns* with one block left out, meet in an equi-join on them, and only then are titles compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import release_year, title_key
@@ -15,7 +15,8 @@ from reelkin.operators.ordering import first_per_key
 from reelkin.operators.skew import Lookup, spread
 from reelkin.sources.scratch import materialize
 
-_BLANK = "?"
+# A short title has a block per character. Longer ones have longer blocks, so their cost stays linear.
+_BLOCKS = 32
 
 
 def _keyed(titles: DataFrame, title: str) -> DataFrame:
@@ -23,28 +24,21 @@ def _keyed(titles: DataFrame, title: str) -> DataFrame:
     return materialize(keyed).where(F.col("key") != "")
 
 
-def _with_halves(titles: DataFrame, *length_changes: int) -> DataFrame:
-    """One edit leaves one ``half`` of a key intact. These are its halves if it was longer by each amount."""
-    halves = []
-    for change in length_changes:
-        length = F.length("key") + change
-        front = F.floor(length / 2).cast("int")
-        halves += [F.xxhash64(length, F.left("key", front)), F.xxhash64(-length, F.right("key", length - front))]
-    return titles.withColumn("half", F.explode(F.array(*halves)))
+def _patterns(titles: DataFrame, most_blocks: int, *also: str) -> DataFrame:
+    """A ``pattern`` per block of a key of the given ``length``: what stands before and after that block."""
+    length = F.col("length").cast("bigint")
+    blocks = F.least(length, F.lit(most_blocks))
+    start, end = (F.call_function("div", (F.col("block") + step) * length, blocks) for step in (0, 1))
+    around = F.left("key", start.cast("int")), F.right("key", (length - end).cast("int"))
+    placed = titles.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return placed.withColumn("pattern", F.xxhash64(length, *around, *also)).drop("block")
 
 
-def _at_each_place(halves: DataFrame, other_halves: DataFrame) -> DataFrame:
-    """For titles that share a half with the other side, a row per ``place`` in the key and one for its end.
-
-    Place 0 stands for the key as it is.
-    """
-    shared = Lookup(materialize(other_halves.select("half").distinct()), "half").join(halves, "left_semi")
-    titles = spread(materialize(shared.drop("half").distinct()))
-    return titles.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("key") + 1)))
-
-
-def _edited(insert: str, remove: int) -> Column:
-    return F.when(F.col("place") == 0, F.col("key")).otherwise(F.overlay("key", F.lit(insert), "place", remove))
+def _fine_patterns(titles: DataFrame, others: DataFrame) -> DataFrame:
+    """The patterns of those titles that have at least one half in common with one of the others."""
+    halves = Lookup(_patterns(others, 2, "year").select("pattern").distinct(), "pattern")
+    hopeful = halves.join(_patterns(titles, 2, "year"), "left_semi").drop("pattern").distinct()
+    return _patterns(spread(materialize(hopeful)), _BLOCKS, "year")
 
 
 def closest_titles(asked: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,21 +46,14 @@ def closest_titles(asked: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Fewer edits win, and then the earlier row of the materialised catalog.
     """
-    asked_halves = _with_halves(_keyed(asked, "asked_title"), -1, 0, 1)
-    known_halves = _with_halves(_keyed(catalog.select("row_no", "title"), "title").drop("title"), 0)
-    guess = F.explode(F.array(_edited("", 1), _edited(_BLANK, 1), _edited(_BLANK, 0)))
-    wanted = (
-        _at_each_place(asked_halves, known_halves)
-        .withColumn("text", guess)
-        .select(*asked.columns, F.xxhash64("text", "year").alias("pattern"), F.least("place", F.lit(1)).alias("edits"))
-    )
-    earliest = (
-        _at_each_place(known_halves, asked_halves)
-        .withColumn("year", F.explode(F.array("year", F.lit(None))))
-        .groupBy(F.xxhash64(_edited(_BLANK, 1), "year").alias("pattern"))
-        .agg(F.min("row_no").alias("row_no"))
-    )
-    found = Lookup(materialize(earliest), "pattern").join(wanted).drop("pattern")
-    best = first_per_key(found, ["asked_title"], ["edits", "row_no"])
+    meant_lengths = F.sequence(F.greatest(F.length("key") - 1, F.lit(1)), F.length("key") + 1)
+    wanted = _keyed(asked, "asked_title").withColumn("length", F.explode(meant_lengths))
+    known = _keyed(catalog.select("row_no", "title"), "title").withColumn("year", F.explode(F.array("year", F.lit(None))))
+    known = materialize(known.groupBy("key", "year").agg(F.min("row_no").alias("row_no"), F.length("key").alias("length")))
+
+    offered = _fine_patterns(known, wanted).select("pattern", "row_no", F.struct("key", "year").alias("known"))
+    met = Lookup(offered, "pattern").join(_fine_patterns(wanted, known)).where(F.col("year").eqNullSafe(F.col("known.year")))
+    found = met.select(*asked.columns, "row_no", F.levenshtein("key", "known.key", 1).alias("edits"))
+    best = first_per_key(found.where(F.col("edits") >= 0), ["asked_title"], ["edits", "row_no"])
     described = Lookup(catalog.select("row_no", "movie_id", "title"), "row_no").join(best)
     return described.select(*asked.columns, "movie_id", "title", "edits")
