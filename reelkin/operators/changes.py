@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import last_per_key, number_rows
+from reelkin.operators.recommender import Recommender
 from reelkin.operators.skew import Lookup, narrowed_to
 from reelkin.sources.scratch import materialize
 
@@ -81,18 +82,26 @@ def as_catalog(state: DataFrame) -> DataFrame:
     return existing.where(F.col("row_no").isNotNull()).unionByName(inserted)
 
 
-def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The entries of two ``(query_id, rank, movie_id, score)`` tables that differ in movie or score.
+def list_sources(recommender: Recommender, k: int) -> DataFrame:
+    """All lists in short: a row with the ``signature`` of each ``movie_id``, and one with each signature's ``entries``."""
+    lists = recommender.packed_lists(k).join(recommender.groups, "group_id").select("signature", "entries")
+    return recommender.catalog.select("signature", "movie_id").unionByName(lists, allowMissingColumns=True)
 
-    Lists are first compared by fingerprint, so that only those that changed are shuffled.
-    """
-    fingerprint = F.bit_xor(F.xxhash64("rank", "movie_id", "score"))
-    stale = old.unionByName(new).groupBy("query_id").agg(fingerprint.alias("difference")).where("difference != 0")
-    stale = Lookup(materialize(stale.select("query_id")), "query_id")
 
-    def stale_entries(lists: DataFrame, age: str) -> DataFrame:
-        names = {"movie_id": f"{age}_movie_id", "score": f"{age}_score"}
-        return stale.join(lists, "left_semi").withColumnsRenamed(names)
+def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(query_id, rank, old, new)`` for the entries that differ between two stored :func:`list_sources`.
 
-    same = F.col("old_movie_id").eqNullSafe(F.col("new_movie_id")) & F.col("old_score").eqNullSafe(F.col("new_score"))
-    return stale_entries(old, "old").join(stale_entries(new, "new"), ["query_id", "rank"], "full").where(~same)
+    Lists are compared once per pair of an old and a new signature, and only the differences are repeated
+    for the movies that have that pair. An entry is null on the side that has none.
+    """
+    sides = {"old": old, "new": new}
+    movies = [rows.dropna(subset="movie_id").selectExpr("movie_id", f"signature AS {age}") for age, rows in sides.items()]
+    moves = materialize(DataFrame.join(*movies, "movie_id", "full").select("movie_id", F.struct(*sides).alias("pair")))
+    pairs = moves.select("pair").distinct()
+    for age, rows in sides.items():
+        lists = Lookup(rows.where(F.isnull("movie_id")).select("signature", F.col("entries").alias(age)), "signature")
+        pairs = lists.join(pairs.withColumn("signature", F.col("pair")[age]), "left")
+        pairs = pairs.withColumn(age, F.coalesce(age, F.array()))
+    entries = pairs.select("pair", F.posexplode(F.arrays_zip(*sides)).alias("index", "entry"))
+    differing = Lookup(entries.where(~F.col("entry.old").eqNullSafe(F.col("entry.new"))), "pair").join(moves)
+    return differing.select(F.col("movie_id").alias("query_id"), (F.col("index") + 1).alias("rank"), "entry.*")

@@ -155,7 +155,7 @@ def exposure(recommender: Recommender, requests: DataFrame, k: int = LIST_LENGTH
 
 def follow_through(recommender: Recommender, requests: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each rank, how often a user's next pick held it in the list of their previous pick."""
-    movies = Lookup(materialize(recommender.movies.select("title", "group_id", "movie_id")), "title")
+    movies = Lookup(recommender.movies.select("title", "group_id", "movie_id"), "title")
     picks = once_each(requests.dropna(subset=["user_id", "title"]), "user_id", "title", "requested_at")
     picks = materialize(movies.join(picks).drop("title"))
     moves = with_previous(picks, ["user_id"], ["requested_at", "request_id"], "group_id", "query_id")

@@ -29,7 +29,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The materialised current ratings of the given movies, with the movies' other columns."""
-    return materialize(Lookup(materialize(movies), "movie_id").join(current_ratings(ratings)))
+    return materialize(Lookup(movies, "movie_id").join(current_ratings(ratings)))
 
 
 def newer_ratings(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -24,8 +24,8 @@ class TitleServer:
     """
 
     def __init__(self, titles: DataFrame, answers: DataFrame):
-        self._titles = Lookup(materialize(titles.select("title", "group_id").toDF("_title", "_group")), "_title")
-        self._answers = Lookup(materialize(answers.withColumnRenamed("query_id", "_group")), "_group")
+        self._titles = Lookup(titles.select("title", "group_id").toDF("_title", "_group"), "_title")
+        self._answers = Lookup(answers.withColumnRenamed("query_id", "_group"), "_group")
 
     def answer(self, requests: DataFrame, how: str = "inner") -> DataFrame:
         """Replace each request's ``title`` by its answer; with ``how="left"``, by nulls if there is none."""
@@ -54,5 +54,5 @@ def resolve(requests: DataFrame, movies: DataFrame) -> DataFrame:
         .when(F.col("known"), "cleaned_away")
         .otherwise("unknown")
     )
-    resolved = Lookup(materialize(titles), "title").join(once_each(requests, "title"), "left")
+    resolved = Lookup(titles, "title").join(once_each(requests, "title"), "left")
     return resolved.select("request_id", status.alias("status"), "kept.movie_id", "kept.genres")

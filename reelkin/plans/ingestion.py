@@ -6,6 +6,8 @@ returns them. Lines that cannot be loaded are stored as ``rejected_lines``, each
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,12 @@ from reelkin.operators.skew import spread
 from reelkin.plans.inputs import load_recommender, per_source
 from reelkin.session import concurrently
 from reelkin.sources import csv_files
+from reelkin.sources.scratch import materialize_with
 from reelkin.sources.store import Output
 from reelkin.sources.tables import create_table, read_table
+from reelkin.sources.untyped import load_untyped
+
+_LINE_TABLES = ("movie_csv_lines", "rating_csv_lines")
 
 
 def _lines(spark: SparkSession, delivery: str | DataFrame) -> DataFrame:
@@ -30,6 +36,17 @@ def _in_file_order(accepted: DataFrame) -> DataFrame:
     return number_rows(accepted, ["file_id", "line_no"], "row_no").drop("file_id", "line_no")
 
 
+def _with_order_key(accepted: DataFrame) -> DataFrame:
+    """Like :func:`_in_file_order`, but with gaps in ``row_no``, which need no sort unless they would overflow."""
+    extents = [F.coalesce(extreme(name), F.lit(0)) for name in ("file_id", "line_no") for extreme in (F.min, F.max)]
+    accepted, first_file, last_file, first_line, last_line = materialize_with(accepted, *extents)
+    stride = last_line - first_line + 1
+    if (last_file - first_file + 1) * stride >= 2**63:
+        return _in_file_order(accepted)
+    row_no = (F.col("file_id") - first_file) * stride + (F.col("line_no") - first_line)
+    return accepted.withColumn("row_no", row_no).drop("file_id", "line_no")
+
+
 def ingest_catalog_csv(spark: SparkSession, delivery: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store catalog CSV files as a typed table in which each row keeps its file and line."""
     accepted, rejected = csv_files.parse_lines(_lines(spark, delivery), csv_files.CATALOG_FIELDS)
@@ -47,7 +64,7 @@ def csv_to_recommendations(
 ) -> DataFrame:
     """Go from catalog CSV files to a stored list for every title, keeping the tables made on the way."""
     accepted, rejected = csv_files.parse_lines(_lines(spark, delivery), csv_files.CATALOG_FIELDS)
-    movies = _in_file_order(accepted)
+    movies = _with_order_key(accepted)
     recommender = Recommender(clean(movies))
     return Output(spark, output_dir).write(
         "recommendations",
@@ -99,9 +116,38 @@ def profile_csv(spark: SparkSession, path: str, multiline: bool = False) -> Data
     return columns.join(statistics.describe(numeric).drop("value_count"), "column_name", "left")
 
 
+def load_csv(
+    spark: SparkSession, delivery: str | DataFrame, output_dir: str | None = None, numeric_share: float = 0.95
+) -> DataFrame:
+    """Store CSV files that come without a schema as one typed table, and describe its columns as stored.
+
+    A column is numeric if that share of its values are numbers, so a few stray words do not turn it into
+    text. They are kept in ``misfit_values``; a share of 1 allows none.
+    """
+    loaded = load_untyped(_lines(spark, delivery), numeric_share)
+    output = Output(spark, output_dir)
+    stored = output.write("typed_rows", loaded.rows, rejected_lines=loaded.rejected_lines, misfit_values=loaded.misfit_values)
+    misfits = output.table("misfit_values").read().groupBy("column_no").agg(F.count("*").alias("misfit_count"))
+    report = statistics.describe_all(stored.drop("file_id", "line_no"), loaded.names)
+    counts, measures = report.columns[:5], report.columns[5:]
+    return report.join(misfits, "column_no", "left").fillna({"misfit_count": 0}).select(*counts, "misfit_count", *measures)
+
+
+def load_and_profile_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, numeric_share: float = 0.95
+) -> DataFrame:
+    """Load and describe both CSV deliveries of a data folder without a schema, each into a folder of its name."""
+    folder = Output(spark, output_dir).folder
+
+    def load(name: str) -> DataFrame:
+        return load_csv(spark, spread(read_table(spark, data_dir, name)), f"{folder}/{name}", numeric_share)
+
+    return stack(dict(zip(_LINE_TABLES, concurrently(spark, *[partial(load, name) for name in _LINE_TABLES]))))
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered CSV file, which shows the files that disagree."""
-    tables = {name: spread(read_table(spark, data_dir, name)) for name in ("movie_csv_lines", "rating_csv_lines")}
+    tables = {name: spread(read_table(spark, data_dir, name)) for name in _LINE_TABLES}
     return per_source(spark, csv_files.infer_types, tables)
 
 

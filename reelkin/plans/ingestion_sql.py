@@ -40,6 +40,32 @@ INFER_CSV_TYPES = for_each(
     FROM cells GROUP BY ALL""",
 )
 
+LOAD_AND_PROFILE_CSV = for_each(
+    ("movie_csv_lines", "rating_csv_lines"),
+    lambda table: rf"""
+    WITH records AS ({records(table)}),
+    header AS (
+        SELECT len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
+        FROM (FROM records WHERE line_no = 1 ORDER BY file_id LIMIT 1)),
+    cells AS (
+        SELECT column_no, column_name, line_no, {field("column_no")} AS x,
+            if(regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                AND isfinite(try_cast(x AS DOUBLE)), try_cast(x AS DOUBLE), NULL) AS number
+        FROM header LEFT JOIN records ON line_no > 1 AND len(fields) <= width),
+    typed AS (
+        SELECT *, count(number) OVER own * 100 >= greatest(count(x) OVER own * 95, 1) AS is_numeric,
+            if(is_numeric, number, NULL) AS y
+        FROM cells WINDOW own AS (PARTITION BY column_no))
+    SELECT column_no, column_name,
+        CASE WHEN NOT is_numeric THEN 'string'
+             WHEN bool_and(y IS NULL OR regexp_full_match(x, '[+-]?[0-9]{{1,18}}')) THEN 'bigint'
+             ELSE 'double' END AS data_type,
+        if(is_numeric, count(y), count(x)) AS value_count, count(line_no) - value_count AS null_count,
+        count(x) - value_count AS misfit_count, avg(y) AS mean, stddev_samp(y) AS std, min(y) AS minimum,
+        quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3, max(y) AS maximum
+    FROM typed GROUP BY column_no, column_name, is_numeric""",
+)
+
 TITLED_ENTRIES = """
 SELECT q.title AS query_title, rank, m.title, m.genres
 FROM lists l JOIN catalog q ON q.movie_id = l.query_id JOIN catalog m ON m.movie_id = l.movie_id"""

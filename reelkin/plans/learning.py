@@ -27,7 +27,7 @@ def genre_clusters(
     recommender = load_recommender(spark, data_dir)
     assigned = clusters.assign(recommender.groups, shelves, seed)
     means = Output(spark, output_dir).write("cluster_means", clusters.describe(assigned))
-    placed = Lookup(materialize(clusters.distances(assigned, means)), "signature").join(recommender.catalog)
+    placed = Lookup(clusters.distances(assigned, means), "signature").join(recommender.catalog)
     return placed.select("movie_id", "cluster_no", "distance")
 
 

@@ -12,7 +12,7 @@ from reelkin.operators import changes
 from reelkin.operators.cleaning import clean
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.session import concurrently
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize_with
 from reelkin.sources.store import REMOVED, Output
 from reelkin.sources.tables import read_table
 
@@ -23,42 +23,60 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     catalog = output.table("catalog")
     state, _ = concurrently(
         spark,
-        lambda: catalog.read_or_create(lambda: changes.initial_state(read_table(spark, data_dir, "movies"))),
+        lambda: catalog.read_or_create(lambda: changes.initial_state(read_table(spark, data_dir, "movies")), ["movie_id"]),
         lambda: output.write("rejected_changes", changes.unknown_changes(feed)),
     )
     catalog.merge(changes.state_updates(state, feed).drop("old"), ["movie_id"])
     return changes.catalog_listing(catalog.read())
 
 
+def _apply_latest_lists(output: Output) -> None:
+    """Bring ``recommendations`` in line with the latest ``list_sources``, by way of ``changed_entries``.
+
+    Both writes carry the label of those sources, so whatever has been done already is skipped.
+    """
+    sources, lists = output.table("list_sources"), output.table("recommendations")
+    entry = ("query_id", "rank", "new.movie_id", "new.score")
+    label, new = sources.last_label(), sources.read()
+    old = sources.read_before(label)
+    differences = changes.list_differences(new.limit(0) if old is None else old, new)
+    if old is None:
+        lists.replace(differences.select(*entry), label)
+    else:
+        differences = output.table("changed_entries").replace(differences, label)
+        lists.merge(differences.select(*entry, F.isnull("new").alias(REMOVED)), ["query_id", "rank"], label)
+
+
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Update the stored lists to the changed catalog, and report the entries that now hold another movie.
 
-    The differences are taken against the stored table itself and merged in a single write, so a run
-    that was stopped anywhere can simply be started again.
+    A run that was stopped anywhere can simply be started again. As long as no further change has
+    arrived, it leaves the lists as they are and returns the same report.
     """
     output, movies = Output(spark, output_dir), read_table(spark, data_dir, "movies")
-    table = output.table("recommendations")
+    sources = output.table("list_sources")
 
-    def stored_lists() -> DataFrame:
-        return table.read_or_create(lambda: Recommender(clean(movies)).recommend_all(k))
+    def catch_up() -> str:
+        if not sources.exists():
+            sources.replace(changes.list_sources(Recommender(clean(movies)), k), "0-unchanged")
+        if not output.table("recommendations").has_label(sources.last_label()):
+            _apply_latest_lists(output)
+        return sources.last_label()
 
-    def wanted_lists() -> DataFrame:
+    def changed_state() -> tuple[DataFrame, int | None]:
         state = changes.initial_state(movies)
         updates = changes.state_updates(state, read_table(spark, data_dir, "movie_changes")).drop("old")
-        state = materialize(state.join(updates, "movie_id", "left_anti").unionByName(updates))
-        return Recommender(clean(changes.as_catalog(state))).recommend_all(k)
+        state = state.join(updates, "movie_id", "left_anti").unionByName(updates)
+        return materialize_with(state, F.bit_xor(F.xxhash64(F.lit(k), *state.columns)))
 
-    differences = changes.list_differences(*concurrently(spark, stored_lists, wanted_lists))
-    differences = output.write("changed_entries", differences)
-    new_movie = F.col("new_movie_id")
-    entries = differences.select(
-        "query_id",
-        "rank",
-        new_movie.alias("movie_id"),
-        F.col("new_score").alias("score"),
-        new_movie.isNull().alias(REMOVED),
-    )
-    table.merge(entries, ["query_id", "rank"])
-    return differences.where(~new_movie.eqNullSafe(F.col("old_movie_id"))).drop("old_score", "new_score")
+    label, (state, fingerprint) = concurrently(spark, catch_up, changed_state)
+    refreshes, _, applied = label.partition("-")
+    if applied != str(fingerprint):
+        wanted = changes.list_sources(Recommender(clean(changes.as_catalog(state))), k)
+        sources.replace(wanted, f"{int(refreshes) + 1}-{fingerprint}")
+        _apply_latest_lists(output)
+    differences = output.table("changed_entries").read()
+    report = differences.selectExpr("query_id", "rank", "old.movie_id AS old_movie_id", "new.movie_id AS new_movie_id")
+    return report.where(~F.col("new_movie_id").eqNullSafe(F.col("old_movie_id")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import personal, popularity
 from reelkin.operators.cleaning import clean
+from reelkin.operators.evaluation import with_precision
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.plans.inputs import load_recommender
 from reelkin.sources.store import Output
@@ -41,6 +42,11 @@ def holdout_precision(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     return personal.holdout_hits(*_load(spark, data_dir), k)
 
 
+def judge_lists_by_ratings(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Judge each movie's list by taste: how those who gave it four stars or more rated what is recommended for it."""
+    return with_precision(personal.fan_verdicts(*_load(spark, data_dir), k))
+
+
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raters and mean rating of every movie that is in the raw catalog or in the ratings."""
     return popularity.rating_summary(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"))

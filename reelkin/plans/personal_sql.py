@@ -1,6 +1,6 @@
 """The results of :mod:`.personal` in SQL."""
 
-from reelkin.plans.inputs_sql import COUNTED, NEAREST_OTHERS, cleaned, current_ratings, scored
+from reelkin.plans.inputs_sql import COUNTED, NEAREST_OTHERS, SCORED, cleaned, current_ratings, scored
 
 _RATED = f"""{COUNTED},
 rated AS MATERIALIZED (SELECT r.*, row_no FROM ({current_ratings("ratings")}) r JOIN catalog USING (movie_id))"""
@@ -90,3 +90,17 @@ FROM ({_DAMPED}) JOIN counts USING (movie_id) QUALIFY rank <= 19"""
 _BEST_FIRST = f"SELECT * REPLACE (row_number() OVER (ORDER BY damped_rating DESC, row_no) AS row_no) FROM ({_DAMPED})"
 
 RECOMMEND_ALL_BEST_RATED = f"WITH {scored(_BEST_FIRST)} {NEAREST_OTHERS}"
+
+JUDGE_LISTS_BY_RATINGS = f"""
+WITH {SCORED},
+rated AS MATERIALIZED ({current_ratings("ratings")}),
+fans AS (SELECT user_id, movie_id AS query_id FROM rated WHERE rating >= 4),
+verdicts AS (
+    SELECT query_id, rating FROM fans JOIN lists USING (query_id) JOIN rated USING (user_id, movie_id)
+    WHERE movie_id <> query_id),
+counted AS (
+    SELECT movie_id AS query_id, (SELECT count(*) FROM fans WHERE fans.query_id = movie_id) AS fan_count,
+        (SELECT count(*) FROM verdicts WHERE verdicts.query_id = movie_id AND rating >= 4) AS tp,
+        (SELECT count(*) FROM verdicts WHERE verdicts.query_id = movie_id AND rating < 4) AS fp
+    FROM catalog)
+SELECT *, tp / nullif(tp + fp, 0) AS precision FROM counted"""

@@ -59,7 +59,7 @@ def split_catalog_ranges(
     """Store the catalog as even, contiguous pieces, one folder each, and report on what was stored."""
     movies = read_table(spark, data_dir, "movies").select("row_no", "title", "genres")
     split = split_evenly(movies, ["row_no"], pieces).sortWithinPartitions("piece_no", "row_no")
-    folder = Output(spark, output_dir).table("pieces").publish(split.write.format("parquet").partitionBy("piece_no"))
+    folder = Output(spark, output_dir).table("pieces").publish(split.write.partitionBy("piece_no").parquet)
     return (
         spark.read.schema(split.schema)
         .parquet(folder)

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from reelkin.functions.records import FIELD_TYPES, MISSING_MARKERS, narrowest_type, null_if_missing, record_fields
-from reelkin.operators.ordering import number_rows
+from reelkin.operators.ordering import number_rows, place_in_partition
 from reelkin.operators.skew import Lookup
+from reelkin.sources import files
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Table
 
@@ -23,8 +24,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _HALF_STARS = r"\A0*(?:[1-5](?:\.0++)?|[0-4]\.50*+)\z"
 
+_RECORD_END = "\r\n"
 # Quotes are doubled, and no other character is an escape.
-_EXPORT_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_EXPORT_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": _RECORD_END}
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def read_lines(spark: SparkSession, path: str, file_id_pattern: str | None = Non
         splits = splits.withColumn("file_id", F.regexp_extract("path", file_id_pattern, 1).cast("bigint"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("path", "start")) - F.col("lines")
     shifts = splits.select("path", "start", "file_id", (lines_before + 1 - F.col("first_id")).alias("shift"))
-    numbered = Lookup(materialize(shifts), "path", "start").join(lines)
+    numbered = Lookup(shifts, "path", "start").join(lines)
     return numbered.select("file_id", (F.col("id") + F.col("shift")).alias("line_no"), "raw_line")
 
 
@@ -78,10 +80,22 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(record_fields(F.col("raw_line")))))
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file, unless it is empty, with its ``fields``; those are null if it is malformed."""
+    unmarked = F.regexp_replace("raw_line", rf"\A{_BYTE_ORDER_MARK}", "")
+    return _with_fields(lines.where(F.col("line_no") == 1).withColumn("raw_line", unmarked).where("raw_line != ''"))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The other lines that are not empty, likewise."""
     return _with_fields(lines.where((F.col("line_no") != 1) & (F.col("raw_line") != "")))
 
 
+def shape_fault(width: int) -> Column:
+    """Why the ``fields`` of a line are no record of at most that many values, or null."""
+    return F.when(F.col("fields").isNull(), "malformed_record").when(F.size("fields") > width, "too_many_fields")
+
+
 def parse_lines(
     lines: DataFrame, fields: Sequence[Field], markers: Sequence[str] = MISSING_MARKERS
 ) -> tuple[DataFrame, DataFrame]:
@@ -90,13 +104,12 @@ def parse_lines(
     Headers and empty lines are skipped. Absent fields and the ``markers`` become null.
     """
     values = [null_if_missing(F.get("fields", index), markers) for index in range(len(fields))]
-    reason = F.when(F.col("fields").isNull(), "malformed_record")
-    reason = reason.when(F.size("fields") > len(fields), "too_many_fields")
+    reason = shape_fault(len(fields))
     for field, value in zip(fields, values):
         if field.pattern is not None:
             reason = reason.when(value.isNull(), f"missing_{field.name}")
             reason = reason.when(~value.rlike(field.pattern), f"invalid_{field.name}")
-    checked = _data_lines(lines).withColumn("reason", reason)
+    checked = data_lines(lines).withColumn("reason", reason)
     typed = [value.try_cast(field.data_type).alias(field.name) for field, value in zip(fields, values)]
     return (
         checked.where(F.col("reason").isNull()).select("file_id", "line_no", *typed),
@@ -110,14 +123,11 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     Malformed lines, and lines with more fields than their header, are ignored. Lines are summed up per
     file and width first, so that only those sums meet the headers.
     """
-    headers = lines.where(F.col("line_no") == 1).withColumn(
-        "raw_line", F.regexp_replace("raw_line", rf"\A{_BYTE_ORDER_MARK}", "")
-    )
-    columns = _with_fields(headers.where(F.col("raw_line") != "")).select(
+    columns = header_lines(lines).select(
         "file_id", F.size("fields").alias("header_width"), F.posexplode("fields").alias("index", "column_name")
     )
     cells = (
-        _data_lines(lines)
+        data_lines(lines)
         .select("file_id", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "field"))
         .select("file_id", "width", "place", narrowest_type(null_if_missing(F.col("field"), markers)).alias("type"))
         .groupBy("file_id", "width", "place", "type")
@@ -164,15 +174,30 @@ def read_csv(
     return rows.select(*typed, "row_no")
 
 
+def _record(values: Sequence[Column]) -> Column:
+    quote = F.lit('"')
+    return F.concat_ws(",", *[F.concat(quote, F.replace(value.cast("string"), quote, F.lit('""')), quote) for value in values])
+
+
 def export_csv(rows: DataFrame, table: Table) -> DataFrame:
-    """Publish rows without nulls as UTF-8 CSV files with headers, and return what the files hold.
+    """Publish rows without nulls as RFC 4180 files in UTF-8, each with a header, and return what the files hold.
 
-    Records end in a line feed: asked for CR LF, Spark also rewrites the line feeds inside values.
+    The records are written as text. Asked to end them in CR LF, Spark's CSV writer would also rewrite the
+    line feeds inside values.
     """
-    writer = rows.write.format("csv").options(
-        **_EXPORT_DIALECT, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return read_export(rows.sparkSession, table.publish(writer), rows.schema)
+    spark, record = rows.sparkSession, _record([rows[name] for name in rows.columns])
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in rows.columns) + _RECORD_END
+    text = rows.select(F.concat(F.when(place_in_partition() == 0, header).otherwise(""), record))
+    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
+    def save(folder: str) -> None:
+        text.write.options(**options).text(folder, compression="none", lineSep=_RECORD_END)
+        for part in (f"{folder}/{name}" for name in files.names_in(spark, folder) if name.endswith(".txt")):
+            if not files.size_of(spark, part):
+                files.write_text(spark, part, header)
+            files.move(spark, part, part.removesuffix(".txt") + ".csv")
+
+    return read_export(spark, table.publish(save), rows.schema)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Looking at paths on any file system that the session can reach. PySpark has no call of its own for it."""
+"""Handling paths on any file system that the session can reach. PySpark has no call of its own for it."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    (file_system, located), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(located, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())

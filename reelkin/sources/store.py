@@ -1,8 +1,10 @@
 """Result tables that can be replaced, appended to and merged into safely.
 
 A table is a folder of numbered versions, each written by one ordinary Spark write. A version counts
-once its ``_SUCCESS`` marker exists, so a stopped job leaves the table as it was. Nothing is ever
-overwritten or removed; :meth:`Table.superseded` names what a retention policy may take away.
+once its ``_SUCCESS`` marker exists, so a stopped job leaves the table as it was. Versions that no longer
+count are kept beside the table in ``<table>.superseded``, so any tool that reads the folder of a replaced
+table finds one copy. Nothing is overwritten or removed; :meth:`Table.superseded` names what a retention
+policy may take away.
 
 A write may carry a label, such as the number of a micro-batch. A label is applied at most once,
 which makes replays harmless. One job at a time may write to a table.
@@ -15,7 +17,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.session import concurrently
@@ -26,7 +28,11 @@ from reelkin.sources.scratch import new_folder
 REMOVED = "_removed"
 
 _MERGES_BEFORE_COMPACTION = 16
-_VERSION_NAME = re.compile(r"([0-9]+)-(full|append|merge)(?:-([\w.-]+))?", re.ASCII)
+# A lookup in a sorted version reads one page per key and file.
+_ROWS_PER_SORTED_PAGE = 2_000
+# A "folded" version stands for all merges since the last full one.
+_CHANGES = ("merge", "folded")
+_VERSION_NAME = re.compile(r"(?:version=)?([0-9]+)-(full|append|merge|folded)(?:-([\w.-]+))?", re.ASCII)
 
 
 class Version(NamedTuple):
@@ -36,12 +42,18 @@ class Version(NamedTuple):
     path: str
 
 
+def _parquet(rows: DataFrame, sorted_by: Sequence[str] = ()) -> Callable[[str], None]:
+    if not sorted_by:
+        return rows.write.parquet
+    return rows.sortWithinPartitions(*sorted_by).write.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet
+
+
 class Table:
     """A stored result. Given a ``schema``, it reads as empty until it is first written."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = schema
 
     def folders(self) -> list[str]:
@@ -51,30 +63,41 @@ class Table:
     def exists(self) -> bool:
         return any(map(self._is_finished, self._versions()))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def has_label(self, label: str) -> bool:
+        return self._written(self._versions(), label) is not None
+
+    def last_label(self) -> str | None:
+        """The label of the latest finished write."""
+        return next((version.label for version in reversed(self._live(self._versions()))), None)
+
+    def replace(self, rows: DataFrame, label: str | None = None, sorted_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.format("parquet"), label))
+        return self.spark.read.schema(rows.schema).parquet(self.publish(_parquet(rows, sorted_by), label))
 
-    def publish(self, writer: DataFrameWriter, label: str | None = None) -> str:
-        """Replace the content through a writer of any format, and return the folder it filled."""
-        return self._write(writer, "full", label)
+    def publish(self, save: Callable[[str], None], label: str | None = None) -> str:
+        """Replace the content by the files, of any format, that ``save`` puts in a new folder, and return that."""
+        return self._write(save, "full", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table that is never merged into."""
-        self._write(rows.write.format("parquet"), "append", label)
+        self._write(_parquet(rows), "append", label)
 
     def merge(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """Insert, replace or remove one row per non-null key, writing only those rows."""
+        """Insert, replace or remove one row per non-null key, writing only those rows, sorted for lookups."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if not self.exists():
-            self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), label)
+            self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), label, key)
+            return
+        self._write(_parquet(self._stamped(rows, key), key), "merge", label)
+        base, *changes = self._live(self._versions())
+        if len(changes) < _MERGES_BEFORE_COMPACTION:
             return
-        # The key is stored in the schema, so that readers need not know it.
-        number = F.lit(self._next_number()).alias("_version", metadata={"key": list(key)})
-        self._write(rows.select("*", number).write.format("parquet"), "merge", label)
-        if len(self.folders()) > _MERGES_BEFORE_COMPACTION:
-            self.replace(self.read())
+        # The whole table is rewritten only once its changes have grown to half its size.
+        if 2 * sum(files.size_of(self.spark, version.path) for version in changes) < files.size_of(self.spark, base.path):
+            self._write(_parquet(self._stamped(self._latest(changes)[0], key), key), "folded", None)
+        else:
+            self.replace(self.read().repartitionByRange(*key), sorted_by=key)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -84,9 +107,9 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         return self.spark.createDataFrame([], self.schema)
 
-    def read_or_create(self, initial_rows: Callable[[], DataFrame]) -> DataFrame:
+    def read_or_create(self, initial_rows: Callable[[], DataFrame], sorted_by: Sequence[str] = ()) -> DataFrame:
         """The current rows, which are first computed and stored if the table is new."""
-        return self.read() if self.exists() else self.replace(initial_rows())
+        return self.read() if self.exists() else self.replace(initial_rows(), sorted_by=sorted_by)
 
     def read_before(self, label: str) -> DataFrame | None:
         """The rows that the write with this label starts from, made or not; None if it is the first."""
@@ -100,38 +123,54 @@ class Table:
         versions = self._versions()
         finished = list(filter(self._is_finished, versions))
         needed = self._live(finished[:-2]) + finished[-2:]
-        return [version.path for version in versions if needed and version < needed[0]]
+        return [version.path for version in versions if needed and version < needed[-1] and version not in needed]
+
+    def _stamped(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The key is stored in the schema, so that readers need not know it."""
+        return changes.select("*", F.lit(self._next_number()).alias("_version", metadata={"key": list(key)}))
+
+    def _latest(self, versions: list[Version]) -> tuple[DataFrame, list[str]]:
+        """The last change to each key, and the key's columns."""
+        changes = self.spark.read.parquet(*[version.path for version in versions])
+        key = changes.schema["_version"].metadata["key"]
+        if len(versions) > 1:
+            latest = F.max_by(F.struct(*changes.drop(*key).columns), "_version").alias("latest")
+            changes = changes.groupBy(*key).agg(latest).select(*key, "latest.*")
+        return changes.drop("_version"), key
 
     def _rows(self, live: list[Version]) -> DataFrame:
-        base = self.spark.read.parquet(*[version.path for version in live if version.kind != "merge"])
-        merges = [version.path for version in live if version.kind == "merge"]
-        if not merges:
+        base = self.spark.read.parquet(*[version.path for version in live if version.kind not in _CHANGES])
+        if live[-1].kind not in _CHANGES:
             return base
-        changes = self.spark.read.parquet(*merges)
-        key = changes.schema["_version"].metadata["key"]
-        if len(merges) > 1:
-            latest = F.max_by(F.struct(*changes.columns), "_version").alias("latest")
-            changes = changes.groupBy(*key).agg(latest).select("latest.*")
-        kept = changes.where(~F.col(REMOVED)).drop(REMOVED, "_version")
+        changes, key = self._latest(live[1:])
+        kept = changes.where(~F.col(REMOVED)).drop(REMOVED)
         return base.join(changes, key, "left_anti").select(*base.columns).unionByName(kept)
 
-    def _write(self, writer: DataFrameWriter, kind: str, label: str | None) -> str:
-        name = f"{self._next_number():06d}-{kind}"
-        if label is not None:
-            name = f"{name}-{label}"
-            if not _VERSION_NAME.fullmatch(name):
-                raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
-            if written := self._written(self._versions(), label):
-                return written.path
-        path = f"{self.path}/{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    def _write(self, save: Callable[[str], None], kind: str, label: str | None) -> str:
+        name = f"version={self._next_number():06d}-{kind}" + ("" if label is None else f"-{label}")
+        if not _VERSION_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-': {label!r}")
+        written = label and self._written(self._versions(), label)
+        path = written.path if written else f"{self.path}/{name}"
+        if not written:
+            save(path)
+            files.write_text(self.spark, f"{path}/_SUCCESS", "")
+        if kind in ("full", "folded"):
+            self._set_aside()
         return path
 
+    def _set_aside(self) -> None:
+        live = self.folders()
+        for name in filter(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path)):
+            if f"{self.path}/{name}" not in live:
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}.superseded/{name}")
+
     def _live(self, versions: list[Version]) -> list[Version]:
-        """The finished versions from the last full one on."""
+        """The finished versions from the last full one on, except for changes that have been folded."""
         live = []
         for version in filter(self._is_finished, reversed(versions)):
-            live.append(version)
+            if not (live and live[-1].kind == "folded" and version.kind in _CHANGES):
+                live.append(version)
             if version.kind == "full":
                 break
         return live[::-1]
@@ -147,8 +186,11 @@ class Table:
 
     def _versions(self) -> list[Version]:
         """All versions that were begun, in order."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path)))
-        return sorted(Version(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches)
+        return sorted(
+            Version(int(match[1]), match[2], match[3], f"{folder}/{match[0]}")
+            for folder in (self.path, f"{self.path}.superseded")
+            for match in filter(None, map(_VERSION_NAME.fullmatch, files.names_in(self.spark, folder)))
+        )
 
 
 class Output:

@@ -53,8 +53,8 @@ def stream_genre_counts(
     """Keep the number of movies per genre string, moving each edited movie from its old string to its new."""
     output, movies = Output(spark, output_dir), read_table(spark, data_dir, "movies")
     state, counts = output.table("counted_catalog"), output.table("live_genre_counts")
-    state.read_or_create(lambda: changes.initial_state(movies))
-    counts.read_or_create(lambda: value_counts(movies, "genres"))
+    state.read_or_create(lambda: changes.initial_state(movies), ["movie_id"])
+    counts.read_or_create(lambda: value_counts(movies, "genres"), ["genres"])
 
     def recount(batch: DataFrame, label: str) -> None:
         updates = apply_changes(state, batch, label)

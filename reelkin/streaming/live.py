@@ -13,34 +13,48 @@ from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.requests import TitleServer
 from reelkin.operators.skew import Lookup, narrowed_to
 from reelkin.sources.scratch import materialize
-from reelkin.sources.store import REMOVED, Output
+from reelkin.sources.store import REMOVED, Output, Table
 from reelkin.sources.tables import read_table, stream_table
 from reelkin.streaming.catalog import apply_changes
 from reelkin.streaming.requests import ANSWER, served_lists
 from reelkin.streaming.runner import first_sightings, run_stream
 
 
+def _exchange(table: Table, old: DataFrame, new: DataFrame, key: list[str], label: str) -> None:
+    """Merge the ``new`` rows into a table, and remove those ``old`` keys that are not among them."""
+    gone = old.select(*key).dropna().join(new, key, "left_anti").withColumn(REMOVED, F.lit(True))
+    table.merge(new.withColumn(REMOVED, F.lit(False)).unionByName(gone, allowMissingColumns=True), key, label)
+
+
 class LiveCatalog:
-    """Three stored tables from which lists can be served without shuffling the catalog again.
+    """Stored tables from which a batch of changes or requests reads only the keys that it touches.
 
-    ``state`` has every movie's last change, ``titles`` is the cleaned catalog, and ``heads`` has the
-    first ``k + 1`` movies of each signature. Only those can be listed, so the lists are built from them.
+    ``state`` has every movie's last change, and ``contenders`` the usable movies by title. The cleaned catalog
+    is sorted by title in ``titles`` and by signature in ``members``. ``heads`` has the first ``k + 1`` movies
+    of each signature. Only those can be listed, so the lists are built from them.
     """
 
     def __init__(self, output: Output, movies: DataFrame, k: int):
         self.k = k
-        self.state, self.titles, self.heads = (output.table(f"live_{name}") for name in ("state", "titles", "heads"))
-        state = self.state.read_or_create(lambda: changes.initial_state(movies))
-        titles = self.titles.read_or_create(lambda: self._cleaned(state))
+        self.state, self.contenders, self.titles, self.members, self.heads = (
+            output.table(f"live_{name}") for name in ("state", "contenders", "titles", "members", "heads")
+        )
+        state = self.state.read_or_create(lambda: changes.initial_state(movies), ["movie_id"])
+        contenders = self.contenders.read_or_create(lambda: self._usable(state), ["title"])
+        titles = self.titles.read_or_create(lambda: self._cleaned(contenders), ["title"])
+        self.members.read_or_create(lambda: titles, ["signature"])
         self.heads.read_or_create(lambda: self._first_of_each_signature(titles))
         self._served: tuple[Lookup, DataFrame] | None = None
 
     @staticmethod
-    def _cleaned(state: DataFrame) -> DataFrame:
+    def _usable(state: DataFrame) -> DataFrame:
         """Here ``row_no`` is a pair, which puts inserted movies after all others in the order of their ids."""
         place = F.struct(F.isnull("row_no").alias("inserted"), F.coalesce("row_no", "movie_id").alias("number"))
-        kept = clean(state.select("title", "movie_id", "genres", place.alias("row_no")))
-        return kept.withColumn("signature", signature(terms("genres")))
+        return clean(state.select("title", "movie_id", "genres", place.alias("row_no")), drop_repeated_titles=False)
+
+    @staticmethod
+    def _cleaned(contenders: DataFrame) -> DataFrame:
+        return clean(contenders).withColumn("signature", signature(terms("genres")))
 
     def _first_of_each_signature(self, movies: DataFrame) -> DataFrame:
         return top_per_group(movies, ["signature"], ["row_no"], self.k + 1).drop("rank")
@@ -48,17 +62,20 @@ class LiveCatalog:
     def apply(self, feed: DataFrame, label: str) -> None:
         """Clean only the titles that a batch of changes touches, and refill only signatures that lose a head."""
         updates = apply_changes(self.state, feed, label)
-        touched = updates.select(F.explode(F.array("old.title", "title")).alias("title")).dropna().distinct()
-        touched = Lookup(materialize(touched), "title")
-        winners = materialize(self._cleaned(touched.join(self.state.read(), "left_semi")))
-        outcomes = touched.rows.join(winners, "title", "left").withColumn(REMOVED, F.isnull("movie_id"))
-        self.titles.merge(outcomes, ["title"], label)
+        _exchange(self.contenders, updates.select("old.title", "movie_id"), self._usable(updates), ["title", "movie_id"], label)
+        touched = Lookup(updates.select(F.explode(F.array("old.title", "title")).alias("title")).dropna().distinct(), "title")
+
+        def rows_of(keys: Lookup, stored: DataFrame) -> DataFrame:
+            return keys.join(narrowed_to(stored, keys.rows, keys.key), "left_semi")
+
+        winners = materialize(self._cleaned(rows_of(touched, self.contenders.read())))
+        _exchange(self.members, rows_of(touched, self.titles.read_before(label)), winners, ["signature", "title"], label)
+        _exchange(self.titles, touched.rows, winners, ["title"], label)
 
         heads = self.heads.read_before(label)
-        depleted = Lookup(materialize(touched.join(heads, "left_semi").select("signature").distinct()), "signature")
-        refilled = depleted.join(self.titles.read(), "left_semi")
+        depleted = Lookup(touched.join(heads, "left_semi").select("signature").distinct(), "signature")
         others = depleted.join(heads.unionByName(winners), "left_anti")
-        self.heads.replace(self._first_of_each_signature(refilled.unionByName(others)), label)
+        self.heads.replace(self._first_of_each_signature(rows_of(depleted, self.members.read()).unionByName(others)), label)
         self._served = None
 
     def answer(self, requests: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_user_profiles(
     ratings = output.table("profiled_ratings")
     profiles = output.table("live_profiles", "user_id bigint, term string, weight double")
     recommender = load_recommender(spark, data_dir)
-    groups = Lookup(materialize(recommender.movies.select("movie_id", "group_id")), "movie_id")
+    groups = Lookup(recommender.movies.select("movie_id", "group_id"), "movie_id")
     terms = personal.group_terms(recommender)
 
     def update(batch: DataFrame, label: str) -> None:
