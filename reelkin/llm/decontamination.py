@@ -21,7 +21,7 @@ from reelkin.llm.rows import row_key
 from reelkin.llm.words import ALPHANUMERIC, Words
 from reelkin.operators.ordering import first_per_key
 from reelkin.operators.skew import Lookup
-from reelkin.sources.scratch import materialize, materialize_as_table
+from reelkin.sources.scratch import materialize_as_table
 
 _SHINGLE_WORDS = 3
 # The sieve has 2^27 bits, 16 MiB, whatever the size of the benchmark. A fuller one only lets more through.
@@ -102,7 +102,7 @@ def _prefixes(items: DataFrame, spots: DataFrame, window: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
     windows = items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, length))).alias("words"))
     shingles = _with_shingles(windows, F.least(F.size("words"), F.lit(_SHINGLE_WORDS)), "offset")
-    counted = Lookup(materialize(spots.groupBy("shingle").count()), "shingle").join(shingles, "left").fillna({"count": 0})
+    counted = Lookup(spots.groupBy("shingle").count(), "shingle").join(shingles, "left").fillna({"count": 0})
     rarest = first_per_key(counted, ["item_id", "words"], ["count", "shingle", "offset"])
     return rarest.where(F.col("count") > 0).select("shingle", "offset", "item_id", F.col("words").alias("window"))
 
@@ -130,7 +130,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     place = F.col("start") + F.col("at")
     spots = spots.select("row", "shingle", place.alias("place"), before.alias("before"), near.alias("near"))
 
-    candidates = Lookup(materialize(_prefixes(items, spots, window)), "shingle").join(spots)
+    candidates = Lookup(_prefixes(items, spots, window), "shingle").join(spots)
     first, length = F.col("before") - F.col("offset"), F.size("window")
     has_room = (first >= 0) & (first + length <= F.size("near"))
     occurrences = candidates.where(F.when(has_room, F.slice("near", first + 1, length) == F.col("window")))

@@ -109,7 +109,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: CrossPolyto
     sides = {"query": _in_cells(queries, hashing, probes), "index": _in_cells(vectors, hashing, 1)}
     visitors = DataFrame.union(*(rows.select("cell", F.lit(side).alias("side")) for side, rows in sides.items()))
     parts = [F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_parts") for side in sides]
-    layout = Lookup(materialize(visitors.groupBy("cell").agg(*parts).where("query_parts * index_parts > 0")), "cell")
+    layout = Lookup(visitors.groupBy("cell").agg(*parts).where("query_parts * index_parts > 0"), "cell")
 
     def dealt(side: str, other: str) -> DataFrame:
         """A row goes to one part of its own side, and meets every part of the other."""
