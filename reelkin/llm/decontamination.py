@@ -35,12 +35,12 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SIEVE_BITS)).view(np.int64)
 
 
-def _item_bits(texts: pa.Array) -> pa.Array:
+def _item_bits(texts: pa.Array, shingle_words: int) -> pa.Array:
     """The sieve's bits for the shingles of each item. An item with fewer words is one shingle."""
     words, owners, bits = Words(texts, ALPHANUMERIC), [], []
-    for size in range(1, _SHINGLE_WORDS + 1):
+    for size in range(1, shingle_words + 1):
         firsts, hashes = words.grams(size)
-        is_own_size = np.minimum(words.counts, _SHINGLE_WORDS)[words.owners[firsts]] == size
+        is_own_size = np.minimum(words.counts, shingle_words)[words.owners[firsts]] == size
         owners.append(words.owners[firsts[is_own_size]])
         bits.append(_bits(hashes[is_own_size]))
     return _by_owner(pa.array(np.concatenate(bits)), np.concatenate(owners), len(texts))
@@ -59,7 +59,8 @@ class _Sieve:
 
     @classmethod
     def of(cls, items: DataFrame, window: int) -> _Sieve:
-        bits = items.select(F.explode(sliced_udf(_item_bits, "array<bigint>")(F.array_join("words", " "))).alias("bit"))
+        bits_of = sliced_udf(lambda texts: _item_bits(texts, min(window, _SHINGLE_WORDS)), "array<bigint>")
+        bits = items.select(F.explode(bits_of(F.array_join("words", " "))).alias("bit"))
         mask = F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int"))
         filled = bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(mask).alias("mask")).toArrow()
         packed = np.zeros(1 << _SIEVE_BITS - 3, np.uint8)
