@@ -22,15 +22,15 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Hash ``tables`` of ``2 ** bits`` buckets each. With no bits, one bucket holds everything.
+    """Hash ``tables`` of ``2 ** bits`` buckets each.
 
     A hash function turns a vector by a pseudo-random rotation and names the signed axis nearest to it.
     A bucket combines as many functions as its bits need; the last one looks at fewer axes.
     """
 
     dimension: int
-    tables: int = 1
-    bits: int = 0
+    tables: int
+    bits: int
     seed: int = 0
 
     def _rotated(self, columns: np.ndarray, table: int, function: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import list_array, offsets_of, ranges, run_starts, sliced_udf
@@ -22,7 +22,7 @@ from reelkin.llm.cross_polytope import CrossPolytope
 from reelkin.operators.ordering import first_per_key, top_per_group
 from reelkin.operators.skew import Lookup
 from reelkin.settings import BLOCK_CELLS
-from reelkin.sources.scratch import materialize, materialize_as_table
+from reelkin.sources.scratch import materialize, materialize_as_table, materialize_with
 
 _ROWS_PER_BUCKET = 32
 _BUCKET_BITS_PER_CELL = 8
@@ -46,8 +46,6 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
 
 def _in_cells(vectors: DataFrame, hashing: CrossPolytope, probes: int) -> DataFrame:
     """A row for each vector and ``cell`` that it visits, with its ``buckets`` there."""
-    if not hashing.bits:
-        return vectors.withColumns({"cell": F.lit(0), "buckets": F.array(F.lit(0))})
     shift = min(hashing.bits, _BUCKET_BITS_PER_CELL)
 
     def visits(embeddings: pa.Array) -> pa.Array:
@@ -102,23 +100,41 @@ def _rerank(queries: _Side, index: _Side, k: int, block_cells: int) -> pa.Table:
     return pa.table({"query_id": queries.ids, "nearest": list_array(nearest, offsets_of(np.minimum(counts, k)))})
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: CrossPolytope, probes: int = 1) -> DataFrame:
+def _rows_per_block(rows: DataFrame, dimension: int) -> int:
+    return max(BLOCK_CELLS.of(rows.sparkSession) // 4 // dimension, 1)
+
+
+def _search_buckets(vectors: DataFrame, queries: DataFrame, k: int, hashing: CrossPolytope, probes: int) -> DataFrame:
     """``(query_id, nearest)`` from the vectors in the probed buckets."""
-    block_cells = BLOCK_CELLS.of(vectors.sparkSession)
-    block_rows = max(block_cells // 4 // hashing.dimension, 1)
     sides = {"query": _in_cells(queries, hashing, probes), "index": _in_cells(vectors, hashing, 1)}
     visitors = DataFrame.union(*(rows.select("cell", F.lit(side).alias("side")) for side, rows in sides.items()))
-    parts = [F.ceil(F.count_if(F.col("side") == side) / block_rows).alias(f"{side}_parts") for side in sides]
-    layout = Lookup(visitors.groupBy("cell").agg(*parts).where("query_parts * index_parts > 0"), "cell")
+    per_block = _rows_per_block(vectors, hashing.dimension)
+    parts = [F.ceil(F.count_if(F.col("side") == side) / per_block).alias(f"{side}_parts") for side in sides]
+    layout = Lookup(visitors.groupBy("cell").agg(*parts), "cell")
+    return _compare({side: layout.join(rows) for side, rows in sides.items()}, k, hashing.dimension)
+
+
+def _search_all(vectors: DataFrame, queries: DataFrame, k: int, dimension: int) -> DataFrame:
+    """``(query_id, nearest)`` by brute force: everything is in one bucket."""
+    sides, per_block = {"query": queries, "index": vectors}, _rows_per_block(vectors, dimension)
+    layout = {f"{side}_parts": F.lit(math.ceil(rows.count() / per_block)).cast("bigint") for side, rows in sides.items()}
+    layout |= {"cell": F.lit(0), "buckets": F.array(F.lit(0))}
+    return _compare({side: rows.withColumns(layout) for side, rows in sides.items()}, k, dimension)
+
+
+def _compare(sides: dict[str, DataFrame], k: int, dimension: int) -> DataFrame:
+    """Bring the ``query`` and ``index`` rows of each cell together in blocks, and merge each query's best."""
+    block_cells = BLOCK_CELLS.of(sides["index"].sparkSession)
 
-    def dealt(side: str, other: str) -> DataFrame:
+    def dealt(side: str, other: str) -> GroupedData:
         """A row goes to one part of its own side, and meets every part of the other."""
-        rows = layout.join(sides[side]).withColumn(side, F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_parts")) + 1)
+        rows = sides[side].where("query_parts * index_parts > 0")
+        rows = rows.withColumn(side, F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_parts")) + 1)
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(1), f"{other}_parts")))
         return rows.select("cell", "query", "index", "vec_id", "embedding", "buckets").groupBy("cell", "query", "index")
 
     def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
-        return _rerank(_Side(asking, hashing.dimension), _Side(held, hashing.dimension), k, block_cells // 4 + 1)
+        return _rerank(_Side(asking, dimension), _Side(held, dimension), k, block_cells // 4 + 1)
 
     partial = dealt("query", "index").cogroup(dealt("index", "query")).applyInArrow(rerank, _NEAREST)
     merged = partial.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("nearest"))
@@ -128,7 +144,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: CrossPolyto
 
 def _probes_needed(vectors: DataFrame, sample: DataFrame, k: int, hashing: CrossPolytope, recall: float) -> int:
     """The fewest probes per table with which a bounded sample of queries finds that share of its true neighbours."""
-    exact = _search(vectors, sample, k, CrossPolytope(hashing.dimension))
+    exact = _search_all(vectors, sample, k, hashing.dimension)
     wanted = exact.select("query_id", F.explode("nearest.vec_id").alias("vec_id"))
     neighbours, asked = vectors.join(F.broadcast(wanted), "vec_id").toArrow(), sample.toArrow().sort_by("vec_id")
     if not neighbours.num_rows:
@@ -145,7 +161,7 @@ def _probes_needed(vectors: DataFrame, sample: DataFrame, k: int, hashing: Cross
 
 def _ranked(lists: DataFrame) -> DataFrame:
     entries = lists.select("query_id", F.posexplode("nearest").alias("place", "entry"))
-    score: Column = F.lit(0.0) - F.col("entry.negated")
+    score = F.lit(0.0) - F.col("entry.negated")
     return entries.select("query_id", (F.col("place") + 1).alias("rank"), "entry.vec_id", score.alias("score"))
 
 
@@ -168,18 +184,17 @@ def nearest_neighbours(
     several vectors with one id, the lowest counts. Shorter vectors end in zeros. Other columns are ignored.
     """
     # Of equal vectors, only the first k besides the query's own can be in any list.
-    vectors = materialize(top_per_group(usable_vectors(vectors), ["embedding"], ["vec_id"], k + 1).drop("rank"))
-    queries = materialize(usable_vectors(queries))
-    both = vectors.withColumn("indexed", F.lit(True)).unionByName(queries, allowMissingColumns=True)
-    count, dimension = both.agg(F.count("indexed"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    everything = CrossPolytope(dimension)
+    vectors = top_per_group(usable_vectors(vectors), ["embedding"], ["vec_id"], k + 1).drop("rank")
+    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    vectors, count, dimension = materialize_with(vectors, F.count("*"), longest)
+    queries, dimension = materialize_with(usable_vectors(queries), F.greatest(longest, F.lit(dimension)))
     bits = (count // _ROWS_PER_BUCKET).bit_length() - 1
     if bits < 1 or recall >= 1:
-        return _ranked(_search(vectors, queries, k, everything))
+        return _ranked(_search_all(vectors, queries, k, dimension))
 
     hashing = CrossPolytope(dimension, tables, bits, seed)
     sample = materialize(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries))
-    lists = _search(vectors, queries, k, hashing, _probes_needed(vectors, sample, k, hashing, recall))
+    lists = _search_buckets(vectors, queries, k, hashing, _probes_needed(vectors, sample, k, hashing, recall))
     full = materialize(lists.where(F.size("nearest") == k))
     lonely = materialize(queries.join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"))
-    return _ranked(full if lonely.isEmpty() else full.union(_search(vectors, lonely, k, everything)))
+    return _ranked(full if lonely.isEmpty() else full.union(_search_all(vectors, lonely, k, dimension)))
