@@ -9,6 +9,7 @@ from reelkin.operators.recommender import LIST_LENGTH
 from reelkin.operators.requests import once_each
 from reelkin.operators.serving import ListStore
 from reelkin.plans.inputs import load_recommender
+from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Output
 from reelkin.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def store_lists(spark: SparkSession, data_dir: str, store_dir: str, k: int = LIS
 
 def serve_title(spark: SparkSession, store_dir: str, title: str) -> DataFrame:
     """The genres and the list of one title, looked up in a store. Only the pages that can hold it are read."""
-    return ListStore(spark, store_dir).answer(spark.range(0, 1, 1, 1).select(F.lit(title).alias("title")))
+    return ListStore(spark, store_dir).answer(materialize(spark.range(0, 1, 1, 1).select(F.lit(title).alias("title"))))
 
 
 def serve_requests(spark: SparkSession, store_dir: str, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,32 +52,52 @@ def test_frequent_keywords_are_found_and_counted_closely(spark, data_dir, share)
         assert total == counts.total() and counts[term] >= bar / 2 and abs(estimate - counts[term]) <= bar / 5
 
 
-def recall(neighbours, vectors: dict[int, Counter]) -> float:
-    """Check that the lists are well formed and truly scored, and return their share of the exact ones."""
-    index, postings = {key: number for number, key in enumerate(vectors)}, defaultdict(dict)
+def recall(neighbours, vectors: dict[int, Counter], every: int = 1) -> float:
+    """Check that the lists of ``every`` so many queries are well formed and truly scored, and return their recall."""
+    index, entries = {key: number for number, key in enumerate(vectors)}, defaultdict(dict)
     for key, vector in vectors.items():
         norm = np.linalg.norm(list(vector.values()))
         for term, count in vector.items():
-            postings[term][index[key]] = count / norm
-    scores = np.zeros((len(index), len(index)))
-    for weights in (posting for posting in postings.values() if len(posting) > 1):
-        scores[np.ix_(list(weights), list(weights))] += np.outer(list(weights.values()), list(weights.values()))
-    np.fill_diagonal(scores, 0)
-
-    hits = 0
-    for query, found in neighbours.toArrow().to_pandas().sort_values("rank").groupby("query_id"):
-        exact, others = scores[index[query]], found.iloc[:, 1]
+            entries[term][index[key]] = count / norm
+    postings = {term: (np.array(list(weights)), np.array(list(weights.values()))) for term, weights in entries.items()}
+    listed = neighbours.toArrow().to_pandas().sort_values("rank")
+    assert set(listed.query_id) <= vectors.keys()
+
+    hits = wanted = 0
+    for query in list(vectors)[::every]:
+        exact, found = np.zeros(len(index)), listed[listed.query_id == query]
+        for term in vectors[query]:
+            exact[postings[term][0]] += postings[term][1] * entries[term][index[query]]
+        exact[index[query]] = 0
+        best, others = np.sort(exact[exact > 0])[-19:], found.iloc[:, 1]
         assert list(found["rank"]) == list(range(1, len(found) + 1)) and len(found) <= 19 and others.is_unique
-        assert found.score.is_monotonic_decreasing and found.score.min() > 0
+        assert found.score.is_monotonic_decreasing and (found.score > 0).all()
         np.testing.assert_allclose(found.score, exact[others.map(index)], rtol=1e-9)
-        hits += (found.score >= np.sort(exact[exact > 0])[-19:][0] - 1e-12).sum()
-    wanted = np.minimum((scores > 0).sum(axis=1), 19).sum()
+        hits, wanted = hits + (found.score >= best.min(initial=1) - 1e-12).sum(), wanted + len(best)
     return hits / wanted if wanted else 1.0
 
 
-def test_keyword_neighbours_are_nearly_all_found(spark, data_dir):
+@pytest.mark.parametrize("session", ["spark", "tiled"])
+def test_keyword_neighbours_are_nearly_all_found(request, session, data_dir):
     vectors = vectors_of(f"SELECT movie_id, genres FROM ({cleaned('festival_movies')})", data_dir)
-    assert recall(all_titles.approx_keyword_neighbours(spark, data_dir, rare_up_to=20), vectors) >= 0.9
+    assert recall(all_titles.approx_keyword_neighbours(request.getfixturevalue(session), data_dir), vectors) >= 0.9
+
+
+def test_keyword_neighbours_are_found_when_every_keyword_is_common(spark, tmp_path):
+    rng, keywords = random.Random(1), [f"k{n}" for n in range(150)]
+    lists = ["|".join(rng.sample(keywords, rng.randint(8, 12))) for _ in range(12_000)]
+    samples.write_table(tmp_path, "festival_movies", [(n, f"Short {n}", text, n, None) for n, text in enumerate(lists)])
+    vectors = dict(enumerate(map(brute_force.counts, lists)))
+    assert recall(all_titles.approx_keyword_neighbours(spark, str(tmp_path)), vectors, every=30) >= 0.9
+
+
+def test_text_neighbours_are_found_when_only_rare_words_tell_topics_apart(spark, tmp_path):
+    rng, shared = random.Random(2), [f"w{n}" for n in range(300)]
+    own = [[f"t{topic}w{n}" for n in range(20)] for topic in range(400)]
+    texts = [" ".join(rng.choices(shared, k=40) + rng.choices(own[number // 30], k=40)) for number in range(12_000)]
+    samples.write_table(tmp_path, "documents", list(enumerate(texts)))
+    vectors = dict(enumerate(map(brute_force.counts, texts)))
+    assert recall(all_titles.approx_text_neighbours(spark, str(tmp_path)), vectors, every=30) >= 0.8
 
 
 def test_text_neighbours_are_mostly_found(spark, data_dir):
@@ -85,9 +105,15 @@ def test_text_neighbours_are_mostly_found(spark, data_dir):
     assert recall(all_titles.approx_text_neighbours(spark, data_dir), vectors) >= 0.8
 
 
-def test_text_neighbours_are_found_when_cells_span_several_tiles(tiled, small_data):
+def test_text_neighbours_are_found_when_cells_span_several_tiles(spark, small_data, monkeypatch):
+    for module in ("cells", "texts"):
+        monkeypatch.setattr(f"reelkin.search.{module}.TEXTS_PER_BATCH", 20)
     vectors = vectors_of("SELECT doc_id, text FROM documents", small_data)
-    assert recall(all_titles.approx_text_neighbours(tiled, small_data), vectors) >= 0.8
+    assert recall(all_titles.approx_text_neighbours(spark, small_data), vectors) >= 0.8
+
+
+def test_text_neighbours_do_not_depend_on_memory_settings(spark, tiled, small_data):
+    assert_same_rows(*[all_titles.approx_text_neighbours(session, small_data) for session in (spark, tiled)])
 
 
 def test_text_neighbours_are_found_when_a_third_of_the_texts_are_near_copies(spark, tmp_path):

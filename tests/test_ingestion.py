@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import csv
-from pathlib import Path
+import io
 
 import pytest
 
@@ -124,13 +124,32 @@ def test_any_file_can_be_profiled(spark, tmp_path):
     assert_same_rows(report.select("column_name", "data_type", "missing_count", "median"), expected)
 
 
-def test_another_tool_reads_the_export_without_loss(spark, odd_data, tmp_path):
-    ingestion.export_recommendations_csv(spark, odd_data, str(tmp_path))
-    exported = []
-    [folder] = Table(spark, f"{tmp_path}/recommendations_csv").folders()
-    for path in Path(folder).glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            header, *records = csv.reader(file, strict=True)
-        assert header == ["query_title", "rank", "title", "genres"]
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_another_tool_finds_one_export_and_reads_it_without_loss(spark, request, data, tmp_path):
+    data_dir, exported = request.getfixturevalue(data), []
+    for k in (1, 19):
+        ingestion.export_recommendations_csv(spark, data_dir, str(tmp_path), k)
+    paths = list((tmp_path / "recommendations_csv").rglob("*.csv"))
+    for text in (path.read_bytes().decode() for path in paths):
+        header, *records = csv.reader(io.StringIO(text, newline=""), strict=True)
+        rewritten = io.StringIO(newline="")
+        csv.writer(rewritten, quoting=csv.QUOTE_ALL, lineterminator="\r\n").writerows([header, *records])
+        assert header == ["query_title", "rank", "title", "genres"] and text == rewritten.getvalue()
         exported += [(query, int(rank), title, genres) for query, rank, title, genres in records]
-    assert_same_rows(exported, run_sql(ingestion_sql.EXPORT_RECOMMENDATIONS_CSV, odd_data))
+    assert paths
+    assert_same_rows(exported, run_sql(ingestion_sql.EXPORT_RECOMMENDATIONS_CSV, data_dir))
+
+
+def test_files_without_a_schema_are_typed_by_the_share_of_numbers(spark, tmp_path):
+    body = '1,.5,x\n2,5.,1e999\n\n"+3",NA\nfour,1e1,7\n1,2,3,4\n"open'
+    folder = deliver(tmp_path / "in", {"a.csv": '"broken\n6', "b.csv": f"\N{BYTE ORDER MARK}n,net.pay,N\n{body}"})
+    strict = ingestion.load_csv(spark, folder, str(tmp_path), numeric_share=1.0)
+    assert_same_rows(strict.select("data_type", "misfit_count"), [("string", 0), ("double", 0), ("string", 0)])
+
+    report = ingestion.load_csv(spark, folder, str(tmp_path), numeric_share=0.8).drop("mean", "std", "q3")
+    expected = [(1, "n", "bigint", 4, 1, 1, 1.0, 1.75, 2.5, 6.0), (2, "net.pay", "double", 3, 2, 0, 0.5, 2.75, 5.0, 10.0)]
+    assert_same_rows(report, [*expected, (3, "N", "string", 3, 2, 0, None, None, None, None)])
+    stored = {name: Table(spark, f"{tmp_path}/{name}").read() for name in ("typed_rows", "misfit_values", "rejected_lines")}
+    assert stored["typed_rows"].columns[2:] == ["n", "net.pay", "N_3"] and stored["typed_rows"].count() == 5
+    assert_same_rows(stored["misfit_values"], [(2, 6, 1, "four", "not_a_number")])
+    assert_same_rows(stored["rejected_lines"].select("line_no", "reason"), [(7, "too_many_fields"), (8, "malformed_record")])

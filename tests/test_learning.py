@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -56,6 +57,26 @@ def test_held_out_ratings_do_not_influence_predictions(spark, odd_data, tmp_path
     assert_same_rows(*[result.drop("rating") for result in results])
 
 
+def test_tastes_are_learned_for_rare_terms_too(spark, tmp_path):
+    rng, frequent = random.Random(1), [f"g{n}" for n in range(70)]
+    movies = [(n, f"Film {n}", "|".join([*rng.sample(frequent, 20), f"rare{n % 4}"]), n) for n in range(400)]
+    stars = [1.0, 2.0, 4.0, 5.0]
+    ratings = [(user, n, stars[(user + n) % 4], rng.randrange(999)) for user in range(20) for n in rng.sample(range(400), 250)]
+    data_dir = samples.write_tables(tmp_path / "data", {"movies": movies, "ratings": ratings})
+    learning.learn_user_tastes(spark, data_dir, str(tmp_path))
+    errors = Table(spark, f"{tmp_path}/taste_error").read().first()
+    assert errors.ratings == 1_000 and errors.model_rmse < 0.5 * errors.baseline_rmse
+    assert {len(row.tastes) for row in Table(spark, f"{tmp_path}/tastes").read().collect()} == {74}
+
+
+def test_every_level_of_a_survey_gets_a_weight(spark, tmp_path):
+    viewers = [(n, 30, 100, f"school {n // 5}", "Single", ["No", "Yes"][n // 5 % 2]) for n in range(25_000)]
+    samples.write_table(tmp_path, "viewer_survey", viewers)
+    learning.predict_purchase(spark, str(tmp_path), str(tmp_path))
+    assert Table(spark, f"{tmp_path}/purchase_weights").read().count() == 5_000 + 4
+    assert Table(spark, f"{tmp_path}/purchase_quality").read().first().accuracy > 0.98
+
+
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 def test_shelves_are_tight_and_settled(spark, request, data):
     data_dir = request.getfixturevalue(data)

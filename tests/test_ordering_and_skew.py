@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators import ordering
-from reelkin.operators.skew import Lookup, fits_broadcast
+from reelkin.operators.skew import Lookup, fits_broadcast, salted_join
 from reelkin.session import configured
 from reelkin.settings import BROADCAST_BYTES
+from reelkin.sources.scratch import is_stored, materialize
 from tests.comparing import assert_same_rows, frame, plan_of
 
 _RNG = random.Random(3)
@@ -87,3 +88,10 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
     with configured(spark, {BROADCAST_BYTES.key: 10_000}):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(1).select(F.array(F.struct(F.repeat(F.lit("x"), 20_000))).alias("wide")))
+
+
+def test_stored_facts_are_not_checkpointed_again_for_a_salted_join(salted, monkeypatch):
+    facts = materialize(frame(salted, SKEWED, "key bigint, value bigint")).where("value > 0")
+    assert is_stored(facts) and not is_stored(facts.distinct())
+    monkeypatch.setattr(type(facts), "checkpoint", lambda _: pytest.fail("checkpointed again"))
+    assert salted_join(facts, salted.range(30).toDF("key"), ["key"]).count() == facts.count()

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import Recommender, clean, read_table
-from reelkin.operators import evaluation, similarity
+from reelkin.operators import evaluation, personal, similarity
+from reelkin.search import neighbours
+from reelkin.search.pairs import score_tally
+from reelkin.search.tiles import Tiling
 from reelkin.sources.tables import SCHEMAS
 from tests import brute_force, samples
 from tests.comparing import assert_same_rows, frame, plan_of
@@ -130,3 +133,36 @@ def test_a_large_family_of_near_copies_is_found_without_its_pairs(spark):
     catalog = spark.range(20_000).select("id", F.col("id").cast("string"), keywords, "id")
     families = similarity.families(Recommender(catalog.toDF("movie_id", "title", "genres", "row_no")), 0.8)
     assert_same_rows(families.drop("movie_id").distinct(), [(0, 20_000)])
+
+
+def test_a_user_with_thousands_of_ratings_does_not_enlarge_the_members_of_the_others(spark, monkeypatch):
+    recommender = Recommender(catalog_of(spark, ["War", "Drama", "War|Drama", "Comedy"] * 1_500))
+    ordinary = [(1, 0, 4.0, 1), (2, 1, 4.0, 1), (2, 5, 4.0, 1)]
+    heavy = [(3, movie, 4.0, 1) for movie in range(3_000)]
+    member_tiers, sizes = neighbours.member_tiers, []
+
+    def measured(*arguments):
+        tiers = member_tiers(*arguments)
+        sizes.append([members.rows.count() for _, members, _ in tiers])
+        return tiers
+
+    monkeypatch.setattr(neighbours, "member_tiers", measured)
+    tables = [frame(spark, ratings, SCHEMAS["ratings"]) for ratings in (ordinary, ordinary + heavy)]
+    before, after = (personal.recommend_by_profile(recommender, personal.rated_movies(recommender, t)) for t in tables)
+    assert sizes == [[20 + 21], [20 + 21, 3_019]]
+    assert_same_rows(after.where("user_id < 3"), before)
+    assert_same_rows(after.where("user_id = 3").select("movie_id"), [(3_002 + 4 * n,) for n in range(19)])
+
+
+def test_only_the_tiles_that_can_reach_a_score_are_listed(spark):
+    groups = Recommender(catalog_of(spark, ["war" + "|drama" * copies for copies in range(40)])).groups
+    query = groups.where("group_id = 0").selectExpr("group_id AS query_id", "vector", "norm2")
+    tiling = Tiling(groups, 2)
+    assert [tiling.within_reach(query.withColumn("needed", F.lit(score))).count() for score in (0.0, 0.5)] == [21, 2]
+
+
+def test_the_histogram_is_summed_up_inside_the_tasks(spark):
+    rng, genres = random.Random(1), [f"g{n}" for n in range(12)]
+    groups = Recommender(catalog_of(spark, ["|".join(["all", *rng.sample(genres, 5)]) for _ in range(600)])).groups
+    tallies = score_tally(groups).collect()
+    assert sum(row.pairs for row in tallies) == 600**2 and len(tallies) < 100

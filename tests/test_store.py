@@ -68,6 +68,17 @@ def test_compaction_keeps_the_content_and_what_a_replay_needs(table, rows, monke
     assert_same_rows(table.read(), [("4", 0), ("new", 1), ("new", 2), ("new", 3)])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(table, rows, monkeypatch):
+    monkeypatch.setattr(store, "_MERGES_BEFORE_COMPACTION", 2)
+    table.replace(table.spark.range(20_000).select(F.col("id").cast("string").alias("name"), "id"))
+    [base] = table.folders()
+    for number, change in enumerate([("a", 1), (None, 2), ("b", 1)]):
+        table.merge(rows(change).withColumn(store.REMOVED, F.isnull("name")), ["id"], f"batch-{number}")
+    assert len(table.folders()) == 2 and base in table.folders() and base not in table.superseded()
+    assert_same_rows(table.read().where("id < 4"), [("0", 0), ("b", 1), ("3", 3)])
+    assert_same_rows(table.read_before("batch-2").where("id < 4"), [("0", 0), ("a", 1), ("3", 3)])
+
+
 def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(table):
     with pytest.raises(FileNotFoundError):
         table.read()

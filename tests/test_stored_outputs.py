@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelkin import Table
@@ -53,7 +54,8 @@ def test_the_profile_comes_with_a_preview_and_statistics(spark, data_dir, tmp_pa
 def test_a_second_run_replaces_the_lists(spark, data_dir, tmp_path, stored):
     for k in (5, 2):
         all_titles.recommend_all(spark, data_dir, str(tmp_path), k)
-    assert stored("recommendations").count() == 8 * 2
+    folder = str(tmp_path / "recommendations")
+    assert stored("recommendations").count() == spark.read.parquet(folder).count() == len(pq.read_table(folder)) == 8 * 2
 
 
 def test_each_piece_can_be_read_alone(spark, data_dir, tmp_path):
@@ -62,7 +64,14 @@ def test_each_piece_can_be_read_alone(spark, data_dir, tmp_path):
     assert_same_rows(piece, [(row_no, title, genres) for _, title, genres, row_no in samples.SMALL_CATALOG[3:6]])
 
 
-def test_a_wide_vocabulary_is_not_laid_out_densely(spark, data_dir):
+def test_dense_vectors_have_no_limit_on_their_width(spark, tmp_path):
+    genres = "|".join(f"t{number:05d}" for number in range(12_000))
+    samples.write_table(tmp_path, "movies", [(1, "All", genres, 1), (2, "One", "t00007 T00007", 2), (3, "No", "?", 3)])
+    expected = [(1, "All", [1] * 12_000), (2, "One", [0] * 7 + [2] + [0] * 11_992), (3, "No", [0] * 12_000)]
+    assert_same_rows(features.dense_vectors(spark, str(tmp_path)), expected)
+
+
+def test_a_wide_vocabulary_is_not_laid_out_as_columns(spark, data_dir):
     with configured(spark, {MAX_COLUMNS.key: 10}), pytest.raises(ValueError, match="over 10 terms"):
         features.term_matrix_wide(spark, data_dir)
 
@@ -88,6 +97,15 @@ def test_late_and_repeated_changes_are_merged_in_their_place(spark, late_feed, t
     assert_same_rows(kinds, [("DELETE",), (None,)])
 
 
+def test_a_repeated_refresh_gives_the_same_report_and_writes_nothing(spark, odd_data, tmp_path):
+    versions = []
+    for _ in range(2):
+        report = maintenance.refresh_recommendations(spark, odd_data, str(tmp_path))
+        assert_matches_sql(report, maintenance_sql.REFRESH_RECOMMENDATIONS, odd_data)
+        versions.append(sorted(tmp_path.glob("*/*")))
+    assert versions[0] == versions[1]
+
+
 def test_refreshed_lists_equal_a_rebuild_even_after_a_stop(spark, late_feed, tmp_path, stored, monkeypatch):
     folder, deliver_the_rest = late_feed
     maintenance.refresh_recommendations(spark, folder, str(tmp_path))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
+from hashlib import sha256
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelkin import Table
+from reelkin.session import configured
 from reelkin.sources import store
 from reelkin.streaming import catalog, catalog_sql, live, live_sql, profiles, profiles_sql, requests, requests_sql
+from reelkin.streaming.runner import run_stream
 from tests import samples
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -53,6 +57,48 @@ def test_a_stopped_stream_resumes_without_lost_or_doubled_rows(spark, tmp_path,
     assert_matches_sql(run(), statement, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed", "largest"),
+    [
+        (profiles.stream_user_profiles, "ratings", "profiled_ratings"),
+        (catalog.stream_genre_counts, "movie_changes", "counted_catalog"),
+        (requests.stream_daily_title_demand, "title_requests", "daily_demand"),
+        (live.stream_recommend_live_catalog, "movie_changes", "live_state"),
+    ],
+)
+def test_a_batch_of_one_row_reads_only_a_small_part_of_the_stored_table(spark, tmp_path, monkeypatch, job, streamed, largest):
+    titles, days = [sha256(bytes(str(n), "ascii")).hexdigest() for n in range(200_000)], timedelta(days=1)
+    arriving = {
+        "ratings": lambda n: (int(titles[n][:15], 16), 1, 4.0, int(titles[n][-15:], 16)),
+        "title_requests": lambda n: (n, None, titles[n], samples.START + n % 30 * days),
+        "movie_changes": lambda n: (n, 7, "upsert", "Renamed", "Drama", samples.START),
+    }[streamed]
+    edits_catalog = streamed == "movie_changes"
+    movies = [(n, title, f"g{n % 100}", n) for n, title in enumerate(titles if edits_catalog else titles[:2])]
+    history = list(map(arriving, range(1 if edits_catalog else len(titles) - 1)))
+    data_dir, bytes_read = samples.write_tables(tmp_path / "data", {"movies": movies, streamed: history}), []
+
+    def read_so_far() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    def metered_stream(stream, apply_batch, *arguments):
+        def metered_batch(batch, label):
+            before = read_so_far()
+            apply_batch(batch, label)
+            bytes_read.append(read_so_far() - before)
+
+        run_stream(stream, metered_batch, *arguments)
+
+    monkeypatch.setattr(f"{job.__module__}.run_stream", metered_stream)
+    # Vectored reads would bypass the file system's counter.
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.shuffle.partitions": 2}):
+        job(spark, data_dir, f"{tmp_path}/out")
+        samples.write_table(data_dir, streamed, [arriving(len(titles) - 1)])
+        job(spark, data_dir, f"{tmp_path}/out")
+    stored = sum(path.stat().st_size for path in (tmp_path / "out" / largest).rglob("*.parquet"))
+    assert len(bytes_read) == 2 and 0 < bytes_read[1] < stored / 4
+
+
 def test_a_stream_resumes_from_a_copy_without_the_superseded_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "_MERGES_BEFORE_COMPACTION", 1)
     tables = samples.odd_tables()
