@@ -13,51 +13,64 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import binary_array, shared, slice_bounds, sliced_udf
+from reelkin.llm.arrays import shared, slice_bounds, sliced_udf
 from reelkin.llm.rows import later_copies, row_key
 from reelkin.llm.shingles import COUNTERS, Shingling, counters_of
 from reelkin.operators.graphs import connected_components
 from reelkin.operators.ordering import first_per_key
 from reelkin.operators.skew import Lookup, salted_join, split_hot
-from reelkin.sources.scratch import materialize, materialize_as_table
+from reelkin.sources.scratch import materialize, materialize_as_table, materialize_with
 
 _COUNTER_BLOCKS = 64
+_PROFILE = "size bigint, digest binary, bitmap array<bigint>, prefix_0 array<bigint>"
 _COUNTS = "block bigint, counts binary"
 # Leaders are worth a round of their own while the open groups hold more pairs per member than this.
 _PAIRS_PER_MEMBER = 8
 
 
+def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Blocks of counters as rows. Laid out by byte position, small counts compress to about two bits."""
+    planes = [np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 8).T) for counts in blocks.values()]
+    packed = [pa.compress(plane, "zstd", asbytes=True) for plane in planes]
+    return pa.record_batch({"block": pa.array(blocks, pa.int64()), "counts": pa.array(packed, pa.binary())})
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * COUNTERS // _COUNTER_BLOCKS, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _count_shingles(texts: DataFrame, shingling: Shingling) -> np.ndarray:
     """The number of texts with a shingle of each counter. Every task counts alone, and Spark adds up the blocks."""
 
     def count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in slice_bounds(batch["text"]):
-                np.add.at(counts, counters_of(shingling.hashed_sets(batch["text"][part])[0]), np.uint32(1))
-        if counts.any():
-            blocks = binary_array(counts, np.linspace(0, counts.nbytes, _COUNTER_BLOCKS + 1))
-            yield pa.record_batch({"block": np.arange(_COUNTER_BLOCKS), "counts": blocks})
+                np.add.at(counts, counters_of(shingling.hashed_sets(batch["text"][part])[0]), 1)
+        yield _packed({block: own for block, own in enumerate(np.split(counts, _COUNTER_BLOCKS)) if own.any()})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                sums[block] = sums.get(block, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
-        yield from (pa.record_batch({"block": [block], "counts": [total.tobytes()]}) for block, total in sums.items())
+            for block, packed in zip(*batch.to_pydict().values()):
+                sums[block] = sums.get(block, 0) + _unpacked(packed)
+        yield _packed(sums)
 
     blocks = texts.select("text").mapInArrow(count_task, _COUNTS).repartition("block").mapInArrow(add_up, _COUNTS)
     counts = np.zeros((_COUNTER_BLOCKS, COUNTERS // _COUNTER_BLOCKS), np.int64)
-    for block, total in blocks.collect():
-        counts[block] = np.frombuffer(total, np.int64)
+    for block, packed in blocks.collect():
+        counts[block] = _unpacked(packed)
     return counts.ravel()
 
 
@@ -73,7 +86,7 @@ def _groups(profiles: DataFrame) -> DataFrame:
 
     Tokens with the same holders make one group. Hot tokens are known to be shared, and skip the window.
     """
-    postings = profiles.select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "token"))
+    postings = profiles.select("node", "size", F.posexplode("prefix_0").alias("place", "token"))
     ordinary, hot = split_hot(postings, ["token"])
     holders = Window.partitionBy("token")
     grouped = ordinary.withColumn("group", F.bit_xor(F.xxhash64("node")).over(holders))
@@ -118,51 +131,69 @@ def _bitmap_distance(left: Column, right: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add)
 
 
-def _passing(pairs: DataFrame, details: DataFrame, fields: list[str], test: Callable[[Column, Column], Column]) -> DataFrame:
+def _passing(pairs: DataFrame, details: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
     """The pairs whose details pass a test. Adaptive execution splits the partition of a node with many partners."""
+    details = details.select("node", F.struct(*details.drop("node").columns))
     for end in ("other", "node"):
-        pairs = pairs.join(details.select(F.col("node").alias(end), F.struct(*fields).alias(f"of_{end}")), end)
+        pairs = pairs.join(details.toDF(end, f"of_{end}"), end)
     return pairs.where(test(F.col("of_node"), F.col("of_other"))).select("node", "other")
 
 
-def _links(pairs: DataFrame, details: DataFrame, shingling: Shingling) -> DataFrame:
-    """The candidates that are similar. Each test fetches more about fewer pairs."""
-    prefixes, percent = [name for name in details.columns if name.startswith("prefix_")], shingling.percent
+@dataclass(frozen=True)
+class _Verifier:
+    """Narrows candidates down to links. Each test fetches more about fewer pairs, and only the last one texts."""
 
-    def are_close(left: Column, right: Column) -> Column:
-        distance = _bitmap_distance(left.bitmap, right.bitmap).cast("bigint")
+    profiles: DataFrame
+    texts: DataFrame
+    shingling: Shingling
+    further_prefixes: list[str]
+
+    def _profiles_in(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        return Lookup(nodes, "node").join(self.profiles.select("node", *columns), "left_semi")
+
+    def _are_close(self, left: Column, right: Column) -> Column:
+        distance, percent = _bitmap_distance(left.bitmap, right.bitmap).cast("bigint"), self.shingling.percent
         return (100 + percent) * distance <= (100 - percent) * (left["size"] + right["size"])
 
-    def overlap_in_all_orders(left: Column, right: Column) -> Column:
-        return reduce(Column.__and__, [F.arrays_overlap(left[name], right[name]) for name in prefixes])
+    def _overlap_in_all_orders(self, left: Column, right: Column) -> Column:
+        return reduce(and_, [F.arrays_overlap(left[name], right[name]) for name in self.further_prefixes])
 
-    def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([shingling.are_similar(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.bool_())
+    def links(self, pairs: DataFrame) -> DataFrame:
+        pairs = materialize(_passing(pairs, self.profiles.select("node", "size", "bitmap"), self._are_close))
+        pairs = _passing(pairs, self._profiles_in(pairs, *self.further_prefixes), self._overlap_in_all_orders)
+        pairs, remaining = materialize_with(pairs, F.count("*"))
+        if not remaining:
+            return pairs
+        texts = Lookup(self._profiles_in(pairs, "row_key"), "row_key").join(self.texts)
+        texts, test = texts.select("node", "text").dropDuplicates(["node"]), self.shingling.are_similar
 
-    verify = F.arrow_udf(are_similar, "boolean")
-    pairs = _passing(pairs, details, ["size", "bitmap"], are_close)
-    pairs = _passing(pairs, details, prefixes, overlap_in_all_orders)
-    return _passing(pairs, details, ["text"], lambda left, right: verify(left.text, right.text))
+        def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+            return pa.array([test(ours.as_py(), theirs.as_py()) for ours, theirs in zip(left, right)], pa.bool_())
 
+        verify = F.arrow_udf(are_similar, "boolean")
+        return _passing(pairs, materialize_as_table(texts), lambda left, right: verify(left.text, right.text))
 
-def _connect(members: DataFrame, details: DataFrame, shingling: Shingling) -> DataFrame:
+
+def _connect(members: DataFrame, verifier: _Verifier) -> DataFrame:
     """``(node, root)`` links that connect whatever the similar pairs within groups connect."""
     roots = members.select("node", F.col("node").alias("root")).limit(0)
+    percent = verifier.shingling.percent
     members, pairs_before = members.withColumn("root", F.col("node")), math.inf
     for attempt in count():
-        groups = materialize(_open_groups(members))
-        size, pairs = groups.agg(F.sum("members"), F.sum(F.col("members").cast("double") * F.col("outsiders"))).first()
+        open_pairs = F.sum(F.col("members").cast("double") * F.col("outsiders"))
+        groups, size, pairs = materialize_with(_open_groups(members), F.sum("members"), open_pairs)
         if size is None:
             return roots
         members = materialize(Lookup(groups.select("group", "main"), "group").join(members))
         if pairs <= _PAIRS_PER_MEMBER * size or pairs > pairs_before / 2:
             outsiders = members.where(F.col("root") != F.col("main"))
-            return roots.union(_links(_candidates(members, outsiders, shingling.percent), details, shingling))
+            return roots.union(verifier.links(_candidates(members, outsiders, percent)))
 
         # A text with few rarer tokens of its own is likely the original. Later leaders are drawn by lot.
         merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("size") - F.col("rest")
         leaders = first_per_key(members.withColumn("merit", merit), ["group"], ["merit", "node"])
-        links = _links(_candidates(members, leaders, shingling.percent), details, shingling)
+        links = verifier.links(_candidates(members, leaders, percent))
         roots, pairs_before = connected_components(roots.union(links)), pairs
         members = members.drop("root", "main").join(roots, "node", "left")
         members = materialize(members.withColumn("root", F.coalesce("root", "node")))
@@ -182,25 +213,21 @@ def near_duplicates(documents: DataFrame, shingling: Shingling = Shingling(), or
         raise ValueError("At least two global orders are needed.")
     texts = documents.select(row_key(), F.col("text").cast("binary"))
     tiers = shared(documents.sparkSession, _tiers(_count_shingles(texts, shingling)))
-    profile = sliced_udf(lambda batch: shingling.profiles(batch, tiers()), "n_shingles bigint, digest binary, prefix array<bigint>")
+    further = [f"prefix_{order}" for order in range(1, orders)]
+    fields = ", ".join([_PROFILE, *(f"{name} array<int>" for name in further)])
+    profile = sliced_udf(lambda batch: shingling.profiles(batch, tiers(), orders), fields)
     profiles = texts.select("row_key", profile("text").alias("profile"))
     profiles = materialize_as_table(profiles.select(F.monotonically_increasing_id().alias("node"), "row_key", "profile.*"))
 
-    with_words = profiles.where(F.col("n_shingles") > 0)
+    with_words = profiles.where(F.col("size") > 0)
     copies = later_copies(with_words.select("node", "digest"), "digest", ["node"])
     copies = materialize(copies.select("node", F.col("first.node").alias("root")))
-    originals = Lookup(copies, "node").join(with_words.select("node", "n_shingles", "prefix"), "left_anti")
+    originals = Lookup(copies, "node").join(with_words.select("node", "size", "prefix_0"), "left_anti")
     members = materialize_as_table(_groups(originals))
 
-    involved = materialize(profiles.select("node", "row_key").join(members.select("node", "size").distinct(), "node"))
-    fields = ", ".join(["bitmap array<bigint>", *(f"prefix_{order} array<int>" for order in range(1, orders))])
-    sign = sliced_udf(lambda batch: shingling.signatures(batch, tiers(), orders), fields)
-    details = Lookup(involved, "row_key").join(texts).drop("row_key").dropDuplicates(["node"])
-    details = materialize_as_table(details.withColumn("signature", sign("text")).select("node", "size", "text", "signature.*"))
-
-    roots = connected_components(copies.union(_connect(members, details, shingling)))
-    rows = profiles.join(roots, "node", "left")
+    roots = connected_components(copies.union(_connect(members, _Verifier(profiles, texts, shingling, further))))
+    rows = profiles.withColumnRenamed("size", "n_shingles").join(roots, "node", "left")
     rows = materialize(rows.select("row_key.doc_id", "row_key", "n_shingles", F.coalesce("root", "node").alias("component")))
     components = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
-    named = Lookup(materialize(components.where(F.col("rows") > 1).drop("rows")), "component").join(rows, "left")
+    named = Lookup(components.where(F.col("rows") > 1).drop("rows"), "component").join(rows, "left")
     return named.select(*rows.columns, F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -26,6 +26,14 @@ def _sorted_within(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return values
 
 
+def _bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Every token of a set flips one bit. The width is a power of two that gives each token two bits or more."""
+    widths = 1 << np.ceil(np.log2(np.diff(offsets) // _SHINGLES_PER_BITMAP_WORD + 1)).astype(np.int64)
+    starts, owners = offsets_of(widths), owners_of(offsets)
+    flipped = 64 * starts[owners] + (hashes.view(np.int64) & 64 * widths[owners] - 1)
+    return list_array(np.packbits(np.bincount(flipped, minlength=64 * starts[-1]) & 1).view(np.int64), starts)
+
+
 @dataclass(frozen=True)
 class Shingling:
     """Texts as sets of ``size`` consecutive words, which are similar from a Jaccard index of ``percent`` on."""
@@ -62,23 +70,14 @@ class Shingling:
         # The first order is joined across the corpus. The others only compare two texts, for which 32 bits do.
         return list_array(first.astype(np.int32 if order else np.int64), offsets_of(lengths))
 
-    def profiles(self, texts: pa.Array, tiers: np.ndarray) -> pa.Array:
-        """Per text its ``n_shingles``, a 128-bit ``digest`` of its set, and its ``prefix`` in the first order."""
+    def profiles(self, texts: pa.Array, tiers: np.ndarray, orders: int) -> pa.Array:
+        """Per text the ``size`` of its set, a 128-bit ``digest`` and a ``bitmap`` of it, and its prefix in each order."""
         hashes, offsets = self.hashed_sets(texts)
         sums = [np.diff(np.cumsum(np.append(np.uint64(0), terms))[offsets]) for terms in (hashes, mix(~hashes))]
         digests = binary_array(np.stack(sums, axis=1).tobytes(), 16 * np.arange(len(offsets)))
-        fields = [np.diff(offsets), digests, self._prefixes(hashes, offsets, tiers, 0)]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "prefix"])
-
-    def signatures(self, texts: pa.Array, tiers: np.ndarray, orders: int) -> pa.Array:
-        """Per text a ``bitmap`` in which every shingle flips one bit, and its prefix in each further order."""
-        hashes, offsets = self.hashed_sets(texts)
-        widths = 1 << np.ceil(np.log2(np.diff(offsets) // _SHINGLES_PER_BITMAP_WORD + 1)).astype(np.int64)
-        starts, owners = offsets_of(widths), owners_of(offsets)
-        flipped = 64 * starts[owners] + (hashes.view(np.int64) & 64 * widths[owners] - 1)
-        bitmaps = np.packbits(np.bincount(flipped, minlength=64 * starts[-1]) & 1).view(np.int64)
-        fields = {f"prefix_{order}": self._prefixes(hashes, offsets, tiers, order) for order in range(1, orders)}
-        return pa.StructArray.from_arrays([list_array(bitmaps, starts), *fields.values()], ["bitmap", *fields])
+        fields = {"size": np.diff(offsets), "digest": digests, "bitmap": _bitmaps(hashes, offsets)}
+        fields |= {f"prefix_{order}": self._prefixes(hashes, offsets, tiers, order) for order in range(orders)}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
