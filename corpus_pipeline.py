@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm import bpe, secrets
+from reelkin.llm import bpe, secret_scan
 from reelkin.llm.decontamination import find_contamination
 from reelkin.llm.inputs import read, training_examples
 from reelkin.llm.jaccard import near_duplicates
@@ -45,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and correct ``n_chars`` where a text changes. No row is dropped."""
-    model = secrets.RandomnessModel.train(secrets.labelled_samples(docs))
-    redacted = secrets.redact_secrets(docs.select("text", F.struct("*").alias("row")), model)
+    model = secret_scan.RandomnessModel.train(secret_scan.labelled_samples(docs))
+    redacted = secret_scan.redact_secrets(docs.select("text", F.struct("*").alias("row")), model)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

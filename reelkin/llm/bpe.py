@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, shared, sliced_udf
-from reelkin.llm.pieces import Splitter
+from reelkin.llm.pieces import Splitter, compile_splitter
 from reelkin.llm.vocabulary import Vocabulary
 
 # A slice's equal pieces are merged once, so larger slices save work.
@@ -24,9 +24,9 @@ _GONE = -1
 
 
 class _Encoder:
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, splitter: Splitter):
         ids = vocabulary.ids
-        self._splitter = Splitter(vocabulary.specials)
+        self._splitter = splitter
         self._specials = vocabulary.specials
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(vocabulary.merges)}
@@ -84,7 +84,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, name: str = "ids") -> D
     Null and empty texts give an empty list. The string of a special token gives that token, and bytes
     that are not UTF-8 read as U+FFFD. Other columns pass through; one called ``name`` is replaced.
     """
-    encoder = shared(documents.sparkSession, _Encoder(vocabulary))
+    encoder = shared(documents.sparkSession, _Encoder(vocabulary, compile_splitter(vocabulary.specials)))
     to_ids = sliced_udf(lambda texts: encoder().encode(texts), "array<int>", _SLICE_BYTES)
     return documents.withColumn(name, to_ids(F.make_valid_utf8("text")))
 

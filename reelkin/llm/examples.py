@@ -7,9 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An id that more rows than this share identifies no document, so nothing is learned from it.
+_MAX_ROWS_PER_ID = 16
+
 
 class Examples(NamedTuple):
-    """``rows`` holds ``(doc_id, text, label)`` for at most ``count`` documents; a label is 0 or 1."""
+    """``rows`` holds ``(doc_id, text, label)`` for ``count`` rows of documents; a label is 0 or 1."""
 
     rows: DataFrame
     count: int
@@ -20,15 +23,23 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
+def drawn(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the lowest hashes of their key. Only about as many reach the final sort."""
+    lot = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    return rows.where(lot * rows.count() < 1.1 * size + 100).orderBy(lot, key).limit(size)
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> Examples:
-    """The whole texts of at most ``max_examples`` labelled documents, drawn by a hash of ``doc_id``.
+    """The whole texts of at most ``max_examples`` labelled rows, drawn by a hash of ``doc_id``.
 
     The bound lets the ids be broadcast, so that no text is shuffled to meet its label. Labels without
     an id, or other than 0 and 1, are ignored. Of conflicting labels, 1 counts.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
-    chosen = F.broadcast(documents.sparkSession.createDataFrame(drawn, known.schema))
-    return Examples(documents.select("doc_id", "text").join(chosen, "doc_id"), drawn.num_rows)
+    known = drawn(known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)), "doc_id", max_examples)
+    known = F.broadcast(known.groupBy("doc_id").agg(F.max("label").alias("label")))
+    present = documents.select("doc_id").join(known, "doc_id").groupBy("doc_id", "label").count()
+    ids = present.where(F.col("count") <= _MAX_ROWS_PER_ID).toArrow().sort_by("doc_id")
+    ids = ids.filter(ids["count"].to_numpy().cumsum() <= max_examples)
+    chosen = F.broadcast(documents.sparkSession.createDataFrame(ids.drop_columns("count"), known.schema))
+    return Examples(documents.select("doc_id", "text").join(chosen, "doc_id"), int(ids["count"].to_numpy().sum()))

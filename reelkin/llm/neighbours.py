@@ -9,6 +9,7 @@ is the lowest that reaches the wanted recall on a sample of the queries.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import list_array, offsets_of, ranges, run_starts, sliced_udf
 from reelkin.llm.cross_polytope import CrossPolytope
+from reelkin.llm.examples import drawn
 from reelkin.operators.ordering import first_per_key, top_per_group
 from reelkin.operators.skew import Lookup
 from reelkin.settings import BLOCK_CELLS
@@ -26,6 +28,7 @@ from reelkin.sources.scratch import materialize, materialize_as_table, materiali
 
 _ROWS_PER_BUCKET = 32
 _BUCKET_BITS_PER_CELL = 8
+_MAX_PROBES = 256
 # Negated scores make the ascending order of these structs the order of a list.
 _NEAREST = "query_id bigint, nearest array<struct<negated:double,vec_id:bigint>>"
 
@@ -40,7 +43,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    is_given = np.arange(dimension) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
@@ -54,8 +58,8 @@ def _in_cells(vectors: DataFrame, hashing: CrossPolytope, probes: int) -> DataFr
         cells = np.append(run_starts(np.arange(len(buckets)) // per_vector, buckets >> shift), len(buckets))
         return list_array(list_array(buckets, cells), np.flatnonzero(cells % per_vector == 0))
 
-    size = hashing.dimension * max(4096 // probes, 1)
-    hashed = materialize_as_table(vectors.withColumn("visits", sliced_udf(visits, "array<array<bigint>>", size)("embedding")))
+    visits_of = sliced_udf(visits, "array<array<bigint>>", hashing.dimension * (16 * _MAX_PROBES // probes))
+    hashed = materialize_as_table(vectors.withColumn("visits", visits_of("embedding")))
     visiting = hashed.select("vec_id", "embedding", F.explode("visits").alias("buckets"))
     return visiting.withColumn("cell", F.shiftright(F.col("buckets")[0], shift))
 
@@ -117,7 +121,8 @@ def _search_buckets(vectors: DataFrame, queries: DataFrame, k: int, hashing: Cro
 def _search_all(vectors: DataFrame, queries: DataFrame, k: int, dimension: int) -> DataFrame:
     """``(query_id, nearest)`` by brute force: everything is in one bucket."""
     sides, per_block = {"query": queries, "index": vectors}, _rows_per_block(vectors, dimension)
-    layout = {f"{side}_parts": F.lit(math.ceil(rows.count() / per_block)).cast("bigint") for side, rows in sides.items()}
+    parts = {side: math.ceil(rows.count() / per_block) for side, rows in sides.items()}
+    layout = {f"{side}_parts": F.lit(count).cast("bigint") for side, count in parts.items()}
     layout |= {"cell": F.lit(0), "buckets": F.array(F.lit(0))}
     return _compare({side: rows.withColumns(layout) for side, rows in sides.items()}, k, dimension)
 
@@ -142,21 +147,26 @@ def _compare(sides: dict[str, DataFrame], k: int, dimension: int) -> DataFrame:
     return merged.select("query_id", F.slice(distinct, 1, k).alias("nearest"))
 
 
-def _probes_needed(vectors: DataFrame, sample: DataFrame, k: int, hashing: CrossPolytope, recall: float) -> int:
-    """The fewest probes per table with which a bounded sample of queries finds that share of its true neighbours."""
+def _tuned(
+    hashing: CrossPolytope, vectors: DataFrame, sample: DataFrame, k: int, recall: float
+) -> tuple[CrossPolytope, int]:
+    """The hashing and the fewest probes with which a bounded sample of queries finds that share of its neighbours.
+
+    Where too many probes would be needed, the buckets are made coarser.
+    """
     exact = _search_all(vectors, sample, k, hashing.dimension)
     wanted = exact.select("query_id", F.explode("nearest.vec_id").alias("vec_id"))
     neighbours, asked = vectors.join(F.broadcast(wanted), "vec_id").toArrow(), sample.toArrow().sort_by("vec_id")
     if not neighbours.num_rows:
-        return 1
-    homes = hashing.buckets(_matrix(neighbours["embedding"], hashing.dimension))
+        return hashing, 1
     query = np.searchsorted(asked["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
-    for probes in (4**power for power in range(2, 32)):
-        is_home = hashing.buckets(_matrix(asked["embedding"], hashing.dimension), probes)[query] == homes
-        reached = np.logical_or.accumulate(is_home.any(axis=1), axis=1).mean(axis=0)
+    neighbours, asked = (_matrix(table["embedding"], hashing.dimension) for table in (neighbours, asked))
+    while True:
+        is_found = hashing.buckets(asked, _MAX_PROBES)[query] == hashing.buckets(neighbours)
+        reached = np.logical_or.accumulate(is_found.any(axis=1), axis=1).mean(axis=0)
         if reached[-1] >= recall:
-            break
-    return int(np.searchsorted(reached, recall)) + 1
+            return hashing, int(np.searchsorted(reached, recall)) + 1
+        hashing = replace(hashing, bits=hashing.bits - 1)
 
 
 def _ranked(lists: DataFrame) -> DataFrame:
@@ -192,9 +202,9 @@ def nearest_neighbours(
     if bits < 1 or recall >= 1:
         return _ranked(_search_all(vectors, queries, k, dimension))
 
-    hashing = CrossPolytope(dimension, tables, bits, seed)
-    sample = materialize(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries))
-    lists = _search_buckets(vectors, queries, k, hashing, _probes_needed(vectors, sample, k, hashing, recall))
+    sample = materialize(drawn(queries, "vec_id", sample_queries))
+    hashing, probes = _tuned(CrossPolytope(dimension, tables, bits, seed), vectors, sample, k, recall)
+    lists = _search_buckets(vectors, queries, k, hashing, probes)
     full = materialize(lists.where(F.size("nearest") == k))
     lonely = materialize(queries.join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"))
     return _ranked(full if lonely.isEmpty() else full.union(_search_all(vectors, lonely, k, dimension)))

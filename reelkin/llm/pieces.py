@@ -12,7 +12,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Collection
-from functools import cache
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -70,7 +70,6 @@ def _compositions(maps: list[tuple[int, ...]]) -> tuple[list[tuple[int, ...]], n
     return known, table
 
 
-@cache
 def _kinds_of_characters() -> np.ndarray:
     """The kind of every code point.
 
@@ -93,30 +92,46 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def compile_splitter(specials: Collection[bytes]) -> Splitter:
+    """Each of the ``specials`` becomes a piece of its own, and separates the text around it."""
+    symbols = [(kind, starts_text) for starts_text in (False, True) for kind in _KINDS]
+    steps = np.array([[_transition(state, *symbol) for state in _STATES] for symbol in symbols], np.uint8)
+    single = list(map(tuple, steps[:, :, 0].tolist()))
+    maps, composed = _compositions(single)
+    return Splitter(
+        special=re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)"),
+        kinds=_kinds_of_characters(),
+        map_of_symbol=np.array([maps.index(state_map) for state_map in single], np.uint16),
+        composed=composed,
+        reached=np.array([state_map[_CLOSED] for state_map in maps], np.uint8),
+        cuts=steps[:, :, 1].ravel(),
+    )
+
+
+@dataclass(frozen=True)
 class Splitter:
-    """The compiled transducer. Each of the ``specials`` is a piece of its own and separates the text around it."""
-
-    def __init__(self, specials: Collection[bytes]):
-        self._special = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
-        self._kinds = _kinds_of_characters()
-        symbols = [(kind, starts_text) for starts_text in (False, True) for kind in _KINDS]
-        steps = np.array([[_transition(state, *symbol) for state in _STATES] for symbol in symbols], np.uint8)
-        single = list(map(tuple, steps[:, :, 0].tolist()))
-        maps, self._composed = _compositions(single)
-        self._map_of_symbol = np.array([maps.index(state_map) for state_map in single], np.uint16)
-        self._reached = np.array([state_map[_CLOSED] for state_map in maps], np.uint8)
-        self._cuts = steps[:, :, 1].ravel()
+    """The transducer's tables. A symbol is a kind of character and whether it starts a text.
+
+    ``reached`` holds the state after a chunk by the number of its map, and ``cuts`` the output by symbol and state.
+    """
+
+    special: re.Pattern
+    kinds: np.ndarray
+    map_of_symbol: np.ndarray
+    composed: np.ndarray
+    reached: np.ndarray
+    cuts: np.ndarray
 
     def _scan(self, maps: np.ndarray) -> np.ndarray:
         """The state map of every prefix: compose neighbouring chunks, scan those, and fill in between."""
         if len(maps) > 1:
-            maps[1::2] = self._scan(self._composed.take(maps[:-1:2] << 8 | maps[1::2]))
-            maps[2::2] = self._composed.take(maps[1:-1:2] << 8 | maps[2::2])
+            maps[1::2] = self._scan(self.composed.take(maps[:-1:2] << 8 | maps[1::2]))
+            maps[2::2] = self.composed.take(maps[1:-1:2] << 8 | maps[2::2])
         return maps
 
     def _special_spans(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
-        texts = pairwise(bounds.tolist()) if self._special.search(data) else ()
-        spans = [found.span() for start, end in texts for found in self._special.finditer(data, start, end)]
+        texts = pairwise(bounds.tolist()) if self.special.search(data) else ()
+        spans = [found.span() for start, end in texts for found in self.special.finditer(data, start, end)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -126,11 +141,11 @@ class Splitter:
         # One more character, which starts a text of its own, closes the last piece.
         data += b"."
         places = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        symbols = self._kinds.take(_code_points(data.decode()))
+        symbols = self.kinds.take(_code_points(data.decode()))
         symbols[np.searchsorted(places, np.union1d(bounds, specials))] += len(_KINDS)
 
-        states = self._reached.take(self._scan(self._map_of_symbol.take(symbols)))
-        cuts = self._cuts.take(symbols * len(_STATES) + np.roll(states, 1))
+        states = self.reached.take(self._scan(self.map_of_symbol.take(symbols)))
+        cuts = self.cuts.take(symbols * len(_STATES) + np.roll(states, 1))
         is_cut = (cuts & _CUT_HERE | np.roll(cuts, -1) & _CUT_BEHIND) != 0
         for start, end in np.searchsorted(places, specials):
             is_cut[start + 1 : end] = False

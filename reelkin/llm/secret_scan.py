@@ -11,6 +11,7 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.literals import array_of
 from reelkin.llm.columns import let, running, total
+from reelkin.llm.examples import drawn
 
 
 class Rule(NamedTuple):
@@ -107,9 +109,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = 4_000) -> DataFr
     Each of at most ``max_documents`` documents lends four of its words. They are joined in the usual
     styles of identifiers, and their digest is written in the usual encodings of keys.
     """
-    drawn = documents.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    lenders = drawn(documents.select("doc_id").dropna(), "doc_id", max_documents)
     plain_word = F.lit("(?<![A-Za-z0-9])[A-Za-z][a-z]+(?![A-Za-z0-9])")
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
+    texts = documents.select("doc_id", "text").join(F.broadcast(lenders), "doc_id", "left_semi")
     texts = texts.select(F.crc32("text").alias("number"), F.regexp_extract_all("text", plain_word, 0).alias("words"))
     lent = F.slice("words", (F.col("number") % F.greatest(F.size("words") - 3, F.lit(1)) + 1).cast("int"), 4)
     phrases = texts.select(F.col("number").cast("string"), F.lower(F.array_join(lent, " ")).alias("phrase"))
@@ -140,7 +142,7 @@ def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> C
 
     def located(lengths: Column) -> Column:
         gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
         spans = F.zip_with(ends, lengths, lambda end, length: F.struct(end - length, rank, end)).cast(_NO_SPANS)
         found = F.filter(spans, lambda span: span.start.isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), found).otherwise(F.array().cast(_NO_SPANS))
@@ -194,5 +196,5 @@ def find_secrets(documents: DataFrame, model: RandomnessModel, name: str = "secr
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Replace the secrets in every row's ``text``. Texts without any, null or not, and other columns stay as they are."""
+    """Replace the secrets in every row's ``text``. Null and clean texts, and other columns, stay as they are."""
     return documents.withColumn("text", redacted(F.col("text"), secrets_in(F.col("text"), model)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import offsets_of, shared, sliced_udf
-from reelkin.llm.pieces import Splitter
+from reelkin.llm.pieces import Splitter, compile_splitter
 from reelkin.llm.vocabulary import Vocabulary
 
 # A slice's equal pieces are read once, so larger slices save work.
@@ -71,9 +71,9 @@ def _tokens_up_to(last_lengths: bytes, end: int) -> int:
 class CountingTransducer:
     """The deterministic transducer from the bytes of a piece to its number of tokens."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, splitter: Splitter):
         self._merges = _Merges(vocabulary)
-        self._splitter = Splitter(vocabulary.specials)
+        self._splitter = splitter
         self._specials = vocabulary.specials
         self._forget()
 
@@ -170,6 +170,6 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, name: str = "n_to
     Null and empty texts have none. The string of a special token counts as one, and bytes that are not
     UTF-8 read as U+FFFD. Other columns pass through; one called ``name`` is replaced.
     """
-    transducer = shared(documents.sparkSession, CountingTransducer(vocabulary))
+    transducer = shared(documents.sparkSession, CountingTransducer(vocabulary, compile_splitter(vocabulary.specials)))
     count = sliced_udf(lambda texts: transducer().count(texts), "bigint", _SLICE_BYTES)
     return documents.withColumn(name, count(F.make_valid_utf8("text")))

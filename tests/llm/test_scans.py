@@ -7,7 +7,7 @@ import string
 
 import pytest
 
-from reelkin.llm import inputs, jobs, secrets
+from reelkin.llm import inputs, jobs, secret_scan
 from reelkin.llm.licenses import find_licenses
 from reelkin.llm.notices import NOTICES, PHRASES, Template
 from tests.comparing import assert_same_rows, plan_of
@@ -27,7 +27,7 @@ IDENTIFIERS = [
 
 @pytest.fixture(scope="module")
 def model(spark, medium_data):
-    return secrets.RandomnessModel.train(secrets.labelled_samples(inputs.read(spark, medium_data, "documents")))
+    return secret_scan.RandomnessModel.train(secret_scan.labelled_samples(inputs.read(spark, medium_data, "documents")))
 
 
 def test_the_rules_find_what_plain_regular_expressions_do(spark, model):
@@ -36,7 +36,7 @@ def test_the_rules_find_what_plain_regular_expressions_do(spark, model):
     parts += ["secret=", "AKIA", "AB12CD34", "AKIA" + "Q" * 16, HEX, HEX[:23]]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 16))) for _ in range(1_500)]
     texts += [*corpus.ODD_TEXTS, f"é token={HEX} " * 5_000, "f" * 300_000, "token" + " " * 100_000]
-    found = secrets.find_secrets(corpus.documents(spark, texts), model)
+    found = secret_scan.find_secrets(corpus.documents(spark, texts), model)
     ruled = [[tuple(span) for span in spans if span.kind != "random"] for spans in corpus.by_id(found, "secrets")]
     assert ruled == list(map(brute_force.secret_spans, texts))
     assert "Python" not in plan_of(found)
@@ -47,21 +47,21 @@ def test_random_strings_are_told_from_identifiers(spark, model):
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
     keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(40)]
     texts = [f"é see {token}, please" for token in IDENTIFIERS + keys]
-    found = corpus.by_id(secrets.find_secrets(corpus.documents(spark, texts), model), "secrets")
+    found = corpus.by_id(secret_scan.find_secrets(corpus.documents(spark, texts), model), "secrets")
     assert found[: len(IDENTIFIERS)] == [[]] * len(IDENTIFIERS)
     assert sum(spans == [("random", 6, 38)] for spans in found) >= 0.9 * len(keys)
 
 
 def test_the_models_follow_their_samples(spark):
     samples = spark.sql("VALUES ('xyxyxyxy', true), ('aaaaaaaa', false), (NULL, true), ('é', true), ('xy', NULL)")
-    own = secrets.RandomnessModel.train(samples.toDF("token", "is_random"))
-    found = secrets.find_secrets(corpus.documents(spark, ["xy" * 10, "a" * 20]), own)
+    own = secret_scan.RandomnessModel.train(samples.toDF("token", "is_random"))
+    found = secret_scan.find_secrets(corpus.documents(spark, ["xy" * 10, "a" * 20]), own)
     assert corpus.by_id(found, "secrets") == [[("random", 0, 20)], []]
 
 
 def test_overlapping_secrets_are_redacted_once(spark, model):
     texts = [f'😀 token = "{HEX}.x" and {HEX}', "password: hunter22\n", "nothing here", "", None]
-    redacted = corpus.by_id(secrets.redact_secrets(corpus.documents(spark, texts), model), "text")
+    redacted = corpus.by_id(secret_scan.redact_secrets(corpus.documents(spark, texts), model), "text")
     assert redacted == ['😀 token = "[SECRET]" and [SECRET]', "password: [SECRET]\n", *texts[2:]]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelkin.llm import bpe, token_counts
-from reelkin.llm.pieces import Splitter
+from reelkin.llm.pieces import compile_splitter
 from reelkin.llm.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.llm import corpus
 
@@ -54,13 +54,14 @@ def test_counts_equal_the_librarys(spark, vocabulary, texts, expected_ids):
 def test_counts_do_not_depend_on_chunks_or_on_what_is_remembered(monkeypatch, vocabulary, texts, expected_ids):
     monkeypatch.setattr(token_counts, "_CHUNK_BYTES", 3)
     monkeypatch.setattr(token_counts, "_MAX_TRANSITIONS", 100)
-    assert token_counts.CountingTransducer(vocabulary).count(pa.array(texts)).to_pylist() == list(map(len, expected_ids))
+    transducer = token_counts.CountingTransducer(vocabulary, compile_splitter(vocabulary.specials))
+    assert transducer.count(pa.array(texts)).to_pylist() == list(map(len, expected_ids))
 
 
 def test_every_character_is_of_the_kind_that_the_library_sees(library):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     texts = ["".join(f"a{mark}1{mark}1!{mark}" for mark in characters[at : at + 8]) for at in range(0, len(characters), 8)]
-    _, counts = Splitter([]).split(pa.array(texts))
+    _, counts = compile_splitter([]).split(pa.array(texts))
     assert counts.tolist() == [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
 
 
