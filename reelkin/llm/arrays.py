@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # Slices of this size keep a task's working arrays in the processor's cache.
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -97,6 +98,15 @@ def sliced_udf(
     return F.arrow_udf(apply, result_type)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let texts travel to Python a few megabytes at a time, which spares memory on both sides.
+
+    Plans run lazily, so this holds for the session. A size that the user has chosen is left alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
+
 def shared(spark: SparkSession, value: object) -> Callable:
     """Broadcast a value of bounded size. Calling the result in a task gives its worker's own copy.
 

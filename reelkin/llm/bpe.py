@@ -11,7 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, shared, sliced_udf
+from reelkin.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    prefer_small_batches,
+    shared,
+    sliced_udf,
+)
 from reelkin.llm.pieces import Splitter, compile_splitter
 from reelkin.llm.vocabulary import Vocabulary
 
@@ -84,6 +92,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, name: str = "ids") -> D
     Null and empty texts give an empty list. The string of a special token gives that token, and bytes
     that are not UTF-8 read as U+FFFD. Other columns pass through; one called ``name`` is replaced.
     """
+    prefer_small_batches(documents.sparkSession)
     encoder = shared(documents.sparkSession, _Encoder(vocabulary, compile_splitter(vocabulary.specials)))
     to_ids = sliced_udf(lambda texts: encoder().encode(texts), "array<int>", _SLICE_BYTES)
     return documents.withColumn(name, to_ids(F.make_valid_utf8("text")))
