@@ -93,7 +93,8 @@ def _solve(systems: pa.ListArray, penalty: float) -> pa.ListArray:
         step = np.divide(error, np.bincount(user, direction * effect), np.zeros_like(error), where=unsolved)[user]
         weights, residual = weights + step * direction, residual - step * effect
         error, last_error = np.bincount(user, residual**2 / diagonal), error
-        direction = residual / diagonal + np.divide(error, last_error, np.zeros_like(error), where=unsolved)[user] * direction
+        momentum = np.divide(error, last_error, np.zeros_like(error), where=unsolved)[user]
+        direction = residual / diagonal + momentum * direction
     fitted = pa.StructArray.from_arrays([entries.field("column").take(naming), weights], ["term", "weight"])
     return pa.ListArray.from_arrays(np.append(np.flatnonzero(is_baseline), len(user)), fitted)
 

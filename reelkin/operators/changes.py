@@ -83,7 +83,7 @@ def as_catalog(state: DataFrame) -> DataFrame:
 
 
 def list_sources(recommender: Recommender, k: int) -> DataFrame:
-    """All lists in short: a row with the ``signature`` of each ``movie_id``, and one with each signature's ``entries``."""
+    """All lists in short: rows with each ``movie_id``'s ``signature``, and with each signature's ``entries``."""
     lists = recommender.packed_lists(k).join(recommender.groups, "group_id").select("signature", "entries")
     return recommender.catalog.select("signature", "movie_id").unionByName(lists, allowMissingColumns=True)
 
@@ -95,7 +95,7 @@ def list_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     for the movies that have that pair. An entry is null on the side that has none.
     """
     sides = {"old": old, "new": new}
-    movies = [rows.dropna(subset="movie_id").selectExpr("movie_id", f"signature AS {age}") for age, rows in sides.items()]
+    movies = [sides[age].dropna(subset="movie_id").selectExpr("movie_id", f"signature AS {age}") for age in sides]
     moves = materialize(DataFrame.join(*movies, "movie_id", "full").select("movie_id", F.struct(*sides).alias("pair")))
     pairs = moves.select("pair").distinct()
     for age, rows in sides.items():

@@ -206,7 +206,7 @@ class Recommender:
         return self.for_each_movie(self.group_lists(k).select("query_id", "rank", "movie_id", "score"))
 
     def approximate_neighbours(self, k: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
-        """At least ``recall`` of each movie's ``k`` best others that score above 0, laid out as :meth:`recommend_all`."""
+        """At least ``recall`` of each movie's ``k`` best others that score above 0, as in :meth:`recommend_all`."""
         matches = neighbours.approximate_matches(self.groups, k + 1, recall)
         orderings = neighbours.rank(neighbours.take_members(matches, self.members(k + 1), k + 1), k + 1)
         return neighbours.without_self(orderings, self.movies, k, "movie_id")

@@ -39,6 +39,7 @@ class ListStore:
         lists = narrowed_to(stored.where(F.isnull("title")), titles, ["list_id"])
         lists = lists.selectExpr("list_id", "entries.title AS titles", "entries.genres AS genres")
         answers = Lookup(lists, "list_id").join(Lookup(titles, "title").join(requests, "left"), "left")
-        is_lost = F.isnotnull("list_id") & F.isnull("titles")
-        checked = F.when(is_lost, F.raise_error(f"The store at {self._table.path} lacks lists.")).otherwise(F.col("titles"))
-        return answers.withColumn("titles", checked).drop("title", "list_id")
+        is_whole = F.isnull("list_id") | F.isnotnull("titles")
+        complaint = F.raise_error(f"The store at {self._table.path} lacks lists.")
+        checked = answers.withColumn("titles", F.when(is_whole, F.col("titles")).otherwise(complaint))
+        return checked.drop("title", "list_id")

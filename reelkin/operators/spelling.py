@@ -48,11 +48,12 @@ def closest_titles(asked: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     meant_lengths = F.sequence(F.greatest(F.length("key") - 1, F.lit(1)), F.length("key") + 1)
     wanted = _keyed(asked, "asked_title").withColumn("length", F.explode(meant_lengths))
-    known = _keyed(catalog.select("row_no", "title"), "title").withColumn("year", F.explode(F.array("year", F.lit(None))))
-    known = materialize(known.groupBy("key", "year").agg(F.min("row_no").alias("row_no"), F.length("key").alias("length")))
+    known = _keyed(catalog.select("row_no", "title"), "title")
+    known = known.withColumn("year", F.explode(F.array("year", F.lit(None)))).groupBy("key", "year")
+    known = materialize(known.agg(F.min("row_no").alias("row_no"), F.length("key").alias("length")))
 
     offered = _fine_patterns(known, wanted).select("pattern", "row_no", F.struct("key", "year").alias("known"))
-    met = Lookup(offered, "pattern").join(_fine_patterns(wanted, known)).where(F.col("year").eqNullSafe(F.col("known.year")))
+    met = Lookup(offered, "pattern").join(_fine_patterns(wanted, known)).where("year <=> known.year")
     found = met.select(*asked.columns, "row_no", F.levenshtein("key", "known.key", 1).alias("edits"))
     best = first_per_key(found.where(F.col("edits") >= 0), ["asked_title"], ["edits", "row_no"])
     described = Lookup(catalog.select("row_no", "movie_id", "title"), "row_no").join(best)

@@ -13,7 +13,7 @@ from reelkin.operators.profiling import per_column
 from reelkin.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-_MEASURES = ("mean", "std", "minimum", *QUARTILES, "maximum")
+MEASURES = ("mean", "std", "minimum", *QUARTILES, "maximum")
 
 # The quantile sketch misplaces a value by at most one in this many rows.
 _ACCURACY = 5_000
@@ -61,26 +61,28 @@ def describe(table: DataFrame) -> DataFrame:
 
     summary = materialize(per_column(table, measures))
     quartiles = _exact_quartiles(table, {row.column_name: row for row in summary.collect()})
-    return summary.join(quartiles, "column_name", "left").select("column_name", "value_count", *_MEASURES)
+    return summary.join(quartiles, "column_name", "left").select("column_name", "value_count", *MEASURES)
 
 
 def describe_all(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Number, given name, type and counts of each column of text or numbers, with the statistics of the latter."""
     if not names:
         counts = "column_no int, column_name string, data_type string, value_count bigint, null_count bigint"
-        return table.sparkSession.createDataFrame([], ", ".join([counts, *(f"{name} double" for name in _MEASURES)]))
+        return table.sparkSession.createDataFrame([], ", ".join([counts, *(f"{name} double" for name in MEASURES)]))
 
     def measures(values: Column, data_type: str) -> dict[str, Column]:
-        return {"data_type": F.lit(data_type), "value_count": F.count(values), "null_count": F.count_if(values.isNull())}
+        present = F.count(values)
+        return {"data_type": F.lit(data_type), "value_count": present, "null_count": F.count("*") - present}
 
     numbered = table.toDF(*map(str, range(len(names))))
     report = per_column(numbered, measures)
     if numeric := [name for name, data_type in numbered.dtypes if data_type != "string"]:
         report = report.join(describe(numbered.select(*numeric)).drop("value_count"), "column_name", "left")
     else:
-        report = report.withColumns(dict.fromkeys(_MEASURES, F.lit(None).cast("double")))
+        report = report.withColumns(dict.fromkeys(MEASURES, F.lit(None).cast("double")))
     index = F.col("column_name").cast("int")
-    return report.select((index + 1).alias("column_no"), array_of(names, "string")[index].alias("column_name"), *report.columns[1:])
+    given_name = array_of(names, "string")[index]
+    return report.select((index + 1).alias("column_no"), given_name.alias("column_name"), *report.columns[1:])
 
 
 def _coarsened(value: Column, summary: Row) -> Column:

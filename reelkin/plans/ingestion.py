@@ -126,11 +126,12 @@ def load_csv(
     """
     loaded = load_untyped(_lines(spark, delivery), numeric_share)
     output = Output(spark, output_dir)
-    stored = output.write("typed_rows", loaded.rows, rejected_lines=loaded.rejected_lines, misfit_values=loaded.misfit_values)
-    misfits = output.table("misfit_values").read().groupBy("column_no").agg(F.count("*").alias("misfit_count"))
+    set_aside = {"rejected_lines": loaded.rejected_lines, "misfit_values": loaded.misfit_values}
+    stored = output.write("typed_rows", loaded.rows, **set_aside)
+    misfits = output.table("misfit_values").read().groupBy("column_no").count()
     report = statistics.describe_all(stored.drop("file_id", "line_no"), loaded.names)
-    counts, measures = report.columns[:5], report.columns[5:]
-    return report.join(misfits, "column_no", "left").fillna({"misfit_count": 0}).select(*counts, "misfit_count", *measures)
+    counts = [*report.drop(*statistics.MEASURES).columns, F.coalesce("count", F.lit(0)).alias("misfit_count")]
+    return report.join(misfits, "column_no", "left").select(*counts, *statistics.MEASURES)
 
 
 def load_and_profile_csv(

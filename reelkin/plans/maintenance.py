@@ -20,10 +20,10 @@ from reelkin.sources.tables import read_table
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, edited and deleted movies into the stored catalog, and return it as it then stands."""
     output, feed = Output(spark, output_dir), read_table(spark, data_dir, "movie_changes")
-    catalog = output.table("catalog")
+    catalog, movies = output.table("catalog"), read_table(spark, data_dir, "movies")
     state, _ = concurrently(
         spark,
-        lambda: catalog.read_or_create(lambda: changes.initial_state(read_table(spark, data_dir, "movies")), ["movie_id"]),
+        lambda: catalog.read_or_create(lambda: changes.initial_state(movies), ["movie_id"]),
         lambda: output.write("rejected_changes", changes.unknown_changes(feed)),
     )
     catalog.merge(changes.state_updates(state, feed).drop("old"), ["movie_id"])

@@ -176,7 +176,8 @@ def read_csv(
 
 def _record(values: Sequence[Column]) -> Column:
     quote = F.lit('"')
-    return F.concat_ws(",", *[F.concat(quote, F.replace(value.cast("string"), quote, F.lit('""')), quote) for value in values])
+    escaped = [F.replace(value.cast("string"), quote, F.lit('""')) for value in values]
+    return F.concat_ws(",", *[F.concat(quote, value, quote) for value in escaped])
 
 
 def export_csv(rows: DataFrame, table: Table) -> DataFrame:

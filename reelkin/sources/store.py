@@ -45,7 +45,8 @@ class Version(NamedTuple):
 def _parquet(rows: DataFrame, sorted_by: Sequence[str] = ()) -> Callable[[str], None]:
     if not sorted_by:
         return rows.write.parquet
-    return rows.sortWithinPartitions(*sorted_by).write.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet
+    writer = rows.sortWithinPartitions(*sorted_by).write
+    return writer.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet
 
 
 class Table:
@@ -94,7 +95,8 @@ class Table:
         if len(changes) < _MERGES_BEFORE_COMPACTION:
             return
         # The whole table is rewritten only once its changes have grown to half its size.
-        if 2 * sum(files.size_of(self.spark, version.path) for version in changes) < files.size_of(self.spark, base.path):
+        changed_bytes = sum(files.size_of(self.spark, version.path) for version in changes)
+        if 2 * changed_bytes < files.size_of(self.spark, base.path):
             self._write(_parquet(self._stamped(self._latest(changes)[0], key), key), "folded", None)
         else:
             self.replace(self.read().repartitionByRange(*key), sorted_by=key)

@@ -43,7 +43,7 @@ def _storable(names: Sequence[str]) -> list[str]:
 def _numeric_types(cells: DataFrame, share: Fraction) -> dict[int, str]:
     """By index, the type of each column in which at least that share of the values are numbers."""
     counts = cells.groupBy("index").agg(F.count("value"), F.count("type"), F.max("type")).collect()
-    return {index: FIELD_TYPES[widest] for index, values, numbers, widest in counts if numbers >= max(share * values, 1)}
+    return {index: FIELD_TYPES[kind] for index, values, numbers, kind in counts if numbers >= max(share * values, 1)}
 
 
 def load_untyped(lines: DataFrame, numeric_share: float = 0.95) -> Loaded:

@@ -62,20 +62,24 @@ class LiveCatalog:
     def apply(self, feed: DataFrame, label: str) -> None:
         """Clean only the titles that a batch of changes touches, and refill only signatures that lose a head."""
         updates = apply_changes(self.state, feed, label)
-        _exchange(self.contenders, updates.select("old.title", "movie_id"), self._usable(updates), ["title", "movie_id"], label)
-        touched = Lookup(updates.select(F.explode(F.array("old.title", "title")).alias("title")).dropna().distinct(), "title")
+        replaced = updates.select("old.title", "movie_id")
+        _exchange(self.contenders, replaced, self._usable(updates), ["title", "movie_id"], label)
+        titles = updates.select(F.explode(F.array("old.title", "title")).alias("title"))
+        touched = Lookup(titles.dropna().distinct(), "title")
 
         def rows_of(keys: Lookup, stored: DataFrame) -> DataFrame:
             return keys.join(narrowed_to(stored, keys.rows, keys.key), "left_semi")
 
         winners = materialize(self._cleaned(rows_of(touched, self.contenders.read())))
-        _exchange(self.members, rows_of(touched, self.titles.read_before(label)), winners, ["signature", "title"], label)
+        former = rows_of(touched, self.titles.read_before(label))
+        _exchange(self.members, former, winners, ["signature", "title"], label)
         _exchange(self.titles, touched.rows, winners, ["title"], label)
 
         heads = self.heads.read_before(label)
         depleted = Lookup(touched.join(heads, "left_semi").select("signature").distinct(), "signature")
         others = depleted.join(heads.unionByName(winners), "left_anti")
-        self.heads.replace(self._first_of_each_signature(rows_of(depleted, self.members.read()).unionByName(others)), label)
+        refilled = rows_of(depleted, self.members.read())
+        self.heads.replace(self._first_of_each_signature(refilled.unionByName(others)), label)
         self._served = None
 
     def answer(self, requests: DataFrame) -> DataFrame:

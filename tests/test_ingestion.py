@@ -147,9 +147,15 @@ def test_files_without_a_schema_are_typed_by_the_share_of_numbers(spark, tmp_pat
     assert_same_rows(strict.select("data_type", "misfit_count"), [("string", 0), ("double", 0), ("string", 0)])
 
     report = ingestion.load_csv(spark, folder, str(tmp_path), numeric_share=0.8).drop("mean", "std", "q3")
-    expected = [(1, "n", "bigint", 4, 1, 1, 1.0, 1.75, 2.5, 6.0), (2, "net.pay", "double", 3, 2, 0, 0.5, 2.75, 5.0, 10.0)]
+    expected = [
+        (1, "n", "bigint", 4, 1, 1, 1.0, 1.75, 2.5, 6.0), (2, "net.pay", "double", 3, 2, 0, 0.5, 2.75, 5.0, 10.0)
+    ]
     assert_same_rows(report, [*expected, (3, "N", "string", 3, 2, 0, None, None, None, None)])
-    stored = {name: Table(spark, f"{tmp_path}/{name}").read() for name in ("typed_rows", "misfit_values", "rejected_lines")}
+    stored = {
+        name: Table(spark, f"{tmp_path}/{name}").read() for name in ("typed_rows", "misfit_values", "rejected_lines")
+    }
     assert stored["typed_rows"].columns[2:] == ["n", "net.pay", "N_3"] and stored["typed_rows"].count() == 5
     assert_same_rows(stored["misfit_values"], [(2, 6, 1, "four", "not_a_number")])
-    assert_same_rows(stored["rejected_lines"].select("line_no", "reason"), [(7, "too_many_fields"), (8, "malformed_record")])
+    assert_same_rows(
+        stored["rejected_lines"].select("line_no", "reason"), [(7, "too_many_fields"), (8, "malformed_record")]
+    )

@@ -61,7 +61,9 @@ def test_tastes_are_learned_for_rare_terms_too(spark, tmp_path):
     rng, frequent = random.Random(1), [f"g{n}" for n in range(70)]
     movies = [(n, f"Film {n}", "|".join([*rng.sample(frequent, 20), f"rare{n % 4}"]), n) for n in range(400)]
     stars = [1.0, 2.0, 4.0, 5.0]
-    ratings = [(user, n, stars[(user + n) % 4], rng.randrange(999)) for user in range(20) for n in rng.sample(range(400), 250)]
+    ratings = [
+        (user, n, stars[(user + n) % 4], rng.randrange(999)) for user in range(20) for n in rng.sample(range(400), 250)
+    ]
     data_dir = samples.write_tables(tmp_path / "data", {"movies": movies, "ratings": ratings})
     learning.learn_user_tastes(spark, data_dir, str(tmp_path))
     errors = Table(spark, f"{tmp_path}/taste_error").read().first()

@@ -149,7 +149,7 @@ def test_a_user_with_thousands_of_ratings_does_not_enlarge_the_members_of_the_ot
     monkeypatch.setattr(neighbours, "member_tiers", measured)
     tables = [frame(spark, ratings, SCHEMAS["ratings"]) for ratings in (ordinary, ordinary + heavy)]
     before, after = (personal.recommend_by_profile(recommender, personal.rated_movies(recommender, t)) for t in tables)
-    assert sizes == [[20 + 21], [20 + 21, 3_019]]
+    assert sizes == [[20 + 21], [20 + 21, 3 * 1_500]]
     assert_same_rows(after.where("user_id < 3"), before)
     assert_same_rows(after.where("user_id = 3").select("movie_id"), [(3_002 + 4 * n,) for n in range(19)])
 

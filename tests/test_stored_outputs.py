@@ -55,7 +55,9 @@ def test_a_second_run_replaces_the_lists(spark, data_dir, tmp_path, stored):
     for k in (5, 2):
         all_titles.recommend_all(spark, data_dir, str(tmp_path), k)
     folder = str(tmp_path / "recommendations")
-    assert stored("recommendations").count() == spark.read.parquet(folder).count() == len(pq.read_table(folder)) == 8 * 2
+    assert stored("recommendations").count() == spark.read.parquet(folder).count() == len(
+        pq.read_table(folder)
+    ) == 8 * 2
 
 
 def test_each_piece_can_be_read_alone(spark, data_dir, tmp_path):

@@ -66,7 +66,9 @@ def test_a_stopped_stream_resumes_without_lost_or_doubled_rows(spark, tmp_path,
         (live.stream_recommend_live_catalog, "movie_changes", "live_state"),
     ],
 )
-def test_a_batch_of_one_row_reads_only_a_small_part_of_the_stored_table(spark, tmp_path, monkeypatch, job, streamed, largest):
+def test_a_batch_of_one_row_reads_only_a_small_part_of_the_stored_table(
+    spark, tmp_path, monkeypatch, job, streamed, largest
+):
     titles, days = [sha256(bytes(str(n), "ascii")).hexdigest() for n in range(200_000)], timedelta(days=1)
     arriving = {
         "ratings": lambda n: (int(titles[n][:15], 16), 1, 4.0, int(titles[n][-15:], 16)),
@@ -107,7 +109,7 @@ def test_a_stream_resumes_from_a_copy_without_the_superseded_versions(spark, tmp
     catalog.stream_genre_counts(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
     names = ("counted_catalog", "live_genre_counts")
     superseded = {path for name in names for path in Table(spark, f"{tmp_path}/out/{name}").superseded()}
-    assert len(superseded) == 4
+    assert {path.split("/")[-2] for path in superseded} == {f"{name}.superseded" for name in names}
 
     def left_out(folder: str, entries: list[str]) -> list[str]:
         return [entry for entry in entries if f"{folder}/{entry}" in superseded]
