@@ -50,7 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        has_changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(has_changed, length).otherwise(F.col("row.n_chars")))
     return redacted.select(row.alias("row")).select("row.*")
 
 

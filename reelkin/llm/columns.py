@@ -43,7 +43,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0))))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen))
+    def scan(given: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widen)
+
+    return let(values, scan)
 
 
 def digest_of_list(values: Column) -> Column:

@@ -65,7 +65,8 @@ class _Sieve:
         filled = bits.groupBy(F.shiftright("bit", 3).alias("byte")).agg(F.bit_or(mask).alias("mask")).toArrow()
         packed = np.zeros(1 << _SIEVE_BITS - 3, np.uint8)
         packed[filled["byte"].to_numpy()] = filled["mask"].to_numpy()
-        return cls(packed, [row[0] for row in items.select(F.least(F.size("words"), F.lit(window))).distinct().collect()])
+        lengths = items.select(F.least(F.size("words"), F.lit(window))).distinct().collect()
+        return cls(packed, [length for (length,) in lengths])
 
     def _stretches(self, words: Words) -> Iterator[np.ndarray]:
         """Rows of shingle size, first word and length for the runs of passing shingles that can hold a window."""
@@ -88,7 +89,8 @@ class _Sieve:
         spelled = list_array(words.spelled(ranges(firsts, lengths)).cast(pa.string()), offsets_of(lengths))
         fields = [sizes, firsts - words.offsets[owners], spelled]
         stretches = pa.StructArray.from_arrays(fields, ["shingle_words", "start", "words"])
-        return pa.StructArray.from_arrays([words.counts, _by_owner(stretches, owners, len(texts))], ["n_words", "stretches"])
+        by_text = _by_owner(stretches, owners, len(texts))
+        return pa.StructArray.from_arrays([words.counts, by_text], ["n_words", "stretches"])
 
 
 def _with_shingles(sequences: DataFrame, size: Column, place: str) -> DataFrame:
@@ -101,7 +103,7 @@ def _prefixes(items: DataFrame, spots: DataFrame, window: int) -> DataFrame:
     """Each window of an item with its rarest shingle, unless the corpus lacks one of its shingles."""
     length = F.least(F.size("words"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("words") - length + 1)
-    windows = items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, length))).alias("words"))
+    windows = items.withColumn("words", F.explode(F.transform(starts, lambda at: F.slice("words", at, length))))
     shingles = _with_shingles(windows, F.least(F.size("words"), F.lit(_SHINGLE_WORDS)), "offset")
     counted = Lookup(spots.groupBy("shingle").count(), "shingle").join(shingles, "left").fillna({"count": 0})
     rarest = first_per_key(counted, ["item_id", "words"], ["count", "shingle", "offset"])

@@ -85,7 +85,8 @@ def _anchors(found: DataFrame, indexed: list[str], reach: int) -> DataFrame:
         near = [F.slice(name, first, 2 * reach + 1).alias(name) for name in ("words", "places")]
         return F.struct(words[at].alias("word"), places[at].alias("place"), *near)
 
-    return found.select("row", F.inline(F.transform(F.filter(indexes(words), lambda at: words[at].isin(indexed)), surroundings)))
+    occurrences = F.filter(indexes(words), lambda at: words[at].isin(indexed))
+    return found.select("row", F.inline(F.transform(occurrences, surroundings)))
 
 
 def _verified(proposals: DataFrame, min_score: float) -> DataFrame:
@@ -98,7 +99,8 @@ def _verified(proposals: DataFrame, min_score: float) -> DataFrame:
     aligned = proposals.withColumn("agreeing", F.array_compact(F.zip_with("words", "places", offset_if_in_place)))
     score = total(F.transform("agreeing", lambda offset: F.col("weights")[offset])) / total(F.col("weights"))
     matches = aligned.where((F.size(F.array_except("mandatory", "agreeing")) == 0) & (score >= min_score))
-    return matches.select("row", F.struct(start.alias("start"), "template", "label", score.alias("score")).alias("match"))
+    match = F.struct(start.alias("start"), "template", "label", score.alias("score"))
+    return matches.select("row", match.alias("match"))
 
 
 def find_licenses(

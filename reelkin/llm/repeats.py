@@ -164,7 +164,8 @@ def _first_occurrences(pieces: DataFrame, length: int) -> DataFrame:
         starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
         piece = np.searchsorted(bounds, starts, "right") - 1
         shift = (shard["start"].to_numpy() - bounds[:-1])[piece]
-        return pa.table({name: shard[name].take(piece) for name in _TEXT} | {"start": starts + shift, "end": ends + shift})
+        texts = {name: shard[name].take(piece) for name in _TEXT}
+        return pa.table(texts | {"start": starts + shift, "end": ends + shift})
 
     shards = max(math.ceil(pieces.count() / _PIECES_PER_SHARD), 1)
     dealt = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *_TEXT, "start", "data")

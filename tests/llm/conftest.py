@@ -27,7 +27,11 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     passage = corpus.prose(rng, 60)
     texts = [*enumerate(corpus.ODD_TEXTS), (20, passage), (20, passage), (20, "another text"), (None, passage)]
     texts += [(-(2**63), corpus.prose(rng, 200_000)), (2**63 - 1, f"{passage} CC BY token=abcdef"), (None, None)]
-    labels = [(0, 0, 0), (1, 0, None), (4, None, 1), (8, 0, 1), (20, 1, 0), (20, 0, 0), (None, 1, 1), (5, 7, -1), (99, 1, 1)]
+    labels = [
+        (0, 0, 0), (1, 0, None), (4, None, 1), (8, 0, 1), (20, 1, 0), (20, 0, 0), (None, 1, 1), (5, 7, -1), (99, 1, 1)
+    ]
     items = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (10, "X")]
-    vectors = [(0, [1, 0]), (0, [1, 0]), (1, [2]), (2, [1, 1, 1]), (3, None), (4, [0, 0]), (20, [NAN, 1]), (None, [1, 1])]
+    vectors = [
+        (0, [1, 0]), (0, [1, 0]), (1, [2]), (2, [1, 1, 1]), (3, None), (4, [0, 0]), (20, [NAN, 1]), (None, [1, 1])
+    ]
     return corpus.write_corpus(tmp_path_factory.mktemp("odd_corpus"), texts, labels, items, vectors)

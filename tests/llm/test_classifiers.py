@@ -50,7 +50,10 @@ def test_held_out_labels_and_the_order_of_rows_have_no_influence(spark, tmp_path
     texts = list(enumerate(marked_texts(60, seed=1)))
     labels = [(number, int(number % 4 == 0), int(number % 4 == 0)) for number, _ in texts]
     flipped = [(n, 1 - a, 1 - b) if zlib.crc32(str(n).encode()) % 5 == 0 else (n, a, b) for n, a, b in labels]
-    folders = [corpus.write_corpus(tmp_path_factory.mktemp("labels"), *rows) for rows in [(texts, labels), (texts[::-1], flipped)]]
+    folders = [
+        corpus.write_corpus(tmp_path_factory.mktemp("labels"), *rows)
+        for rows in [(texts, labels), (texts[::-1], flipped)]
+    ]
     assert_same_rows(*[job(spark, folder) for folder in folders])
 
 

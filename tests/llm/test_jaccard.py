@@ -10,7 +10,9 @@ from tests.llm import brute_force, corpus
 
 
 def components(spark, texts: list, *arguments) -> list[tuple[int, int]]:
-    return corpus.by_id(jaccard.near_duplicates(corpus.documents(spark, texts), *arguments), "n_shingles", "component_id")
+    return corpus.by_id(
+        jaccard.near_duplicates(corpus.documents(spark, texts), *arguments), "n_shingles", "component_id"
+    )
 
 
 def test_a_link_needs_four_fifths_and_links_form_chains(spark):

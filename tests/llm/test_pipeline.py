@@ -19,7 +19,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     clean = [corpus.prose(rng, 150) for _ in range(60)]
     junk = [corpus.prose(rng, 150).replace(" ", " ### ") for _ in range(30)]
     item, private = corpus.prose(rng, 20), corpus.prose(rng, 150)
-    planted = [clean[3], corpus.edited(rng, clean[4], 1), f"{corpus.prose(rng, 130)} {item}", f"{private} password=hunter22"]
+    planted = [
+        clean[3], corpus.edited(rng, clean[4], 1), f"{corpus.prose(rng, 130)} {item}", f"{private} password=hunter22"
+    ]
     labels = [(number, int(number < 60), 0) for number in range(90)]
     folder = corpus.write_corpus(tmp_path, list(enumerate(clean + junk + planted)), labels, [(1, item)])
 
@@ -29,7 +31,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert all(row[name] == name for row in rows for name in corpus.CLASHING if name != "ids")
 
 
-@pytest.mark.parametrize(("data", "session"), [("empty_corpus", "spark"), ("null_corpus", "spark"), ("odd_corpus", "salted")])
+@pytest.mark.parametrize(
+    ("data", "session"), [("empty_corpus", "spark"), ("null_corpus", "spark"), ("odd_corpus", "salted")]
+)
 def test_each_stage_copes_with_odd_rows_and_keeps_the_columns(request, data, session):
     spark, folder = request.getfixturevalue(session), request.getfixturevalue(data)
     docs = inputs.read(spark, folder, "documents")

@@ -20,7 +20,9 @@ def test_suffixes_are_sorted_and_compared_to_the_given_depth(alphabet, depth):
         order = sort_suffixes(data, depth)
         prefixes = [data[start : start + depth] for start in order]
         assert sorted(order) == list(range(len(data))) and prefixes == sorted(prefixes)
-        assert list(common_prefixes(data, order, depth)) == [0, *(len(commonprefix(pair)) for pair in pairwise(prefixes))]
+        assert list(common_prefixes(data, order, depth)) == [
+            0, *(len(commonprefix(pair)) for pair in pairwise(prefixes))
+        ]
 
 
 def assert_equals_brute_force(spark, texts: list, length: int) -> None:
@@ -40,7 +42,9 @@ def test_copies_and_a_passage_in_a_third_of_the_texts_are_removed_exactly(reques
     passage, original = corpus.prose(rng, 60), corpus.prose(rng, 300)
     texts = [f"{corpus.prose(rng, 20)} {passage} {corpus.prose(rng, 20)}" for _ in range(50)]
     texts += [corpus.edited(rng, original, rng.randint(0, 6)) for _ in range(30)] + [original] * 30
-    texts += [*corpus.ODD_TEXTS, *(corpus.prose(rng, 25) * 3 for _ in range(20)), *("q" * n for n in (99, 99, 100, 101))]
+    texts += [
+        *corpus.ODD_TEXTS, *(corpus.prose(rng, 25) * 3 for _ in range(20)), *("q" * n for n in (99, 99, 100, 101))
+    ]
     rng.shuffle(texts)
     assert_equals_brute_force(request.getfixturevalue(session), texts, 100)
 

@@ -32,7 +32,9 @@ def model(spark, medium_data):
 
 def test_the_rules_find_what_plain_regular_expressions_do(spark, model):
     rng = random.Random(1)
-    parts = ["token", "PassWd", "api_key", "apiKey", "to\N{KELVIN SIGN}en", "=", ":", " ", '"', "abc", "x.y-z_1", "😀é", "\n"]
+    parts = [
+        "token", "PassWd", "api_key", "apiKey", "to\N{KELVIN SIGN}en", "=", ":", " ", '"', "abc", "x.y-z_1", "😀é", "\n"
+    ]
     parts += ["secret=", "AKIA", "AB12CD34", "AKIA" + "Q" * 16, HEX, HEX[:23]]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 16))) for _ in range(1_500)]
     texts += [*corpus.ODD_TEXTS, f"é token={HEX} " * 5_000, "f" * 300_000, "token" + " " * 100_000]
@@ -91,7 +93,9 @@ def test_every_notice_is_recognised(spark):
 
 def test_a_notice_may_lack_common_words_but_no_key_phrase(spark):
     template = Template("own", "you may share the quaint work freely", ("share",))
-    texts = ["we can share a quaint work freely", "you may share the dull thing now", "you may take the quaint work freely"]
+    texts = [
+        "we can share a quaint work freely", "you may share the dull thing now", "you may take the quaint work freely"
+    ]
     found = corpus.by_id(find_licenses(corpus.documents(spark, texts + ["you may the"] * 50), [template]), "matches")
     assert [len(matches) for matches in found[:3]] == [1, 0, 0]
     assert 4 / 7 < found[0][0].score < 1

@@ -15,7 +15,9 @@ from reelkin.llm.pieces import compile_splitter
 from reelkin.llm.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.llm import corpus
 
-PARTS = ["'", "s", "re", "ll", "l", "r", "e", "S", " ", "  ", "\n", "\xa0", "\x1c", "é", "1", "!", "😀", "<|", "<|endoftext|>"]
+PARTS = [
+    "'", "s", "re", "ll", "l", "r", "e", "S", " ", "  ", "\n", "\xa0", "\x1c", "é", "1", "!", "😀", "<|", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,9 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(1)
-    long_pieces = ["a" * 50_001, "-" * 999, " " * 300, "ab" * 999, "時代" * 200, corpus.prose(rng, 3_000).replace(" ", "")]
+    long_pieces = [
+        "a" * 50_001, "-" * 999, " " * 300, "ab" * 999, "時代" * 200, corpus.prose(rng, 3_000).replace(" ", "")
+    ]
     mixtures = ["".join(rng.choices(PARTS, k=rng.randint(1, 12))) for _ in range(3_000)]
     return [*corpus.ODD_TEXTS, "<|endof", "text|>", *long_pieces, *mixtures, corpus.prose(rng, 50_000)]
 
@@ -60,7 +64,9 @@ def test_counts_do_not_depend_on_chunks_or_on_what_is_remembered(monkeypatch, vo
 
 def test_every_character_is_of_the_kind_that_the_library_sees(library):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
-    texts = ["".join(f"a{mark}1{mark}1!{mark}" for mark in characters[at : at + 8]) for at in range(0, len(characters), 8)]
+    texts = [
+        "".join(f"a{mark}1{mark}1!{mark}" for mark in characters[at : at + 8]) for at in range(0, len(characters), 8)
+    ]
     _, counts = compile_splitter([]).split(pa.array(texts))
     assert counts.tolist() == [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
 
