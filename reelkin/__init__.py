@@ -1,5 +1,9 @@
 """Catalog analytics and content-based movie recommendation on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from reelkin.operators.cleaning import clean
 from reelkin.operators.recommender import Recommender
 from reelkin.session import build_session
@@ -7,3 +11,6 @@ from reelkin.sources.store import Table
 from reelkin.sources.tables import read_table
 
 __all__ = ["Recommender", "Table", "build_session", "clean", "read_table"]
+
+# Functions travel along with the tasks that use them, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

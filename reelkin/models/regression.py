@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import HALF_STARS
 from reelkin.operators.skew import Lookup
-from reelkin.session import ship_with_tasks
 from reelkin.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 _SYSTEMS_PER_STEP = 500
 
 

@@ -15,9 +15,6 @@ from reelkin.functions.vectors import dot_product
 from reelkin.models.regression import mean_rating, on_scale
 from reelkin.operators.skew import Lookup
 from reelkin.search.arrays import owners, places_in
-from reelkin.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 _BASELINE_PENALTY = 2.0
 # The constant feature goes by a term that sorts before all real ones.

@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.skew import Lookup, fits_broadcast
-from reelkin.session import ship_with_tasks
 from reelkin.sources.scratch import materialize, materialize_as_table
 
-ship_with_tasks(__name__)
-
 _LINK = "node bigint, root bigint"
 _BATCHES_PER_RUN = 200
 _STEPS_PER_CHECKPOINT = 4

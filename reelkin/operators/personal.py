@@ -27,7 +27,7 @@ def rated_movies(recommender: Recommender, ratings: DataFrame) -> DataFrame:
 
 def group_terms(recommender: Recommender) -> Lookup:
     """``term`` and ``weight`` by ``group_id``."""
-    return Lookup(recommender.groups.select("group_id", F.inline("vector")), "group_id")
+    return recommender.group_lookup("group_id", F.inline("vector"))
 
 
 def profiles(terms: Lookup, rated: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LI
     """
     weight, is_term = F.col("weight"), F.col("term") != _ANY_MOVIE
     counted = F.array_append("vector", F.struct(F.lit(_ANY_MOVIE).alias("term"), F.lit(0.0).alias("weight")))
-    terms = Lookup(recommender.groups.select("group_id", F.inline(counted)), "group_id")
+    terms = recommender.group_lookup("group_id", F.inline(counted))
     users = profiles(terms, rated).groupBy(F.col("user_id").alias("query_id"))
     queries = users.agg(
         (F.max("movie_count") + k).alias("depth"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from copy import copy
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import array_of
@@ -87,12 +87,20 @@ class Recommender:
         """A recommender over the same loaded catalog in which rare terms weigh more."""
         weighted = copy(self)
         weighted.weighting = "tfidf"
-        vars(weighted).pop("groups", None)
+        vars(weighted).pop("_by_signature", None)
         return weighted
 
-    @cached_property
+    @property
     def groups(self) -> DataFrame:
         """One row per ``signature``: ``group_id``, ``size``, ``vector`` and ``norm2``."""
+        return self._by_signature.rows
+
+    def group_lookup(self, key: str, *columns: Column | str) -> Lookup:
+        """Some columns of the groups, or the entries of their vectors, by ``signature`` or ``group_id``."""
+        return Lookup(self.groups.select(key, *columns), key, part_of=self._by_signature)
+
+    @cached_property
+    def _by_signature(self) -> Lookup:
         groups = (
             self.catalog.groupBy("signature")
             .agg(F.min("row_no").alias("group_id"), F.count("*").alias("size"))
@@ -100,7 +108,7 @@ class Recommender:
         )
         if self.weighting == "tfidf":
             groups = self._apply_rarity(materialize(groups))
-        return materialize(groups.withColumn("norm2", squared_norm("vector")))
+        return Lookup(groups.withColumn("norm2", squared_norm("vector")), "signature")
 
     def _apply_rarity(self, groups: DataFrame) -> DataFrame:
         entries = groups.select("group_id", "size", F.inline("vector"))
@@ -114,7 +122,7 @@ class Recommender:
     @cached_property
     def movies(self) -> DataFrame:
         """The catalog with each movie's ``group_id``."""
-        return Lookup(self.groups.select("signature", "group_id"), "signature").join(self.catalog)
+        return self.group_lookup("signature", "group_id").join(self.catalog)
 
     def find(self, title: str | None = None) -> Row | None:
         """The first movie with exactly this title, or without a title the first of the catalog."""

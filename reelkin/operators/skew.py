@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelkin.session import task_count
 from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from reelkin.sources.scratch import is_stored, materialize_with, reusable
+from reelkin.sources.scratch import is_stored, materialize_with, measured, reusable
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -39,9 +39,7 @@ def _total_bytes(frame: DataFrame) -> Column:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against the broadcast bound. This scans it, so it should be materialised."""
-    observation = Observation()
-    frame.observe(observation, _total_bytes(frame).alias("bytes")).write.format("noop").mode("append").save()
-    return observation.get["bytes"] <= BROADCAST_BYTES.of(frame.sparkSession)
+    return measured(frame, _total_bytes(frame))[0] <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def hot_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -99,12 +97,15 @@ class Lookup:
     """A table with few rows per key, to be joined to facts whose keys may be skewed.
 
     It is measured once: within the bound it is broadcast, and beyond it the join is salted. Rows that are
-    not stored yet are materialised, and measured on the way.
+    not stored yet are materialised, and measured on the way. Rows that are only a ``part_of``
+    a small lookup need no measuring.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(self, rows: DataFrame, *key: str, part_of: Lookup | None = None):
         self.key = list(key)
-        if is_stored(rows):
+        if part_of is not None and part_of.is_small:
+            self.rows, self.is_small = rows, True
+        elif is_stored(rows):
             self.rows, self.is_small = rows, fits_broadcast(rows)
         else:
             self.rows, size = materialize_with(rows, _total_bytes(rows))

@@ -8,10 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelkin.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 PAIR = "query_id bigint, group_id bigint, dot double, query_norm2 double, norm2 double"
 MATCH = f"{PAIR}, depth bigint, take bigint"
 TALLY = "dot double, query_norm2 double, norm2 double, pairs bigint"

@@ -27,11 +27,8 @@ from reelkin.functions.vectors import best_first, score
 from reelkin.operators.skew import spread
 from reelkin.search.arrays import MATCH, PAIR, SLACK, TALLY, Candidates, ranking_keys, to_matrix
 from reelkin.search.tiles import Tiling
-from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
-from reelkin.sources.scratch import materialize
-
-ship_with_tasks(__name__)
+from reelkin.sources.scratch import materialize, measured
 
 GROUP_COLUMNS = ("group_id", "size", "vector", "norm2")
 
@@ -68,10 +65,10 @@ class Shape(NamedTuple):
 
 
 def measure(groups: DataFrame) -> Shape:
-    """Count the groups and their distinct terms."""
+    """Count the groups, and estimate their distinct terms."""
     entries = groups.select(F.posexplode_outer("vector.term").alias("place", "term"))
-    counts = entries.agg(F.count_if(F.coalesce("place", F.lit(0)) == 0), F.count_distinct("term"))
-    return Shape(*counts.collect()[0], BLOCK_CELLS.of(groups.sparkSession))
+    counts = measured(entries, F.count_if(F.coalesce("place", F.lit(0)) == 0), F.approx_count_distinct("term"))
+    return Shape(*counts, BLOCK_CELLS.of(groups.sparkSession))
 
 
 def best_matches(queries: DataFrame, groups: DataFrame, shape: Shape, decimals: int | None = None) -> DataFrame:

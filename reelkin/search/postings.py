@@ -30,12 +30,9 @@ from reelkin.search.arrays import (
     ranking_keys,
     to_matrix,
 )
-from reelkin.session import ship_with_tasks
 from reelkin.settings import BLOCK_CELLS
 from reelkin.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 _SHORTLIST_PAGE = 1_000
 _PRODUCTS_PER_STEP = 100_000
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_OBSERVATION = "measures"
 _ROW_BY_ROW = ("Project", "Filter", "Generate")
 
 
@@ -35,11 +38,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _observing(frame: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    return frame.observe(_OBSERVATION, *[measure.alias(f"m{n}") for n, measure in enumerate(measures)])
+
+
+def _observed(frame: DataFrame) -> list:
+    """Read from the plan that has run. An ``Observation`` waits for an event, which a busy listener bus may drop."""
+    values = frame._jdf.queryExecution().observedMetrics().apply(_OBSERVATION)
+    return [values.get(index) for index in range(values.length())]
+
+
 def materialize_with(frame: DataFrame, *measures: Column) -> tuple:
-    """The materialised frame, followed by the values of some aggregates, which are taken while it is written."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *[measure.alias(f"m{n}") for n, measure in enumerate(measures)]))
-    return stored, *observation.get.values()
+    """The materialised frame, followed by the values of some numeric aggregates, taken while it is written."""
+    frame = _observing(frame, measures)
+    return materialize(frame), *_observed(frame)
+
+
+def measured(frame: DataFrame, *measures: Column) -> list:
+    """The values of some numeric aggregates, from one scan and without the shuffle that ``agg`` would add."""
+    # No row passes this filter, but the optimiser cannot tell and so keeps the scan.
+    nothing = _observing(frame, measures).where(F.spark_partition_id() < 0)
+    nothing.collect()
+    return _observed(nothing)
 
 
 def is_stored(frame: DataFrame) -> bool:

@@ -86,7 +86,7 @@ class LiveCatalog:
         """The current list for each of a materialised batch of requests."""
         if self._served is None:
             recommender = Recommender(number_rows(self.heads.read(), ["row_no"], "row_no"))
-            groups = Lookup(recommender.groups.select("signature", "group_id"), "signature")
+            groups = recommender.group_lookup("signature", "group_id")
             self._served = groups, materialize(served_lists(recommender, self.k))
         groups, lists = self._served
         asked_for = groups.join(narrowed_to(self.titles.read(), requests, ["title"]))
