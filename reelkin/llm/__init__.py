@@ -1,5 +1 @@
 """Preparing text corpora for training language models: filters, deduplication, scans and tokens."""
-
-from reelkin.session import ship_with_tasks
-
-ship_with_tasks(__name__)
