@@ -27,6 +27,8 @@ _ID_BITS = 31
 _ANY_WORD, _TEXT_EDGE = 0, 2
 # The log-odds, before any counts are seen, that an expression leans to one class.
 _LEANING_PRIOR = -5.0
+# Toxic texts may be milder than the examples, so their model is interpolated with the ordinary one.
+_ORDINARY_SHARE = 0.3
 # The score weighs the evidence of this many words, whatever the length of the text.
 _WORDS_OF_EVIDENCE = 100
 _COUNTED_BYTES = 1 << 21
@@ -140,9 +142,11 @@ class ToxicityModel:
         word, pair = self.words.get_indexer(ids), self.pairs.get_indexer(_pair_keys(ids))
         previous, steps = np.roll(word, 1), np.bincount(owners)
         ordinary, toxic = (
-            np.bincount(owners, np.log(direct[pair] + backoff[previous].astype(float) * continuation[word])) / steps
+            direct[pair] + backoff[previous].astype(float) * continuation[word]
             for direct, backoff, continuation in zip(self.direct, self.backoff, self.continuation)
         )
+        diluted = toxic + _ORDINARY_SHARE * (ordinary - toxic)
+        ordinary, toxic = (np.bincount(owners, np.log(chances)) / steps for chances in (ordinary, diluted))
         score = sigmoid((toxic - ordinary + self.prior / steps) * np.minimum(steps, _WORDS_OF_EVIDENCE))
         return pa.StructArray.from_arrays([ordinary, toxic, score], _RESULTS)
 
