@@ -152,6 +152,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_source(spark, csv_files.infer_types, tables)
 
 
+def infer_file_types(spark: SparkSession, delivery: str) -> DataFrame:
+    """The type of each column of each CSV file in a folder. Files are numbered by their paths."""
+    return csv_files.infer_types(_lines(spark, delivery))
+
+
 def export_recommendations_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:

@@ -112,6 +112,12 @@ def test_imported_files_become_input_tables(spark, catalog_files, tmp_path):
     assert_same_rows(read_table(spark, f"{tmp_path}/data", "ratings"), [(1, 7, 4.0, 9)])
 
 
+def test_types_are_inferred_for_each_file_of_a_folder(spark, tmp_path):
+    folder = deliver(tmp_path / "in", {"a.csv": "stars\n4\nNA\n", "b.csv": "stars\n4.5\n"})
+    expected = [(1, 1, "stars", "bigint", 1, 1), (2, 1, "stars", "double", 1, 0)]
+    assert_same_rows(ingestion.infer_file_types(spark, folder), expected)
+
+
 def test_any_file_can_be_profiled(spark, tmp_path):
     folder = deliver(tmp_path / "in", {"p.csv": 'age,net.pay,note,unused\n20,1.5,"two\nlines",\nNA,2,x,\n40,,x,\n'})
     report = ingestion.profile_csv(spark, folder, multiline=True)
