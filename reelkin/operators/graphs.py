@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.skew import Lookup, fits_broadcast
-from reelkin.sources.scratch import materialize, materialize_as_table
+from reelkin.settings import HOT_KEY_ROWS
+from reelkin.sources.scratch import materialize, materialize_as_table, materialize_with
 
 _LINK = "node bigint, root bigint"
 _BATCHES_PER_RUN = 200
@@ -26,7 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links = materialize_as_table(links.distinct().mapInArrow(_flatten, _LINK))
+        links, count = materialize_with(links.distinct(), F.count("*"))
+        # The more links a task holds together, the fewer steps are needed, so no task is left nearly empty.
+        tasks = count // HOT_KEY_ROWS.of(links.sparkSession) + 1
+        links = materialize_as_table(links.coalesce(tasks).mapInArrow(_flatten, _LINK))
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
