@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from reelkin.operators.graphs import connected_components, propagate
 from reelkin.session import configured
+from reelkin.settings import HOT_KEY_ROWS
 from tests.comparing import assert_same_rows, frame
 
 
@@ -12,7 +13,7 @@ def test_components_of_chains_and_stars_that_are_spread_over_many_tasks(spark):
     nodes = random.Random(0).sample(range(-100, 5_000), 500)
     chain, star, pair, loop = nodes[:300], nodes[300:497], nodes[497:499], nodes[499]
     edges = [*pairwise(chain), *[(star[0], leaf) for leaf in star], tuple(pair), tuple(pair[::-1]), (loop, loop)]
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", HOT_KEY_ROWS.key: 24}):
         roots = connected_components(frame(spark, edges, "a bigint, b bigint"))
     assert_same_rows(roots, [(node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)])
 
