@@ -26,7 +26,7 @@ _LEVELS = 256
 
 
 class Tiling:
-    """Groups cut into tiles of ``size``. The first tiles hold all groups in order, for zero scores."""
+    """Groups cut into tiles of ``size``. The first tiles hold every group once and in order, for zero scores."""
 
     def __init__(self, groups: DataFrame, size: int):
         self.size = size
@@ -34,7 +34,8 @@ class Tiling:
         in_order = groups.select("group_id", F.lit("").alias("term"), F.lit(0.0).alias("remaining"))
         entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
         placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])
-        placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)))
+        by_term = (F.col("term") != "").cast("int")
+        placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)) + by_term)
         tiles = placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))
         reached = tiles.withColumn("level", F.explode(F.sequence(F.lit(0), F.floor(F.col("most") * _LEVELS))))
         extent = [F.min("tile").alias("first"), F.max("tile").alias("last"), F.max("most").alias("most")]
