@@ -110,10 +110,10 @@ def holdout_hits(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGT
     )
 
 
-def fan_verdicts(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def fan_opinions(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per movie its ``fan_count``, and how often those fans liked (``tp``) or disliked (``fp``) an entry of its list.
 
-    A user's verdicts are looked up once per group that they are a fan of. Where a movie lists itself, the
+    A user's opinions are looked up once per group that they are a fan of. Where a movie lists itself, the
     one like that each fan adds for it is taken off again.
     """
     likes = F.col("rating") >= LIKED
@@ -123,9 +123,9 @@ def fan_verdicts(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGT
     fans = rated.where(likes).select(*RATING_KEY, "group_id")
 
     jurors = fans.select("user_id", "group_id").distinct().join(judged.select("user_id").distinct(), "user_id")
-    verdicts = entries.join(jurors).join(judged, RATING_KEY).groupBy("user_id", "group_id")
-    verdicts = verdicts.agg(F.count_if("liked").alias("tp"), F.count_if(~F.col("liked")).alias("fp"))
-    by_movie = fans.join(verdicts, ["user_id", "group_id"], "left").groupBy("movie_id")
+    opinions = entries.join(jurors).join(judged, RATING_KEY).groupBy("user_id", "group_id")
+    opinions = opinions.agg(F.count_if("liked").alias("tp"), F.count_if(~F.col("liked")).alias("fp"))
+    by_movie = fans.join(opinions, ["user_id", "group_id"], "left").groupBy("movie_id")
     sums = by_movie.agg(F.count("*").alias("fan_count"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
 
     own_entries = Lookup(entries.rows.withColumn("own", F.lit(1)), "group_id", "movie_id")

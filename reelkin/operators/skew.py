@@ -88,7 +88,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
         marked = frame.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
         return marked.fillna({"_salts": 1}).select(*frame.columns, salt.alias("_salt"))
 
-    dealt = salted(facts, F.pmod(F.xxhash64(*facts.columns), F.col("_salts")))
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
+    dealt = salted(facts, F.pmod(F.xxhash64(*hashable), F.col("_salts")))
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return join(dealt, replicated, [*key, "_salt"]).drop("_salt")
 

@@ -44,7 +44,7 @@ def holdout_precision(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
 
 def judge_lists_by_ratings(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Judge each movie's list by taste: how those who gave it four stars or more rated what is recommended for it."""
-    return with_precision(personal.fan_verdicts(*_load(spark, data_dir), k))
+    return with_precision(personal.fan_opinions(*_load(spark, data_dir), k))
 
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

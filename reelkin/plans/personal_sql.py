@@ -95,12 +95,12 @@ JUDGE_LISTS_BY_RATINGS = f"""
 WITH {SCORED},
 rated AS MATERIALIZED ({current_ratings("ratings")}),
 fans AS (SELECT user_id, movie_id AS query_id FROM rated WHERE rating >= 4),
-verdicts AS (
+opinions AS (
     SELECT query_id, rating FROM fans JOIN lists USING (query_id) JOIN rated USING (user_id, movie_id)
     WHERE movie_id <> query_id),
 counted AS (
     SELECT movie_id AS query_id, (SELECT count(*) FROM fans WHERE fans.query_id = movie_id) AS fan_count,
-        (SELECT count(*) FROM verdicts WHERE verdicts.query_id = movie_id AND rating >= 4) AS tp,
-        (SELECT count(*) FROM verdicts WHERE verdicts.query_id = movie_id AND rating < 4) AS fp
+        (SELECT count(*) FROM opinions WHERE opinions.query_id = movie_id AND rating >= 4) AS tp,
+        (SELECT count(*) FROM opinions WHERE opinions.query_id = movie_id AND rating < 4) AS fp
     FROM catalog)
 SELECT *, tp / nullif(tp + fp, 0) AS precision FROM counted"""

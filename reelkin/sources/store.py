@@ -2,8 +2,8 @@
 
 A table is a folder of numbered versions, each written by one ordinary Spark write. A version counts
 once its ``_SUCCESS`` marker exists, so a stopped job leaves the table as it was. Versions that no longer
-count are kept beside the table in ``<table>.superseded``, so any tool that reads the folder of a replaced
-table finds one copy. Nothing is overwritten or removed; :meth:`Table.superseded` names what a retention
+count are kept beside the table in ``<table>.history``, so any tool that reads the folder of a replaced
+table finds one copy. Nothing is overwritten or removed; :meth:`Table.history` names what a retention
 policy may take away.
 
 A write may carry a label, such as the number of a micro-batch. A label is applied at most once,
@@ -165,7 +165,7 @@ class Table:
         live = self.folders()
         for name in filter(_VERSION_NAME.fullmatch, files.names_in(self.spark, self.path)):
             if f"{self.path}/{name}" not in live:
-                files.move(self.spark, f"{self.path}/{name}", f"{self.path}.superseded/{name}")
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}.history/{name}")
 
     def _live(self, versions: list[Version]) -> list[Version]:
         """The finished versions from the last full one on, except for changes that have been folded."""
@@ -190,7 +190,7 @@ class Table:
         """All versions that were begun, in order."""
         return sorted(
             Version(int(match[1]), match[2], match[3], f"{folder}/{match[0]}")
-            for folder in (self.path, f"{self.path}.superseded")
+            for folder in (self.path, f"{self.path}.history")
             for match in filter(None, map(_VERSION_NAME.fullmatch, files.names_in(self.spark, folder)))
         )
 

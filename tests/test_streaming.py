@@ -109,7 +109,7 @@ def test_a_stream_resumes_from_a_copy_without_the_superseded_versions(spark, tmp
     catalog.stream_genre_counts(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
     names = ("counted_catalog", "live_genre_counts")
     superseded = {path for name in names for path in Table(spark, f"{tmp_path}/out/{name}").superseded()}
-    assert {path.split("/")[-2] for path in superseded} == {f"{name}.superseded" for name in names}
+    assert {path.split("/")[-2] for path in superseded} == {f"{name}.history" for name in names}
 
     def left_out(folder: str, entries: list[str]) -> list[str]:
         return [entry for entry in entries if f"{folder}/{entry}" in superseded]
