@@ -31,7 +31,7 @@ _CLOSED, _WORD, _NUMBER, _MARKS, _AFTER_SPACE, _AFTER_BLANK, _QUOTE, _QUOTE_RV,
 _CUT_HERE, _CUT_BEHIND = 1, 2
 
 _OPENS = {_SPACE: _AFTER_SPACE, _BLANK: _AFTER_BLANK, _APOSTROPHE: _QUOTE, _MARK: _MARKS, _DIGIT: _NUMBER}
-_CONTRACTS = {
+_CONTRACTIONS = {
     (_QUOTE, _STMD): _CLOSED,
     (_QUOTE, _RV): _QUOTE_RV,
     (_QUOTE, _L): _QUOTE_L,
@@ -44,8 +44,8 @@ def _transition(state: int, kind: int, starts_text: bool) -> tuple[int, int]:
     """The next state and the cuts emitted."""
     opened = _OPENS.get(kind, _WORD)
     continued = _MARKS if opened == _QUOTE else opened
-    if not starts_text and (state, kind) in _CONTRACTS:
-        return _CONTRACTS[state, kind], 0
+    if not starts_text and (state, kind) in _CONTRACTIONS:
+        return _CONTRACTIONS[state, kind], 0
     if state in (_QUOTE_RV, _QUOTE_L):
         following, cuts = _transition(_WORD, kind, starts_text)
         return following, cuts | _CUT_BEHIND

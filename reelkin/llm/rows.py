@@ -23,7 +23,7 @@ def _packed(documents: DataFrame) -> DataFrame:
 
 def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not listed."""
-    keys = materialize(unwanted.select("row_key").distinct())
+    keys = unwanted.select("row_key").distinct()
     return Lookup(keys, "row_key").join(_packed(documents), "left_anti").select("row.*")
 
 
@@ -50,5 +50,5 @@ def later_copies(rows: DataFrame, digest: str, order: Sequence[str]) -> DataFram
     """
     place = F.struct(*order)
     groups = rows.groupBy(digest).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    firsts = materialize(groups.where(F.col("copies") > 1).drop("copies"))
+    firsts = groups.where(F.col("copies") > 1).drop("copies")
     return Lookup(firsts, digest).join(rows).where(place != F.col("first"))

@@ -44,7 +44,7 @@ def by_id(result: DataFrame, *columns: str) -> list:
 
 
 def write_corpus(folder: Path, texts: list = (), labels: list = (), items: list = (), vectors: list = ()) -> str:
-    """Write the four tables from their rows. Each gets extra columns with clashing names."""
+    """Write the four tables from their rows. Each gets extra columns with clashing names, and one of maps."""
     described = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]
     embeddings = pa.array([vector for _, vector in vectors], pa.list_(pa.float32()))
     tables = {
@@ -56,5 +56,6 @@ def write_corpus(folder: Path, texts: list = (), labels: list = (), items: list
     for name, table in tables.items():
         for extra in CLASHING:
             table = table.append_column(extra, pa.array([extra] * table.num_rows, pa.string()))
+        table = table.append_column("notes", pa.array([{"a": 1}] * table.num_rows, pa.map_(pa.string(), pa.int64())))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
