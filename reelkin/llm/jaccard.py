@@ -23,19 +23,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import shared, slice_bounds, sliced_udf
+from reelkin.llm.arrays import prefer_small_batches, shared, slice_bounds, sliced_udf
 from reelkin.llm.rows import later_copies, row_key
 from reelkin.llm.shingles import COUNTERS, Shingling, counters_of
 from reelkin.operators.graphs import connected_components
 from reelkin.operators.ordering import first_per_key
-from reelkin.operators.skew import Lookup, salted_join, split_hot
+from reelkin.operators.skew import Lookup, split_hot
+from reelkin.session import task_count
 from reelkin.sources.scratch import materialize, materialize_as_table, materialize_with
 
 _COUNTER_BLOCKS = 64
-_PROFILE = "size bigint, digest binary, bitmap array<bigint>, prefix_0 array<bigint>"
+_PROFILE = "size bigint, digest binary, bitmap array<bigint>, early bigint, prefix_0 array<bigint>"
 _COUNTS = "block bigint, counts binary"
-# Leaders are worth a round of their own while the open groups hold more pairs per member than this.
+# Leaders are worth another turn while the open groups hold more pairs per member than this.
 _PAIRS_PER_MEMBER = 8
+_MEMBERS_PER_PART = 200
 
 
 def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -81,40 +83,72 @@ def _tiers(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(thresholds, counts).astype(np.uint8)
 
 
-def _groups(profiles: DataFrame) -> DataFrame:
-    """``(group, node, size, rest)`` for the sets that share a prefix token, which ``rest`` of their tokens do not precede.
+def _profiles(texts: DataFrame, shingling: Shingling, further_prefixes: list[str]) -> DataFrame:
+    """Number the rows as ``node``, and store their :meth:`.Shingling.profiles` under the corpus's own rarities."""
+    tiers = shared(texts.sparkSession, _tiers(_count_shingles(texts, shingling)))
+    fields = ", ".join([_PROFILE, *(f"{name} array<int>" for name in further_prefixes)])
+    profile = sliced_udf(lambda batch: shingling.profiles(batch, tiers(), len(further_prefixes) + 1), fields)
+    profiles = texts.select("row_key", profile("text").alias("profile"))
+    return materialize_as_table(profiles.select(F.monotonically_increasing_id().alias("node"), "row_key", "profile.*"))
+
+
+def _groups(profiles: DataFrame, shingling: Shingling) -> DataFrame:
+    """``(group, node, size, rest)`` for the sets that share a prefix token, with at most ``rest`` tokens from it on.
 
-    Tokens with the same holders make one group. Hot tokens are known to be shared, and skip the window.
+    The join shows which early tokens are unique in the corpus. These move to the front of the order, which
+    pushes mere shared passages out of most prefixes. Tokens with the same holders make one group. Hot tokens
+    are known to be shared, and skip the window.
     """
-    postings = profiles.select("node", "size", F.posexplode("prefix_0").alias("place", "token"))
+    postings = profiles.select("node", F.explode("prefix_0").alias("token"))
     ordinary, hot = split_hot(postings, ["token"])
-    holders = Window.partitionBy("token")
-    grouped = ordinary.withColumn("group", F.bit_xor(F.xxhash64("node")).over(holders))
+    grouped = ordinary.withColumn("group", F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("token")))
     grouped = grouped.where(F.col("group") != F.xxhash64("node"))
     if hot is not None:
         grouped = grouped.unionByName(hot.withColumn("group", F.col("token")))
-    return grouped.groupBy("group", "node", "size").agg((F.col("size") - F.min("place")).alias("rest"))
+
+    own = Window.partitionBy("node")
+    unique = F.col("early") - F.count_if(F.col("token") < shingling.early_ranks).over(own)
+    rest = F.col("size") - unique - F.row_number().over(own.orderBy("token")) + 1
+    placed = grouped.join(profiles.select("node", "size", "early"), "node").withColumn("rest", rest)
+    in_prefix = placed.where(100 * F.col("rest") >= shingling.percent * F.col("size"))
+    return in_prefix.groupBy("group", "node", "size").agg(F.max("rest").alias("rest"))
+
+
+def _can_be_smaller(percent: int) -> Column:
+    """Whether a member has enough tokens left for a partner of at least its own size. Every link has such an end."""
+    return (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
 
 
-def _open_groups(members: DataFrame) -> DataFrame:
-    """The groups that span several components: their ``members``, ``main`` component and members outside it."""
-    shares = members.groupBy("group", "root").count()
+def _open_groups(members: DataFrame, percent: int) -> DataFrame:
+    """The groups that may still hold a new link, with their number of ``members`` and their ``main`` component.
+
+    It is enough to compare the members outside that component with all, or else those that can be the smaller
+    set of a pair. ``probers`` counts whichever are fewer, and in the second case ``main`` is null.
+    """
+    smaller = F.count_if(_can_be_smaller(percent)).alias("smaller")
+    shares = members.groupBy("group", "root").agg(F.count("*").alias("count"), smaller)
+    outsiders = F.sum("count") - F.max("count")
     groups = shares.groupBy("group").agg(
         F.sum("count").alias("members"),
-        F.max_by("root", "count").alias("main"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.when(outsiders < F.sum("smaller"), F.max_by("root", "count")).alias("main"),
+        F.least(outsiders, F.sum("smaller")).alias("probers"),
     )
-    return groups.where(F.col("outsiders") > 0)
+    return groups.where(F.col("probers") > 0)
 
 
 def _candidates(members: DataFrame, probers: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``(node, other)`` of a group that are unconnected and have enough tokens left to overlap."""
-    others = probers.select("group", F.struct("node", "size", "rest", "root").alias("other"))
-    pairs = salted_join(members, others, ["group"])
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    others = probers.select("group", every_part, F.struct("node", "size", "rest", "root").alias("other"))
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    # The partitions are fixed: by their bytes alone, Spark would merge them ahead of a join that fans out.
+    sides = [side.repartition(task_count(members.sparkSession), "group", "part") for side in (dealt, others)]
+    pairs = DataFrame.join(*sides, ["group", "part"])
     overlap = F.least("rest", "other.rest")
     can_match = (100 + percent) * overlap >= percent * (F.col("size") + F.col("other.size"))
     pairs = pairs.where((F.col("root") != F.col("other.root")) & can_match)
-    return pairs.select(F.greatest("node", "other.node").alias("node"), F.least("node", "other.node").alias("other")).distinct()
+    ends = ["node", "other.node"]
+    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
 
 
 def _bitmap_distance(left: Column, right: Column) -> Column:
@@ -148,10 +182,6 @@ class _Verifier:
     shingling: Shingling
     further_prefixes: list[str]
 
-    def _profiles_in(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        return Lookup(nodes, "node").join(self.profiles.select("node", *columns), "left_semi")
-
     def _are_close(self, left: Column, right: Column) -> Column:
         distance, percent = _bitmap_distance(left.bitmap, right.bitmap).cast("bigint"), self.shingling.percent
         return (100 + percent) * distance <= (100 - percent) * (left["size"] + right["size"])
@@ -160,12 +190,14 @@ class _Verifier:
         return reduce(and_, [F.arrays_overlap(left[name], right[name]) for name in self.further_prefixes])
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(_passing(pairs, self.profiles.select("node", "size", "bitmap"), self._are_close))
-        pairs = _passing(pairs, self._profiles_in(pairs, *self.further_prefixes), self._overlap_in_all_orders)
+        pairs = _passing(pairs, self.profiles.select("node", "size", "bitmap"), self._are_close)
         pairs, remaining = materialize_with(pairs, F.count("*"))
         if not remaining:
             return pairs
-        texts = Lookup(self._profiles_in(pairs, "row_key"), "row_key").join(self.texts)
+        ends = Lookup(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct(), "node")
+        profiles = materialize(ends.join(self.profiles.drop("bitmap"), "left_semi"))
+        pairs = _passing(pairs, profiles.select("node", *self.further_prefixes), self._overlap_in_all_orders)
+        texts = Lookup(profiles.select("node", "row_key"), "row_key").join(self.texts)
         texts, test = texts.select("node", "text").dropDuplicates(["node"]), self.shingling.are_similar
 
         def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -181,21 +213,22 @@ def _connect(members: DataFrame, verifier: _Verifier) -> DataFrame:
     percent = verifier.shingling.percent
     members, pairs_before = members.withColumn("root", F.col("node")), math.inf
     for attempt in count():
-        open_pairs = F.sum(F.col("members").cast("double") * F.col("outsiders"))
-        groups, size, pairs = materialize_with(_open_groups(members), F.sum("members"), open_pairs)
+        open_pairs = F.sum(F.col("members").cast("double") * F.col("probers"))
+        groups, size, pairs = materialize_with(_open_groups(members, percent), F.sum("members"), open_pairs)
         if size is None:
             return roots
-        members = materialize(Lookup(groups.select("group", "main"), "group").join(members))
-        if pairs <= _PAIRS_PER_MEMBER * size or pairs > pairs_before / 2:
-            outsiders = members.where(F.col("root") != F.col("main"))
-            return roots.union(verifier.links(_candidates(members, outsiders, percent)))
+        parts = F.ceil(F.col("members") / _MEMBERS_PER_PART).alias("parts")
+        members = materialize(Lookup(groups.select("group", "main", parts), "group").join(members))
+        if pairs <= size * (_PAIRS_PER_MEMBER if attempt else 1) or pairs > pairs_before / 2:
+            probers = members.where(F.coalesce(F.col("root") != F.col("main"), _can_be_smaller(percent)))
+            return roots.union(verifier.links(_candidates(members, probers, percent)))
 
         # A text with few rarer tokens of its own is likely the original. Later leaders are drawn by lot.
         merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("size") - F.col("rest")
         leaders = first_per_key(members.withColumn("merit", merit), ["group"], ["merit", "node"])
         links = verifier.links(_candidates(members, leaders, percent))
         roots, pairs_before = connected_components(roots.union(links)), pairs
-        members = members.drop("root", "main").join(roots, "node", "left")
+        members = members.drop("root", "main", "parts").join(roots, "node", "left")
         members = materialize(members.withColumn("root", F.coalesce("root", "node")))
 
 
@@ -211,23 +244,22 @@ def near_duplicates(documents: DataFrame, shingling: Shingling = Shingling(), or
     """
     if orders < 2:
         raise ValueError("At least two global orders are needed.")
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(row_key(), F.col("text").cast("binary"))
-    tiers = shared(documents.sparkSession, _tiers(_count_shingles(texts, shingling)))
     further = [f"prefix_{order}" for order in range(1, orders)]
-    fields = ", ".join([_PROFILE, *(f"{name} array<int>" for name in further)])
-    profile = sliced_udf(lambda batch: shingling.profiles(batch, tiers(), orders), fields)
-    profiles = texts.select("row_key", profile("text").alias("profile"))
-    profiles = materialize_as_table(profiles.select(F.monotonically_increasing_id().alias("node"), "row_key", "profile.*"))
+    profiles = _profiles(texts, shingling, further)
 
     with_words = profiles.where(F.col("size") > 0)
     copies = later_copies(with_words.select("node", "digest"), "digest", ["node"])
     copies = materialize(copies.select("node", F.col("first.node").alias("root")))
-    originals = Lookup(copies, "node").join(with_words.select("node", "size", "prefix_0"), "left_anti")
-    members = materialize_as_table(_groups(originals))
-
-    roots = connected_components(copies.union(_connect(members, _Verifier(profiles, texts, shingling, further))))
-    rows = profiles.withColumnRenamed("size", "n_shingles").join(roots, "node", "left")
-    rows = materialize(rows.select("row_key.doc_id", "row_key", "n_shingles", F.coalesce("root", "node").alias("component")))
+    originals = Lookup(copies, "node").join(with_words.select("node", "size", "early", "prefix_0"), "left_anti")
+    members = materialize_as_table(_groups(originals, shingling))
+    involved = Lookup(members.select("node").distinct(), "node")
+    involved = materialize_as_table(involved.join(profiles.drop("digest", "early", "prefix_0"), "left_semi"))
+
+    roots = connected_components(copies.union(_connect(members, _Verifier(involved, texts, shingling, further))))
+    rows = profiles.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    rows = materialize(rows.select("row_key.doc_id", "row_key", F.col("size").alias("n_shingles"), "component"))
     components = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
     named = Lookup(components.where(F.col("rows") > 1).drop("rows"), "component").join(rows, "left")
     return named.select(*rows.columns, F.coalesce("component_id", "doc_id").alias("component_id"))

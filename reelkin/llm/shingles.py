@@ -14,6 +14,10 @@ from reelkin.llm.words import NOT_BLANK, Words
 # Shingles are counted in this many hashed counters.
 COUNTERS = 1 << 22
 _SHINGLES_PER_BITMAP_WORD = 32
+# A token's rank is its tier followed by this many bits of a hash.
+_RANK_BITS = 58
+# The early tokens of a typical text are a little more than its prefix.
+_EARLY_PERCENT_OF_PREFIX = 125
 
 
 def counters_of(hashes: np.ndarray) -> np.ndarray:
@@ -45,6 +49,11 @@ class Shingling:
         if self.size < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need at least one word, and the similarity lies between 1 and 100 percent.")
 
+    @property
+    def early_ranks(self) -> int:
+        """Tokens that rank below this in the first order are early."""
+        return (_EARLY_PERCENT_OF_PREFIX * (100 - self.percent) << _RANK_BITS) // 100**2
+
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of each text's distinct shingles, and the offsets of the texts among them."""
         words = Words(texts, NOT_BLANK)
@@ -58,25 +67,31 @@ class Shingling:
         distinct = run_starts(_sorted_within(hashes, np.searchsorted(owners, numbers)), owners)
         return hashes[distinct], np.searchsorted(owners[distinct], numbers)
 
-    def _prefixes(self, hashes: np.ndarray, offsets: np.ndarray, tiers: np.ndarray, order: int) -> pa.Array:
-        """The first tokens of each set in one global order: so many that similar sets must share one.
-
-        Every order takes rarer tiers first, and shuffles each tier in its own way.
-        """
-        ranks = mix(hashes + np.uint64(order)) >> 6 | tiers[counters_of(hashes)].astype(np.uint64) << 58
+    def _prefixes(self, ranks: np.ndarray, offsets: np.ndarray, at_least: np.ndarray | int, kind: type) -> pa.Array:
+        """The first tokens of each set by rank: so many that similar sets must share one, or more."""
         sizes = np.diff(offsets)
-        lengths = np.minimum(sizes * (100 - self.percent) // 100 + 1, sizes)
+        lengths = np.clip(sizes * (100 - self.percent) // 100 + 1, at_least, sizes)
         first = _sorted_within(ranks, offsets)[ranges(offsets[:-1], lengths)]
-        # The first order is joined across the corpus. The others only compare two texts, for which 32 bits do.
-        return list_array(first.astype(np.int32 if order else np.int64), offsets_of(lengths))
+        return list_array(first.astype(kind), offsets_of(lengths))
 
     def profiles(self, texts: pa.Array, tiers: np.ndarray, orders: int) -> pa.Array:
-        """Per text the ``size`` of its set, a 128-bit ``digest`` and a ``bitmap`` of it, and its prefix in each order."""
+        """Per text the ``size`` of its set, a 128-bit ``digest`` and a ``bitmap`` of it, and a prefix per order.
+
+        Every order takes rarer tiers first, and shuffles each tier in its own way. In the first order, a
+        prefix also holds all ``early`` tokens, so joining it counts them exactly.
+        The other orders only compare two texts, for which 32 bits of a token do.
+        """
         hashes, offsets = self.hashed_sets(texts)
         sums = [np.diff(np.cumsum(np.append(np.uint64(0), terms))[offsets]) for terms in (hashes, mix(~hashes))]
         digests = binary_array(np.stack(sums, axis=1).tobytes(), 16 * np.arange(len(offsets)))
         fields = {"size": np.diff(offsets), "digest": digests, "bitmap": _bitmaps(hashes, offsets)}
-        fields |= {f"prefix_{order}": self._prefixes(hashes, offsets, tiers, order) for order in range(orders)}
+
+        tier = tiers[counters_of(hashes)].astype(np.uint64) << _RANK_BITS
+        first, *further = (tier | mix(hashes + np.uint64(order)) >> 64 - _RANK_BITS for order in range(orders))
+        fields["early"] = np.diff(offsets_of(first < self.early_ranks)[offsets])
+        fields["prefix_0"] = self._prefixes(first, offsets, fields["early"], np.int64)
+        for order, ranks in enumerate(further, 1):
+            fields[f"prefix_{order}"] = self._prefixes(ranks, offsets, 0, np.int32)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
