@@ -96,10 +96,11 @@ def _groups(profiles: DataFrame, shingling: Shingling) -> DataFrame:
     """``(group, node, size, rest)`` for the sets that share a prefix token, with at most ``rest`` tokens from it on.
 
     The join shows which early tokens are unique in the corpus. These move to the front of the order, which
-    pushes mere shared passages out of most prefixes. Tokens with the same holders make one group. Hot tokens
-    are known to be shared, and skip the window.
+    pushes mere shared passages out of most prefixes; only later tokens keep their ``place``. Tokens with the
+    same holders make one group. Hot tokens are known to be shared, and skip the window.
     """
-    postings = profiles.select("node", F.explode("prefix_0").alias("token"))
+    postings = profiles.select("node", F.posexplode("prefix_0").alias("place", "token"))
+    postings = postings.withColumn("place", F.when(F.col("token") >= shingling.early_ranks, F.col("place")))
     ordinary, hot = split_hot(postings, ["token"])
     grouped = ordinary.withColumn("group", F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("token")))
     grouped = grouped.where(F.col("group") != F.xxhash64("node"))
@@ -107,8 +108,8 @@ def _groups(profiles: DataFrame, shingling: Shingling) -> DataFrame:
         grouped = grouped.unionByName(hot.withColumn("group", F.col("token")))
 
     own = Window.partitionBy("node")
-    unique = F.col("early") - F.count_if(F.col("token") < shingling.early_ranks).over(own)
-    rest = F.col("size") - unique - F.row_number().over(own.orderBy("token")) + 1
+    unique = F.col("early") - F.count_if(F.isnull("place")).over(own)
+    rest = F.col("size") - F.coalesce("place", unique + F.row_number().over(own.orderBy("token")) - 1)
     placed = grouped.join(profiles.select("node", "size", "early"), "node").withColumn("rest", rest)
     in_prefix = placed.where(100 * F.col("rest") >= shingling.percent * F.col("size"))
     return in_prefix.groupBy("group", "node", "size").agg(F.max("rest").alias("rest"))
