@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import (
@@ -37,8 +39,14 @@ class _Encoder:
         self._splitter = splitter
         self._specials = vocabulary.specials
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(vocabulary.merges)}
-        self._merged = [ids[left + right] for left, right in vocabulary.merges]
+        # Ranks count from 1, and are found by the left symbol and then the right. The last entry serves _GONE.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        self._merged = [_GONE]
+        for rank, (left, right) in enumerate(vocabulary.merges, 1):
+            self._ranks[ids[left]][ids[right]] = rank
+            self._merged.append(ids[left + right])
+        self._can_join = np.zeros(1 << 16, bool)
+        self._can_join[[a << 8 | b for token in (*ids, *self._specials) for a, b in pairwise(token)]] = True
         self._remembered: dict[bytes, bytes] = {}
 
     def _merge(self, piece: bytes) -> list[int]:
@@ -46,26 +54,26 @@ class _Encoder:
 
         The queue is never searched: an entry whose symbols have changed is skipped when it comes up.
         """
-        rank_of = self._ranks.get
         # The extra symbol ends the list on both sides, since place -1 is the last.
-        symbols = [*map(self._byte_ids.__getitem__, piece), _GONE]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-        ranks = map(rank_of, zip(symbols, symbols[1:]))
-        queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
+        symbols, size, ranks = [*map(self._byte_ids.__getitem__, piece), _GONE], len(piece), self._ranks
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        # An entry is one number, which orders by rank and then by place.
+        queue = [rank * size + at for at in range(size - 1) if (rank := ranks[symbols[at]].get(symbols[at + 1]))]
         heapify(queue)
         while queue:
-            rank, place = heappop(queue)
+            entry = heappop(queue)
+            rank, place = entry // size, entry % size
             absorbed = after[place]
-            if rank_of((symbols[place], symbols[absorbed])) != rank:
+            if ranks[symbols[place]].get(symbols[absorbed]) != rank:
                 continue
             symbols[place] = merged = self._merged[rank]
             symbols[absorbed] = _GONE
             left, right = before[place], after[absorbed]
             after[place], before[right] = right, place
-            if (rank := rank_of((symbols[left], merged))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((merged, symbols[right]))) is not None:
-                heappush(queue, (rank, place))
+            if rank := ranks[symbols[left]].get(merged):
+                heappush(queue, rank * size + left)
+            if rank := ranks[merged].get(symbols[right]):
+                heappush(queue, rank * size + place)
         return [symbol for symbol in symbols if symbol != _GONE]
 
     def _packed_ids(self, piece: bytes) -> bytes:
@@ -77,8 +85,18 @@ class _Encoder:
             self._remembered[piece] = packed
         return packed
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Pieces are also cut between bytes that are neighbours in no token, since shorter ones recur more often."""
         pieces, counts = self._splitter.split(texts)
+        data, offsets = flat_bytes(pieces)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._can_join.take(np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=(1,)))
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets[offsets_of(counts)]))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        pieces, counts = self._split(texts)
         pieces, recall = pieces.dictionary_encode(), self._remembered.get
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         packed = pa.array([recall(piece) or self._packed_ids(piece) for piece in distinct], pa.large_binary())
@@ -86,14 +104,35 @@ class _Encoder:
         return list_array(np.frombuffer(ids, np.int32), offsets[offsets_of(counts)] // 4)
 
 
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        by_id = {number: token for token, number in (vocabulary.ids | vocabulary.specials).items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(number, b"") for number in range(self._unknown + 1)])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The concatenated bytes of the tokens in each list."""
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        data, offsets = flat_bytes(self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)))
+        return binary_array(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+
+
+def _shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], _Encoder]:
+    prefer_small_batches(spark)
+    return shared(spark, _Encoder(vocabulary, compile_splitter(vocabulary.specials)))
+
+
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, name: str = "ids") -> DataFrame:
     """Add to every row the token ids of its whole ``text``, without begin or end tokens.
 
     Null and empty texts give an empty list. The string of a special token gives that token, and bytes
     that are not UTF-8 read as U+FFFD. Other columns pass through; one called ``name`` is replaced.
     """
-    prefer_small_batches(documents.sparkSession)
-    encoder = shared(documents.sparkSession, _Encoder(vocabulary, compile_splitter(vocabulary.specials)))
+    encoder = _shared_encoder(documents.sparkSession, vocabulary)
     to_ids = sliced_udf(lambda texts: encoder().encode(texts), "array<int>", _SLICE_BYTES)
     return documents.withColumn(name, to_ids(F.make_valid_utf8("text")))
 
@@ -104,13 +143,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: str
     A null list gives an empty text. Null and unknown ids spell nothing, and bytes that are not UTF-8
     become U+FFFD. Other columns pass through; one called ``name`` is replaced.
     """
-    by_id = {number: token for token, number in (vocabulary.ids | vocabulary.specials).items()}
-    unknown = max(by_id) + 1
-    tokens = shared(rows.sparkSession, pa.array([by_id.get(number, b"") for number in range(unknown + 1)]))
+    decoder = shared(rows.sparkSession, _Decoder(vocabulary))
+    return rows.withColumn(name, _as_text(sliced_udf(lambda lists: decoder().decode(lists), "binary")(ids)))
 
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        data, offsets = flat_bytes(tokens().take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
-        return binary_array(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
 
-    return rows.withColumn(name, F.make_valid_utf8(sliced_udf(spell, "binary")(ids).cast("string")))
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """The columns of :func:`encode` and :func:`decode` together. Given the two in a row, Spark would encode twice."""
+    encoder = _shared_encoder(documents.sparkSession, vocabulary)
+    decoder = shared(documents.sparkSession, _Decoder(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = encoder().encode(texts)
+        return pa.StructArray.from_arrays([encoded, decoder().decode(encoded)], ["ids", "data"])
+
+    both = sliced_udf(there_and_back, "ids array<int>, data binary", _SLICE_BYTES)(F.make_valid_utf8("text"))
+    return documents.withColumns({ids: both["ids"], decoded: _as_text(both["data"])})

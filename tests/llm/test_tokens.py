@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelkin.llm import bpe, token_counts
+from reelkin.llm import bpe, jobs, token_counts
 from reelkin.llm.pieces import compile_splitter
 from reelkin.llm.vocabulary import DEFAULT_FILE, Vocabulary
+from tests.comparing import plan_of
 from tests.llm import corpus
 
 PARTS = [
@@ -46,8 +47,14 @@ def expected_ids(library, texts):
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, texts, expected_ids):
-    coded = bpe.decode(bpe.encode(corpus.documents(spark, texts), vocabulary), vocabulary)
-    assert corpus.by_id(coded, "ids", "decoded") == [(ids, text or "") for ids, text in zip(expected_ids, texts)]
+    documents, expected = corpus.documents(spark, texts), [(ids, text or "") for ids, text in zip(expected_ids, texts)]
+    for coded in (bpe.decode(bpe.encode(documents, vocabulary), vocabulary), bpe.round_trip(documents, vocabulary)):
+        assert corpus.by_id(coded, "ids", "decoded") == expected
+
+
+def test_the_report_encodes_each_text_once_and_shuffles_nothing(spark, small_data):
+    plan = plan_of(jobs.bpe_round_trip(spark, small_data))
+    assert plan.count("apply(") == 1 and "Exchange" not in plan
 
 
 def test_counts_equal_the_librarys(spark, vocabulary, texts, expected_ids):
