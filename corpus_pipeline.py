@@ -60,10 +60,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Columns that already have one of these names are replaced.
     """
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("bigint"))
-    decoded = bpe.decode(encoded, vocabulary, name="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == F.coalesce("text", F.lit("")))
+    coded = bpe.round_trip(docs, Vocabulary.load(), decoded="round_trip")
+    is_same = F.col("round_trip") == F.coalesce("text", F.lit(""))
+    return coded.withColumns({"round_trip": is_same, "n_tokens": F.size("ids").cast("bigint")})
 
 
 STAGES = [
