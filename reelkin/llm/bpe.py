@@ -26,9 +26,9 @@ from reelkin.llm.pieces import Splitter, compile_splitter
 from reelkin.llm.vocabulary import Vocabulary
 
 # A slice's equal pieces are merged once, so larger slices save work.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
 # These bound what a worker remembers of merged pieces, and never change a result.
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 250_000
 _REMEMBERED_BYTES = 32
 _GONE = -1
 
