@@ -1,21 +1,41 @@
 """Matrix factorisation with biases, learned from ratings alone by alternating least squares.
 
-MLlib's ALS has no bias terms, needs 32-bit ids and gathers all ratings of a movie in one block.
-Here every half step is a lookup and an aggregation, which hot movies and users do not unbalance.
+MLlib's ALS has no bias terms and needs 32-bit ids. As there, users and movies are dealt into *blocks*, and the
+ratings between two blocks are packed once into a *tile*. A half step then shuffles no ratings: a block only
+sends the factors of each member, once, to those blocks of the other side with which the member has ratings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.models.regression import cell, mean_rating, on_scale, solve_ridge
+from reelkin.models.regression import cell, mean_rating, on_scale, solve_equations
 from reelkin.operators.skew import Lookup
+from reelkin.search.arrays import matrix_rows
 from reelkin.sources.scratch import materialize
 
 _BIAS_PENALTY = 3.0
+_RATINGS_PER_BLOCK = 6_000_000
+_MEMBERS_PER_BLOCK = 500_000
+_SYSTEMS_PER_STEP = 5_000
+_HALF_STEPS_PER_CHECKPOINT = 10
+
+# Each of a tile's ``ids`` has ``counts`` of its ratings. ``others`` are places among the ids of the mirrored tile.
+_TILE = (
+    "side string, block int, other_block int, "
+    "ids array<bigint>, counts array<int>, others array<int>, ratings array<double>"
+)
+# Biases and factors travel as whole multiples of a ``unit``, which keeps nine digits in half the bytes.
+_MESSAGE = "block int, other_block int, unit double, multiples array<int>"
+_LARGEST_MULTIPLE = 2**31 - 1
+_MEMBER = "id bigint, bias double, factors array<double>"
 
 
 class Factorisation(NamedTuple):
@@ -31,32 +51,127 @@ def fit(training: DataFrame, rank: int = 6, iterations: int = 5, penalty: float
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
     mean = mean_rating(training)
-    centred = training.select("user_id", "movie_id", (F.col("rating") - mean).alias("rating"))
-    noise = [F.xxhash64("user_id", F.lit(seed), F.lit(index)) / 2.0**64 for index in range(rank)]
-    start = [F.lit(0.0).alias("bias"), F.array(*noise).cast("array<double>").alias("factors")]
-    users = materialize(centred.select("user_id").distinct().select("user_id", *start))
-    # With a movie's ratings side by side, few partial sums are shuffled. Ranges still split a hot movie.
-    by_movie = materialize(centred.orderBy("movie_id", "user_id"))
-    for _ in range(iterations):
-        movies = _refit("movie_id", Lookup(users, "user_id").join(by_movie), rank, penalty)
-        users = _refit("user_id", Lookup(movies, "movie_id").join(centred), rank, penalty)
-    return Factorisation(mean, users, movies)
-
-
-def _refit(key: str, ratings: DataFrame, rank: int, penalty: float) -> DataFrame:
-    """The best bias and factors of each ``key``, given those of the other side on every rating."""
-    values = ["1D", *[f"factors[{index}]" for index in range(rank)], "(rating - bias)"]
-    features = rank + 1
+    centred = training.select("user_id", "movie_id", (F.col("rating") - mean).alias("rating")).dropna()
+    blocks, penalties = _block_count(centred), [_BIAS_PENALTY] + [penalty] * rank
+    tiles = _tiles(centred, blocks)
+
+    def refit(side: str, messages: DataFrame, emit: Callable, schema: str) -> DataFrame:
+        def per_block(own: pa.Table, received: pa.Table) -> pa.Table:
+            return emit(own, *_solve(own, received, penalties))
+
+        # Both stem from the tiles, and a cogroup needs their columns to be told apart.
+        own, received = (
+            frame.toDF(*frame.columns).repartitionById(blocks, "block").groupBy("block")
+            for frame in (tiles.where(F.col("side") == side), messages)
+        )
+        return own.cogroup(received).applyInArrow(per_block, schema)
+
+    # The half steps form one plan, within which Spark shuffles the tiles of each side only once.
+    messages = _start(tiles, rank, seed)
+    for step, side in enumerate(["movie_id", "user_id"] * (iterations - 1), 1):
+        messages = refit(side, messages, _messages, _MESSAGE)
+        if step % _HALF_STEPS_PER_CHECKPOINT == 0:
+            messages = materialize(messages)
+    last = {"user_id": refit("movie_id", messages, _messages, _MESSAGE), "movie_id": messages}
+    users, movies = (refit(side, last[side], _members, _MEMBER).withColumn("side", F.lit(side)) for side in last)
+    both = materialize(users.union(movies))
+    return Factorisation(
+        mean, *[both.where(F.col("side") == side).select(F.col("id").alias(side), "bias", "factors") for side in last]
+    )
+
+
+def _block_count(ratings: DataFrame) -> int:
+    """Enough blocks to occupy all cores, and to bound the ratings and the members that a task holds."""
+    members = F.greatest(F.approx_count_distinct("user_id"), F.approx_count_distinct("movie_id"))
+    [needed] = ratings.agg(F.greatest(F.count("*") / _RATINGS_PER_BLOCK, members / _MEMBERS_PER_BLOCK)).first()
+    return max(ceil(needed), ratings.sparkSession.sparkContext.defaultParallelism)
+
+
+def _tiles(ratings: DataFrame, blocks: int) -> DataFrame:
+    """The ratings between each block of users and each block of movies, once as either ``side`` sees them."""
+
+    def seen_from(own: pa.Table, side: str, other: str) -> dict:
+        order = np.lexsort((own[other].to_numpy(), own[side].to_numpy()))
+        ids, counts = np.unique(own[side].to_numpy(), return_counts=True)
+        return {
+            "side": [side],
+            "block": own[f"{side}_block"][:1],
+            "other_block": own[f"{other}_block"][:1],
+            "ids": [ids.astype(np.int64)],
+            "counts": [counts.astype(np.int32)],
+            "others": [np.unique(own[other].to_numpy(), return_inverse=True)[1][order].astype(np.int32)],
+            "ratings": [own["rating"].to_numpy()[order]],
+        }
+
+    def mirrored(own: pa.Table) -> pa.Table:
+        sides = [("user_id", "movie_id"), ("movie_id", "user_id")]
+        return pa.concat_tables([pa.table(seen_from(own, *pair)) for pair in sides])
+
+    dealt = {f"{side}_block": F.pmod(F.xxhash64(side), F.lit(blocks)).cast("int") for side in ("user_id", "movie_id")}
+    return materialize(ratings.withColumns(dealt).groupBy(*dealt).applyInArrow(mirrored, _TILE))
+
+
+def _start(tiles: DataFrame, rank: int, seed: int) -> DataFrame:
+    """The first messages of the users: no bias, and factors between -0.5 and 0.5 that their ids fix."""
+
+    def noise(user: Column) -> Column:
+        hashes = [F.xxhash64(user, F.lit(seed), F.lit(index)) for index in range(rank)]
+        return F.array(F.lit(0), *[F.shiftright(value, 32).cast("int") for value in hashes])
+
+    return tiles.where(F.col("side") == "user_id").select(
+        F.col("other_block").alias("block"),
+        F.col("block").alias("other_block"),
+        F.lit(2.0**-32).alias("unit"),
+        F.flatten(F.transform("ids", noise)).alias("multiples"),
+    )
+
+
+def _lists(rows: pa.Table, name: str) -> list[np.ndarray]:
+    return [entry.values.to_numpy() for entry in rows[name]]
+
+
+def _solve(tiles: pa.Table, received: pa.Table, penalties: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block, and the best bias and factors of each, given those of the other side."""
+    features = len(penalties)
     places = [(row, column) for row in range(features) for column in range(row, features + 1)]
-    sums = F.expr(f"array({', '.join(f'sum({values[row]} * {values[column]})' for row, column in places)})")
-    cells = F.lit([cell(row, column, features) for row, column in places])
-    fitted = solve_ridge(cells, F.col("sums"), [_BIAS_PENALTY] + [penalty] * rank)
-    solved = ratings.groupBy(key).agg(sums.alias("sums")).select(key, fitted.alias("fitted"))
-    return materialize(
-        solved.select(key, F.col("fitted")[0].alias("bias"), F.slice("fitted", 2, rank).alias("factors"))
+    ids = np.unique(np.concatenate(_lists(tiles, "ids")), return_counts=True)[0]
+    sums = np.zeros((len(ids), len(places)))
+    for tile, message in zip(*[np.argsort(rows["other_block"].to_numpy()) for rows in (tiles, received)], strict=True):
+        own, counts, others, ratings = (
+            tiles[name][tile].values.to_numpy() for name in ("ids", "counts", "others", "ratings")
+        )
+        multiples = received["multiples"][message].values.to_numpy().reshape(-1, features)
+        bias, *factors = multiples.T.take(others, axis=1) * received["unit"][message].as_py()
+        values, rows = [np.ones(len(others)), *factors, ratings - bias], np.repeat(np.arange(len(own)), counts)
+        products = np.array([np.bincount(rows, values[row] * values[column]) for row, column in places])
+        sums[np.searchsorted(ids, own)] += products.T
+
+    def solved(step: np.ndarray) -> np.ndarray:
+        equations = np.zeros((len(step), features * (features + 1)))
+        equations[:, [cell(row, column, features) for row, column in places]] = step
+        return solve_equations(equations, penalties)
+
+    return ids, np.concatenate([solved(step) for step in np.array_split(sums, ceil(len(ids) / _SYSTEMS_PER_STEP))])
+
+
+def _messages(tiles: pa.Table, ids: np.ndarray, fitted: np.ndarray) -> pa.Table:
+    """What each block of the other side needs from a solved block, as ``_MESSAGE``."""
+    unit = max(np.abs(fitted).max(), 1.0) / _LARGEST_MULTIPLE
+    multiples = np.rint(fitted / unit).astype(np.int32)
+    return pa.table(
+        {
+            "block": tiles["other_block"],
+            "other_block": tiles["block"],
+            "unit": np.full(tiles.num_rows, unit),
+            "multiples": [multiples[np.searchsorted(ids, wanted)].ravel() for wanted in _lists(tiles, "ids")],
+        }
     )
 
 
+def _members(_: pa.Table, ids: np.ndarray, fitted: np.ndarray) -> pa.Table:
+    return pa.table({"id": ids, "bias": fitted[:, 0], "factors": matrix_rows(fitted[:, 1:])})
+
+
 def predict(model: Factorisation, pairs: DataFrame) -> DataFrame:
     """Add ``predicted`` to rows with a ``user_id`` and a ``movie_id``. Unknown ones count as average."""
     users = Lookup(model.users.select("user_id", F.struct("bias", "factors").alias("viewer")), "user_id")

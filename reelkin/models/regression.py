@@ -25,6 +25,14 @@ def cell(row: Column | int, column: Column | int, features: int) -> Column | int
     return row * (features + 1) + column
 
 
+def solve_equations(equations: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """A row of coefficients for each row of sums. Those on and above the diagonal are given, by :func:`cell`."""
+    features = len(penalties)
+    upper, right = np.split(equations.reshape(-1, features, features + 1), [features], axis=2)
+    left = upper + np.triu(upper, 1).transpose(0, 2, 1) + np.diag(penalties)
+    return np.linalg.solve(left, right)[:, :, 0]
+
+
 def solve_ridge(cells: Column, sums: Column, penalties: Sequence[float]) -> Column:
     """The coefficients, given the sums on and above the diagonal and the :func:`cell` of each."""
     features = len(penalties)
@@ -33,9 +41,7 @@ def solve_ridge(cells: Column, sums: Column, penalties: Sequence[float]) -> Colu
         equations = np.zeros((len(cell_lists), features * (features + 1)))
         rows = np.repeat(np.arange(len(cell_lists)), cell_lists.value_lengths().to_numpy())
         equations[rows, cell_lists.flatten().to_numpy()] = sum_lists.flatten().to_numpy()
-        upper, right = np.split(equations.reshape(-1, features, features + 1), [features], axis=2)
-        left = upper + np.triu(upper, 1).transpose(0, 2, 1) + np.diag(penalties)
-        return np.linalg.solve(left, right).ravel()
+        return solve_equations(equations, penalties).ravel()
 
     def solve(cell_lists: pa.Array, sum_lists: pa.Array) -> pa.Array:
         steps = [slice(start, start + _SYSTEMS_PER_STEP) for start in range(0, len(cell_lists), _SYSTEMS_PER_STEP)]

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import number_within
-from reelkin.operators.skew import Lookup, narrowed_to
-from reelkin.sources.scratch import materialize
+from reelkin.operators.skew import Lookup, narrowed_to, split_hot
+from reelkin.sources.scratch import materialize, materialize_as_table, reusable
 
 RATING_KEY = ["user_id", "movie_id"]
 HALF_STARS = [halves / 2 for halves in range(1, 11)]
 LIKED = 4.0
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
+def current_ratings(ratings: DataFrame, *movie_columns: str) -> DataFrame:
     """Each user's latest valid rating of each movie, and the highest of those made at once.
 
     Time and rating are packed into one number: ordering by a struct would force a sort-based aggregate.
@@ -22,14 +24,33 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     packed = F.col("rated_at").cast("decimal(19,0)") * 16 + (F.col("rating") * 2).cast("int")
     return (
         ratings.where(F.col("rating").isin(HALF_STARS))
-        .groupBy(*RATING_KEY)
+        .groupBy(*RATING_KEY, *movie_columns)
         .agg(F.max_by("rating", packed).alias("rating"), F.max("rated_at").alias("rated_at"))
     )
 
 
 def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The materialised current ratings of the given movies, with the movies' other columns."""
-    return materialize(Lookup(movies, "movie_id").join(current_ratings(ratings)))
+    """The materialised current ratings of the given movies, with the movies' other columns.
+
+    The ratings of a user lie together, unless they are too many for a task, so sums by user shuffle little.
+    """
+    others = [column for column in movies.columns if column != "movie_id"]
+    ratings = reusable(ratings.select(*RATING_KEY, "rating", "rated_at")).where(F.col("rating").isin(HALF_STARS))
+    in_catalog = _catalog_join(ratings, Lookup(movies, "movie_id"))
+    ordinary, hot = split_hot(ratings, ["user_id"])
+    current = current_ratings(in_catalog(ordinary).repartition("user_id"), *others)
+    if hot is not None:
+        current = current.union(current_ratings(in_catalog(hot), *others))
+    return materialize_as_table(current.select("movie_id", "user_id", "rating", "rated_at", *others))
+
+
+def _catalog_join(ratings: DataFrame, movies: Lookup) -> Callable[[DataFrame], DataFrame]:
+    """Joins some of the ratings to their movies. If a large catalog only filters, the few ids it lacks do so."""
+    if movies.is_small or movies.rows.columns != ["movie_id"]:
+        return movies.join
+    rated_ids = materialize(ratings.select("movie_id").distinct())
+    unknown = Lookup(rated_ids.join(movies.rows, "movie_id", "left_anti"), "movie_id")
+    return lambda some: unknown.join(some.dropna(subset="movie_id"), "left_anti")
 
 
 def newer_ratings(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
