@@ -132,7 +132,7 @@ def labelled_samples(documents: DataFrame, max_documents: int = 4_000) -> DataFr
     return phrases.select(F.inline(F.when(phrase != "", F.array(*rows))))
 
 
-def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> Column:
+def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column], whole_matches: bool = False) -> Column:
     """``(start, rank, end)`` for the leftmost, non-overlapping matches of a rule whose group is a secret.
 
     Regular expressions tell no positions, so these are summed up from the lengths of the matches and of
@@ -143,7 +143,10 @@ def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> C
     def located(lengths: Column) -> Column:
         gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
-        spans = F.zip_with(ends, lengths, lambda end, length: F.struct(end - length, rank, end)).cast(_NO_SPANS)
+        widths = lengths
+        if whole_matches:
+            widths = F.zip_with(lengths, matches, lambda length, match: F.when(length.isNotNull(), F.length(match)))
+        spans = F.zip_with(ends, widths, lambda end, width: F.struct(end - width, rank, end)).cast(_NO_SPANS)
         found = F.filter(spans, lambda span: span.start.isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), found).otherwise(F.array().cast(_NO_SPANS))
 
@@ -151,14 +154,20 @@ def _spans(text: Column, rule: Rule, is_secret: Callable[[Column], Column]) -> C
     return let(F.transform(values, lambda value: F.when(is_secret(value), F.length(value))), located)
 
 
-def secrets_in(text: Column, model: RandomnessModel, shortest: int = 16, min_randomness: float = 0.5) -> Column:
+def secrets_in(
+    text: Column, model: RandomnessModel, shortest: int = 16, min_randomness: float = 0.5, whole_matches: bool = False
+) -> Column:
     """The secrets in a whole text as an array of ``(kind, start, end)``, by start and then as in ``KINDS``.
 
     Positions count code points from 0, and ends are exclusive. Beside the matches of ``RULES``, every token
     of at least ``shortest`` characters that reaches ``min_randomness`` is listed as ``random``. Spans of
     different kinds may overlap. Null and empty texts have no secrets.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name that is assigned to.
     """
-    parts = [_spans(text, rule, lambda value, rule=rule: F.length(value) >= rule.shortest) for rule in RULES]
+    parts = [
+        _spans(text, rule, lambda value, rule=rule: F.length(value) >= rule.shortest, whole_matches) for rule in RULES
+    ]
     tokens = Rule(RANDOM, f"(?<![{_TOKEN_CHARACTERS}])([{_TOKEN_CHARACTERS}]{{{shortest},}})")
     parts.append(_spans(text, tokens, lambda token: model.randomness(token) >= min_randomness))
     kinds = array_of(KINDS, "string")
@@ -190,9 +199,11 @@ def redacted(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Colu
     return let(spans, without)
 
 
-def find_secrets(documents: DataFrame, model: RandomnessModel, name: str = "secrets") -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: RandomnessModel, name: str = "secrets", whole_matches: bool = False
+) -> DataFrame:
     """Add to every row the :func:`secrets_in` its ``text``. Other columns pass through; ``name`` is replaced."""
-    return documents.withColumn(name, secrets_in(F.col("text"), model))
+    return documents.withColumn(name, secrets_in(F.col("text"), model, whole_matches=whole_matches))
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:

@@ -70,8 +70,16 @@ def test_overlapping_secrets_are_redacted_once(spark, model):
 def test_the_secret_report_orders_ties_by_kind(spark, tmp_path):
     folder = corpus.write_corpus(tmp_path, [(1, "token=AKIA" + "A" * 16)])
     [report] = jobs.secret_report(spark, folder).collect()
-    assert report[:5] == (1, 1, 1, 0, brute_force.sha256(["assign:6:26", "access:6:26"]))
-    assert report.spans.startswith("assign:6:26,access:6:26")
+    assert report[:5] == (1, 1, 1, 0, brute_force.sha256(["assign:0:26", "access:6:26"]))
+    assert report.spans.startswith("assign:0:26,access:6:26")
+
+
+def test_the_secret_report_spans_whole_assignments(spark, tmp_path):
+    folder = corpus.write_corpus(tmp_path, [(1, f'😀 token=short "Api_Key" : "{HEX}", my_passwd=hunter22')])
+    [report] = jobs.secret_report(spark, folder).collect()
+    expected = ["assign:15:51", "hex:27:51", "assign:57:72"]
+    assert report[:5] == (1, 2, 0, 1, brute_force.sha256(expected))
+    assert [span for span in report.spans.split(",") if not span.startswith("random")] == expected
 
 
 def test_phrases_are_found_wherever_their_words_are_consecutive(spark):
