@@ -1,71 +1,54 @@
 """Scoring split vectors (see :mod:`.splitting`) against the groups that share a rare term with them.
 
-A term's *posting* is one row that lists the groups with that term; being rare, it is short. Queries are
-batched by topic, each posting is joined once to every batch that needs it, and a task adds up the
-products. So pairs never pass through a shuffle, and only those that are kept leave the task.
+*Postings* have a row for each rare term of each group. Groups and queries are dealt into :mod:`.parcels` of
+bounded size, and the postings of a parcel become a small inverted index. A task looks its queries up in one
+index after another and adds up the products. So neither pairs nor copies of postings pass through a shuffle,
+and only the pairs that are kept leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
-from math import ceil
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.search.arrays import (
-    MATCH,
-    PAIR,
-    SLACK,
-    TALLY,
-    Candidates,
-    owners,
-    places_in,
-    ranges,
-    ranking_keys,
-    to_matrix,
-)
-from reelkin.settings import BLOCK_CELLS
-from reelkin.sources.scratch import materialize
-
-_SHORTLIST_PAGE = 1_000
-_PRODUCTS_PER_STEP = 100_000
-
+from reelkin.search import parcels
+from reelkin.search.arrays import PAIR, SLACK, TALLY, BestMatches, Candidates, owners, places_in, ranges, to_matrix
+from reelkin.sources.scratch import materialize, measured
 
-def _entries() -> Column:
-    return F.collect_list(F.struct("group_id", "weight", "size", "norm2", "common")).alias("entries")
+_POSTING = ("term", "group_id", "weight", "size", "norm2", "common")
+_PRODUCTS_PER_STEP = 100_000
+_QUERIES_PER_STEP = 1_000
+# A term with its weight, or a match, takes about as much memory as this many cells of a matrix.
+_CELLS_PER_ENTRY = 3
 
 
 def of_rare_terms(groups: DataFrame) -> DataFrame:
     """The postings of split groups."""
-    return groups.select("*", F.inline("rare")).groupBy("term").agg(_entries())
+    return groups.select("*", F.inline("rare")).select(*_POSTING)
 
 
 def shortlists(listed: DataFrame) -> DataFrame:
-    """Postings without weight, which only make groups candidates. ``term`` names each list.
-
-    A long list is cut into several rows by ``position``.
-    """
-    pages = listed.withColumn("weight", F.lit(0.0)).groupBy("term", F.floor(F.col("position") / _SHORTLIST_PAGE))
-    return pages.agg(_entries()).select("term", "entries")
+    """Postings without weight, which only make groups candidates. ``term`` names each list."""
+    return materialize(listed.withColumn("weight", F.lit(0.0)).select(*_POSTING))
 
 
 def also_probing(queries: DataFrame, names: Column) -> DataFrame:
     """Let split queries consider the shortlists with the given names."""
     probes = F.transform(names, lambda name: F.struct(name.alias("term"), F.lit(0.0).alias("weight")))
-    return queries.withColumns(
-        {"rare": F.concat("rare", probes), "reach": F.col("reach") + F.size(names) * F.col("depth")}
-    )
+    return queries.withColumn("rare", F.concat("rare", probes))
 
 
 def best_matches(queries: DataFrame, postings: DataFrame, decimals: int | None = None) -> DataFrame:
     """Like :func:`.blocks.best_matches`, among the groups in the postings that a query probes."""
-    return _score(queries, postings, partial(_keep_best, decimals), MATCH)
+    held = _query_parcels(queries, F.col("depth"))
+    return parcels.sweep_for_best(held, _indexes(postings), partial(_search_best, decimals), decimals)
 
 
 def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
@@ -79,87 +62,107 @@ def tally(queries: DataFrame, groups: DataFrame) -> DataFrame:
     return _score(queries, of_rare_terms(groups), Candidates.tally, TALLY)
 
 
+def _dealt(rows: DataFrame, key: str, entries: Column, multiple: int = 1) -> tuple[DataFrame, int]:
+    """Stored rows with the ``parcel`` of their key, and the number of parcels that their ``entries`` fill."""
+    [total] = measured(rows, F.sum(entries))
+    count = parcels.parcel_count(rows.sparkSession, (total or 0) * _CELLS_PER_ENTRY, multiple)
+    return rows.withColumn("parcel", F.pmod(F.xxhash64(key), F.lit(count)).cast("int")), count
+
+
+def _query_parcels(queries: DataFrame, matches_held: Column) -> parcels.Parcels:
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return parcels.pack(*_dealt(queries, "query_id", F.size("rare") + F.size("common") + matches_held, cores))
+
+
+def _indexes(postings: DataFrame) -> parcels.Parcels:
+    return parcels.pack(*_dealt(postings, "group_id", F.size("common") + 2), lambda own: tuple(_Index.of(own)))
+
+
 def _score(queries: DataFrame, postings: DataFrame, keep: Callable, schema: str) -> DataFrame:
-    spark = queries.sparkSession
-    products = queries.agg(F.sum("reach")).collect()[0][0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    batches = cores * max(ceil(products / BLOCK_CELLS.of(spark) / cores), 1)
-    by_topic = queries.repartitionByRange(batches, "anchor", "query_id")
-    queries = materialize(by_topic.withColumn("batch", F.spark_partition_id()))
-    wanted = queries.select(F.col("batch").alias("wanted_by"), F.explode("rare.term").alias("term")).distinct()
-    delivered = wanted.join(postings.hint("merge"), "term").repartitionById(batches, "wanted_by")
-
-    def score(batch: pa.Table, its_postings: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_Index(its_postings).score(batch, keep)))
-
-    by_batch = queries.repartitionById(batches, "batch").groupBy("batch")
-    return by_batch.cogroup(delivered.groupBy("wanted_by")).applyInArrow(score, schema)
-
-
-class _Index:
-    """The postings of one batch, laid end to end."""
-
-    def __init__(self, postings: pa.Table):
-        postings = postings.sort_by("term")
-        pages = postings["entries"].combine_chunks()
-        terms = pc.run_end_encode(postings["term"].combine_chunks())
-        self.terms = terms.values
-        # The extra posting at the end is empty, and is the one that an unknown term's index -1 finds.
-        ends = np.cumsum(pages.value_lengths().to_numpy())[terms.run_ends.to_numpy() - 1]
-        self.starts, self.lengths = np.append(0, ends), np.append(np.diff(ends, prepend=0), 0)
-
-        entries = pages.flatten()
-        self.weights = entries.field("weight").to_numpy()
-        listed = entries.field("group_id").to_numpy()
-        ids, firsts, self.columns = np.unique(listed, return_index=True, return_inverse=True)
-        groups = entries.take(firsts)
-        self.candidates = Candidates(ids, groups.field("size").to_numpy(), groups.field("norm2").to_numpy())
-        self.common = groups.field("common")
-        self.common_terms = self.common.flatten().field("term").dictionary_encode()
-
-    def score(self, queries: pa.Table, keep: Callable) -> Iterator[pa.RecordBatch]:
-        for batch in queries.to_batches():
-            steps = np.cumsum(batch["reach"].to_numpy() + len(self.common_terms.dictionary)) // _PRODUCTS_PER_STEP
-            for start, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, batch.num_rows]):
-                step = batch.slice(start, end - start)
-                rows, columns, dots = self._rare_dots(step["rare"])
-                dots += self._common_dots(step["common"], rows, columns)
-                yield keep(self.candidates, step, rows, columns, dots)
-
-    def _rare_dots(self, vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        probes, width = vectors.flatten(), max(len(self.candidates.ids), 1)
-        probed = places_in(self.terms, probes.field("term"))
-        lengths = self.lengths[probed]
-        places = ranges(self.starts[probed], lengths)
-        cells = np.repeat(owners(vectors) * width, lengths) + self.columns[places]
-        pairs, pair_of = np.unique(cells, return_inverse=True)
-        products = np.repeat(probes.field("weight").to_numpy(), lengths) * self.weights[places]
-        return *np.divmod(pairs, width), np.bincount(pair_of, products).astype(float)
+    def search(held: pa.RecordBatch, indexes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        for index in starmap(_Index, indexes):
+            yield from (keep(index.candidates, held, *pairs) for pairs in index.pairs(held))
+
+    return parcels.sweep(_query_parcels(queries, F.lit(1)), _indexes(postings), search, schema)
+
+
+class _Index(NamedTuple):
+    """Some groups with their common terms, and all their postings laid end to end by term."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    norms: np.ndarray
+    common_offsets: np.ndarray
+    common_terms: pa.DictionaryArray
+    common_weights: np.ndarray
+    terms: pa.Array
+    lengths: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, postings: pa.RecordBatch) -> _Index:
+        ids, firsts, columns = np.unique(postings["group_id"].to_numpy(), return_index=True, return_inverse=True)
+        groups, terms = postings.take(firsts), postings["term"].dictionary_encode()
+        common, by_term = groups["common"].flatten(), np.argsort(terms.indices.to_numpy())
+        return cls(
+            ids=ids,
+            sizes=groups["size"].to_numpy(),
+            norms=groups["norm2"].to_numpy(),
+            common_offsets=groups["common"].offsets.to_numpy(),
+            common_terms=common.field("term").dictionary_encode(),
+            common_weights=common.field("weight").to_numpy(),
+            terms=terms.dictionary,
+            # The extra term at the end has no postings, and is the one that an unknown term's index -1 finds.
+            lengths=np.append(np.bincount(terms.indices.to_numpy()), 0).astype(np.int32),
+            columns=columns.astype(np.int32)[by_term],
+            weights=postings["weight"].to_numpy()[by_term],
+        )
+
+    @property
+    def candidates(self) -> Candidates:
+        return Candidates(self.ids, self.sizes, self.norms)
+
+    def pairs(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The rows, columns and whole dot products of the pairs that share a rare term.
+
+        They come in steps, each of which holds some pairs and lies within one slice of ``_QUERIES_PER_STEP``.
+        """
+        probes, askers, width = queries["rare"].flatten(), owners(queries["rare"]), len(self.ids)
+        probed, weights = places_in(self.terms, probes.field("term")), probes.field("weight").to_numpy()
+        starts, lengths = (np.cumsum(self.lengths) - self.lengths)[probed], self.lengths[probed]
+        offsets = np.append(0, np.cumsum(queries["rare"].value_lengths().to_numpy()))
+        products_before = np.append(0, np.cumsum(lengths))[offsets[:-1]]
+        steps = products_before // _PRODUCTS_PER_STEP + np.arange(queries.num_rows) // _QUERIES_PER_STEP
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, queries.num_rows]):
+            own = slice(offsets[first], offsets[end])
+            places = ranges(starts[own], lengths[own])
+            if not len(places):
+                continue
+            cells = np.repeat(askers[own] * width, lengths[own]) + self.columns[places]
+            pairs, pair_of = np.unique(cells, return_inverse=True)
+            rows, columns = np.divmod(pairs, width)
+            dots = np.bincount(pair_of, np.repeat(weights[own], lengths[own]) * self.weights[places])
+            yield rows, columns, dots + self._common_dots(queries["common"][first:end], rows - first, columns)
 
     def _common_dots(self, vectors: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        offsets = self.common.offsets.to_numpy()
-        lengths = offsets[columns + 1] - offsets[columns]
-        places, pair_of = ranges(offsets[columns], lengths), np.repeat(np.arange(len(rows)), lengths)
+        starts = self.common_offsets[columns]
+        lengths = self.common_offsets[columns + 1] - starts
+        places, pair_of = ranges(starts, lengths), np.repeat(np.arange(len(rows)), lengths)
         terms = self.common_terms.indices.to_numpy()[places]
         own = to_matrix(vectors, self.common_terms.dictionary)[rows[pair_of], terms]
-        return np.bincount(pair_of, own * self.common.values.field("weight").to_numpy()[places], len(rows))
-
-
-def _keep_best(
-    decimals: int | None,
-    candidates: Candidates,
-    queries: pa.RecordBatch,
-    rows: np.ndarray,
-    columns: np.ndarray,
-    dots: np.ndarray,
-) -> pa.RecordBatch:
-    keys = ranking_keys(dots, queries["norm2"].to_numpy()[rows], candidates.norms[columns], decimals)
-    # One fast sort by row and score together thins the pairs out. It can merge close scores, never swap them.
-    rough = rows - keys / (2 * keys.max(initial=1.0))
-    starts = np.searchsorted(rows, np.arange(queries.num_rows + 1))
-    last_wanted = np.minimum(starts[:-1] + queries["depth"].to_numpy(), starts[1:]) - 1
-    kept = rough <= np.sort(rough)[last_wanted[rows]]
-    return candidates.matches(queries, rows[kept], columns[kept], dots[kept], keys[kept])
+        return np.bincount(pair_of, own * self.common_weights[places], len(rows))
+
+
+def _search_best(decimals: int | None, queries: pa.RecordBatch, indexes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    starts = range(0, queries.num_rows, _QUERIES_PER_STEP)
+    slices = [BestMatches(queries.slice(start, _QUERIES_PER_STEP), decimals) for start in starts]
+    for index in starmap(_Index, indexes):
+        for rows, columns, dots in index.pairs(queries):
+            number = rows[0] // _QUERIES_PER_STEP
+            slices[number].offer(index.candidates, rows - starts[number], columns, dots)
+    for best in slices:
+        yield from best.matches()
 
 
 def _keep_reaching(

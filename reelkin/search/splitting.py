@@ -41,7 +41,6 @@ class TermSplitter:
     def split(self, vectors: DataFrame) -> DataFrame:
         """Replace ``vector`` by its ``rare`` and ``common`` parts, leaving out terms that no group has.
 
-        ``reach`` is the total length of the rare terms' postings, and ``anchor`` the least rare of them.
         The other columns must identify a row.
         """
         others = [column for column in vectors.columns if column != "vector"]
@@ -51,8 +50,6 @@ class TermSplitter:
             entries.groupBy(*others).agg(
                 F.collect_list(F.when(is_rare, entry)).alias("rare"),
                 F.sort_array(F.collect_list(F.when(~is_rare, entry))).alias("common"),
-                F.sum(F.when(is_rare, F.col("frequency")).otherwise(0)).alias("reach"),
-                F.max(F.when(is_rare, F.struct("frequency", "term")))["term"].alias("anchor"),
             )
         )
 
