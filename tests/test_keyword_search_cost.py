@@ -65,3 +65,9 @@ def test_families_are_found_with_parcels_of_bounded_size(spark, recommender, mon
     with configured(spark, SMALL_TASKS):
         assert_same_rows(similarity.families(recommender, 0.8), [(n, n - n % 2, 2) for n in range(MOVIES)])
     assert max(sizes) < 8 * SMALL_TASKS["spark.reelkin.blockCells"] < sum(sizes) / 4
+
+
+def test_similar_pairs_need_no_copies_of_postings(spark, recommender, shared_keywords):
+    pairs = in_small_tasks(spark, lambda: similarity.similar_movies(recommender, 0.8).drop("title_a", "title_b"))
+    expected = np.argwhere(np.triu(shared_keywords, 1) >= 8).tolist()
+    assert_same_rows(pairs, [(a, b, float(shared_keywords[a, b]) / PER_MOVIE) for a, b in expected])
