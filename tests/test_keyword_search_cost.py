@@ -71,3 +71,9 @@ def test_similar_pairs_need_no_copies_of_postings(spark, recommender, shared_key
     pairs = in_small_tasks(spark, lambda: similarity.similar_movies(recommender, 0.8).drop("title_a", "title_b"))
     expected = np.argwhere(np.triu(shared_keywords, 1) >= 8).tolist()
     assert_same_rows(pairs, [(a, b, float(shared_keywords[a, b]) / PER_MOVIE) for a, b in expected])
+
+
+def test_approximate_lists_need_no_copies_of_postings(spark, recommender, shared_keywords):
+    lists = in_small_tasks(spark, lambda: recommender.approximate_neighbours(3)).to_pandas()
+    lowest = np.sort(shared_keywords, axis=1)[:, -4]
+    assert (shared_keywords[lists.query_id, lists.movie_id] >= lowest[lists.query_id]).sum() >= 0.9 * 3 * MOVIES
