@@ -77,3 +77,15 @@ def test_approximate_lists_need_no_copies_of_postings(spark, recommender, shared
     lists = in_small_tasks(spark, lambda: recommender.approximate_neighbours(3)).to_pandas()
     lowest = np.sort(shared_keywords, axis=1)[:, -4]
     assert (shared_keywords[lists.query_id, lists.movie_id] >= lowest[lists.query_id]).sum() >= 0.9 * 3 * MOVIES
+
+
+def test_exact_lists_need_no_copies_of_postings(spark, recommender, shared_keywords):
+    best = np.argsort(-shared_keywords, axis=1, kind="stable")[:, 1:4].tolist()
+    expected = [
+        (query, rank, movie, float(shared_keywords[query, movie]) / PER_MOVIE)
+        for query, movies in enumerate(best)
+        for rank, movie in enumerate(movies, 1)
+    ]
+    assert_same_rows(in_small_tasks(spark, lambda: recommender.recommend_all(3)), expected)
+    with configured(spark, SMALL_TASKS | {"spark.reelkin.sweepBytes": 200_000}):
+        assert_same_rows(recommender.recommend_all(3), expected)
