@@ -1,12 +1,12 @@
 """Recommendations for users, from the genres of the movies that they have rated.
 
-``rated`` is always a materialised table of current ratings that carry their movie's ``group_id``,
+``rated`` is always a materialised table of current ratings that carry their movie's ``group_id`` and ``row_no``,
 as :func:`rated_movies` returns it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import top_per_group
@@ -18,6 +18,8 @@ from reelkin.sources.scratch import materialize, materialize_with
 
 # No real term is empty. Given to every movie, this one counts the ratings of a user.
 _ANY_MOVIE = ""
+# The leading movies of a group are its first ones, as many as fill this number of lists.
+_LEADING_LISTS = 3
 
 
 def rated_movies(recommender: Recommender, ratings: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def group_terms(recommender: Recommender) -> Lookup:
     return recommender.group_lookup("group_id", F.inline("vector"))
 
 
-def profiles(terms: Lookup, rated: DataFrame) -> DataFrame:
-    """Per user and term, the sum of rating times term weight, and the rated movies with the term."""
+def profiles(terms: Lookup, rated: DataFrame, *measures: Column) -> DataFrame:
+    """Per user and term, the sum of rating times term weight, the rated movies with the term, and any ``measures``."""
     return (
         terms.join(rated)
         .groupBy("user_id", "term")
-        .agg(F.sum(F.col("rating") * F.col("weight")).alias("weight"), F.count("*").alias("movie_count"))
+        .agg(F.sum(F.col("rating") * F.col("weight")).alias("weight"), F.count("*").alias("movie_count"), *measures)
     )
 
 
@@ -46,22 +48,42 @@ def _with_deepest(queries: DataFrame, k: int) -> tuple[DataFrame, int]:
 def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``k`` unrated movies with the highest cosine to their profile.
 
-    For a user with r ratings these lie within the best ``k + r`` movies, so the candidates of all
-    users together grow only with the number of ratings.
+    For a user with r ratings these lie within the best ``k + r`` movies. For most users only their few ratings
+    of the *leading* movies of each group count towards r: while ``k`` of those are unrated, no later member of
+    the group can be listed or stand in the way.
     """
+    lead = _LEADING_LISTS * k
+    leading = top_per_group(recommender.movies.select("group_id", "row_no"), ["group_id"], ["row_no"], lead)
+    ends = Lookup(leading.groupBy("group_id").agg(F.max("row_no").alias("last_leading")), "group_id")
+    leads = F.col("row_no") <= F.col("last_leading")
+
     weight, is_term = F.col("weight"), F.col("term") != _ANY_MOVIE
     counted = F.array_append("vector", F.struct(F.lit(_ANY_MOVIE).alias("term"), F.lit(0.0).alias("weight")))
-    terms = recommender.group_lookup("group_id", F.inline(counted))
-    users = profiles(terms, rated).groupBy(F.col("user_id").alias("query_id"))
+    terms = Lookup(ends.join(recommender.groups).select("group_id", "last_leading", F.inline(counted)), "group_id")
+    users = profiles(terms, rated, F.count_if(leads).alias("led")).groupBy(F.col("user_id").alias("query_id"))
     queries = users.agg(
-        (F.max("movie_count") + k).alias("depth"),
+        (F.when(F.max("led") + k <= lead, F.max("led")).otherwise(F.max("movie_count")) + k).alias("depth"),
         F.collect_list(F.when(is_term, F.struct("term", "weight"))).alias("vector"),
         F.sum(weight * weight).alias("norm2"),
     )
     queries, deepest = _with_deepest(queries, k)
-    seen = rated.select(F.col("user_id").alias("query_id"), "movie_id")
-    unrated = recommender.candidates(deepest, queries=queries).join(seen, ["query_id", "movie_id"], "left_anti")
-    return neighbours.rank(unrated, k, recommender.decimals).select(
+    candidates, is_deep = recommender.candidates(deepest, queries=queries), F.col("depth") > lead
+
+    seen = rated.withColumnRenamed("user_id", "query_id")
+    deep = Lookup(queries.where(is_deep).select("query_id"), "query_id")
+    few = deep.join(ends.join(seen).where(leads), "left_anti")
+    few = few.groupBy("query_id").agg(F.collect_list("movie_id").alias("seen"))
+    unrated = candidates.where(~is_deep).join(few, "query_id", "left")
+    unrated = unrated.where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("movie_id"))).drop("seen")
+    if deepest > lead:
+        many = deep.join(seen.select("query_id", "movie_id"), "left_semi")
+        rest = candidates.where(is_deep).join(many, ["query_id", "movie_id"], "left_anti")
+        return _ranked(unrated, k, recommender.decimals).union(_ranked(rest, k, recommender.decimals))
+    return _ranked(unrated, k, recommender.decimals)
+
+
+def _ranked(unrated: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    return neighbours.rank(unrated, k, decimals).select(
         F.col("query_id").alias("user_id"), F.col("position").cast("int").alias("rank"), "movie_id", "score"
     )
 
@@ -93,7 +115,7 @@ def recommend_by_last_liked(recommender: Recommender, rated: DataFrame, k: int =
 
 def holdout_hits(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Recommend from each user's earlier ratings, and count the later liked movies among the result."""
-    training, held_out = hold_out_latest(rated.select(*RATING_KEY, "rating", "rated_at", "group_id"))
+    training, held_out = hold_out_latest(rated.select(*RATING_KEY, "rating", "rated_at", "group_id", "row_no"))
     liked = held_out.where(F.col("rating") >= LIKED).select(*RATING_KEY, F.lit(True).alias("liked"))
     tested = Lookup(liked.select("user_id").distinct(), "user_id").join(training, "left_semi")
     lists = recommend_by_profile(recommender, materialize(tested), k)

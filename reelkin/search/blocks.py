@@ -13,7 +13,7 @@ of a longer one whose ``norm2`` it carries.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +33,13 @@ from reelkin.sources.scratch import materialize, measured
 GROUP_COLUMNS = ("group_id", "size", "vector", "norm2")
 
 _SCORES_PER_STEP = 250_000
+_MIN_QUERIES_PER_STEP = 48
 _MAX_BLOCK_VECTORS = 32_768
 _MAX_TILE_VECTORS = 4_096
 
+# The score that a query's best items must reach is read off this many of the largest groups, and as many lanes.
+_WITNESSES = 256
+
 # In a vocabulary this small almost every term is common, and splitting gains nothing.
 _SMALL_VOCABULARY = 128
 
@@ -170,35 +174,59 @@ class _Block:
     def score(self, batches: Iterable[pa.RecordBatch], keep: Callable) -> Iterator[pa.RecordBatch]:
         if not len(self.candidates.ids):
             return
-        step = max(_SCORES_PER_STEP // max(self.matrix.shape), 16)
+        step = max(_SCORES_PER_STEP // max(self.matrix.shape), _MIN_QUERIES_PER_STEP)
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 queries = batch.slice(start, step)
-                yield keep(self.candidates, queries, to_matrix(queries["vector"], self.terms) @ self.matrix)
-
-
-def _keep_best(
-    decimals: int | None, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray
-) -> pa.RecordBatch:
-    norms, needed = queries["norm2"].to_numpy(), queries["needed"].to_numpy()
-    keys = ranking_keys(dots, norms[:, None], candidates.norms, decimals)
-    width = keys.shape[1]
-    depths = np.minimum(queries["depth"].to_numpy(), width)
-    best = np.sort(np.partition(keys, -depths.max(), axis=1)[:, -depths.max() :], axis=1)
-    cutoffs = best[np.arange(len(keys)), -depths]
-    cutoffs = np.maximum(cutoffs, needed * needed * norms if decimals is None else needed)
-    rows, columns = np.divmod(np.flatnonzero(keys >= cutoffs[:, None]), width)
-    return candidates.matches(queries, rows, columns, dots[rows, columns], keys[rows, columns])
-
-
-def _keep_reaching(
-    threshold: float, candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray
-) -> pa.RecordBatch:
+                yield keep(self, queries, to_matrix(queries["vector"], self.terms))
+
+    @cached_property
+    def _directions(self) -> np.ndarray:
+        return _unit_length(self.matrix, self.candidates.norms)
+
+    @cached_property
+    def _largest(self) -> np.ndarray:
+        return np.argsort(-self.candidates.sizes)[:_WITNESSES]
+
+    def contenders(self, queries: pa.RecordBatch, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of all pairs that may hold one of their query's ``depth`` best items.
+
+        Cosines in single precision rule out the others. A score is sure to be reached by that many items if a
+        group that large has it, or if the best groups of that many disjoint lanes of columns do.
+        """
+        rough = _unit_length(vectors, queries["norm2"].to_numpy()[:, None]) @ self._directions
+        depths, (count, width), lanes = queries["depth"].to_numpy(), rough.shape, len(self._largest)
+        by_size = (rough[:, self._largest] * (self.candidates.sizes[self._largest] >= depths[:, None])).max(axis=1)
+        leaders = np.sort(rough[:, : width - width % lanes].reshape(count, -1, lanes).max(axis=1))
+        by_lanes = leaders[np.arange(count), -np.minimum(depths, lanes)] * (depths <= lanes)
+        floors = np.maximum.reduce([by_size, by_lanes, queries["needed"].to_numpy()])
+        # No weight is negative, so each rounding adds at most half of eps to the relative error of either side.
+        floors = floors * (1 - (len(self.terms) + 8) * float(np.finfo(np.float32).eps)) - _TOLERANCE
+        return np.divmod(np.flatnonzero(rough >= floors.astype(np.float32)[:, None]), width)
+
+
+def _unit_length(matrix: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    return (matrix / np.sqrt(np.where(norms > 0, norms, 1.0))).astype(np.float32)
+
+
+def _keep_best(decimals: int | None, block: _Block, queries: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+    rows, columns = block.contenders(queries, vectors)
+    used = np.bincount(columns, minlength=len(block.candidates.ids)) > 0
+    dots = (vectors @ block.matrix.compress(used, axis=1))[rows, (np.cumsum(used) - 1)[columns]]
+    norms, needed = queries["norm2"].to_numpy()[rows], queries["needed"].to_numpy()[rows]
+    keys = ranking_keys(dots, norms, block.candidates.norms[columns], decimals)
+    kept = keys >= (needed * needed * norms if decimals is None else needed)
+    return block.candidates.matches(queries, rows[kept], columns[kept], dots[kept], keys[kept])
+
+
+def _keep_reaching(threshold: float, block: _Block, queries: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+    candidates, dots = block.candidates, vectors @ block.matrix
     bounds = np.outer(queries["norm2"].to_numpy() * threshold**2 * SLACK, candidates.norms)
     rows, columns = np.nonzero((dots * dots > bounds) & (queries["query_id"].to_numpy()[:, None] <= candidates.ids))
     return candidates.pairs(queries, rows, columns, dots[rows, columns])
 
 
-def _keep_tally(candidates: Candidates, queries: pa.RecordBatch, dots: np.ndarray) -> pa.RecordBatch:
+def _keep_tally(block: _Block, queries: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+    dots = vectors @ block.matrix
     rows, columns = np.nonzero(dots)
-    return candidates.tally(queries, rows, columns, dots[rows, columns])
+    return block.candidates.tally(queries, rows, columns, dots[rows, columns])
