@@ -34,5 +34,8 @@ BLOCK_CELLS = Setting("spark.reelkin.blockCells", 4_000_000)
 # The most bytes of stored candidates that one task of a search reads past its queries.
 SWEEP_BYTES = Setting("spark.reelkin.sweepBytes", 512 * 1024 * 1024)
 
+# The most records in an exported CSV file. Values may hold line breaks, so one task must read a whole file.
+EXPORT_FILE_ROWS = Setting("spark.reelkin.exportFileRows", 200_000)
+
 # The widest vocabulary that may be laid out as table columns, whose names the submitting process must hold.
 MAX_COLUMNS = Setting("spark.reelkin.maxColumns", 10_000)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from reelkin.functions.records import FIELD_TYPES, MISSING_MARKERS, narrowest_type, null_if_missing, record_fields
 from reelkin.operators.ordering import number_rows, place_in_partition
 from reelkin.operators.skew import Lookup
+from reelkin.settings import EXPORT_FILE_ROWS
 from reelkin.sources import files
 from reelkin.sources.scratch import materialize
 from reelkin.sources.store import Table
@@ -184,12 +185,13 @@ def export_csv(rows: DataFrame, table: Table) -> DataFrame:
     """Publish rows without nulls as RFC 4180 files in UTF-8, each with a header, and return what the files hold.
 
     The records are written as text. Asked to end them in CR LF, Spark's CSV writer would also rewrite the
-    line feeds inside values.
+    line feeds inside values. Readers cannot split such files, so a new one starts every ``EXPORT_FILE_ROWS`` records.
     """
     spark, record = rows.sparkSession, _record([rows[name] for name in rows.columns])
     header = ",".join('"' + name.replace('"', '""') + '"' for name in rows.columns) + _RECORD_END
-    text = rows.select(F.concat(F.when(place_in_partition() == 0, header).otherwise(""), record))
-    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    per_file = EXPORT_FILE_ROWS.of(spark)
+    text = rows.select(F.concat(F.when(place_in_partition() % per_file == 0, header).otherwise(""), record))
+    options = {"maxRecordsPerFile": per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
     def save(folder: str) -> None:
         text.write.options(**options).text(folder, compression="none", lineSep=_RECORD_END)
