@@ -32,8 +32,8 @@ _TILE = (
     "side string, block int, other_block int, "
     "ids array<bigint>, counts array<int>, others array<int>, ratings array<double>"
 )
-# Biases and factors travel as whole multiples of a ``unit``, which keeps nine digits in half the bytes.
-_MESSAGE = "block int, other_block int, unit double, multiples array<int>"
+# Biases and factors travel as ``multiples`` of a ``unit`` and 256ths of it, which keeps twelve digits in five bytes.
+_MESSAGE = "block int, other_block int, unit double, multiples array<int>, fractions array<tinyint>"
 _LARGEST_MULTIPLE = 2**31 - 1
 _MEMBER = "id bigint, bias double, factors array<double>"
 
@@ -114,15 +114,19 @@ def _tiles(ratings: DataFrame, blocks: int) -> DataFrame:
 def _start(tiles: DataFrame, rank: int, seed: int) -> DataFrame:
     """The first messages of the users: no bias, and factors between -0.5 and 0.5 that their ids fix."""
 
-    def noise(user: Column) -> Column:
-        hashes = [F.xxhash64(user, F.lit(seed), F.lit(index)) for index in range(rank)]
-        return F.array(F.lit(0), *[F.shiftright(value, 32).cast("int") for value in hashes])
+    def noise(part: Callable[[Column], Column]) -> Column:
+        def of(user: Column) -> Column:
+            hashes = [F.xxhash64(user, F.lit(seed), F.lit(index)) for index in range(rank)]
+            return F.array(*map(part, [F.lit(0).cast("bigint"), *hashes]))
+
+        return F.flatten(F.transform("ids", of))
 
     return tiles.where(F.col("side") == "user_id").select(
         F.col("other_block").alias("block"),
         F.col("block").alias("other_block"),
         F.lit(2.0**-32).alias("unit"),
-        F.flatten(F.transform("ids", noise)).alias("multiples"),
+        noise(lambda bits: F.shiftright(bits, 32).cast("int")).alias("multiples"),
+        noise(lambda bits: F.shiftright(F.shiftleft(bits, 32), 56).cast("tinyint")).alias("fractions"),
     )
 
 
@@ -140,8 +144,9 @@ def _solve(tiles: pa.Table, received: pa.Table, penalties: Sequence[float]) -> t
         own, counts, others, ratings = (
             tiles[name][tile].values.to_numpy() for name in ("ids", "counts", "others", "ratings")
         )
-        multiples = received["multiples"][message].values.to_numpy().reshape(-1, features)
-        bias, *factors = multiples.T.take(others, axis=1) * received["unit"][message].as_py()
+        multiples, fractions = (received[name][message].values.to_numpy() for name in ("multiples", "fractions"))
+        sent = (multiples + fractions.view(np.uint8) / 256) * received["unit"][message].as_py()
+        bias, *factors = sent.reshape(-1, features).T.take(others, axis=1)
         values, rows = [np.ones(len(others)), *factors, ratings - bias], np.repeat(np.arange(len(own)), counts)
         products = np.array([np.bincount(rows, values[row] * values[column]) for row, column in places])
         sums[np.searchsorted(ids, own)] += products.T
@@ -157,13 +162,16 @@ def _solve(tiles: pa.Table, received: pa.Table, penalties: Sequence[float]) -> t
 def _messages(tiles: pa.Table, ids: np.ndarray, fitted: np.ndarray) -> pa.Table:
     """What each block of the other side needs from a solved block, as ``_MESSAGE``."""
     unit = max(np.abs(fitted).max(), 1.0) / _LARGEST_MULTIPLE
-    multiples = np.rint(fitted / unit).astype(np.int32)
+    scaled = np.rint(fitted / unit * 256).astype(np.int64)
+    multiples, fractions = (scaled >> 8).astype(np.int32), scaled.astype(np.int8)
+    wanted = [np.searchsorted(ids, own) for own in _lists(tiles, "ids")]
     return pa.table(
         {
             "block": tiles["other_block"],
             "other_block": tiles["block"],
             "unit": np.full(tiles.num_rows, unit),
-            "multiples": [multiples[np.searchsorted(ids, wanted)].ravel() for wanted in _lists(tiles, "ids")],
+            "multiples": [multiples[rows].ravel() for rows in wanted],
+            "fractions": [fractions[rows].ravel() for rows in wanted],
         }
     )
 
