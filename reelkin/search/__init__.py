@@ -5,8 +5,9 @@ for long texts. The first two choose among these by the measured size of their i
 
 - :mod:`.blocks` multiplies batches of queries with the vectors of a small vocabulary;
 - :mod:`.tiles` prunes those vectors when they are too many to broadcast;
-- :mod:`.splitting` parts a large vocabulary into common terms, for blocks, and rare ones;
-- :mod:`.postings` joins on the rare ones.
+- :mod:`.splitting` parts a large vocabulary into common terms and rare ones;
+- :mod:`.postings` joins on the rare ones;
+- :mod:`.shortlists` adds to that join the few groups that can be among the best by common terms.
 
 Long texts are routed by :mod:`.cells` and scored by :mod:`.text_vectors`.
 """

@@ -11,14 +11,14 @@ from __future__ import annotations
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import best_first, score, squared_norm
 from reelkin.operators.ordering import longest_cut_early, top_per_group
 from reelkin.operators.skew import Lookup
-from reelkin.search import blocks, postings
-from reelkin.search.splitting import TermSplitter, balanced_cutoff, classify
+from reelkin.search import blocks, postings, shortlists
+from reelkin.search.splitting import TermSplitter, balanced_cutoff
 from reelkin.session import task_count
 from reelkin.settings import HOT_KEY_ROWS
 from reelkin.sources.scratch import materialize, materialize_with
@@ -99,8 +99,8 @@ def exact_matches(
     No query's ``depth`` exceeds ``deepest``. Without ``queries``, every group is a query of that depth.
 
     With a large vocabulary, a group either shares a rare term with the query, and is found by a join,
-    or is scored by its common terms alone. That partial score is never above the true one, so a group
-    of the second kind can be among the best only if it is among the best by partial score.
+    or is scored by its common terms alone. A group of the second kind can be among the best only if it is
+    on one of the query's :mod:`.shortlists`.
     """
     groups = groups.select(*blocks.GROUP_COLUMNS)
     shape = blocks.measure(groups)
@@ -109,27 +109,15 @@ def exact_matches(
         return blocks.best_matches(queries, groups, shape, decimals)
 
     splitter = TermSplitter(groups, balanced_cutoff(shape.vectors))
-    offered = classify(splitter.split(groups), "group_id")
-    if queries is None:
-        asking = _as_queries(offered[0], deepest), _as_queries(offered[1], deepest)
-    else:
-        asking = classify(splitter.split(queries), "query_id", "depth")
-    return _split_matches(asking, offered, deepest, decimals)
+    split = splitter.split(groups)
+    asking = _as_queries(split, deepest) if queries is None else splitter.split(queries)
+    return _split_matches(asking, split, deepest, decimals)
 
 
-def _split_matches(
-    asking: tuple[DataFrame, DataFrame], offered: tuple[DataFrame, DataFrame], deepest: int, decimals: int | None
-) -> DataFrame:
-    """The exact matches between two results of :func:`.splitting.classify`."""
-    (query_classes, classified_queries), (classes, classified) = asking, offered
-    # The same search one level up: classes play the part of groups, and groups that of items.
-    class_matches = blocks.best_matches(query_classes, classes, blocks.measure(classes), decimals)
-    class_members = classified.selectExpr("class_id AS group_id", "group_id AS row_no", "size", "common")
-    best = rank(take_members(class_matches, first_members(class_members, deepest), deepest), deepest, decimals)
-    best = best.where(F.col("position") <= F.col("depth")).withColumn("group_id", F.col("row_no"))
-    shortlists = postings.shortlists(best.withColumn("term", _shortlist_name(F.col("query_id"))))
-    probing = postings.also_probing(classified_queries, F.array(_shortlist_name(F.col("class_id"))))
-    return postings.best_matches(probing, postings.of_rare_terms(classified).union(shortlists), decimals)
+def _split_matches(queries: DataFrame, groups: DataFrame, deepest: int, decimals: int | None) -> DataFrame:
+    """The exact matches between split queries and groups."""
+    listed = shortlists.listed(groups, queries, deepest, decimals)
+    return postings.best_matches(shortlists.probing(queries), listed, decimals)
 
 
 def approximate_matches(groups: DataFrame, depth: int, recall: float) -> DataFrame:
@@ -147,25 +135,16 @@ def approximate_matches(groups: DataFrame, depth: int, recall: float) -> DataFra
     split = TermSplitter(groups, balanced_cutoff(shape.vectors)).split(groups)
     hopeful = _as_queries(split, depth).withColumn("common_norm2", squared_norm("common"))
     hopeful = hopeful.where(F.col("common_norm2") * 4 <= F.col("norm2"))
-    found = materialize(postings.best_matches(hopeful, postings.of_rare_terms(split)))
-    bounded = found.join(hopeful.select("query_id", "common_norm2"), "query_id")
-    sure = bounded.where(F.col("dot") * F.col("dot") >= F.col("common_norm2") * F.col("norm2"))
-    enough = (F.sum("take") > ceil(recall * (depth - 1))) | (F.max("common_norm2") == 0)
-    settled = materialize(sure.groupBy("query_id").agg(enough.alias("enough")).where("enough"))
+    found = postings.best_matches(hopeful, split).join(hopeful.select("query_id", "common_norm2"), "query_id")
+    is_sure = F.col("dot") * F.col("dot") >= F.col("common_norm2") * F.col("norm2")
+    sure = F.sum(F.when(is_sure, F.col("take"))).over(Window.partitionBy("query_id"))
+    enough = (sure > ceil(recall * (depth - 1))) | (F.col("common_norm2") == 0)
+    settled = materialize(found.withColumn("enough", enough).where("enough").drop("enough", "common_norm2"))
 
-    classes, classified = classify(split, "group_id")
-    still_open = materialize(_as_queries(classified, depth).join(settled, "query_id", "left_anti"))
-    open_classes = still_open.select(F.col("class_id").alias("query_id")).distinct()
-    open_classes = materialize(_as_queries(classes, depth).join(open_classes, "query_id", "left_semi"))
-    exact = _split_matches((open_classes, still_open), (classes, classified), depth, None)
-    return found.join(settled, "query_id", "left_semi").unionByName(exact).where(F.col("dot") > 0)
+    still_open = _as_queries(split, depth).join(settled.select("query_id").distinct(), "query_id", "left_anti")
+    return settled.unionByName(_split_matches(materialize(still_open), split, depth, None)).where(F.col("dot") > 0)
 
 
 def _as_queries(groups: DataFrame, depth: int) -> DataFrame:
     queries = groups.withColumnRenamed("group_id", "query_id").drop("size")
     return queries.withColumn("depth", F.lit(depth).cast("bigint"))
-
-
-def _shortlist_name(class_id: Column) -> Column:
-    """A name with a space in it, which no term has."""
-    return F.concat_ws(" ", F.lit(""), class_id)

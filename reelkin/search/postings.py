@@ -1,7 +1,7 @@
 """Scoring split vectors (see :mod:`.splitting`) against the groups that share a rare term with them.
 
-*Postings* have a row for each rare term of each group. Groups and queries are dealt into :mod:`.parcels` of
-bounded size, and the postings of a parcel become a small inverted index. A task looks its queries up in one
+Groups and queries are dealt into :mod:`.parcels` of bounded size, and the groups of a parcel become a small
+inverted index, with a *posting* for each of their rare terms. A task looks its queries up in one
 index after another and adds up the products. So neither pairs nor copies of postings pass through a shuffle,
 and only the pairs that are kept leave the task.
 """
@@ -19,71 +19,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.search import parcels
-from reelkin.search.arrays import PAIR, SLACK, TALLY, BestMatches, Candidates, owners, places_in, ranges, to_matrix
-from reelkin.sources.scratch import materialize, measured
+from reelkin.search.arrays import PAIR, SLACK, TALLY, BestMatches, Candidates, owners, ranges
+from reelkin.sources.scratch import measured
 
-_POSTING = ("term", "group_id", "weight", "size", "norm2", "common")
 _PRODUCTS_PER_STEP = 100_000
 _QUERIES_PER_STEP = 1_000
-# A term with its weight, or a match, takes about as much memory as this many cells of a matrix.
-_CELLS_PER_ENTRY = 3
+# A match takes about as much memory as this many cells of a matrix, and a term that is being sorted as this many.
+_CELLS_PER_MATCH = 3
+_CELLS_PER_TERM = 6
 
 
-def of_rare_terms(groups: DataFrame) -> DataFrame:
-    """The postings of split groups."""
-    return groups.select("*", F.inline("rare")).select(*_POSTING)
-
-
-def shortlists(listed: DataFrame) -> DataFrame:
-    """Postings without weight, which only make groups candidates. ``term`` names each list."""
-    return materialize(listed.withColumn("weight", F.lit(0.0)).select(*_POSTING))
-
-
-def also_probing(queries: DataFrame, names: Column) -> DataFrame:
-    """Let split queries consider the shortlists with the given names."""
-    probes = F.transform(names, lambda name: F.struct(name.alias("term"), F.lit(0.0).alias("weight")))
-    return queries.withColumn("rare", F.concat("rare", probes))
-
-
-def best_matches(queries: DataFrame, postings: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Like :func:`.blocks.best_matches`, among the groups in the postings that a query probes."""
+def best_matches(queries: DataFrame, groups: DataFrame, decimals: int | None = None) -> DataFrame:
+    """Like :func:`.blocks.best_matches`, among the split groups that share a rare term with a query."""
     held = _query_parcels(queries, F.col("depth"))
-    return parcels.sweep_for_best(held, _indexes(postings), partial(_search_best, decimals), decimals)
+    return parcels.sweep_for_best(held, _indexes(groups), partial(_search_best, decimals), decimals)
 
 
 def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
     """Like :func:`.blocks.matches_reaching`, for the pairs of split groups that share a rare term."""
     queries = groups.withColumnRenamed("group_id", "query_id")
-    return _score(queries, of_rare_terms(groups), partial(_keep_reaching, threshold), PAIR)
+    return _score(queries, groups, partial(_keep_reaching, threshold), PAIR)
 
 
 def tally(queries: DataFrame, groups: DataFrame) -> DataFrame:
     """Like :func:`.blocks.tally`, for the pairs of split queries and groups that share a rare term."""
-    return _score(queries, of_rare_terms(groups), Candidates.tally, TALLY)
+    return _score(queries, groups, Candidates.tally, TALLY)
 
 
-def _dealt(rows: DataFrame, key: str, entries: Column, multiple: int = 1) -> tuple[DataFrame, int]:
-    """Stored rows with the ``parcel`` of their key, and the number of parcels that their ``entries`` fill."""
-    [total] = measured(rows, F.sum(entries))
-    count = parcels.parcel_count(rows.sparkSession, (total or 0) * _CELLS_PER_ENTRY, multiple)
+def _dealt(rows: DataFrame, key: str, matches_held: Column, multiple: int = 1) -> tuple[DataFrame, int]:
+    """Stored rows with the ``parcel`` of their key, and the number of parcels that their terms and matches fill."""
+    cells = (F.size("rare") + F.size("common")) * _CELLS_PER_TERM + matches_held * _CELLS_PER_MATCH
+    [total] = measured(rows, F.sum(cells))
+    count = parcels.parcel_count(rows.sparkSession, total or 0, multiple)
     return rows.withColumn("parcel", F.pmod(F.xxhash64(key), F.lit(count)).cast("int")), count
 
 
 def _query_parcels(queries: DataFrame, matches_held: Column) -> parcels.Parcels:
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    return parcels.pack(*_dealt(queries, "query_id", F.size("rare") + F.size("common") + matches_held, cores))
+    return parcels.pack(*_dealt(queries, "query_id", matches_held, cores))
 
 
-def _indexes(postings: DataFrame) -> parcels.Parcels:
-    return parcels.pack(*_dealt(postings, "group_id", F.size("common") + 2), lambda own: tuple(_Index.of(own)))
+def _indexes(groups: DataFrame) -> parcels.Parcels:
+    posted = groups.where(F.size("rare") > 0)
+    return parcels.pack(*_dealt(posted, "group_id", F.lit(1)), lambda own: tuple(_Index.of(own)))
 
 
-def _score(queries: DataFrame, postings: DataFrame, keep: Callable, schema: str) -> DataFrame:
+def _score(queries: DataFrame, groups: DataFrame, keep: Callable, schema: str) -> DataFrame:
     def search(held: pa.RecordBatch, indexes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        probes = _Probes(held)
         for index in starmap(_Index, indexes):
-            yield from (keep(index.candidates, held, *pairs) for pairs in index.pairs(held))
+            yield from filter(len, (keep(index.candidates, held, *pairs) for pairs in probes.pairs(index)))
+
+    return parcels.sweep(_query_parcels(queries, F.lit(1)), _indexes(groups), search, schema)
+
+
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(lengths, include_initial=True)
+
 
-    return parcels.sweep(_query_parcels(queries, F.lit(1)), _indexes(postings), search, schema)
+def _laid_out(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offsets, terms and weights of vectors that lie end to end."""
+    terms, weights = (vectors.flatten().field(name).to_numpy() for name in ("term", "weight"))
+    return _offsets(vectors.value_lengths().to_numpy()), terms, weights
+
+
+def _masks(vectors: pa.ListArray) -> np.ndarray:
+    """A bit for each term of a vector. Vectors without a shared bit have no shared term."""
+    masks = np.zeros(len(vectors), np.int64)
+    np.bitwise_or.at(masks, owners(vectors), 1 << vectors.flatten().field("term").to_numpy() % 63)
+    return masks
+
+
+def _places_in_sorted(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The index of each value among the known ones, or -1."""
+    places = np.searchsorted(known, values, "right") - 1
+    if len(known):
+        places[known[places] != values] = -1
+    return places
+
+
+def _sums_by_cell(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and their sums. With its place in its low bits, a cell needs no slow argsort."""
+    bits = len(cells).bit_length()
+    placed = np.sort(cells << bits | np.arange(len(cells)))
+    cells = placed >> bits
+    is_new = np.diff(cells, prepend=-1) != 0
+    return cells[is_new], np.bincount(np.cumsum(is_new), values[placed & ((1 << bits) - 1)])[1:]
 
 
 class _Index(NamedTuple):
@@ -92,73 +113,107 @@ class _Index(NamedTuple):
     ids: np.ndarray
     sizes: np.ndarray
     norms: np.ndarray
+    masks: np.ndarray
     common_offsets: np.ndarray
-    common_terms: pa.DictionaryArray
+    common_terms: np.ndarray
+    common_codes: np.ndarray
     common_weights: np.ndarray
-    terms: pa.Array
+    terms: np.ndarray
     lengths: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, postings: pa.RecordBatch) -> _Index:
-        ids, firsts, columns = np.unique(postings["group_id"].to_numpy(), return_index=True, return_inverse=True)
-        groups, terms = postings.take(firsts), postings["term"].dictionary_encode()
-        common, by_term = groups["common"].flatten(), np.argsort(terms.indices.to_numpy())
+    def of(cls, groups: pa.RecordBatch) -> _Index:
+        groups = groups.sort_by("group_id")
+        common_offsets, common_terms, common_weights = _laid_out(groups["common"])
+        common_terms, common_codes = np.unique(common_terms, return_inverse=True)
+        _, terms, weights = _laid_out(groups["rare"])
+        by_term = np.argsort(terms)
+        terms, lengths = np.unique(terms, return_counts=True)
         return cls(
-            ids=ids,
+            ids=groups["group_id"].to_numpy(),
             sizes=groups["size"].to_numpy(),
             norms=groups["norm2"].to_numpy(),
-            common_offsets=groups["common"].offsets.to_numpy(),
-            common_terms=common.field("term").dictionary_encode(),
-            common_weights=common.field("weight").to_numpy(),
-            terms=terms.dictionary,
-            # The extra term at the end has no postings, and is the one that an unknown term's index -1 finds.
-            lengths=np.append(np.bincount(terms.indices.to_numpy()), 0).astype(np.int32),
-            columns=columns.astype(np.int32)[by_term],
-            weights=postings["weight"].to_numpy()[by_term],
+            masks=_masks(groups["common"]),
+            common_offsets=common_offsets,
+            common_terms=common_terms,
+            common_codes=common_codes.astype(np.int32),
+            common_weights=common_weights,
+            terms=terms,
+            lengths=lengths.astype(np.int32),
+            columns=owners(groups["rare"]).astype(np.int32)[by_term],
+            weights=weights[by_term],
         )
 
     @property
     def candidates(self) -> Candidates:
         return Candidates(self.ids, self.sizes, self.norms)
 
-    def pairs(self, queries: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+
+class _Probes:
+    """The terms of some queries, sorted once to be looked up in many indexes."""
+
+    def __init__(self, queries: pa.RecordBatch):
+        self._count = queries.num_rows
+        self._offsets, terms, self._weights = _laid_out(queries["rare"])
+        self._terms, self._codes = np.unique(terms, return_inverse=True)
+        self._masks = _masks(queries["common"])
+        self._common_offsets, terms, self._common_weights = _laid_out(queries["common"])
+        self._common_terms, codes = np.unique(terms, return_inverse=True)
+        # These are in order, since the common terms of each vector are.
+        self._common_cells = self._common_cell(owners(queries["common"]), codes)
+
+    def _common_cell(self, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Each row has a spare cell, which is the one that an unknown term's code -1 finds."""
+        return rows * (len(self._common_terms) + 1) + codes
+
+    def pairs(self, index: _Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The rows, columns and whole dot products of the pairs that share a rare term.
 
         They come in steps, each of which holds some pairs and lies within one slice of ``_QUERIES_PER_STEP``.
         """
-        probes, askers, width = queries["rare"].flatten(), owners(queries["rare"]), len(self.ids)
-        probed, weights = places_in(self.terms, probes.field("term")), probes.field("weight").to_numpy()
-        starts, lengths = (np.cumsum(self.lengths) - self.lengths)[probed], self.lengths[probed]
-        offsets = np.append(0, np.cumsum(queries["rare"].value_lengths().to_numpy()))
-        products_before = np.append(0, np.cumsum(lengths))[offsets[:-1]]
-        steps = products_before // _PRODUCTS_PER_STEP + np.arange(queries.num_rows) // _QUERIES_PER_STEP
-        for first, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, queries.num_rows]):
+        offsets, starts, lengths, weights = self._hits(index)
+        products_before = _offsets(lengths)[offsets]
+        steps = products_before[:-1] // _PRODUCTS_PER_STEP + np.arange(self._count) // _QUERIES_PER_STEP
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(steps)) + 1, self._count]):
             own = slice(offsets[first], offsets[end])
             places = ranges(starts[own], lengths[own])
             if not len(places):
                 continue
-            cells = np.repeat(askers[own] * width, lengths[own]) + self.columns[places]
-            pairs, pair_of = np.unique(cells, return_inverse=True)
-            rows, columns = np.divmod(pairs, width)
-            dots = np.bincount(pair_of, np.repeat(weights[own], lengths[own]) * self.weights[places])
-            yield rows, columns, dots + self._common_dots(queries["common"][first:end], rows - first, columns)
-
-    def _common_dots(self, vectors: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        starts = self.common_offsets[columns]
-        lengths = self.common_offsets[columns + 1] - starts
+            cells = np.repeat(np.arange(end - first) * len(index.ids), np.diff(products_before[first : end + 1]))
+            cells += index.columns[places]
+            cells, dots = _sums_by_cell(cells, np.repeat(weights[own], lengths[own]) * index.weights[places])
+            rows, columns = np.divmod(cells, len(index.ids))
+            rows += first
+            alike = np.flatnonzero(self._masks[rows] & index.masks[columns])
+            dots[alike] += self._common_dots(index, first, end, rows[alike], columns[alike])
+            yield rows, columns, dots
+
+    def _hits(self, index: _Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For the rare terms that an index has: offsets by query, the starts and lengths of postings, and weights."""
+        found = _places_in_sorted(index.terms, self._terms)
+        hits = np.flatnonzero((found >= 0)[self._codes])
+        probed = found[self._codes[hits]]
+        starts = _offsets(index.lengths)[probed]
+        return np.searchsorted(hits, self._offsets), starts, index.lengths[probed], self._weights[hits]
+
+    def _common_dots(self, index: _Index, first: int, end: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        starts = index.common_offsets[columns]
+        lengths = index.common_offsets[columns + 1] - starts
         places, pair_of = ranges(starts, lengths), np.repeat(np.arange(len(rows)), lengths)
-        terms = self.common_terms.indices.to_numpy()[places]
-        own = to_matrix(vectors, self.common_terms.dictionary)[rows[pair_of], terms]
-        return np.bincount(pair_of, own * self.common_weights[places], len(rows))
+        codes = _places_in_sorted(self._common_terms, index.common_terms)[index.common_codes[places]]
+        own = slice(self._common_offsets[first], self._common_offsets[end])
+        found = _places_in_sorted(self._common_cells[own], self._common_cell(rows[pair_of], codes))
+        weights = np.append(self._common_weights[own], 0.0)[found]
+        return np.bincount(pair_of, weights * index.common_weights[places], len(rows))
 
 
 def _search_best(decimals: int | None, queries: pa.RecordBatch, indexes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    starts = range(0, queries.num_rows, _QUERIES_PER_STEP)
+    starts, probes = range(0, queries.num_rows, _QUERIES_PER_STEP), _Probes(queries)
     slices = [BestMatches(queries.slice(start, _QUERIES_PER_STEP), decimals) for start in starts]
     for index in starmap(_Index, indexes):
-        for rows, columns, dots in index.pairs(queries):
+        for rows, columns, dots in probes.pairs(index):
             number = rows[0] // _QUERIES_PER_STEP
             slices[number].offer(index.candidates, rows - starts[number], columns, dots)
     for best in slices:

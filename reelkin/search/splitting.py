@@ -17,9 +17,10 @@ from reelkin.sources.scratch import materialize
 
 
 def group_frequencies(groups: DataFrame) -> Lookup:
-    """The ``frequency`` of each ``term``: the number of groups that have it."""
+    """The ``frequency`` of each ``term``, which is how many groups have it, and a unique ``number`` from 0 up."""
     terms = groups.select(F.explode("vector.term").alias("term"))
-    return Lookup(terms.groupBy("term").agg(F.count("*").alias("frequency")), "term")
+    counted = terms.groupBy("term").agg(F.count("*").alias("frequency"))
+    return Lookup(counted.withColumn("number", F.monotonically_increasing_id()), "term")
 
 
 def balanced_cutoff(vectors: int) -> int:
@@ -41,11 +42,11 @@ class TermSplitter:
     def split(self, vectors: DataFrame) -> DataFrame:
         """Replace ``vector`` by its ``rare`` and ``common`` parts, leaving out terms that no group has.
 
-        The other columns must identify a row.
+        Terms become their numbers, by which ``common`` is sorted. The other columns must identify a row.
         """
         others = [column for column in vectors.columns if column != "vector"]
         entries = self.frequencies.join(vectors.select(*others, F.inline_outer("vector")), "left")
-        entry, is_rare = F.struct("term", "weight"), F.col("frequency") <= self.cutoff
+        entry, is_rare = F.struct(F.col("number").alias("term"), "weight"), F.col("frequency") <= self.cutoff
         return materialize(
             entries.groupBy(*others).agg(
                 F.collect_list(F.when(is_rare, entry)).alias("rare"),

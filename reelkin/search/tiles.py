@@ -31,10 +31,10 @@ class Tiling:
     def __init__(self, groups: DataFrame, size: int):
         self.size = size
         self._frequencies = group_frequencies(groups)
-        in_order = groups.select("group_id", F.lit("").alias("term"), F.lit(0.0).alias("remaining"))
+        in_order = groups.select("group_id", F.lit(None).alias("term"), F.lit(0.0).alias("remaining"))
         entries = materialize(in_order.unionByName(self._remaining(groups, "group_id")))
         placed = number_rows(entries, ["term", F.desc("remaining"), "group_id"])
-        by_term = (F.col("term") != "").cast("int")
+        by_term = F.col("term").isNotNull().cast("int")
         placed = placed.withColumn("tile", F.call_function("div", "position", F.lit(size)) + by_term)
         tiles = placed.groupBy("term", "tile").agg(F.max("remaining").alias("most"))
         reached = tiles.withColumn("level", F.explode(F.sequence(F.lit(0), F.floor(F.col("most") * _LEVELS))))
