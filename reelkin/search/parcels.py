@@ -2,7 +2,8 @@
 
 Shuffling a copy of a row to every task that needs it fills the disks long before the work is done. Here each
 table is shuffled once, into stored *parcels* of bounded size. A task holds one parcel of queries and reads a
-bounded run of the other table's parcels past it, one at a time.
+bounded run of the other table's parcels past it, one at a time. Every further run adds its own matches for each
+query, so parcels are compressed to need few runs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from reelkin.sources.scratch import materialize_with
 
 # Smaller parcels save no memory worth having, and their meetings grow with the square of their number.
 _MIN_PARCEL_CELLS = 4_000
+_MIN_COMPRESSED_BYTES = 256 * 1024
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Search = Callable[[Any, Iterator[Any]], Iterator[pa.RecordBatch]]
@@ -41,6 +43,22 @@ def parcel_count(spark: SparkSession, cells: int, multiple: int = 1) -> int:
     return multiple * max(ceil(cells / max(BLOCK_CELLS.of(spark), _MIN_PARCEL_CELLS) / multiple), 1)
 
 
+def _wrapped(contents: Any) -> bytes:
+    plain = pickle.dumps(contents, pickle.HIGHEST_PROTOCOL)
+    if len(plain) < _MIN_COMPRESSED_BYTES:
+        return plain
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        stream.write(plain)
+    return sink.getvalue().to_pybytes()
+
+
+def _opened(contents: pa.BinaryScalar) -> Any:
+    stored = contents.as_buffer()
+    is_plain = stored[:1].to_pybytes() == pickle.PROTO
+    return pickle.load(pa.input_stream(stored, compression=None if is_plain else "zstd"))
+
+
 def pack(rows: DataFrame, count: int, prepare: Callable[[pa.RecordBatch], Any] = lambda rows: rows) -> Parcels:
     """Store what ``prepare`` makes of the rows of each ``parcel``, which is an int column below ``count``.
 
@@ -49,7 +67,7 @@ def pack(rows: DataFrame, count: int, prepare: Callable[[pa.RecordBatch], Any] =
 
     def packed(own: pa.Table) -> pa.Table:
         contents = prepare(pa.concat_batches(own.drop_columns("parcel").to_batches()))
-        return pa.table({"parcel": own["parcel"][:1], "contents": [pickle.dumps(contents, pickle.HIGHEST_PROTOCOL)]})
+        return pa.table({"parcel": own["parcel"][:1], "contents": [_wrapped(contents)]})
 
     stored = rows.repartitionById(count, "parcel").groupBy("parcel").applyInArrow(packed, "parcel int, contents binary")
     stored, size = materialize_with(stored, F.sum(F.octet_length("contents")))
@@ -65,14 +83,11 @@ def sweep(held: Parcels, passing: Parcels, search: Search, schema: str) -> DataF
     if conf.get(_BATCH_BYTES, None) is None:
         conf.set(_BATCH_BYTES, str(4 * 1024 * 1024))
 
-    def opened(contents: pa.BinaryScalar) -> Any:
-        return pickle.loads(contents.as_buffer())
-
     def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meetings = (meeting for batch in batches for meeting in zip(*batch.columns))
         for _, run in groupby(meetings, lambda meeting: meeting[1].as_py()):
             first, _, own = next(run)
-            yield from search(opened(own), map(opened, chain([first], (meeting[0] for meeting in run))))
+            yield from search(_opened(own), map(_opened, chain([first], (meeting[0] for meeting in run))))
 
     # Spark keeps a partition of the right side in memory, and streams one of the left.
     runs = passing.rows.select(F.col("contents").alias("passing")).coalesce(passing.runs)

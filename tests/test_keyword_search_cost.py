@@ -89,3 +89,15 @@ def test_exact_lists_need_no_copies_of_postings(spark, recommender, shared_keywo
     assert_same_rows(in_small_tasks(spark, lambda: recommender.recommend_all(3)), expected)
     with configured(spark, SMALL_TASKS | {"spark.reelkin.sweepBytes": 200_000}):
         assert_same_rows(recommender.recommend_all(3), expected)
+
+
+def test_exact_lists_shuffle_their_matches_once_if_a_task_may_read_80_bytes_per_movie(spark):
+    rng, movies = random.Random(4), 10_000
+    keywords = ["|".join(f"k{word}" for word in rng.sample(range(5_000), PER_MOVIE)) for _ in range(movies)]
+    larger = Recommender(frame(spark, [(n, f"Film {n}", own, n) for n, own in enumerate(keywords)], SCHEMAS["movies"]))
+    assert larger.movies.count() == movies
+    expected, usual = with_shuffled_bytes(spark, lambda: larger.recommend_all().toArrow())
+    with configured(spark, {"spark.reelkin.blockCells": 200_000, "spark.reelkin.sweepBytes": 80 * movies}):
+        found, shuffled = with_shuffled_bytes(spark, lambda: larger.recommend_all().toArrow())
+    assert shuffled < 1.1 * usual
+    assert_same_rows(found, expected)
