@@ -20,8 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelkin.functions.vectors import best_first, score
 from reelkin.operators.skew import spread
@@ -153,10 +151,8 @@ def _tiling(groups: DataFrame, shape: Shape) -> Tiling:
 
 
 def _in_tiles(tiling: Tiling, visitors: DataFrame, keep: Callable, schema: str) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def score_tile(queries: pa.Table, tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Block(tile).score(queries.to_batches(), keep), arrow_schema)
+    def score_tile(queries: pa.Table, tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        return _Block(tile).score(queries.to_batches(), keep)
 
     return tiling.visit(visitors, score_tile, schema)
 

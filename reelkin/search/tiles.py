@@ -8,9 +8,10 @@ their squared cosine is at most the product of the shares of their squared norms
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ _QUERIES_PER_TASK = 10_000
 # The directory lists the tiles of a term that reach each of this many levels of the remaining share.
 _LEVELS = 256
 
+Score = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
+
 
 class Tiling:
     """Groups cut into tiles of ``size``. The first tiles hold every group once and in order, for zero scores."""
@@ -68,14 +71,22 @@ class Tiling:
         last = F.call_function("div", F.col("depth") - 1, F.lit(self.size))
         return queries.select("query_id", F.explode(F.sequence(F.lit(0), last)).alias("tile"))
 
-    def visit(self, visitors: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Apply ``score`` to queries that name a ``tile`` and to its groups. A popular tile gets many tasks."""
+    def visit(self, visitors: DataFrame, score: Score, schema: str) -> DataFrame:
+        """Apply ``score`` to queries that name a ``tile`` and to its groups. A popular tile gets many tasks.
+
+        Both sides travel as one group, since a cogroup would have to hold all that ``score`` finds.
+        """
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            both = pa.Table.from_batches(batches)
+            return score(both.filter(both["visiting"]), both.filter(pc.invert(both["visiting"])))
+
         visitors = materialize(visitors)
         loads = visitors.groupBy("tile").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies"))
         loads = Lookup(loads, "tile")
         tasks = max(task_count(visitors.sparkSession), visitors.count() // _QUERIES_PER_TASK)
         queries = loads.join(visitors).withColumn("copy", F.pmod(F.xxhash64("query_id"), F.col("copies")))
         groups = loads.join(self._contents).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-        # Both sides may stem from one frame, and a cogroup needs their columns to be told apart.
-        sides = [side.toDF(*side.columns).repartition(tasks, "tile", "copy") for side in (queries, groups)]
-        return sides[0].groupBy("tile", "copy").cogroup(sides[1].groupBy("tile", "copy")).applyInArrow(score, schema)
+        sides = queries.withColumn("visiting", F.lit(True)), groups.withColumn("visiting", F.lit(False))
+        together = sides[0].unionByName(sides[1], allowMissingColumns=True).repartition(tasks, "tile", "copy")
+        return together.groupBy("tile", "copy").applyInArrow(meet, schema)
