@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ordering import top_per_group
+from reelkin.operators.ordering import longest_cut_early, top_per_group
 from reelkin.operators.ratings import LIKED, RATING_KEY, catalog_ratings, hold_out_latest
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
 from reelkin.operators.skew import Lookup
 from reelkin.search import neighbours
+from reelkin.session import tasks_for
 from reelkin.sources.scratch import materialize, materialize_with
 
 # No real term is empty. Given to every movie, this one counts the ratings of a user.
@@ -41,8 +42,8 @@ def profiles(terms: Lookup, rated: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def _with_deepest(queries: DataFrame, k: int) -> tuple[DataFrame, int]:
-    return materialize_with(queries, F.greatest(F.max("depth"), F.lit(k)))
+def _with_deepest(queries: DataFrame, k: int, *measures: Column) -> tuple:
+    return materialize_with(queries, F.greatest(F.max("depth"), F.lit(k)), *measures)
 
 
 def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -51,6 +52,8 @@ def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LI
     For a user with r ratings these lie within the best ``k + r`` movies. For most users only their few ratings
     of the *leading* movies of each group count towards r: while ``k`` of those are unrated, no later member of
     the group can be listed or stand in the way.
+
+    A user's candidates are filtered and ranked in one task. Only those of *heavy* raters are spread over many.
     """
     lead = _LEADING_LISTS * k
     leading = top_per_group(recommender.movies.select("group_id", "row_no"), ["group_id"], ["row_no"], lead)
@@ -66,22 +69,38 @@ def recommend_by_profile(recommender: Recommender, rated: DataFrame, k: int = LI
         F.collect_list(F.when(is_term, F.struct("term", "weight"))).alias("vector"),
         F.sum(weight * weight).alias("norm2"),
     )
-    queries, deepest = _with_deepest(queries, k)
-    candidates, is_deep = recommender.candidates(deepest, queries=queries), F.col("depth") > lead
+    spark, depth = rated.sparkSession, F.col("depth")
+    longest = max(lead, longest_cut_early(spark))
+    is_heavy = depth > longest
+    totals = [F.sum(F.when(chosen, depth)) for chosen in (~is_heavy, is_heavy)]
+    queries, deepest, ordinary_rows, heavy_rows = _with_deepest(queries, k, *totals)
+    candidates = recommender.candidates(deepest, queries=queries)
 
     seen = rated.withColumnRenamed("user_id", "query_id")
-    deep = Lookup(queries.where(is_deep).select("query_id"), "query_id")
-    few = deep.join(ends.join(seen).where(leads), "left_anti")
-    few = few.groupBy("query_id").agg(F.collect_list("movie_id").alias("seen"))
-    unrated = candidates.where(~is_deep).join(few, "query_id", "left")
-    unrated = unrated.where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("movie_id"))).drop("seen")
-    if deepest > lead:
-        many = deep.join(seen.select("query_id", "movie_id"), "left_semi")
-        rest = candidates.where(is_deep).join(many, ["query_id", "movie_id"], "left_anti")
+    deep = Lookup(queries.where(depth > lead).select("query_id", "depth"), "query_id")
+    few = deep.join(ends.join(seen).select("query_id", "movie_id", leads.alias("leads")), "left")
+    few = few.where(F.when(depth.isNull(), F.col("leads")).otherwise(~is_heavy))
+    unrated = _unseen_by_user(candidates.where(~is_heavy), few, tasks_for(spark, ordinary_rows or 0))
+    if deepest > longest:
+        heavy = Lookup(deep.rows.where(is_heavy).select("query_id"), "query_id", part_of=deep)
+        many = heavy.join(seen.select("query_id", "movie_id"), "left_semi")
+        many = many.repartition(tasks_for(spark, heavy_rows), "query_id", "movie_id")
+        rest = candidates.where(is_heavy).join(many, ["query_id", "movie_id"], "left_anti")
         return _ranked(unrated, k, recommender.decimals).union(_ranked(rest, k, recommender.decimals))
     return _ranked(unrated, k, recommender.decimals)
 
 
+def _unseen_by_user(candidates: DataFrame, seen: DataFrame, tasks: int) -> DataFrame:
+    """The candidates that their user has not seen, partitioned by user for the ranking.
+
+    A merge join would sort the candidates once more than the ranking does. The side that is hashed holds fewer
+    ids for a user than their ``depth``, so it stays small while ``tasks`` grows with the sum of the depths.
+    """
+    ids = seen.repartition(tasks, "query_id").groupBy("query_id").agg(F.collect_list("movie_id").alias("seen"))
+    joined = candidates.repartition(tasks, "query_id").join(ids.hint("shuffle_hash"), "query_id", "left")
+    return joined.where(F.col("seen").isNull() | ~F.array_contains("seen", F.col("movie_id"))).drop("seen")
+
+
 def _ranked(unrated: DataFrame, k: int, decimals: int | None) -> DataFrame:
     return neighbours.rank(unrated, k, decimals).select(
         F.col("query_id").alias("user_id"), F.col("position").cast("int").alias("rank"), "movie_id", "score"

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.ordering import number_within
+from reelkin.operators.ordering import last_per_key, number_within
 from reelkin.operators.skew import Lookup, narrowed_to, split_hot
+from reelkin.session import tasks_for
 from reelkin.sources.scratch import materialize, materialize_as_table, reusable
 
 RATING_KEY = ["user_id", "movie_id"]
@@ -16,17 +17,19 @@ HALF_STARS = [halves / 2 for halves in range(1, 11)]
 LIKED = 4.0
 
 
-def current_ratings(ratings: DataFrame, *movie_columns: str) -> DataFrame:
+def current_ratings(ratings: DataFrame, *movie_columns: str, partitioned: bool = False) -> DataFrame:
     """Each user's latest valid rating of each movie, and the highest of those made at once.
 
     Time and rating are packed into one number: ordering by a struct would force a sort-based aggregate.
+    That is the better one for ratings already ``partitioned`` by user or by movie. With no shuffle between the
+    two halves of a hash aggregate, a task would hold every rating in two hash maps instead of in one sort.
     """
+    valid, key = ratings.where(F.col("rating").isin(HALF_STARS)), [*RATING_KEY, *movie_columns]
+    if partitioned:
+        latest = last_per_key(valid.select(*key, "rating", "rated_at"), key, ["rated_at", "rating"])
+        return latest.withColumn("rating", F.when(F.col("rated_at").isNotNull(), F.col("rating")))
     packed = F.col("rated_at").cast("decimal(19,0)") * 16 + (F.col("rating") * 2).cast("int")
-    return (
-        ratings.where(F.col("rating").isin(HALF_STARS))
-        .groupBy(*RATING_KEY, *movie_columns)
-        .agg(F.max_by("rating", packed).alias("rating"), F.max("rated_at").alias("rated_at"))
-    )
+    return valid.groupBy(*key).agg(F.max_by("rating", packed).alias("rating"), F.max("rated_at").alias("rated_at"))
 
 
 def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     ratings = reusable(ratings.select(*RATING_KEY, "rating", "rated_at")).where(F.col("rating").isin(HALF_STARS))
     in_catalog = _catalog_join(ratings, Lookup(movies, "movie_id"))
     ordinary, hot = split_hot(ratings, ["user_id"])
-    current = current_ratings(in_catalog(ordinary).repartition("user_id"), *others)
+    by_user = in_catalog(ordinary).repartition(tasks_for(ratings.sparkSession, ratings.count()), "user_id")
+    current = current_ratings(by_user, *others, partitioned=True)
     if hot is not None:
         current = current.union(current_ratings(in_catalog(hot), *others))
     return materialize_as_table(current.select("movie_id", "user_id", "rating", "rated_at", *others))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from reelkin.settings import TASK_ROWS
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +51,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for a stage that holds its rows in memory, which grows with their number."""
+    return max(task_count(spark), ceil(rows / TASK_ROWS.of(spark)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones share the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -28,6 +28,9 @@ BROADCAST_BYTES = Setting("spark.reelkin.broadcastBytes", 32 * 1024 * 1024)
 # A key with more rows than this is hot, and its rows are spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.reelkin.hotKeyRows", 50_000)
 
+# Ratings and the candidates for personal lists are dealt out so that a task sorts about this many rows at most.
+TASK_ROWS = Setting("spark.reelkin.taskRows", 500_000)
+
 # The largest vectors-by-terms matrix, in cells, that one task holds in memory.
 BLOCK_CELLS = Setting("spark.reelkin.blockCells", 4_000_000)
 
