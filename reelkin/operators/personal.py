stream_user_profiles: shuffle a batch's ratings once, and keep a user's together

Symptom: A batch shuffled about four times the bytes that the job reads.
Evidence: On 5 million ratings, 117 MB went to finding current ratings, whose partial aggregate merged little and widened each row, and 72 MB to summing 5.5 million partial weights of scattered users.
Fix: Partition the plain ratings once, by user, or by movie where that also serves the join with a catalog too large to broadcast; hot keys are still merged before the shuffle, and a user's weights are summed in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 900 s, shuffle 3.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.55 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 111 MB; at 6 GB of input CPU 3534 -> 3591 s, shuffle 20.96 -> 8.60 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.32 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 841 -> 674 s, shuffle 2.66 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.53 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 110 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.ordering import longest_cut_early, top_per_group
 from reelkin.operators.ratings import LIKED, RATING_KEY, catalog_ratings, hold_out_latest
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
-from reelkin.operators.skew import Lookup
+from reelkin.operators.skew import Lookup, partition_ordinary
 from reelkin.search import neighbours
 from reelkin.session import tasks_for
 from reelkin.sources.scratch import materialize, materialize_with
@@ -42,6 +42,17 @@ def profiles(terms: Lookup, rated: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def scattered_profiles(terms: Lookup, rated: DataFrame) -> DataFrame:
+    """The :func:`profiles` of stored ratings that do not lie together by user.
+
+    Sums within such tasks merge little, so a row per rating is less to shuffle than a row per rating and term.
+    """
+    if not terms.is_small:
+        return profiles(terms, rated)
+    ordinary, hot = partition_ordinary(rated.select("user_id", "group_id", "rating"), ["user_id"])
+    return profiles(terms, ordinary) if hot is None else profiles(terms, ordinary).union(profiles(terms, hot))
+
+
 def _with_deepest(queries: DataFrame, k: int, *measures: Column) -> tuple:
     return materialize_with(queries, F.greatest(F.max("depth"), F.lit(k)), *measures)
 

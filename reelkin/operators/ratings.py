@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.ordering import last_per_key, number_within
-from reelkin.operators.skew import Lookup, narrowed_to, split_hot
+from reelkin.operators.skew import Lookup, narrowed_to, partition_ordinary, split_hot
 from reelkin.session import tasks_for
 from reelkin.sources.scratch import materialize, materialize_as_table, reusable
 
@@ -17,15 +17,17 @@ HALF_STARS = [halves / 2 for halves in range(1, 11)]
 LIKED = 4.0
 
 
-def current_ratings(ratings: DataFrame, *movie_columns: str, partitioned: bool = False) -> DataFrame:
+def current_ratings(ratings: DataFrame, *movie_columns: str, partitioned_by: str | None = None) -> DataFrame:
     """Each user's latest valid rating of each movie, and the highest of those made at once.
 
     Time and rating are packed into one number: ordering by a struct would force a sort-based aggregate.
-    That is the better one for ratings already ``partitioned`` by user or by movie. With no shuffle between the
+    That is the better one for ratings already ``partitioned_by`` user or movie. With no shuffle between the
     two halves of a hash aggregate, a task would hold every rating in two hash maps instead of in one sort.
+    The sort is by that column first, so a merge join on it needs no other.
     """
     valid, key = ratings.where(F.col("rating").isin(HALF_STARS)), [*RATING_KEY, *movie_columns]
-    if partitioned:
+    if partitioned_by:
+        key = [partitioned_by, *(column for column in key if column != partitioned_by)]
         latest = last_per_key(valid.select(*key, "rating", "rated_at"), key, ["rated_at", "rating"])
         return latest.withColumn("rating", F.when(F.col("rated_at").isNotNull(), F.col("rating")))
     packed = F.col("rated_at").cast("decimal(19,0)") * 16 + (F.col("rating") * 2).cast("int")
@@ -42,7 +44,7 @@ def catalog_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     in_catalog = _catalog_join(ratings, Lookup(movies, "movie_id"))
     ordinary, hot = split_hot(ratings, ["user_id"])
     by_user = in_catalog(ordinary).repartition(tasks_for(ratings.sparkSession, ratings.count()), "user_id")
-    current = current_ratings(by_user, *others, partitioned=True)
+    current = current_ratings(by_user, *others, partitioned_by="user_id")
     if hot is not None:
         current = current.union(current_ratings(in_catalog(hot), *others))
     return materialize_as_table(current.select("movie_id", "user_id", "rating", "rated_at", *others))
@@ -57,6 +59,24 @@ def _catalog_join(ratings: DataFrame, movies: Lookup) -> Callable[[DataFrame], D
     return lambda some: unknown.join(some.dropna(subset="movie_id"), "left_anti")
 
 
+def current_with_movies(ratings: DataFrame, movies: Lookup) -> DataFrame:
+    """The current ones of some stored ratings, joined to their movies, with one shuffle of the ratings.
+
+    If the movies are broadcast it is by user, so that sums by user shuffle little. Otherwise it is by movie,
+    and serves the join as well. Only the bounded number of movies with very many ratings is then broadcast.
+    """
+    key = "user_id" if movies.is_small else "movie_id"
+    ordinary, hot = partition_ordinary(ratings, [key])
+    current = current_ratings(ordinary, partitioned_by=key)
+    joined = movies.join(current) if movies.is_small else current.join(movies.rows.hint("merge"), "movie_id")
+    if hot is None:
+        return joined
+    if not movies.is_small:
+        hot_ids = F.broadcast(hot.select("movie_id").distinct())
+        movies = Lookup(movies.rows.join(hot_ids, "movie_id", "left_semi"), "movie_id")
+    return joined.unionByName(movies.join(current_ratings(hot)))
+
+
 def newer_ratings(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The arrived current ratings that beat the stored ones, with the ``replaced`` rating or 0."""
     if stored is None:

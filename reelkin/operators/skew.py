@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from reelkin.session import task_count
-from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from reelkin.session import task_count, tasks_for
+from reelkin.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
 from reelkin.sources.scratch import is_stored, materialize_with, measured, reusable
 
 # This bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows.
@@ -64,6 +64,18 @@ def split_hot(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFram
     return frame.join(hot, list(key), "left_anti"), frame.join(hot, list(key), "left_semi")
 
 
+def partition_ordinary(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Like :func:`split_hot` for a stored frame, with the ordinary rows dealt by key to tasks of bounded size.
+
+    Spark is left free to merge the partitions of a frame that fits one task, so small batches make few files.
+    """
+    spark, rows = frame.sparkSession, frame.count()
+    ordinary, hot = split_hot(frame, key)
+    if rows <= TASK_ROWS.of(spark):
+        return ordinary.repartition(*key), hot
+    return ordinary.repartition(tasks_for(spark, rows), *key), hot
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals out the facts of each hot key over many tasks.
 

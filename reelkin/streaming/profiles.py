@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators import personal
-from reelkin.operators.ratings import RATING_KEY, current_ratings, newer_ratings
+from reelkin.operators.ratings import RATING_KEY, current_with_movies, newer_ratings
 from reelkin.operators.skew import Lookup
 from reelkin.plans.inputs import load_recommender
 from reelkin.sources.scratch import materialize
@@ -29,11 +29,13 @@ def stream_user_profiles(
     recommender = load_recommender(spark, data_dir)
     groups = Lookup(recommender.movies.select("movie_id", "group_id"), "movie_id")
     terms = personal.group_terms(recommender)
+    # The join with a catalog that is too large to broadcast leaves the ratings partitioned by movie.
+    profiles_of = personal.profiles if groups.is_small else personal.scattered_profiles
 
     def update(batch: DataFrame, label: str) -> None:
-        newer = materialize(newer_ratings(groups.join(current_ratings(batch)), ratings.read_before(label)))
+        newer = materialize(newer_ratings(current_with_movies(batch, groups), ratings.read_before(label)))
         differences = newer.withColumn("rating", F.col("rating") - F.col("replaced"))
-        increments = personal.profiles(terms, differences).drop("movie_count")
+        increments = profiles_of(terms, differences).drop("movie_count")
         profiles.merge(added_up(profiles, increments, key, label), key, label)
         ratings.merge(newer.select(*RATING_KEY, "rating", "rated_at"), RATING_KEY, label)
 
