@@ -9,11 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import terms
-from reelkin.functions.vectors import cosine, cosine_band, count_vector, dot_product, score, squared_norm
+from reelkin.functions.vectors import (
+    cosine,
+    cosine_band,
+    cosine_reaches,
+    count_vector,
+    dot_product,
+    score,
+    squared_norm,
+)
 from reelkin.operators.graphs import connected_components, propagate
 from reelkin.operators.ordering import sample_rows
 from reelkin.operators.recommender import LIST_LENGTH, Recommender
-from reelkin.operators.skew import Lookup
+from reelkin.operators.skew import Lookup, narrowed_to
 from reelkin.search.pairs import expand_pairs, score_tally, similar_groups, spanning_links
 from reelkin.sources.scratch import materialize
 
@@ -55,11 +63,20 @@ def score_histogram(recommender: Recommender, bands: int = 10) -> DataFrame:
 
 
 def similar_movies(recommender: Recommender, threshold: float) -> DataFrame:
-    """All pairs of different movies with a positive score of at least ``threshold``, the earlier first."""
-    pairs = similar_groups(_count_groups(recommender), threshold)
-    pairs = pairs.select("query_id", "group_id", score().alias("score"))
+    """All pairs of different movies with a positive score of at least ``threshold``, the earlier first.
+
+    Every group is similar to itself, but only one with several movies gives a pair. The other groups, and
+    movies that are in no pair, are left out before they are shuffled.
+    """
+    groups, norm2 = _count_groups(recommender), F.col("norm2")
+    between = similar_groups(groups, threshold).where(F.col("query_id") != F.col("group_id"))
+    between = between.select("query_id", "group_id", score().alias("score"))
+    within = groups.where((F.col("size") > 1) & cosine_reaches(norm2, norm2, norm2, threshold))
+    pairs = materialize(between.union(within.select("group_id", "group_id", F.lit(1.0))))
+    paired = pairs.select(F.explode(F.array("query_id", "group_id")).alias("group_id"))
+    movies = narrowed_to(recommender.movies.select("group_id", "row_no", "movie_id", "title"), paired, ["group_id"])
     return (
-        expand_pairs(materialize(pairs), recommender.movies.select("group_id", "row_no", "movie_id", "title"))
+        expand_pairs(pairs, movies)
         .where(F.col("a.row_no") != F.col("b.row_no"))
         .select(
             F.col("a.movie_id").alias("movie_id_a"),

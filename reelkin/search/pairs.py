@@ -90,7 +90,8 @@ def _reaching(pairs: DataFrame, threshold: float) -> DataFrame:
 
 def _split_search(groups: DataFrame, shape: blocks.Shape, threshold: float) -> list:
     """The similar pairs that share a rare term, and the result of :func:`_similar_classes`."""
-    split = TermSplitter(groups, balanced_cutoff(shape.vectors)).split(groups.select(*blocks.GROUP_COLUMNS))
+    splitter = TermSplitter(groups, balanced_cutoff(shape.vectors))
+    split = splitter.split(groups.select(*blocks.GROUP_COLUMNS), postings.partitions_for_pairs(groups))
     return concurrently(
         groups.sparkSession,
         lambda: _reaching(postings.matches_reaching(split, threshold), threshold),

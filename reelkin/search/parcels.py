@@ -1,7 +1,7 @@
 """A block nested loop join for searches in which most parts of one table need most parts of another.
 
 Shuffling a copy of a row to every task that needs it fills the disks long before the work is done. Here each
-table is shuffled once, into stored *parcels* of bounded size. A task holds one parcel of queries and reads a
+table is shuffled at most once, into stored *parcels* of bounded size. A task holds one parcel of queries and reads a
 bounded run of the other table's parcels past it, one at a time. Every further run adds its own matches for each
 query, so parcels are compressed to need few runs.
 """
@@ -59,17 +59,32 @@ def _opened(contents: pa.BinaryScalar) -> Any:
     return pickle.load(pa.input_stream(stored, compression=None if is_plain else "zstd"))
 
 
-def pack(rows: DataFrame, count: int, prepare: Callable[[pa.RecordBatch], Any] = lambda rows: rows) -> Parcels:
+def pack(
+    rows: DataFrame, count: int, prepare: Callable[[pa.RecordBatch], Any] = lambda rows: rows, in_place: bool = False
+) -> Parcels:
     """Store what ``prepare`` makes of the rows of each ``parcel``, which is an int column below ``count``.
 
     That may hold built-in, NumPy and Arrow values, but no class of this package, which a task need not have installed.
+
+    Stored rows that lie evenly in ``count`` partitions or more can be packed ``in_place``, without a shuffle.
+    A parcel is then as many whole partitions as fit into one.
     """
 
     def packed(own: pa.Table) -> pa.Table:
         contents = prepare(pa.concat_batches(own.drop_columns("parcel").to_batches()))
         return pa.table({"parcel": own["parcel"][:1], "contents": [_wrapped(contents)]})
 
-    stored = rows.repartitionById(count, "parcel").groupBy("parcel").applyInArrow(packed, "parcel int, contents binary")
+    def packed_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(filter(len, batches)):
+            yield from packed(pa.Table.from_batches(own)).to_batches()
+
+    schema = "parcel int, contents binary"
+    if in_place:
+        partitions = rows.rdd.getNumPartitions()
+        merged = rows.coalesce(max(ceil(partitions / max(partitions // count, 1)), 1))
+        stored = merged.withColumn("parcel", F.spark_partition_id()).mapInArrow(packed_partition, schema)
+    else:
+        stored = rows.repartitionById(count, "parcel").groupBy("parcel").applyInArrow(packed, schema)
     stored, size = materialize_with(stored, F.sum(F.octet_length("contents")))
     return Parcels(stored, ceil((size or 1) / SWEEP_BYTES.of(rows.sparkSession)))
 

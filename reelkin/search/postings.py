@@ -35,10 +35,18 @@ def best_matches(queries: DataFrame, groups: DataFrame, decimals: int | None = N
     return parcels.sweep_for_best(held, _indexes(groups), partial(_search_best, decimals), decimals)
 
 
+def partitions_for_pairs(groups: DataFrame) -> int:
+    """The number of partitions to split whole groups into, so that each is a parcel for :func:`matches_reaching`."""
+    return _parcel_count(groups, F.size("vector"), F.lit(1), groups.sparkSession.sparkContext.defaultParallelism)
+
+
 def matches_reaching(groups: DataFrame, threshold: float) -> DataFrame:
-    """Like :func:`.blocks.matches_reaching`, for the pairs of split groups that share a rare term."""
+    """Like :func:`.blocks.matches_reaching`, for the pairs of split groups that share a rare term.
+
+    The groups are packed where they lie, so they must have been split into :func:`partitions_for_pairs`.
+    """
     queries = groups.withColumnRenamed("group_id", "query_id")
-    return _score(queries, groups, partial(_keep_reaching, threshold), PAIR)
+    return _score(queries, groups, partial(_keep_reaching, threshold), PAIR, in_place=True)
 
 
 def tally(queries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -46,31 +54,34 @@ def tally(queries: DataFrame, groups: DataFrame) -> DataFrame:
     return _score(queries, groups, Candidates.tally, TALLY)
 
 
+def _parcel_count(rows: DataFrame, terms: Column, matches_held: Column, multiple: int) -> int:
+    [total] = measured(rows, F.sum(terms * _CELLS_PER_TERM + matches_held * _CELLS_PER_MATCH))
+    return parcels.parcel_count(rows.sparkSession, total or 0, multiple)
+
+
 def _dealt(rows: DataFrame, key: str, matches_held: Column, multiple: int = 1) -> tuple[DataFrame, int]:
     """Stored rows with the ``parcel`` of their key, and the number of parcels that their terms and matches fill."""
-    cells = (F.size("rare") + F.size("common")) * _CELLS_PER_TERM + matches_held * _CELLS_PER_MATCH
-    [total] = measured(rows, F.sum(cells))
-    count = parcels.parcel_count(rows.sparkSession, total or 0, multiple)
+    count = _parcel_count(rows, F.size("rare") + F.size("common"), matches_held, multiple)
     return rows.withColumn("parcel", F.pmod(F.xxhash64(key), F.lit(count)).cast("int")), count
 
 
-def _query_parcels(queries: DataFrame, matches_held: Column) -> parcels.Parcels:
+def _query_parcels(queries: DataFrame, matches_held: Column, in_place: bool = False) -> parcels.Parcels:
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    return parcels.pack(*_dealt(queries, "query_id", matches_held, cores))
+    return parcels.pack(*_dealt(queries, "query_id", matches_held, cores), in_place=in_place)
 
 
-def _indexes(groups: DataFrame) -> parcels.Parcels:
+def _indexes(groups: DataFrame, in_place: bool = False) -> parcels.Parcels:
     posted = groups.where(F.size("rare") > 0)
-    return parcels.pack(*_dealt(posted, "group_id", F.lit(1)), lambda own: tuple(_Index.of(own)))
+    return parcels.pack(*_dealt(posted, "group_id", F.lit(1)), lambda own: tuple(_Index.of(own)), in_place)
 
 
-def _score(queries: DataFrame, groups: DataFrame, keep: Callable, schema: str) -> DataFrame:
+def _score(queries: DataFrame, groups: DataFrame, keep: Callable, schema: str, in_place: bool = False) -> DataFrame:
     def search(held: pa.RecordBatch, indexes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         probes = _Probes(held)
         for index in starmap(_Index, indexes):
             yield from filter(len, (keep(index.candidates, held, *pairs) for pairs in probes.pairs(index)))
 
-    return parcels.sweep(_query_parcels(queries, F.lit(1)), _indexes(groups), search, schema)
+    return parcels.sweep(_query_parcels(queries, F.lit(1), in_place), _indexes(groups, in_place), search, schema)
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:

@@ -39,14 +39,18 @@ class TermSplitter:
         self.frequencies = group_frequencies(groups)
         self.cutoff = cutoff
 
-    def split(self, vectors: DataFrame) -> DataFrame:
+    def split(self, vectors: DataFrame, partitions: int | None = None) -> DataFrame:
         """Replace ``vector`` by its ``rare`` and ``common`` parts, leaving out terms that no group has.
 
         Terms become their numbers, by which ``common`` is sorted. The other columns must identify a row.
+        If a number of ``partitions`` is given, the result is dealt evenly over so many.
         """
         others = [column for column in vectors.columns if column != "vector"]
         entries = self.frequencies.join(vectors.select(*others, F.inline_outer("vector")), "left")
-        entry, is_rare = F.struct(F.col("number").alias("term"), "weight"), F.col("frequency") <= self.cutoff
+        entries = entries.select(*others, "number", "weight", (F.col("frequency") <= self.cutoff).alias("is_rare"))
+        if partitions:
+            entries = entries.repartition(partitions, *others)
+        entry, is_rare = F.struct(F.col("number").alias("term"), "weight"), F.col("is_rare")
         return materialize(
             entries.groupBy(*others).agg(
                 F.collect_list(F.when(is_rare, entry)).alias("rare"),
