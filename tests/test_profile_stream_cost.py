@@ -25,15 +25,15 @@ GENRES = ["War|Drama|Crime", "Drama|Comedy|Musical", "Horror|Western|Crime"]
 MOVIES = [(n, f"Film {n}", GENRES[n % 3], n) for n in range(600)]
 
 
-@CATALOGS
-def test_a_rating_costs_few_shuffled_bytes(spark, tmp_path, catalog):
+@pytest.mark.parametrize(("catalog", "most"), [(SMALL_CATALOG, 22), (LARGE_CATALOG, 30)], ids=["small", "large"])
+def test_a_rating_costs_few_shuffled_bytes(spark, tmp_path, catalog, most):
     rng = random.Random(1)
     log = [(rng.randrange(2_000), rng.randrange(600), rng.randint(1, 10) / 2, n) for n in range(60_000)]
-    data_dir = samples.write_tables(tmp_path, {"movies": MOVIES, "ratings": log})
+    data_dir = samples.write_tables(tmp_path, {"movies": MOVIES, "ratings": log}, files=3)
     with configured(spark, catalog):
         result, shuffled = with_shuffled_bytes(spark, lambda: profiles.stream_user_profiles(spark, data_dir))
     assert_matches_sql(result, profiles_sql.STREAM_USER_PROFILES, data_dir)
-    assert shuffled < 30 * len(log)
+    assert shuffled < most * len(log)
 
 
 def test_the_join_with_a_large_catalog_adds_no_shuffle_or_sort_of_the_ratings(spark):
